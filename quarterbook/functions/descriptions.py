@@ -1,6 +1,7 @@
 """What an account's description says about the kind of expense."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,15 +9,18 @@ from pyspark.sql import functions as F
 # The keywords that make a line an expense, in order of precedence, each with the name of its class.
 EXPENSE_CLASSES = {"EVENTO": "eventos", "SINISTRO": "sinistros", "DESPESA": "despesas_gerais", "PROVIS": "provisoes"}
 OTHER_CLASS = "outros"
+KEYWORDS = tuple(EXPENSE_CLASSES)
 
 
 def _mentions(description: Column, *keywords: str) -> Column:
-    return description.rlike("(?iu)" + "|".join(map(re.escape, keywords)))
+    alternatives = "|".join(map(re.escape, keywords))
+    # Folding the case of accented letters is slower, so it is asked for only when a keyword has one.
+    return description.rlike(("(?i)" if alternatives.isascii() else "(?iu)") + alternatives)
 
 
-def is_expense(description: Column) -> Column:
-    """Whether the description holds an expense keyword in any case. False, not null, without a description."""
-    return description.isNotNull() & _mentions(description, *EXPENSE_CLASSES)
+def is_expense(description: Column, keywords: Sequence[str] = KEYWORDS) -> Column:
+    """Whether the description holds one of the keywords in any case. False, not null, without a description."""
+    return description.isNotNull() & _mentions(description, *keywords)
 
 
 def expense_class(description: Column) -> Column:

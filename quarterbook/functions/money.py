@@ -18,7 +18,8 @@ def to_plain_notation(text: Column) -> Column:
 
 def round_to_cents(number: Column) -> Column:
     """Text known to be a plain number as an amount, halves away from zero; null if it is too large."""
-    return strip_space(number).try_cast(AMOUNT)
+    # The cast skips ordinary spaces itself, so stripping is left for the rare value that needs it.
+    return F.coalesce(number.try_cast(AMOUNT), strip_space(number).try_cast(AMOUNT))
 
 
 def parse_amount(text: Column) -> Column:

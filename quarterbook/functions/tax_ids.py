@@ -1,10 +1,6 @@
-"""The CNPJ, Brazil's company tax id: twelve digits and two check digits.
+"""The CNPJ, Brazil's company tax id: twelve digits and two check digits."""
 
-Functions that take `digits` read their argument many times. Give them a column that already holds the result of
-`tax_id_digits`, so that the punctuation is removed once per row.
-"""
-
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.numbers import whole_part
@@ -21,11 +17,11 @@ def _all_equal(digits: Column) -> Column:
     return digits == F.repeat(F.substring(digits, 1, 1), LENGTH)
 
 
-def _check_digit_holds(digits: Column, covered: int) -> Column:
+def _check_digit_holds(number: Column, covered: int) -> Column:
     """Modulo 11 over the first `covered` digits, whose weights cycle through 2 to 9 from the right."""
 
     def digit(place: int) -> Column:
-        return F.ascii(F.substring(digits, place, 1)) - ord("0")
+        return F.call_function("div", number, F.lit(10 ** (LENGTH - place))) % 10
 
     weighted = sum(digit(place) * (2 + (covered - place) % 8) for place in range(1, covered + 1))
     return F.pmod(-weighted, 11) % 10 == digit(covered + 1)
@@ -36,15 +32,24 @@ def identifies_company(digits: Column) -> Column:
     return (F.length(digits) == LENGTH) & ~_all_equal(digits)
 
 
-def tax_id_verdict(digits: Column) -> Column:
-    """`VALID`, or the first fault among `MISSING`, `LENGTH`, `REPEATED` and `CHECK_DIGIT`."""
-    return (
+def with_verdict(rows: DataFrame) -> DataFrame:
+    """Add the `verdict` on `cnpj`: `VALID`, or the first of `MISSING`, `LENGTH`, `REPEATED` and `CHECK_DIGIT`.
+
+    The digits are found and read as a number once per row, in columns of their own, because the sums use them often.
+    """
+    digits, number = F.col("_digits"), F.col("_number")
+    verdict = (
         F.when(digits.isNull(), "MISSING")
         .when(F.length(digits) != LENGTH, "LENGTH")
         .when(_all_equal(digits), "REPEATED")
-        .when(_check_digit_holds(digits, 12) & _check_digit_holds(digits, 13), VALID)
+        .when(_check_digit_holds(number, 12) & _check_digit_holds(number, 13), VALID)
         .otherwise("CHECK_DIGIT")
     )
+    return (
+        rows.withColumn("_digits", tax_id_digits(F.col("cnpj")))
+        .withColumn("_number", F.when(F.length(digits) == LENGTH, digits.cast("bigint")))
+        .select(*rows.columns, verdict.alias("verdict"))
+    )
 
 
 def stored_tax_id(cnpj: Column) -> Column:

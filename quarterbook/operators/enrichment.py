@@ -1,6 +1,6 @@
 """Attaching the registry's tax id, name, category and state to consolidated lines.
 
-A key that the registry lists twice gives each of its lines twice; `registry.best_row_per_key` prevents that.
+A key that the registry lists twice gives each of its lines twice; passing `best_row_per_key(registry)` avoids that.
 """
 
 from pyspark.sql import DataFrame

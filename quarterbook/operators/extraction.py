@@ -1,51 +1,84 @@
 """From raw ledger lines to staged expense lines.
 
 Three rules depend on a whole statement file: which codes are subtotals, which notation its amounts are in, and
-whether it has dates at all. Each is computed as an aggregate and joined back, so a file of any size is shared among
-tasks.
+whether it has dates at all. A first pass takes a *census*, a small aggregate from which all three follow. A second
+pass joins the lines to its findings, so a file of any size is shared among tasks.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.functions.descriptions import is_expense
+from quarterbook.functions.descriptions import KEYWORDS, is_expense
 from quarterbook.functions.money import round_to_cents, to_plain_notation
 from quarterbook.functions.numbers import is_plain_number, operator_key
 from quarterbook.functions.periods import parse_period, period_from_path
 from quarterbook.functions.text import source_name
-from quarterbook.operators.accounts import member_parents, with_account
+from quarterbook.operators.accounts import code_lengths, mark_leaves, with_account
 from quarterbook.scaling.joins import lookup_join
 from quarterbook.schemas import AMOUNT, MEMBER
 from quarterbook.sources.archives import NO_PERIOD, NO_PERIOD_DETAIL
+from quarterbook.storage import materialize
 
 
-def member_profiles(ledger: DataFrame, *aggregates: Column) -> DataFrame:
-    """Per statement file: whether it `has_dates`, the `path_period`, whether it `has_period` by either, and more.
+def take_census(ledger: DataFrame, *by: str) -> DataFrame:
+    """Per statement file and value of `by`: the `line_count`, whether all amounts are `plain`, and `has_dates`.
 
     Lines read from archives say themselves whether their file has a date column. For others, any date will do.
     """
     from_archives = "has_date_column" in ledger.columns
     has_date = F.col("has_date_column") if from_archives else F.col("dt_fim_exercicio").isNotNull()
+    amount = F.col("vl_saldo_final")
+    return ledger.groupBy(*MEMBER, *by).agg(
+        F.count("*").alias("line_count"),
+        F.bool_and(amount.isNull() | is_plain_number(amount)).alias("plain"),
+        F.bool_or(has_date).alias("has_dates"),
+    )
+
+
+def account_census(ledger: DataFrame) -> DataFrame:
+    """The census by `conta`, stored for its several readers. A code written with varying padding has several rows."""
+    return materialize(with_account(take_census(ledger, "cd_conta_contabil")).drop("cd_conta_contabil"), "census")
+
+
+def member_profiles(census: DataFrame) -> DataFrame:
+    """Per statement file: `plain`, `has_dates`, its `path_period`, and whether it `has_period` by either."""
     return (
-        ledger.groupBy(*MEMBER)
-        .agg(F.bool_or(has_date).alias("has_dates"), *aggregates)
+        census.groupBy(*MEMBER)
+        .agg(F.bool_and("plain").alias("plain"), F.bool_or("has_dates").alias("has_dates"))
         .withColumn("path_period", period_from_path(F.col("archive_path")))
         .withColumn("has_period", F.col("has_dates") | F.col("path_period").isNotNull())
     )
 
 
-def with_amounts(lines: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Give some `lines` of `ledger` their file's profile, their amount `valor_despesas` and the flag `unreadable`.
+def member_accounts(ledger: DataFrame) -> DataFrame:
+    """Every statement file's codes, each with `is_leaf` and its `line_count`."""
+    counted = with_account(take_census(ledger, "cd_conta_contabil"))
+    codes = materialize(counted.select(*MEMBER, "conta", "line_count"), "codes")
+    return mark_leaves(codes, MEMBER, code_lengths(codes), ["line_count"])
+
+
+def member_parents(census: DataFrame) -> DataFrame:
+    """Every statement file's subtotal codes."""
+    return mark_leaves(census, MEMBER, code_lengths(census)).where(~F.col("is_leaf")).drop("is_leaf")
+
+
+def join_parents(lines: DataFrame, parents: DataFrame, census: DataFrame, how: str) -> DataFrame:
+    return lookup_join(lines, parents, [*MEMBER, "conta"], how, skewed_like=census, weight="line_count")
+
+
+def with_amounts(lines: DataFrame, census: DataFrame) -> DataFrame:
+    """Give the lines their file's profile, their amount `valor_despesas` and the flag `unreadable`.
 
     One amount in Brazilian notation makes the whole file Brazilian, so that its `1.500` is fifteen hundred. Text that
     is no number counts as zero. A number too large to store fails the job rather than vanish from the totals.
     """
     text, number = F.col("vl_saldo_final"), F.col("_number")
-    all_plain = F.bool_and(text.isNull() | is_plain_number(text)).alias("plain")
     too_large = F.raise_error(F.format_string("amount %s in %s, %s is too large", text, *MEMBER))
     amount = F.when(F.col("unreadable"), 0).when(number.isNotNull(), F.coalesce(round_to_cents(number), too_large))
     return (
-        lookup_join(lines, member_profiles(ledger, all_plain), MEMBER, skewed_like=ledger)
+        lookup_join(lines, member_profiles(census), MEMBER, skewed_like=census, weight="line_count")
         .withColumn("_number", F.when(F.col("plain"), text).otherwise(to_plain_notation(text)))
         .withColumn("unreadable", number.isNotNull() & ~is_plain_number(number))
         .withColumn("valor_despesas", amount.cast(AMOUNT))
@@ -53,23 +86,16 @@ def with_amounts(lines: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def with_parent_flag(lines: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Give some `lines` of `ledger`, both with `conta`, the flag `is_parent`: their file has a more detailed code."""
-    parents = member_parents(ledger).withColumn("is_parent", F.lit(True))
-    flagged = lookup_join(lines, parents, [*MEMBER, "conta"], "left", skewed_like=ledger)
-    return flagged.withColumn("is_parent", F.col("is_parent").isNotNull())
-
-
-def expense_lines(ledger: DataFrame) -> DataFrame:
+def expense_lines(ledger: DataFrame, census: DataFrame, keywords: Sequence[str] = KEYWORDS) -> DataFrame:
     """The leaf-level expense lines, with typed keys and amounts, and a period that is still text.
 
-    Subtotals are judged on all lines, so a code stays a subtotal even if no line below it is an expense.
+    `census` is the ledger's `account_census`. Subtotals are judged on all lines, so a code stays a subtotal even if
+    no line below it is an expense.
     """
-    ledger = with_account(ledger)
-    expenses = ledger.where(is_expense(F.col("descricao")))
-    leaves = lookup_join(expenses, member_parents(ledger), [*MEMBER, "conta"], "left_anti", skewed_like=ledger)
+    expenses = with_account(ledger).where(is_expense(F.col("descricao"), keywords))
+    leaves = join_parents(expenses, member_parents(census), census, "left_anti")
     return (
-        with_amounts(leaves, ledger)
+        with_amounts(leaves, census)
         .where("has_period")
         .select(
             *MEMBER,
@@ -85,20 +111,21 @@ def expense_lines(ledger: DataFrame) -> DataFrame:
     )
 
 
-def members_without_period(ledger: DataFrame) -> DataFrame:
+def members_without_period(census: DataFrame) -> DataFrame:
     """Reject rows for the statement files that `expense_lines` leaves out because nothing dates them."""
-    undated = member_profiles(ledger.where(period_from_path(F.col("archive_path")).isNull())).where("not has_dates")
+    undated = member_profiles(census).where(~F.col("has_period"))
     return undated.select(*MEMBER, F.lit(NO_PERIOD).alias("reason"), F.lit(NO_PERIOD_DETAIL).alias("detail"))
 
 
 def member_periods(ledger: DataFrame) -> DataFrame:
     """Each date text of each statement file, with the date it stands for and where that came from."""
-    spellings = ledger.groupBy(*MEMBER, "dt_fim_exercicio").agg(F.count("*").alias("line_count"))
-    has_dates = F.col("has_dates")
-    origin = F.when(has_dates, "COLUMN").when(F.col("has_period"), "PATH").otherwise("NONE")
+    spellings = materialize(take_census(ledger, "dt_fim_exercicio").drop("plain"), "census")
+    members = spellings.groupBy(*MEMBER).agg(F.bool_or("has_dates").alias("dated"))
+    dated, path_period = F.col("dated"), period_from_path(F.col("archive_path"))
+    origin = F.when(dated, "COLUMN").when(F.col("text").isNotNull(), "PATH").otherwise("NONE")
     return (
-        lookup_join(spellings, member_profiles(spellings), MEMBER)
-        .withColumn("text", F.when(has_dates, F.col("dt_fim_exercicio")).otherwise(F.col("path_period")))
+        lookup_join(spellings, members, MEMBER)
+        .withColumn("text", F.when(dated, F.col("dt_fim_exercicio")).otherwise(path_period))
         .withColumn("trimestre", parse_period(F.col("text")))
         .select(
             *MEMBER,

@@ -3,10 +3,41 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.functions.tax_ids import stored_tax_id, tax_id_digits
 from quarterbook.scaling.joins import lookup_join
 from quarterbook.storage import materialize
 
 
+def with_tax_id(operators: DataFrame, cnpj: str) -> DataFrame:
+    """The operators stored under one tax id; none if it is unknown."""
+    return operators.where(F.col("cnpj") == cnpj).orderBy("registro_ans")
+
+
+def history_of(operators: DataFrame, expenses: DataFrame, cnpj: str) -> DataFrame:
+    """The lines of the lowest operator with one tax id, newest period first and undated ones before all.
+
+    The key is fetched first and used as a literal, so that the scan can skip the row groups of other operators.
+    """
+    key = with_tax_id(operators, cnpj).agg(F.min("registro_ans")).first()[0]
+    lines = expenses.where(F.col("registro_ans") == F.lit(key))
+    ordered = lines.orderBy(F.desc_nulls_first("ano"), F.desc_nulls_first("trimestre"), "id")
+    return ordered.select("ano", "trimestre", "conta", "descricao", "valor_despesas")
+
+
+def near_misses(requests: DataFrame, operators: DataFrame) -> DataFrame:
+    """The tax ids asked for in vain that are stored without their punctuation, spaces or leading zeros."""
+    owners = _owners(operators)
+    asked = requests.groupBy("cnpj").agg(F.count_distinct("request_id").alias("request_count"))
+    stored_form = F.coalesce(stored_tax_id(F.col("cnpj")), stored_tax_id(tax_id_digits(F.col("cnpj"))))
+    missed = asked.join(owners, "cnpj", "left_anti").withColumn("stored_cnpj", stored_form)
+    found = missed.join(owners.withColumnRenamed("cnpj", "stored_cnpj"), "stored_cnpj")
+    return found.select("cnpj", "stored_cnpj", "registro_ans", "request_count")
+
+
+def _owners(operators: DataFrame) -> DataFrame:
+    return operators.groupBy("cnpj").agg(F.min("registro_ans").alias("registro_ans"))
+
+
 def look_up(requests: DataFrame, operators: DataFrame) -> DataFrame:
     """One row per request and operator with its `cnpj`, or one row with `found` false."""
     asked = requests.select("request_id", "cnpj").distinct()
@@ -28,8 +59,7 @@ def histories(requests: DataFrame, operators: DataFrame, expenses: DataFrame) ->
     period. It is the line's place in the operator's list of periods, which the calendar bounds, so the lines of a
     large operator are never sorted in one task.
     """
-    owners = operators.groupBy("cnpj").agg(F.min("registro_ans").alias("registro_ans"))
-    asked = requests.select("cnpj").dropna().distinct().join(owners, "cnpj", "left")
+    asked = requests.select("cnpj").dropna().distinct().join(_owners(operators), "cnpj", "left")
 
     year, day = F.col("ano"), F.col("trimestre")
     period = F.struct(year.isNull().alias("no_year"), year, day.isNull().alias("no_day"), day)

@@ -66,8 +66,9 @@ def statement_outcomes(before: DataFrame, incoming: DataFrame, after: DataFrame)
         .unionByName(tagged(incoming, "incoming"), allowMissingColumns=True)
     )
     came_in, was_stored = (F.bool_or(F.col("side") == side) for side in ("incoming", "before"))
-    return sides.groupBy(*STATEMENT).agg(
+    statements = sides.groupBy(*STATEMENT).agg(
         F.when(~came_in, "KEPT").when(was_stored, "REPLACED").otherwise("ADDED").alias("outcome"),
         F.count_if(F.col("side") == "after").alias("line_count"),
         total_of("valor_despesas").alias("total"),
-    ).where(F.col("line_count") > 0)
+    )
+    return statements.where(F.col("line_count") > 0)

@@ -25,6 +25,8 @@ def numbered_rows(records: DataFrame) -> DataFrame:
 
 def with_key(registry: DataFrame) -> DataFrame:
     """Add `registro_ans`, the registration number as a number; null where it is unreadable."""
+    if "registro_ans" in registry.columns:
+        return registry
     return registry.withColumn("registro_ans", operator_key(F.col("registro_operadora")))
 
 
@@ -47,11 +49,7 @@ def first_per_key(rows: DataFrame, *order: str) -> DataFrame:
 
 def best_row_per_key(registry: DataFrame) -> DataFrame:
     """Each key's first row with a valid tax id, or simply its first row if none has one."""
-    judged = (
-        keyed_rows(registry)
-        .withColumn("digits", tax_ids.tax_id_digits(F.col("cnpj")))
-        .withColumn("invalid", tax_ids.tax_id_verdict(F.col("digits")) != tax_ids.VALID)
-    )
+    judged = tax_ids.with_verdict(keyed_rows(registry)).withColumn("invalid", F.col("verdict") != tax_ids.VALID)
     return first_per_key(judged, "invalid", "row_no").select(
         "registro_ans", "row_no", *OPERATOR_ATTRIBUTES, (~F.col("invalid")).alias("cnpj_valid"), "rows_for_key"
     )
@@ -59,14 +57,9 @@ def best_row_per_key(registry: DataFrame) -> DataFrame:
 
 def tax_id_forms(registry: DataFrame) -> DataFrame:
     """Each row's tax id `verdict`, the form that loading would store, and that form padded to 14 digits."""
-    cnpj = F.col("cnpj")
-    forms = registry.withColumns({"digits": tax_ids.tax_id_digits(cnpj), "stored_cnpj": tax_ids.stored_tax_id(cnpj)})
-    return forms.select(
-        "row_no",
-        tax_ids.tax_id_verdict(F.col("digits")).alias("verdict"),
-        "stored_cnpj",
-        tax_ids.padded_tax_id(F.col("stored_cnpj")).alias("padded_cnpj"),
-    )
+    stored = tax_ids.stored_tax_id(F.col("cnpj")).alias("stored_cnpj")
+    forms = tax_ids.with_verdict(registry).select("row_no", "verdict", stored)
+    return forms.withColumn("padded_cnpj", tax_ids.padded_tax_id(F.col("stored_cnpj")))
 
 
 def snapshot_changes(records: DataFrame, files: DataFrame) -> DataFrame:

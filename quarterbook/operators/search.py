@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quarterbook.functions.search_terms import is_literal, literal_runs, term_pattern
 from quarterbook.scaling.joins import lookup_join
 from quarterbook.scaling.ranking import with_position
+from quarterbook.scaling.skew import shuffle_partitions
 from quarterbook.schemas import OPERATOR_ATTRIBUTES
 from quarterbook.storage import materialize
 
@@ -15,7 +16,10 @@ DEFAULT_PAGE_SIZE = 10
 _SHALLOW_ROWS = 100_000
 
 # The lengths of the substrings on which terms meet operators. Each length in use is one pass over every name.
-_GRAM_LENGTHS = (0, 1, 2, 3, 4, 6, 8, 12, 16)
+_GRAM_LENGTHS = (0, 1, 2, 3, 4, 6, 9)
+
+# The share of operators on which grams are counted. The counts only choose a join key; any choice gives all hits.
+_COUNTED_SHARE = 0.1
 
 _SEARCHED = ("razao_social", "cnpj")
 
@@ -101,13 +105,14 @@ def term_hits(terms: DataFrame, operators: DataFrame) -> DataFrame:
     A text can only contain a term if it contains each gram, or substring, of the term's literal parts. So a term is
     joined to the operators that have its rarest gram, and only those are tested against the whole term.
     """
-    grams = materialize(_term_grams(terms), "grams")
+    grams = _term_grams(terms)
     texts = listed(operators).select("registro_ans", *(F.lower(name).alias(name) for name in _SEARCHED))
-    postings = _with_text_grams(texts, grams.agg(F.collect_set(F.length("gram"))).scalar())
+    lengths = [length for (length,) in grams.select("length").distinct().collect()]
 
-    wanted = lookup_join(postings.select("gram"), grams.select("gram").distinct(), ["gram"], "left_semi")
-    frequencies = wanted.groupBy("gram").agg(F.count("*").alias("operators"))
-    rarest = F.min(F.struct(F.coalesce("operators", F.lit(0)), "gram"))["gram"].alias("gram")
+    counted = _text_grams(texts.sample(_COUNTED_SHARE, seed=0), lengths)
+    wanted = lookup_join(counted.select("gram"), grams.select("gram").distinct(), ["gram"], "left_semi")
+    frequencies = wanted.groupBy("gram").agg(F.count("*").alias("occurrences"))
+    rarest = F.min(F.struct(F.coalesce("occurrences", F.lit(0)), -F.col("length"), "gram"))["gram"].alias("gram")
     anchors = lookup_join(grams, frequencies, ["gram"], "left").groupBy("term").agg(rarest)
 
     term, pattern = F.col("term"), F.col("pattern")
@@ -115,27 +120,30 @@ def term_hits(terms: DataFrame, operators: DataFrame) -> DataFrame:
     in_name, in_tax_id = (
         F.when(pattern.isNull(), F.contains(name, term)).otherwise(F.rlike(name, pattern)) for name in _SEARCHED
     )
-    return lookup_join(postings, anchors, ["gram"]).where(in_name | in_tax_id).select("term", "registro_ans")
+    candidates = lookup_join(_text_grams(texts, lengths), anchors, ["gram"])
+    return materialize(candidates.where(in_name | in_tax_id).select("term", "registro_ans").distinct(), "hits")
 
 
 def _term_grams(terms: DataFrame) -> DataFrame:
     """Each term's grams, as long as its literal parts allow. A term of wildcards only has the empty gram."""
-    runs = terms.select("term", F.explode_outer(literal_runs(F.col("term"))).alias("run")).fillna({"run": ""})
-    length = F.coalesce(*(F.when(F.length("run") >= length, length) for length in reversed(_GRAM_LENGTHS)))
-    sized = runs.withColumn("length", length)
-    return sized.select("term", F.explode(_grams(F.col("run"), F.col("length"))).alias("gram"))
+    runs = terms.select("term", F.explode_outer(literal_runs(F.col("term"))).alias("text")).fillna({"text": ""})
+    longest = F.coalesce(*(F.when(F.length("text") >= length, length) for length in reversed(_GRAM_LENGTHS)))
+    return _with_grams(runs.withColumn("length", longest))
 
 
-def _with_text_grams(texts: DataFrame, lengths: Column) -> DataFrame:
-    """Repeat each operator for every distinct `gram` of its name and tax id that has one of the `lengths`."""
-    sized = texts.withColumns({"text": F.concat_ws(" ", *_SEARCHED), "lengths": lengths})
-    grams = F.explode(_grams(F.col("text"), F.col("length"))).alias("gram")
-    return sized.withColumn("length", F.explode("lengths")).select(*texts.columns, grams)
+def _text_grams(texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """Each operator's grams of the given `lengths`. Being hundreds, they are made on every core there is."""
+    spread = texts.repartition(shuffle_partitions(texts), "registro_ans")
+    joined = spread.withColumn("text", F.concat_ws(" ", *_SEARCHED))
+    return _with_grams(joined.withColumn("length", F.explode(F.lit(lengths).cast("array<int>"))))
 
 
-def _grams(text: Column, length: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - length + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda start: F.substr(text, start, length)))
+def _with_grams(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every `gram`, or substring, of its `text` that has its `length`."""
+    length = F.col("length")
+    last_start = F.when(length == 0, 1).otherwise(F.greatest(F.length("text") - length + 1, F.lit(1)))
+    starts = rows.withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
+    return starts.withColumn("gram", F.substr("text", "start", "length"))
 
 
 def _cut_pages(pages: DataFrame, hits: DataFrame) -> DataFrame:

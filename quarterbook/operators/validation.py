@@ -21,15 +21,15 @@ def with_status(rows: DataFrame) -> DataFrame:
     """Replace `amount_issue` by `status_validacao`: the issue codes of tax id, amount and name, joined by `;`."""
     issues = F.concat_ws(
         ";",
-        F.when(tax_ids.tax_id_verdict(F.col("_digits")) != tax_ids.VALID, "CNPJ_INVALIDO"),
+        F.when(F.col("verdict") != tax_ids.VALID, "CNPJ_INVALIDO"),
         "amount_issue",
         F.when(is_blank(F.col("razao_social")), "RAZAO_SOCIAL_VAZIA"),
     )
     return (
-        rows.withColumn("_digits", tax_ids.tax_id_digits(F.col("cnpj")))
+        tax_ids.with_verdict(rows)
         .withColumn("_issues", issues)
         .withColumn("status_validacao", F.when(F.col("_issues") == "", NO_ISSUE).otherwise(F.col("_issues")))
-        .drop("_digits", "_issues", "amount_issue")
+        .drop("verdict", "_issues", "amount_issue")
     )
 
 

@@ -1,16 +1,19 @@
 """The answers of the read API, computed in batches: searches, lookups, histories and the dashboard."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.operators import lookups
 from quarterbook.operators.enrichment import enriched_totals
+from quarterbook.operators.moments import summed_moments, with_moments
 from quarterbook.operators.search import DEFAULT_PAGE_SIZE, answer_searches, listing_pages, page_count, search_page
 from quarterbook.operators.serving import operator_rows
-from quarterbook.operators.summary import summarize
+from quarterbook.operators.summary import named_operators, summarize
 from quarterbook.plans import inputs
 from quarterbook.reports.display import LEADERS, dashboard_figures
-from quarterbook.sources.tables import read_table
+from quarterbook.sources.tables import find_table, read_table, register_views
 from quarterbook.storage import materialize
 from quarterbook.workspace import Workspace
 
@@ -27,8 +30,27 @@ def dashboard(spark: SparkSession, data_dir: str, *, output: str | None = None)
     """
     totals = materialize(enriched_totals(*inputs.lines_and_registry(spark, data_dir)), "totals")
     loaded = totals.join(operator_rows(totals), "registro_ans", "left_semi")
-    figures = Workspace(spark, output).delivery("dashboard").json(dashboard_figures(loaded, summarize(totals)))
-    return figures.select("*", F.posexplode_outer(LEADERS).alias("index", "leader")).select(
+    return _deliver_dashboard(dashboard_figures(loaded, summarize(totals)), Workspace(spark, output))
+
+
+def serving_dashboard(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Deliver the dashboard from the stored serving tables, so that it shows merged statements without a reload.
+
+    The five names come from the stored summary, or from the expense lines if the data folder has no summary.
+    """
+    expenses, operators = inputs.expenses_and_operators(spark, data_dir)
+    totals = materialize(with_moments(expenses).groupBy("registro_ans").agg(*summed_moments()), "totals")
+    summary = find_table(spark, data_dir, "despesas_agregadas")
+    if summary is None:
+        summary = summarize(totals.join(named_operators(operators), "registro_ans"))
+    return _deliver_dashboard(dashboard_figures(totals, summary), Workspace(spark, output))
+
+
+def _deliver_dashboard(figures: DataFrame, workspace: Workspace) -> DataFrame:
+    delivery = workspace.delivery("dashboard")
+    delivery.write_json(figures)
+    delivered = delivery.read_json(figures.schema)
+    return delivered.select("*", F.posexplode_outer(LEADERS).alias("index", "leader")).select(
         (F.col("index") + 1).alias("position"),
         "leader.razao_social",
         F.col("leader.total_despesas").alias("operator_total"),
@@ -52,7 +74,9 @@ def operator_page(
     the number of hits and of pages. An empty page gives one row with these two numbers only.
     """
     found = search_page(read_table(spark, data_dir, "operadoras"), search, page, size)
-    delivered = Workspace(spark, output).delivery("operator_page").json(found)
+    delivery = Workspace(spark, output).delivery("operator_page")
+    delivery.write_json(found)
+    delivered = delivery.read_json(found.schema)
     return delivered.select("total", F.posexplode_outer("data").alias("index", "operator")).select(
         (F.col("index") + 1).alias("position"),
         "operator.*",
@@ -66,7 +90,7 @@ def operator_listing_pages(
 ) -> DataFrame:
     """Deliver every page of the unfiltered operator listing as a line of JSON, ready to be served as it is."""
     pages = listing_pages(read_table(spark, data_dir, "operadoras"), size)
-    Workspace(spark, output).delivery("operator_listing").lines(pages.select("document"))
+    Workspace(spark, output).delivery("operator_listing").write_lines(pages.select("document"))
     return pages
 
 
@@ -84,3 +108,31 @@ def operator_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the expense lines of every tax id whose history was asked for, with their periods ranked newest first."""
     expenses, operators = inputs.expenses_and_operators(spark, data_dir)
     return lookups.histories(_requests(spark, data_dir, "history"), operators, expenses)
+
+
+def missed_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the tax ids that callers failed to find only because of how they wrote them, with the number of calls.
+
+    Stored ids have lost their leading zeros and punctuation, so even the official spelling can miss.
+    """
+    requests = read_table(spark, data_dir, "api_requests").where(F.col("endpoint").isin("detail", "history"))
+    return lookups.near_misses(requests, read_table(spark, data_dir, "operadoras"))
+
+
+def find_operator(spark: SparkSession, data_dir: str, *, cnpj: str) -> DataFrame:
+    """Return the operators stored under one tax id; no rows if there is none."""
+    return lookups.with_tax_id(read_table(spark, data_dir, "operadoras"), cnpj)
+
+
+def find_expenses(spark: SparkSession, data_dir: str, *, cnpj: str) -> DataFrame:
+    """Return the expense lines of one tax id, newest period first."""
+    expenses, operators = inputs.expenses_and_operators(spark, data_dir)
+    return lookups.history_of(operators, expenses, cnpj)
+
+
+def run_sql(
+    spark: SparkSession, data_dir: str, *, query: str, parameters: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Run Spark SQL over the tables of the data folder. `:name` in the query is bound to a value of `parameters`."""
+    register_views(spark, data_dir)
+    return spark.sql(query, args=dict(parameters or {}))

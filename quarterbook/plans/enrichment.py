@@ -22,7 +22,7 @@ def enrich_expenses(spark: SparkSession, data_dir: str, *, output: str | None =
 def validate_expenses(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Tag every consolidated line with the faults of its tax id, amount and name, and deliver all lines as CSV."""
     validated = validate(read_table(spark, data_dir, "consolidated_lines"))
-    Workspace(spark, output).delivery("validated").csv(validated)
+    Workspace(spark, output).delivery("validated").write_csv(validated)
     return validated.select("row_no", "cnpj", "razao_social", "valor_despesas", "status_validacao")
 
 

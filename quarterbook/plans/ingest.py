@@ -1,12 +1,15 @@
 """Jobs on the statement archives. Each reads the table `statement_archives`, or the ZIP files under `archive_dir`."""
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterbook.functions.descriptions import KEYWORDS
 from quarterbook.functions.periods import quarter_label
 from quarterbook.plans import inputs, stages
+from quarterbook.reports.ledger_audits import repeated_files
 from quarterbook.schemas import MEMBER
 from quarterbook.sources.archives import HEADINGS, lines_of, list_members, list_rejects, unpack
 from quarterbook.workspace import Workspace
@@ -46,6 +49,15 @@ def member_formats(spark: SparkSession, data_dir: str, *, archive_dir: str | Non
     return members.select(*MEMBER, "charset", "delimiter", "field_count", "date_column", "missing_columns")
 
 
+def repeated_deliveries(spark: SparkSession, data_dir: str, *, archive_dir: str | None = None) -> DataFrame:
+    """Find the statement files that were delivered more than once, byte for byte, and what their copies take up.
+
+    Consolidation drops the lines of a copy, unless the file has no dates and the copy lies in another quarter's
+    folder. `counted_times` is above 1 where that happens.
+    """
+    return repeated_files(list_members(inputs.archives(spark, data_dir, archive_dir)))
+
+
 def archive_lines(spark: SparkSession, data_dir: str, *, archive_dir: str | None = None) -> DataFrame:
     """Read all usable statement files into one table of untouched text, whatever their charset and column order.
 
@@ -63,11 +75,16 @@ def ingest_rejects(
 
 
 def extract_archives(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, archive_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    archive_dir: str | None = None,
+    keywords: Sequence[str] = KEYWORDS,
 ) -> DataFrame:
     """Stage the leaf-level expense lines of all archives, each traceable to its file and line.
 
     Replaces the lines staged earlier. A broken archive or file is recorded as a reject and affects no other.
     """
-    staged = stages.stage_archives(inputs.archives(spark, data_dir, archive_dir), Workspace(spark, output))
+    staged = stages.stage_archives(inputs.archives(spark, data_dir, archive_dir), Workspace(spark, output), keywords)
     return staged.drop("file_name", "staged_at")

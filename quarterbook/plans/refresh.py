@@ -12,7 +12,7 @@ from quarterbook.errors import StageError
 from quarterbook.functions.money import total_of
 from quarterbook.operators.consolidation import consolidate
 from quarterbook.operators.enrichment import enriched_totals
-from quarterbook.operators.extraction import expense_lines
+from quarterbook.operators.extraction import account_census, expense_lines
 from quarterbook.operators.summary import GROUP, summarize
 from quarterbook.plans import inputs, stages
 from quarterbook.plans.ingest import DEFAULT_AS_OF
@@ -47,8 +47,8 @@ def full_refresh(
         .groupBy("registro_ans", "trimestre")
         .agg(F.count("*").alias("line_count"), total_of("valor_despesas").alias("total"))
     )
-    listing = periods.join(workspace.operators.read(), "registro_ans").join(workspace.summary.read(), list(GROUP), "left")
-    return listing.select(
+    described = periods.join(workspace.operators.read(), "registro_ans")
+    return described.join(workspace.summary.read(), list(GROUP), "left").select(
         "registro_ans", *OPERATOR_ATTRIBUTES, "trimestre", "line_count", "total", "total_despesas", "media_trimestral"
     )
 
@@ -76,7 +76,8 @@ def refresh_latest_quarters(
 
 def ledger_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the summary by name and state straight from raw ledger lines, as one query that publishes nothing."""
-    lines = consolidate(expense_lines(read_table(spark, data_dir, "ledger_lines")))
+    ledger = read_table(spark, data_dir, "ledger_lines")
+    lines = consolidate(expense_lines(ledger, account_census(ledger)))
     unordered = lines.withColumn("row_no", F.lit(None).cast("bigint"))
     return summarize(enriched_totals(unordered, read_table(spark, data_dir, "registry_rows")))
 

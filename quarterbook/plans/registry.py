@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.operators import identity, registry
-from quarterbook.plans import inputs
-from quarterbook.sources.registry_files import registry_records, unusable_files
+from quarterbook.plans import inputs, stages
+from quarterbook.sources.registry_files import records_of, unpack
 from quarterbook.sources.tables import read_table
 from quarterbook.workspace import Workspace
 
@@ -16,15 +16,23 @@ def registry_scan(
 
     Files that lack a column are published as rejects. Fails if no file gives a row.
     """
-    files = inputs.registry_files(spark, data_dir, registry_dir)
-    Workspace(spark, output).registry_rejects.replace(unusable_files(files))
-    return registry.require_rows(registry_records(files))
+    return stages.scan_registry(inputs.registry_files(spark, data_dir, registry_dir), Workspace(spark, output))
+
+
+def load_registry(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, registry_dir: str | None = None
+) -> DataFrame:
+    """Publish the latest snapshot of the registry files as the table `registry_rows`, which enrichment reads.
+
+    Files that lack a column are published as rejects. Fails, leaving the old table, if no file gives a row.
+    """
+    return stages.load_registry(inputs.registry_files(spark, data_dir, registry_dir), Workspace(spark, output))
 
 
 def registry_snapshot_changes(spark: SparkSession, data_dir: str, *, registry_dir: str | None = None) -> DataFrame:
     """List the operators that joined, left or changed between one registry snapshot and the next."""
     files = inputs.registry_files(spark, data_dir, registry_dir)
-    return registry.snapshot_changes(registry_records(files), files)
+    return registry.snapshot_changes(records_of(unpack(files)), files)
 
 
 def deduplicate_registry(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,11 @@ WITH classed AS (
     FROM despesas
 )
 SELECT registro_ans, trimestre,
-       sum(if(kind = 1, amount, 0))::DECIMAL(25, 2) AS eventos, sum(if(kind = 2, amount, 0))::DECIMAL(25, 2) AS sinistros,
+       sum(if(kind = 1, amount, 0))::DECIMAL(25, 2) AS eventos,
+       sum(if(kind = 2, amount, 0))::DECIMAL(25, 2) AS sinistros,
        sum(if(kind = 3, amount, 0))::DECIMAL(25, 2) AS despesas_gerais,
-       sum(if(kind = 4, amount, 0))::DECIMAL(25, 2) AS provisoes, sum(if(kind = 5, amount, 0))::DECIMAL(25, 2) AS outros,
+       sum(if(kind = 4, amount, 0))::DECIMAL(25, 2) AS provisoes,
+       sum(if(kind = 5, amount, 0))::DECIMAL(25, 2) AS outros,
        sum(amount)::DECIMAL(25, 2) AS total
 FROM classed
 GROUP BY registro_ans, trimestre

@@ -1,6 +1,7 @@
 -- Building block: every ledger line with its key, code and amount read.
 WITH noted AS (
-    SELECT *, bool_and(coalesce({{is_number: vl_saldo_final}}, true)) OVER (PARTITION BY archive_path, member_name) AS plain
+    SELECT *,
+           bool_and(coalesce({{is_number: vl_saldo_final}}, true)) OVER (PARTITION BY archive_path, member_name) AS plain
     FROM ledger_lines
 ), rewritten AS (
     SELECT *, CASE WHEN plain THEN vl_saldo_final

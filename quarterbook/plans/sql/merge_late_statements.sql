@@ -14,4 +14,5 @@ SELECT registro_ans, quarter_start, CASE WHEN held.line_count IS NULL THEN 'ADDE
        incoming.line_count, incoming.total
 FROM incoming LEFT JOIN held USING (registro_ans, quarter_start)
 UNION ALL
-SELECT registro_ans, quarter_start, 'KEPT', line_count, total FROM held ANTI JOIN incoming USING (registro_ans, quarter_start)
+SELECT registro_ans, quarter_start, 'KEPT', line_count, total
+FROM held ANTI JOIN incoming USING (registro_ans, quarter_start)

@@ -3,7 +3,8 @@ WITH filings AS (
 ), span AS (
     SELECT min(quarter_start) AS opening, max(quarter_start) AS closing FROM filings
 ), due AS (
-    SELECT registro_ans, opening, closing, unnest(generate_series(opening, closing, INTERVAL 3 MONTH))::DATE AS quarter_start
+    SELECT registro_ans, opening, closing,
+           unnest(generate_series(opening, closing, INTERVAL 3 MONTH))::DATE AS quarter_start
     FROM operadoras, span
 ), missed AS (
     SELECT *, date_diff('month', opening, quarter_start)

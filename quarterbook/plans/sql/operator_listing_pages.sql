@@ -6,6 +6,7 @@ WITH paged AS (
 )
 SELECT page_no, count(*)::INT AS row_count, min(registro_ans) AS first_key, max(registro_ans) AS last_key, total,
        (total + 9) // 10 AS page_count,
-       to_json({'data': list(entry ORDER BY registro_ans), 'page': page_no, 'limit': 10, 'total': total})::VARCHAR AS document
+       to_json({'data': list(entry ORDER BY registro_ans), 'page': page_no, 'limit': 10, 'total': total})::VARCHAR
+           AS document
 FROM paged
 GROUP BY page_no, total

@@ -5,7 +5,8 @@ WITH balances AS (
     GROUP BY 1, 2, 3
 )
 SELECT now.*,
-       CASE WHEN month(now.quarter_start) = 1 THEN now.balance ELSE now.balance - previous.balance END::DECIMAL(25, 2) AS flow
+       CASE WHEN month(now.quarter_start) = 1 THEN now.balance
+            ELSE now.balance - previous.balance END::DECIMAL(25, 2) AS flow
 FROM balances now
 LEFT JOIN balances previous
   ON previous.registro_ans = now.registro_ans AND previous.conta = now.conta

@@ -9,7 +9,8 @@ WITH named AS (
     FROM (SELECT unnest(regexp_extract_all(name, '[^\x00-\x7f]')) AS letter FROM named)
 ), narrowed AS (
     SELECT registro_ans, uf,
-           translate(name, letters, array_to_string([chr(code::INT) FOR code IN range(1, 32) || range(97, 123)], '')) AS name
+           translate(name, letters, array_to_string([chr(code::INT) FOR code IN range(1, 32) || range(97, 123)], ''))
+               AS name
     FROM named, wide
 )
 SELECT one.registro_ans AS key_a, other.registro_ans AS key_b, uf, levenshtein(one.name, other.name)::INT AS distance

@@ -6,10 +6,12 @@ running it again after a stop, or a second time, ends with the same tables.
 
 import datetime
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.functions.descriptions import KEYWORDS
 from quarterbook.operators import consolidation, constraints, enrichment, extraction, serving, summary
 from quarterbook.operators.quarters import newest_quarters, with_filed_quarter
 from quarterbook.operators.registry import numbered_rows, require_rows
@@ -27,18 +29,20 @@ def land(archives: DataFrame, workspace: Workspace, as_of: datetime.date, quarte
     return workspace.landing.land(filed, newest_quarters(filed, as_of, quarters))
 
 
-def stage_archives(archives: DataFrame, workspace: Workspace) -> DataFrame:
+def stage_archives(archives: DataFrame, workspace: Workspace, keywords: Sequence[str] = KEYWORDS) -> DataFrame:
     """Replace the staged lines and the rejects. The archives are unpacked once, however often the rules look."""
     unpacked = materialize(archive_source.unpack(archives), "unpacked")
-    staged = workspace.staged.replace(extraction.expense_lines(archive_source.lines_of(unpacked)))
+    ledger = archive_source.lines_of(unpacked)
+    staged = workspace.staged.replace(extraction.expense_lines(ledger, extraction.account_census(ledger), keywords))
     workspace.ingest_rejects.replace(archive_source.rejects_of(unpacked))
     return staged
 
 
-def stage_ledger(ledger: DataFrame, workspace: Workspace) -> DataFrame:
+def stage_ledger(ledger: DataFrame, workspace: Workspace, keywords: Sequence[str] = KEYWORDS) -> DataFrame:
     """Replace the staged lines and the rejects, from lines that are already unpacked."""
-    staged = workspace.staged.replace(extraction.expense_lines(ledger))
-    workspace.ingest_rejects.replace(extraction.members_without_period(ledger))
+    census = extraction.account_census(ledger)
+    staged = workspace.staged.replace(extraction.expense_lines(ledger, census, keywords))
+    workspace.ingest_rejects.replace(extraction.members_without_period(census))
     return staged
 
 
@@ -46,28 +50,32 @@ def consolidate(staged: DataFrame, workspace: Workspace) -> DataFrame:
     """Replace the consolidated table, and deliver it as CSV."""
     lines = consolidation.consolidate(staged).withColumn("row_no", F.monotonically_increasing_id() + 1)
     stored = workspace.consolidated.replace(lines)
-    workspace.delivery("consolidated").csv(stored.drop("row_no"))
+    workspace.delivery("consolidated").write_csv(stored.drop("row_no"))
     return stored
 
 
+def scan_registry(files: DataFrame, workspace: Workspace) -> DataFrame:
+    """Return the files' records and publish the list of unusable files. Fails if no file gives a record."""
+    unpacked = materialize(registry_files.unpack(files), "registry")
+    workspace.registry_rejects.replace(registry_files.rejects_of(unpacked))
+    return require_rows(registry_files.records_of(unpacked))
+
+
 def load_registry(files: DataFrame, workspace: Workspace) -> DataFrame:
-    """Replace the registry by the latest snapshot and report its unusable files. An empty one replaces nothing."""
-    snapshot = registry_files.latest_snapshot(files)
-    workspace.registry_rejects.replace(registry_files.unusable_files(snapshot))
-    records = require_rows(materialize(registry_files.registry_records(snapshot), "registry"))
-    return workspace.registry.replace(numbered_rows(records))
+    """Replace the registry table by the latest snapshot. An empty one fails and replaces nothing."""
+    return workspace.registry.replace(numbered_rows(scan_registry(registry_files.latest_snapshot(files), workspace)))
 
 
 def deliver_enriched(consolidated: DataFrame, registry: DataFrame, workspace: Workspace) -> DataFrame:
     enriched = enrichment.enrich(consolidated, registry).select(*enrichment.ENRICHED_COLUMNS)
-    workspace.delivery("enriched").csv(enriched)
+    workspace.delivery("enriched").write_csv(enriched)
     return enriched
 
 
 def export_summary(totals: DataFrame, workspace: Workspace) -> DataFrame:
     """Deliver the summary of the enriched `totals` as gzipped CSV, largest total first."""
     ranked = summary.ranked_summary(totals)
-    workspace.delivery("summary").csv(ranked.orderBy("position"), compression="gzip")
+    workspace.delivery("summary").write_csv(ranked.orderBy("position"), compression="gzip")
     return ranked
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterbook.operators.consolidation import LINE, from_staged_files
 from quarterbook.plans import stages
 from quarterbook.reports import load_audits
+from quarterbook.schemas import STAGED_CSV
 from quarterbook.sources.staged_files import read_staged_folder
 from quarterbook.sources.tables import read_table
 from quarterbook.workspace import Workspace
@@ -30,7 +31,9 @@ def consolidate_quarters(
 def staging_csv_round_trip(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Deliver the staged lines as standard CSV, one folder per source file, and return them as read back from there."""
     staged = read_table(spark, data_dir, "staged_lines").select("file_name", *LINE)
-    return Workspace(spark, output).delivery("staged").csv_by_source(staged, "file_name")
+    delivery = Workspace(spark, output).delivery("staged")
+    delivery.write_csv_by_source(staged, "file_name")
+    return delivery.read_csv(STAGED_CSV)
 
 
 def consolidation_audit(spark: SparkSession, data_dir: str) -> DataFrame:

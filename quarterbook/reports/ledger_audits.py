@@ -1,23 +1,44 @@
 """What extraction drops from the raw ledger, and whether that changes the figures."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.descriptions import is_expense
 from quarterbook.functions.money import total_of, total_or_zero
 from quarterbook.functions.numbers import operator_key
-from quarterbook.operators.accounts import code_lengths, mark_leaves, member_parents, with_account, with_prefixes
-from quarterbook.operators.extraction import with_amounts, with_parent_flag
+from quarterbook.functions.periods import period_from_path
+from quarterbook.operators.accounts import code_lengths, mark_leaves, with_account, with_prefixes
+from quarterbook.operators.extraction import account_census, join_parents, member_parents, with_amounts
 from quarterbook.scaling.joins import lookup_join
+from quarterbook.scaling.skew import FrequentKeys, per_group
 from quarterbook.schemas import MEMBER, TOTAL
+from quarterbook.storage import materialize
 
 # One operator's lines in one statement file.
 STATEMENT = (*MEMBER, "registro_ans")
 
 
+def repeated_files(members: DataFrame) -> DataFrame:
+    """One row per usable statement file that has copies: its first delivery, and how often its lines are counted."""
+    period = F.when(F.col("date_column").isNotNull(), "own").otherwise(period_from_path(F.col("archive_path")))
+    datings = (
+        members.where(F.col("missing_columns") == "")
+        .groupBy("sha256", "size_bytes", period.alias("period"))
+        .agg(F.min(F.struct("landed_at", *MEMBER)).alias("first"), F.count("*").alias("deliveries"))
+    )
+    files = datings.groupBy("sha256", "size_bytes").agg(
+        *(F.min("first")[name].alias(name) for name in MEMBER),
+        F.sum("deliveries").alias("deliveries"),
+        F.count("period").alias("counted_times"),
+    )
+    repeated = files.where(F.col("deliveries") > 1)
+    return repeated.withColumn("repeated_bytes", (F.col("deliveries") - 1) * F.col("size_bytes")).drop("size_bytes")
+
+
 def drop_funnel(ledger: DataFrame) -> DataFrame:
     """Per statement file, how many lines each rule removes, in the order the rules apply, and what is kept."""
-    ledger = with_account(ledger)
     rules = {
         "parent_lines": F.col("is_parent"),
         "no_keyword_lines": ~F.col("is_expense"),
@@ -26,10 +47,11 @@ def drop_funnel(ledger: DataFrame) -> DataFrame:
         "zero_lines": F.col("valor_despesas") == 0,
         "kept_lines": F.lit(True),
     }
-    lines = ledger.withColumn("is_expense", is_expense(F.col("descricao")))
-    judged = with_amounts(with_parent_flag(lines, ledger), ledger).withColumn(
-        "fate", F.coalesce(*(F.when(applies, name) for name, applies in rules.items()))
-    )
+    census = account_census(ledger)
+    lines = with_account(ledger).withColumn("is_expense", is_expense(F.col("descricao")))
+    flagged = join_parents(lines, member_parents(census).withColumn("is_parent", F.lit(True)), census, "left")
+    fate = F.coalesce(*(F.when(applies, name) for name, applies in rules.items()))
+    judged = with_amounts(flagged, census).withColumn("fate", fate)
     return judged.groupBy(*MEMBER).agg(
         F.count("*").alias("lines_in"),
         *(F.count_if(F.col("fate") == name).alias(name) for name in rules),
@@ -39,20 +61,23 @@ def drop_funnel(ledger: DataFrame) -> DataFrame:
 
 def _statement_lines(ledger: DataFrame) -> DataFrame:
     """The lines that name both an operator and an account."""
-    keyed = ledger.withColumn("registro_ans", operator_key(F.col("reg_ans")))
+    keyed = with_account(ledger).withColumn("registro_ans", operator_key(F.col("reg_ans")))
     return keyed.where(F.col("registro_ans").isNotNull() & (F.col("conta") != ""))
 
 
 def subtotal_mismatches(ledger: DataFrame) -> DataFrame:
     """The subtotals of a statement that differ from the sum of the leaf accounts below them."""
-    ledger = with_account(ledger)
-    lengths = code_lengths(ledger)
-    amounts = with_amounts(_statement_lines(ledger), ledger).select(
-        *STATEMENT, "conta", F.coalesce("valor_despesas", F.lit(0)).alias("amount")
-    )
-    accounts = mark_leaves(amounts.distinct(), STATEMENT, lengths, ["amount"])
+    census, lines = account_census(ledger), _statement_lines(ledger)
+    amount = F.coalesce("valor_despesas", F.lit(0)).alias("amount")
+    amounts = with_amounts(lines, census).select(*STATEMENT, "conta", amount)
+    # A subtotal of a statement is one of its file too, so only prefixes as long as those are tried.
+    compare = partial(_compare_with_leaves, lengths=code_lengths(member_parents(census)))
+    return per_group(amounts, STATEMENT, compare, FrequentKeys(lines, STATEMENT))
+
 
-    # A leaf reports to its ancestors, and a subtotal to itself.
+def _compare_with_leaves(amounts: DataFrame, lengths: Column) -> DataFrame:
+    """A leaf reports its amount to its ancestors, and a subtotal to itself."""
+    accounts = mark_leaves(amounts.distinct(), STATEMENT, lengths, ["amount"])
     is_leaf, amount = F.col("is_leaf"), F.col("amount")
     return (
         with_prefixes(accounts, lengths)
@@ -70,9 +95,14 @@ def subtotal_mismatches(ledger: DataFrame) -> DataFrame:
 
 def lost_leaves(ledger: DataFrame) -> DataFrame:
     """The expense lines that are leaves of their own statement, but subtotals by the codes of their whole file."""
-    ledger = with_account(ledger)
-    lines = _statement_lines(ledger)
-    own_leaves = mark_leaves(lines.select(*STATEMENT, "conta"), STATEMENT, code_lengths(ledger)).where("is_leaf")
-    lost_codes = lookup_join(own_leaves, member_parents(ledger), [*MEMBER, "conta"], "left_semi", skewed_like=ledger)
+    census, lines = account_census(ledger), _statement_lines(ledger)
+    parents = materialize(member_parents(census), "parents")
+
+    # Only a code that is a subtotal in some file can be lost, and there are few such codes.
+    prefixes = with_prefixes(lines.select(*STATEMENT, "conta"), code_lengths(parents))
+    suspects = lookup_join(prefixes, parents.select(F.col("conta").alias("prefix")).distinct(), ["prefix"], "left_semi")
+    codes = suspects.groupBy(*STATEMENT, F.col("prefix").alias("conta")).agg(F.bool_and("is_own").alias("is_leaf"))
+    lost_codes = join_parents(codes.where("is_leaf").drop("is_leaf"), parents, census, "left_semi")
+
     lost = lookup_join(lines.where(is_expense(F.col("descricao"))), lost_codes, [*STATEMENT, "conta"], "left_semi")
-    return with_amounts(lost, ledger).select(*MEMBER, "line_no", "registro_ans", "conta", "valor_despesas")
+    return with_amounts(lost, census).select(*MEMBER, "line_no", "registro_ans", "conta", "valor_despesas")

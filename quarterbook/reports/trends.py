@@ -21,12 +21,12 @@ def fastest_growing(expenses: DataFrame, operators: DataFrame, count: int) -> Da
 
     An operator needs lines in both, and a first total other than zero. Unknown growth ranks first, as in SQL.
     """
-    bounds = expenses.agg(F.struct(F.min("trimestre").alias("first"), F.max("trimestre").alias("last"))).scalar()
-    in_first, in_last = (F.col("trimestre") == F.col("bounds")[end] for end in ("first", "last"))
+    # Fetched as literals, so that the scan skips the files and row groups of all other periods.
+    first, last = expenses.agg(F.min("trimestre"), F.max("trimestre")).first()
+    in_first, in_last = F.col("trimestre") == F.lit(first), F.col("trimestre") == F.lit(last)
     amount, initial, final = F.col("valor_despesas"), F.col("despesa_inicial"), F.col("despesa_final")
     ends = (
-        expenses.withColumn("bounds", bounds)
-        .where(in_first | in_last)
+        expenses.where(in_first | in_last)
         .groupBy("registro_ans")
         .agg(
             total_of(F.when(in_first, amount)).alias("despesa_inicial"),

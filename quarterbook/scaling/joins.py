@@ -5,15 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.scaling.skew import FrequentKeys
 from quarterbook.storage import materialize
 
 # Spark's broadcast threshold is usually compared with compressed file sizes. A size measured on the rows themselves
 # may be this many times larger.
 _COMPRESSION_ALLOWANCE = 8
 
-# A key is spread over several tasks once it holds more rows than this share of an average task.
-_TASK_SHARE = 0.5
-
 
 def lookup_join(
     rows: DataFrame,
@@ -22,6 +20,7 @@ def lookup_join(
     how: str = "inner",
     *,
     skewed_like: DataFrame | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Equi-join `rows`, in which any key may be very frequent, to `lookup`.
 
@@ -29,7 +28,8 @@ def lookup_join(
     `spark.sql.autoBroadcastJoinThreshold`. Beyond that both sides are shuffled, with the frequent keys salted.
 
     `how` is `inner`, `left`, `left_semi` or `left_anti`. Finding the frequent keys takes a pass over `rows`; where
-    these are costly to compute, `skewed_like` names a cheaper frame in which the same keys are frequent.
+    these are costly to compute, `skewed_like` names a cheaper frame in which the same keys are frequent, and
+    `weight` a column of it if its rows are already counts.
     """
     keys = list(keys)
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -43,7 +43,8 @@ def lookup_join(
         # A stream cannot be counted ahead. Adaptive execution splits the skewed partitions of a stateless
         # micro-batch, and the stateful jobs combine their rows before they join.
         return rows.join(lookup.hint("merge"), keys, how)
-    return _salted_join(rows, lookup, keys, how, _frequent_keys(skewed_like or rows, keys))
+    frequent = FrequentKeys(rows if skewed_like is None else skewed_like, keys, weight)
+    return frequent.salted(rows).join(frequent.repeated(lookup).hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _estimated_bytes(frame: DataFrame) -> int:
@@ -54,34 +55,3 @@ def _estimated_bytes(frame: DataFrame) -> int:
 def _measured_bytes(frame: DataFrame) -> int:
     """The rows' size as JSON, which is close to what they take in a hash table whatever their column types."""
     return frame.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-
-
-def _frequent_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys too large for one task, as the struct `_key`, with the number of `_tasks` that each should get.
-
-    There are at most twice as many as shuffle partitions, however large the input. They are fetched once, because
-    both sides of the join must see the very same list.
-    """
-    spark = rows.sparkSession
-    slots = int(spark.conf.get("spark.sql.shuffle.partitions")) / _TASK_SHARE
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    tasks = F.ceil(F.col("_rows") / counts.agg(F.sum("_rows")).scalar() * slots).cast("int")
-    frequent = counts.select(F.struct(*keys).alias("_key"), tasks.alias("_tasks")).where(F.col("_tasks") > 1)
-    return F.broadcast(spark.createDataFrame(frequent.toArrow(), frequent.schema))
-
-
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, frequent: DataFrame) -> DataFrame:
-    """Deal a frequent key's rows out to its tasks, and give each of these tasks the key's lookup rows.
-
-    The salt is the number of the partition a row was read in. Unlike a random one it is the same when a task is
-    retried, and unlike a hash of the row it also separates identical rows.
-    """
-
-    def with_tasks(side: DataFrame) -> DataFrame:
-        # Structs compare their nulls as equal, so a frequent null key is spread too.
-        return side.join(frequent, F.struct(*keys) == F.col("_key"), "left").fillna({"_tasks": 1})
-
-    dealt = with_tasks(rows).select(*rows.columns, (F.spark_partition_id() % F.col("_tasks")).alias("_salt"))
-    salts = F.explode(F.sequence(F.lit(0), F.col("_tasks") - 1))
-    repeated = with_tasks(lookup).select(*lookup.columns, salts.alias("_salt"))
-    return dealt.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -19,11 +19,12 @@ LEDGER_LINES = """
     cd_conta_contabil string, descricao string, vl_saldo_inicial string, vl_saldo_final string, landed_at timestamp
 """
 
-STAGED_LINES = f"""
-    file_name string, registro_ans bigint, conta string, descricao string, valor_despesas {AMOUNT},
-    trimestre string, staged_at timestamp
+STAGED_CSV = f"""
+    file_name string, registro_ans bigint, conta string, descricao string, valor_despesas {AMOUNT}, trimestre string
 """
 
+STAGED_LINES = f"{STAGED_CSV}, staged_at timestamp"
+
 CONSOLIDATED_LINES = """
     row_no bigint, registro_ans string, cnpj string, razao_social string, trimestre date, ano int,
     valor_despesas string, descricao string, conta string

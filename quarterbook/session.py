@@ -18,6 +18,7 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
         builder = builder.master(f"local[{local_cores}]").config(
             map={
                 "spark.sql.shuffle.partitions": local_cores,
+                "spark.sql.sources.parallelPartitionDiscovery.parallelism": local_cores,
                 "spark.ui.enabled": "false",
                 "spark.ui.showConsoleProgress": "false",
             }

@@ -70,28 +70,21 @@ class ServingDatabase:
 
         with self._transaction() as connection:
             for name in tables:
-                self._prepare(connection, name)
+                _create_if_absent(connection, name)
         for name, rows in tables.items():
             self._write_side_table(name, rows)
         with self._transaction() as connection:
             self._swap_in(connection, list(tables))
         return {name: self._read_back(name, rows, profiles[name]) for name, rows in tables.items()}
 
-    def _prepare(self, connection, name: str) -> None:
-        """Create the table with its keys unless it exists."""
-        if not _has_table(connection, name):
-            key, *others = (f"{column} {sql_type}" for column, sql_type in TABLES[name].items())
-            parts = [f"{key} PRIMARY KEY", *others, *_FOREIGN_KEYS.get(name, [])]
-            _execute(connection, f"CREATE TABLE {name} ({', '.join(parts)})")
-
     def _write_side_table(self, name: str, rows: DataFrame) -> None:
         spread = rows.repartition(self.connections, rows.columns[0])
         spread.write.option("batchsize", 10_000).jdbc(self.url, f"{name}_incoming", "overwrite", self.properties)
 
     def _swap_in(self, connection, names: list[str]) -> None:
         quote = connection.getMetaData().getIdentifierQuoteString()
-        for name in reversed(names):
-            _execute(connection, f"DELETE FROM {name}")
+        for statement in emptying_statements(self.url, names):
+            _execute(connection, statement)
         for name in names:
             values = ", ".join(f"CAST({quote}{column}{quote} AS {kind})" for column, kind in TABLES[name].items())
             columns = ", ".join(TABLES[name])
@@ -109,7 +102,8 @@ class ServingDatabase:
             numPartitions=self.connections,
             properties=self.properties,
         )
-        rows = storage.materialize(stored.toDF(*written.columns), name)
+        columns = (F.col(column).cast(kind).alias(column) for column, kind in written.dtypes)
+        rows = storage.materialize(stored.select(*columns), name)
         if _profile(rows) != expected:
             raise LoadError(f"the table {name} does not hold the rows that were loaded")
         return rows
@@ -129,6 +123,16 @@ class ServingDatabase:
             connection.close()
 
 
+def emptying_statements(url: str, names: list[str]) -> list[str]:
+    """SQL that empties the tables inside a transaction and keeps their constraints.
+
+    PostgreSQL does not index foreign keys, so deleting operators there would scan the expense table for each one.
+    """
+    if url.startswith("jdbc:postgresql:"):
+        return [f"TRUNCATE TABLE {', '.join(names)}"]
+    return [f"DELETE FROM {name}" for name in reversed(names)]
+
+
 def _profile(rows: DataFrame) -> Row:
     """Row count, key range, longest texts, and a checksum that does not depend on the order of the rows."""
     key = rows.columns[0]
@@ -148,6 +152,13 @@ def _check_widths(name: str, profile: Row) -> None:
             raise LoadError(f"{name}.{column} is {width} characters wide, but a value has {longest}")
 
 
+def _create_if_absent(connection, name: str) -> None:
+    if not _has_table(connection, name):
+        key, *others = (f"{column} {kind}" for column, kind in TABLES[name].items())
+        parts = [f"{key} PRIMARY KEY", *others, *_FOREIGN_KEYS.get(name, [])]
+        _execute(connection, f"CREATE TABLE {name} ({', '.join(parts)})")
+
+
 def _has_table(connection, name: str) -> bool:
     catalog = connection.getMetaData()
     stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name

@@ -1,8 +1,10 @@
 """CSV and JSON files for people and programs outside Spark. Each delivery replaces the one before it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from quarterbook.scaling.skew import gathered
 from quarterbook.sinks.versions import VersionedFolder
 
 # Standard CSV: a quote inside a quoted field is doubled, a backslash is ordinary, and outer spaces are data.
@@ -10,6 +12,7 @@ CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -21,33 +24,36 @@ _WRITE_OPTIONS = {**CSV_DIALECT, "lineSep": "\n", "emptyValue": "", "maxRecordsP
 
 
 class Delivery(VersionedFolder):
-    """A folder of part files. Every method returns a lazy frame that reads the delivered files back."""
+    """A folder of part files."""
 
-    def csv(self, rows: DataFrame, *, compression: str = "none") -> DataFrame:
+    def write_csv(self, rows: DataFrame, *, compression: str = "none") -> None:
         """Headed UTF-8 CSV. If `rows` are sorted, the part files taken by name are in that order."""
-        writer = rows.write.format("csv").options(**_WRITE_OPTIONS, compression=compression)
-        return self._read_csv(self.publish(self.write_draft(writer)), rows)
+        self._deliver(rows.write.format("csv").options(**_WRITE_OPTIONS, compression=compression))
 
-    def csv_by_source(self, rows: DataFrame, source: str) -> DataFrame:
+    def write_csv_by_source(self, rows: DataFrame, source: str) -> None:
         """Headed UTF-8 CSV with one subfolder per value of the column `source`, which also stays in the files.
 
         Subfolders are named by a readable stem and a digest, because the values may be too long for a file name or
-        differ only in case. Rebalancing gives a small source one file and spreads a large one over many tasks.
+        differ only in case. A small source gets one file, and a large one is shared among tasks.
         """
         stem = F.substring(F.regexp_replace(source, "[^A-Za-z0-9_.-]", "_"), 1, 60)
-        divided = rows.hint("rebalance", source).withColumn("source", F.concat_ws("-", stem, F.md5(source)))
-        writer = divided.write.format("csv").options(**_WRITE_OPTIONS).partitionBy("source")
-        return self._read_csv(self.publish(self.write_draft(writer)), rows)
+        divided = gathered(rows, [source]).withColumn("source", F.concat_ws("-", stem, F.md5(source)))
+        self._deliver(divided.write.format("csv").options(**_WRITE_OPTIONS).partitionBy("source"))
 
-    def json(self, rows: DataFrame) -> DataFrame:
+    def write_json(self, rows: DataFrame) -> None:
         """One JSON object per row and line, with nulls written out."""
-        writer = rows.write.format("json").option("ignoreNullFields", False)
-        return self.spark.read.json(self.publish(self.write_draft(writer)), rows.schema, mode="FAILFAST")
+        self._deliver(rows.write.format("json").option("ignoreNullFields", False))
 
-    def lines(self, texts: DataFrame) -> DataFrame:
+    def write_lines(self, texts: DataFrame) -> None:
         """A single text column, one value per line."""
-        return self.spark.read.text(self.publish(self.write_draft(texts.write.format("text"))))
+        self._deliver(texts.write.format("text"))
 
-    def _read_csv(self, folder: str, written: DataFrame) -> DataFrame:
+    def read_csv(self, schema: StructType | str) -> DataFrame:
         reader = self.spark.read.options(**CSV_DIALECT, lineSep="\n", multiLine=True, recursiveFileLookup=True)
-        return reader.csv(folder, written.schema, mode="FAILFAST")
+        return reader.csv(self.live_versions(), schema, mode="FAILFAST")
+
+    def read_json(self, schema: StructType | str) -> DataFrame:
+        return self.spark.read.json(self.live_versions(), schema, mode="FAILFAST")
+
+    def _deliver(self, writer: DataFrameWriter) -> None:
+        self.publish(self.write_draft(writer))

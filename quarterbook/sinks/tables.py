@@ -55,8 +55,7 @@ class QuarterlyTable(Table):
         newest = {
             name: f"{version}/{name}"
             for version in self.live_versions()
-            for name in storage.list_names(self.spark, version)
-            if name.startswith("quarter=")
+            for name in storage.list_names(self.spark, version, "quarter=")
         }
         wanted = newest.keys() if quarters is None else newest.keys() & {f"quarter={day}" for day in quarters}
         return self.spark.read.schema(self.schema).parquet(*(newest[name] for name in sorted(wanted)))

@@ -52,7 +52,7 @@ class VersionedFolder:
         return [folder for name in self._names() if (folder := f"{self.root}/{name}") < oldest_live]
 
     def _names(self) -> list[str]:
-        return [name for name in storage.list_names(self.spark, self.root) if _VERSION_NAME.fullmatch(name)]
+        return list(filter(_VERSION_NAME.fullmatch, storage.list_names(self.spark, self.root, "version=")))
 
     def _live(self) -> list[str]:
         folders = []

@@ -44,6 +44,7 @@ def list_members(archives: DataFrame) -> DataFrame:
     intact = _blocks(archives, with_records=False).where(F.col("error").isNull())
     return intact.select(
         *MEMBER,
+        "landed_at",
         source_name(F.col("member_name")).alias("source_name"),
         "size_bytes",
         "sha256",

@@ -34,30 +34,25 @@ def latest_snapshot(files: DataFrame) -> DataFrame:
     return files.where(F.col("snapshot_date").eqNullSafe(files.agg(F.max("snapshot_date")).scalar()))
 
 
-def registry_records(files: DataFrame) -> DataFrame:
+def unpack(files: DataFrame) -> DataFrame:
+    """Records and unusable files in one frame, from a single pass. `records_of` and `rejects_of` tell them apart."""
+    blocks = delimited.to_blocks(files, partial(unpacking.file_blocks, delimiters=";"))
+    located = delimited.locate_columns(blocks, HEADINGS, _normalize)
+    judged = located.withColumn("missing", delimited.missing_headings(HEADINGS))
+    # Of an unusable file only the description is kept, and of a usable one only the records.
+    wanted = judged.where(delimited.describes_file() == (F.col("missing") != ""))
+    return delimited.to_records(wanted, ["file_path", "snapshot_date", "missing"], "record_no", list(HEADINGS))
+
+
+def records_of(unpacked: DataFrame) -> DataFrame:
     """The records, as text and numbered per file, of every file that has all five columns."""
-    usable = _blocks(files, with_records=True).where(~delimited.describes_file() & (F.col("missing") == ""))
-    return delimited.to_records(usable, ["file_path", "snapshot_date"], "record_no", list(HEADINGS))
+    return unpacked.where(F.col("missing") == "").drop("missing")
 
 
-def unusable_files(files: DataFrame) -> DataFrame:
-    """The files that lack a column, found from their headers alone."""
-    return (
-        _blocks(files, with_records=False)
-        .where(F.col("missing") != "")
-        .select(
-            "file_path",
-            F.when(F.col("header").isNull(), "NO_TABLE").otherwise("MISSING_COLUMNS").alias("reason"),
-            F.concat(F.lit("the header lacks "), "missing").alias("detail"),
-        )
-    )
+def rejects_of(unpacked: DataFrame) -> DataFrame:
+    detail = F.concat(F.lit("the header lacks "), "missing").alias("detail")
+    return unpacked.where(F.col("missing") != "").select("file_path", F.lit("MISSING_COLUMNS").alias("reason"), detail)
 
 
 def _normalize(heading: Column) -> Column:
     return F.translate(strip_space(heading), ' "', "_")
-
-
-def _blocks(files: DataFrame, with_records: bool) -> DataFrame:
-    blocks = delimited.to_blocks(files, partial(unpacking.file_blocks, delimiters=";", with_records=with_records))
-    located = delimited.locate_columns(blocks, HEADINGS, _normalize)
-    return located.withColumn("missing", delimited.missing_headings(HEADINGS))

@@ -1,16 +1,16 @@
-"""A staging folder of headed UTF-8 CSV files, as another system hands them over."""
+"""A staging folder of headed UTF-8 CSV files, as another system or `staging_csv_round_trip` hands them over."""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook import storage
+from quarterbook import schemas, storage
 from quarterbook.errors import MissingInputError
 from quarterbook.functions.money import parse_amount
 from quarterbook.functions.numbers import operator_key
 from quarterbook.scaling.joins import lookup_join
-from quarterbook.sinks.deliveries import CSV_DIALECT
+from quarterbook.sinks.deliveries import CSV_DIALECT, Delivery
 
 COLUMNS = ("registro_ans", "conta", "descricao", "valor_despesas", "trimestre")
 
@@ -26,20 +26,20 @@ class StagedFolder(NamedTuple):
 
 
 def read_staged_folder(spark: SparkSession, folder: str) -> StagedFolder:
-    """The folder's `*.csv` files in the shape of the table `staged_lines`, and the files that were skipped.
+    """The lines of the `*.csv` files directly in the folder, with their `file_name`, and the files skipped.
 
     A file is skipped whole if it is not UTF-8, lacks the declared header, or has a record with another number of
     fields. Spark's `ignoreCorruptFiles` is not used: it would keep half a file, and hide network faults as well.
     """
-    if not storage.is_folder(spark, folder):
-        raise MissingInputError(f"there is no folder {folder}")
-    files = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
-    reader = spark.read.options(**CSV_DIALECT, **files, multiLine=True, columnNameOfCorruptRecord="malformed")
+    if (delivery := Delivery(spark, folder)).exists():
+        return StagedFolder(delivery.read_csv(schemas.STAGED_CSV), spark.createDataFrame([], schemas.FILE_REJECTS))
+    files = f"{folder}/*.csv"
+    if not storage.matches_any(spark, files):
+        raise MissingInputError(f"there are no CSV files in {folder}")
+    reader = spark.read.options(**CSV_DIALECT, multiLine=True, columnNameOfCorruptRecord="malformed")
     # Stored first, because which records count as malformed depends on the columns that a scan asks for.
-    records = storage.materialize(
-        reader.csv(folder, _SCHEMA).select("*", "_metadata.file_path", "_metadata.file_modification_time"), "staged"
-    )
-    texts = spark.read.options(**files).text(folder).select("_metadata.file_path", "value")
+    records = storage.materialize(reader.csv(files, _SCHEMA).select("*", "_metadata.file_path"), "staged")
+    texts = spark.read.text(files).select("_metadata.file_path", "value")
     rejects = storage.materialize(_unreadable_files(texts, records), "rejects")
     lines = lookup_join(records, rejects.select("file_path"), ["file_path"], "left_anti").select(
         F.substring_index("file_path", "/", -1).alias("file_name"),
@@ -48,7 +48,6 @@ def read_staged_folder(spark: SparkSession, folder: str) -> StagedFolder:
         "descricao",
         parse_amount(F.col("valor_despesas")).alias("valor_despesas"),
         "trimestre",
-        F.col("file_modification_time").alias("staged_at"),
     )
     return StagedFolder(lines, rejects)
 

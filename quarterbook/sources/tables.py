@@ -28,6 +28,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table
 
 
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Make every table of the data folder a temporary view under its own name."""
+    for name in INPUT_TABLES:
+        if (table := find_table(spark, data_dir, name)) is not None:
+            table.createOrReplaceTempView(name)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`NAME.parquet` as a stream. If it is a folder, every file that appears in it is read once, however old."""
     path = f"{data_dir}/{name}.parquet"

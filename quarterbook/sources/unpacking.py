@@ -67,9 +67,9 @@ def archive_blocks(content: bytes, delimiters: str, with_records: bool) -> Itera
             yield {"member_name": name, **block}
 
 
-def file_blocks(content: bytes, delimiters: str, with_records: bool) -> Iterator[dict]:
+def file_blocks(content: bytes, delimiters: str) -> Iterator[dict]:
     """The blocks of a file that is not packed."""
-    return _blocks(partial(io.BytesIO, content), delimiters, with_records)
+    return _blocks(partial(io.BytesIO, content), delimiters, with_records=True)
 
 
 def expand_batches(

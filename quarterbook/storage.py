@@ -22,6 +22,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    file_system, hadoop_path = _resolve(spark, pattern)
+    return bool(file_system.globStatus(hadoop_path))
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     file_system, hadoop_path = _resolve(spark, path)
     return file_system.exists(hadoop_path) and file_system.getFileStatus(hadoop_path).isDirectory()
@@ -33,12 +38,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside `folder`; none if it does not exist."""
-    file_system, hadoop_path = _resolve(spark, folder)
-    if not file_system.exists(hadoop_path):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The sorted names directly inside `folder` that start with `prefix`; none if there is no such folder."""
+    file_system, pattern = _resolve(spark, f"{folder}/{prefix}*")
+    return sorted(status.getPath().getName() for status in file_system.globStatus(pattern) or ())
 
 
 def touch(spark: SparkSession, path: str) -> None:

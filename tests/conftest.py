@@ -3,19 +3,33 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
 from quarterbook.session import build_session
+from tests.support.awkward_data import write_awkward_data
+
+# Every example is a Spark job, so there are few, each holds many values, and a failing one is not shrunk.
+settings.register_profile(
+    "spark",
+    max_examples=6,
+    phases=[Phase.generate],
+    deadline=None,
+    database=None,
+    derandomize=True,
+    suppress_health_check=list(HealthCheck),
+)
+settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    settings = {
+    options = {
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session(8, settings)
+    session = build_session(8, options)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -32,13 +46,18 @@ def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_awkward_data(tmp_path_factory.mktemp("awkward"), seed=1)
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict], None]]:
     """Change session settings for the length of one test."""
     previous = {}
 
-    def apply(settings: dict) -> None:
-        for key, value in settings.items():
+    def apply(changes: dict) -> None:
+        for key, value in changes.items():
             previous.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
@@ -52,7 +71,7 @@ def configure(spark) -> Iterator[Callable[[dict], None]]:
 
 @pytest.fixture
 def as_if_large(configure) -> None:
-    """Make small data take the paths of large data: nothing is broadcast, and partitions are many and stay apart."""
+    """Make small data take the paths of large data: nothing is broadcast, and partitions are not merged."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -1,7 +1,9 @@
 """Running the SQL statements in DuckDB, and comparing results as multisets of rows."""
 
+import io
 import json
 import math
+from contextlib import redirect_stdout
 from functools import cache
 from pathlib import Path
 
@@ -35,6 +37,12 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Equal as multisets. Floating-point values may differ in their last digits; all others must be exact."""
 
