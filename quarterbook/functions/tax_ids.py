@@ -17,14 +17,10 @@ def _all_equal(digits: Column) -> Column:
     return digits == F.repeat(F.substring(digits, 1, 1), LENGTH)
 
 
-def _check_digit_holds(number: Column, covered: int) -> Column:
-    """Modulo 11 over the first `covered` digits, whose weights cycle through 2 to 9 from the right."""
-
-    def digit(place: int) -> Column:
-        return F.call_function("div", number, F.lit(10 ** (LENGTH - place))) % 10
-
-    weighted = sum(digit(place) * (2 + (covered - place) % 8) for place in range(1, covered + 1))
-    return F.pmod(-weighted, 11) % 10 == digit(covered + 1)
+def _check_digit(covered: list[Column]) -> Column:
+    """Modulo 11 over the digits before it, whose weights cycle through 2 to 9 from the right."""
+    weighted = sum(digit * (2 + back % 8) for back, digit in enumerate(reversed(covered)))
+    return F.pmod(-weighted, 11) % 10
 
 
 def identifies_company(digits: Column) -> Column:
@@ -35,19 +31,26 @@ def identifies_company(digits: Column) -> Column:
 def with_verdict(rows: DataFrame) -> DataFrame:
     """Add the `verdict` on `cnpj`: `VALID`, or the first of `MISSING`, `LENGTH`, `REPEATED` and `CHECK_DIGIT`.
 
-    The digits are found and read as a number once per row, in columns of their own, because the sums use them often.
+    The digits get columns of their own on the way, so that each is found once however often the sums use it.
     """
-    digits, number = F.col("_digits"), F.col("_number")
+    digits = F.col("_digits")
+    number = F.when(F.length(digits) == LENGTH, digits.cast("bigint"))
+    places = {
+        f"_digit{place}": F.call_function("div", F.col("_number"), F.lit(10 ** (LENGTH - place))) % 10
+        for place in range(1, LENGTH + 1)
+    }
+    *body, first_check, second_check = map(F.col, places)
     verdict = (
         F.when(digits.isNull(), "MISSING")
         .when(F.length(digits) != LENGTH, "LENGTH")
         .when(_all_equal(digits), "REPEATED")
-        .when(_check_digit_holds(number, 12) & _check_digit_holds(number, 13), VALID)
+        .when((first_check == _check_digit(body)) & (second_check == _check_digit([*body, first_check])), VALID)
         .otherwise("CHECK_DIGIT")
     )
     return (
         rows.withColumn("_digits", tax_id_digits(F.col("cnpj")))
-        .withColumn("_number", F.when(F.length(digits) == LENGTH, digits.cast("bigint")))
+        .withColumn("_number", number)
+        .withColumns(places)
         .select(*rows.columns, verdict.alias("verdict"))
     )
 

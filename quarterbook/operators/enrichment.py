@@ -39,9 +39,12 @@ def typed_lines(consolidated: DataFrame) -> DataFrame:
     return consolidated.withColumns({**parsed, "amount_issue": amount_issue(F.col("valor_despesas"))})
 
 
-def enrich(consolidated: DataFrame, registry: DataFrame) -> DataFrame:
-    """One row per line and registry row with its key; a line without any stays once. Works on streams too."""
-    return _resolve_identity(lookup_join(typed_lines(consolidated), _listings(registry), ["registro_ans"], "left"))
+def enrich(consolidated: DataFrame, registry: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
+    """One row per line and registry row with its key; a line without any stays once.
+
+    A stream of lines needs `skewed_like`: stored lines in which to look for the frequent operators.
+    """
+    return _join_registry(typed_lines(consolidated), registry, consolidated if skewed_like is None else skewed_like)
 
 
 def enriched_totals(consolidated: DataFrame, registry: DataFrame, *by: str) -> DataFrame:
@@ -52,16 +55,14 @@ def enriched_totals(consolidated: DataFrame, registry: DataFrame, *by: str) -> D
     """
     groups = with_moments(typed_lines(consolidated)).groupBy("registro_ans", "cnpj", "razao_social", *by)
     totals = groups.agg(F.min("row_no").alias("row_no"), *summed_moments())
-    return _resolve_identity(totals.join(_listings(registry), "registro_ans", "left"))
+    return _join_registry(totals, registry, consolidated)
 
 
-def _listings(registry: DataFrame) -> DataFrame:
+def _join_registry(rows: DataFrame, registry: DataFrame, lines: DataFrame) -> DataFrame:
+    """The registry's word counts; a line's own tax id and name only fill its gaps."""
     renamed = {name: f"registry_{name}" for name in ("row_no", "cnpj", "razao_social")}
-    return keyed_rows(registry).select("registro_ans", *renamed, "modalidade", "uf").withColumnsRenamed(renamed)
-
-
-def _resolve_identity(joined: DataFrame) -> DataFrame:
-    """The registry's word counts; the line's own tax id and name only fill its gaps."""
+    listings = keyed_rows(registry).select("registro_ans", *renamed, "modalidade", "uf").withColumnsRenamed(renamed)
+    joined = lookup_join(rows, listings, ["registro_ans"], "left", repeats=True, skewed_like=typed_lines(lines))
     return joined.withColumns(
         {
             "cnpj": F.coalesce("registry_cnpj", "cnpj"),

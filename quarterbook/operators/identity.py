@@ -9,7 +9,7 @@ from quarterbook.operators.registry import keyed_rows
 from quarterbook.scaling.components import lowest_connected
 from quarterbook.scaling.edit_distance import close_pairs
 from quarterbook.scaling.joins import lookup_join
-from quarterbook.scaling.skew import shuffle_partitions
+from quarterbook.scaling.sizes import shuffle_partitions
 from quarterbook.storage import materialize
 
 
@@ -56,7 +56,8 @@ def similar_names(operators: DataFrame, max_edits: int) -> DataFrame:
     firsts = lookup_join(bearers.toDF("id_a", "one", "uf"), name_pairs, ["id_a"])
     # The next join multiplies rows, so they are first dealt out by operator, however few they still are.
     dealt = firsts.repartition(shuffle_partitions(firsts), "one")
-    pairs = lookup_join(dealt, bearers.drop("uf").toDF("id_b", "other"), ["id_b"])
+    seconds = bearers.drop("uf").toDF("id_b", "other")
+    pairs = lookup_join(dealt, seconds, ["id_b"], repeats=True, skewed_like=seconds)
     return pairs.where((F.col("distance") > 0) | (F.col("one") < F.col("other"))).select(
         F.least("one", "other").alias("key_a"), F.greatest("one", "other").alias("key_b"), "uf", "distance"
     )

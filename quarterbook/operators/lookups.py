@@ -41,7 +41,7 @@ def _owners(operators: DataFrame) -> DataFrame:
 def look_up(requests: DataFrame, operators: DataFrame) -> DataFrame:
     """One row per request and operator with its `cnpj`, or one row with `found` false."""
     asked = requests.select("request_id", "cnpj").distinct()
-    return lookup_join(asked, operators, ["cnpj"], "left", skewed_like=requests).select(
+    return lookup_join(asked, operators, ["cnpj"], "left", repeats=True, skewed_like=requests).select(
         "request_id",
         "cnpj",
         F.col("registro_ans").isNotNull().alias("found"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quarterbook.functions.search_terms import is_literal, literal_runs, term_pattern
 from quarterbook.scaling.joins import lookup_join
 from quarterbook.scaling.ranking import with_position
-from quarterbook.scaling.skew import shuffle_partitions
+from quarterbook.scaling.sizes import shuffle_partitions
 from quarterbook.schemas import OPERATOR_ATTRIBUTES
 from quarterbook.storage import materialize
 
@@ -157,9 +157,9 @@ def _cut_pages(pages: DataFrame, hits: DataFrame) -> DataFrame:
 
     first = F.col("start") + F.col("offset")
     last = F.col("start") + F.least(F.col("offset") + F.col("size"), F.col("total")) - 1
-    slots = lookup_join(pages, extents, ["term"]).withColumn(
-        "position", F.explode_outer(F.when(first <= last, F.sequence(first, last)))
-    )
+    located = lookup_join(pages, extents, ["term"])
+    slots = located.where(first <= last).withColumn("position", F.explode(F.sequence(first, last)))
+    filled = slots.join(numbered.drop("term"), "position")
+    with_empty = filled.unionByName(located.where(first > last), allowMissingColumns=True)
     keys = F.array_join(F.sort_array(F.collect_list("registro_ans")).cast("array<string>"), ",")
-    filled = slots.join(numbered.drop("term"), "position", "left")
-    return filled.groupBy(*pages.columns, "total").agg(keys.alias("page_keys"))
+    return with_empty.groupBy(*pages.columns, "total").agg(keys.alias("page_keys"))

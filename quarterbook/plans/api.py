@@ -29,7 +29,8 @@ def dashboard(spark: SparkSession, data_dir: str, *, output: str | None = None)
     loaded for want of a tax id, so they need not add up to the total.
     """
     totals = materialize(enriched_totals(*inputs.lines_and_registry(spark, data_dir)), "totals")
-    loaded = totals.join(operator_rows(totals), "registro_ans", "left_semi")
+    per_operator = totals.groupBy("registro_ans").agg(*summed_moments())
+    loaded = per_operator.join(operator_rows(totals), "registro_ans", "left_semi")
     return _deliver_dashboard(dashboard_figures(loaded, summarize(totals)), Workspace(spark, output))
 
 

@@ -16,6 +16,7 @@ from quarterbook.operators.extraction import account_census, expense_lines
 from quarterbook.operators.summary import GROUP, summarize
 from quarterbook.plans import inputs, stages
 from quarterbook.plans.ingest import DEFAULT_AS_OF
+from quarterbook.scaling.joins import lookup_join
 from quarterbook.schemas import OPERATOR_ATTRIBUTES
 from quarterbook.sources.tables import read_table
 from quarterbook.storage import materialize
@@ -47,8 +48,8 @@ def full_refresh(
         .groupBy("registro_ans", "trimestre")
         .agg(F.count("*").alias("line_count"), total_of("valor_despesas").alias("total"))
     )
-    described = periods.join(workspace.operators.read(), "registro_ans")
-    return described.join(workspace.summary.read(), list(GROUP), "left").select(
+    operators = lookup_join(workspace.operators.read(), workspace.summary.read(), GROUP, "left")
+    return periods.join(operators, "registro_ans").select(
         "registro_ans", *OPERATOR_ATTRIBUTES, "trimestre", "line_count", "total", "total_despesas", "media_trimestral"
     )
 

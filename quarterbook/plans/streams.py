@@ -8,21 +8,31 @@ from pyspark.sql import functions as F
 
 from quarterbook.operators.consolidation import latest_balances
 from quarterbook.operators.enrichment import ENRICHED_COLUMNS, enrich
-from quarterbook.operators.registry import require_rows
 from quarterbook.operators.validation import with_status
+from quarterbook.plans.inputs import lines_and_filled_registry
+from quarterbook.sources.archives import read_archive_folder
 from quarterbook.sources.tables import read_table, stream_table
 from quarterbook.streaming import updates
 from quarterbook.streaming.running import append_available, upsert_available
 from quarterbook.workspace import Workspace
 
 
-def stream_archive_ingest(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def stream_archive_ingest(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, archive_dir: str | None = None
+) -> DataFrame:
     """Unpack each new archive once into a growing table of raw ledger lines, recording what is skipped.
 
+    An archive is known by its path, so one that an earlier run took in is passed over if it is delivered again.
     Returns every archive taken in so far, broken ones included, with the members and lines it gave.
     """
-    entries = updates.ingested_entries(stream_table(spark, data_dir, "statement_archives"))
-    stored = append_available(entries, Workspace(spark, output), "ingested", "kind")
+    if archive_dir:
+        archives = read_archive_folder(spark, archive_dir, streaming=True)
+    else:
+        archives = stream_table(spark, data_dir, "statement_archives")
+    workspace = Workspace(spark, output)
+    entries = updates.ingested_entries(updates.unseen_archives(archives, workspace.growing_table("ingested")))
+    stored = append_available(entries, workspace, "ingested", "kind")
+
     is_line = F.col("kind") == "line"
     members = stored.groupBy("archive_path", "member_name").agg(
         F.count_if(is_line).alias("line_count"),
@@ -53,8 +63,8 @@ def stream_enrich_validate(spark: SparkSession, data_dir: str, *, output: str |
 
     Refuses to start if the registry is empty.
     """
-    registry = require_rows(read_table(spark, data_dir, "registry_rows"))
-    tagged = with_status(enrich(stream_table(spark, data_dir, "consolidated_lines"), registry))
+    arrived, registry = lines_and_filled_registry(spark, data_dir)
+    tagged = with_status(enrich(stream_table(spark, data_dir, "consolidated_lines"), registry, skewed_like=arrived))
     stored = append_available(tagged.select(*ENRICHED_COLUMNS, "status_validacao"), Workspace(spark, output), "tagged")
     return stored.drop("modalidade", "trimestre", "ano", "descricao", "conta")
 

@@ -91,11 +91,12 @@ def summary_against_expenses(consolidated: DataFrame, registry: DataFrame) -> Da
     """
     totals = materialize(enriched_totals(consolidated, registry, "trimestre").drop("square_sum"), "totals")
     loaded = operator_rows(totals).select("registro_ans", F.lit(True).alias("loaded"))
-    classes = totals.join(loaded, "registro_ans", "left").groupBy(
-        "trimestre", F.col("razao_social").isNotNull().alias("in_summary"), F.col("loaded").isNotNull().alias("in_fact")
+    operators = totals.groupBy("registro_ans", "trimestre", F.col("razao_social").isNotNull().alias("in_summary")).agg(
+        F.sum("line_count").alias("line_count"), total_of("amount_sum").alias("total")
     )
-    return classes.agg(
+    classed = operators.join(loaded, "registro_ans", "left")
+    return classed.groupBy("trimestre", "in_summary", F.col("loaded").isNotNull().alias("in_fact")).agg(
         F.sum("line_count").alias("line_count"),
-        F.count_distinct("registro_ans").alias("operator_count"),
-        total_or_zero("amount_sum").alias("total"),
+        F.count("registro_ans").alias("operator_count"),
+        total_or_zero("total").alias("total"),
     )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.scaling.sizes import broadcast_threshold, estimated_bytes, measured_bytes
 from quarterbook.scaling.skew import FrequentKeys
 from quarterbook.storage import materialize
 
@@ -19,6 +20,7 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     *,
+    repeats: bool = False,
     skewed_like: DataFrame | None = None,
     weight: str | None = None,
 ) -> DataFrame:
@@ -26,32 +28,32 @@ def lookup_join(
 
     The lookup is broadcast only if its estimated or, failing that, its measured size is within the session's
     `spark.sql.autoBroadcastJoinThreshold`. Beyond that both sides are shuffled, with the frequent keys salted.
-
-    `how` is `inner`, `left`, `left_semi` or `left_anti`. Finding the frequent keys takes a pass over `rows`; where
-    these are costly to compute, `skewed_like` names a cheaper frame in which the same keys are frequent, and
-    `weight` a column of it if its rows are already counts.
+    Adaptive execution alone would not do: it cannot split a join that one side reaches straight from an aggregation,
+    nor the right side of a left join.
+
+    how: `inner` or `left`; without `repeats` also `left_semi` or `left_anti`.
+    repeats: whether the lookup may hold a key many times, so that its frequent keys are to be salted as well.
+    skewed_like: a frame in which the same keys are frequent as in `rows`, but that is cheaper to count. A stream
+        cannot be counted, and is salted only if this is given.
+    weight: a column of that frame, if its rows are already counts.
     """
-    keys = list(keys)
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if _estimated_bytes(lookup) <= threshold:
+    keys, threshold = list(keys), broadcast_threshold(rows)
+    if estimated_bytes(lookup) <= threshold:
         return rows.join(F.broadcast(lookup), keys, how)
     if threshold > 0:
         lookup = materialize(lookup, "lookup")
-        if _measured_bytes(lookup) <= threshold * _COMPRESSION_ALLOWANCE:
+        if measured_bytes(lookup) <= threshold * _COMPRESSION_ALLOWANCE:
             return rows.join(F.broadcast(lookup), keys, how)
-    if rows.isStreaming:
-        # A stream cannot be counted ahead. Adaptive execution splits the skewed partitions of a stateless
-        # micro-batch, and the stateful jobs combine their rows before they join.
+    if rows.isStreaming and skewed_like is None:
         return rows.join(lookup.hint("merge"), keys, how)
-    frequent = FrequentKeys(rows if skewed_like is None else skewed_like, keys, weight)
-    return frequent.salted(rows).join(frequent.repeated(lookup).hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
-def _estimated_bytes(frame: DataFrame) -> int:
-    """The optimizer's estimate, as `explain("cost")` prints it. It runs no job, and is far too high after a join."""
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
+    in_rows = FrequentKeys(rows if skewed_like is None else skewed_like, keys, weight)
+    in_lookup = FrequentKeys(lookup.dropna(subset=keys), keys) if repeats else None
+    rows, lookup = in_rows.salted(rows, "_salt"), in_rows.repeated(lookup, "_salt")
+    if not in_lookup:
+        return rows.join(lookup.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
-def _measured_bytes(frame: DataFrame) -> int:
-    """The rows' size as JSON, which is close to what they take in a hash table whatever their column types."""
-    return frame.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    rows, lookup = in_lookup.repeated(rows, "_part"), in_lookup.salted(lookup, "_part")
+    joined = rows.join(lookup.withColumn("_met", F.lit(True)).hint("merge"), [*keys, "_salt", "_part"], how)
+    # A key that is frequent in the lookup has matches. If one of its parts is empty, that is no unmatched row.
+    return in_lookup.flagged(joined, "_listed").where("_met or not _listed").drop("_salt", "_part", "_met", "_listed")

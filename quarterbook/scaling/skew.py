@@ -5,14 +5,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.scaling.sizes import shuffle_partitions
+
 # A key is frequent once it holds more rows than this share of an average task.
 _TASK_SHARE = 0.5
 
 
-def shuffle_partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 class FrequentKeys:
     """The frequent values of `keys` in `rows`, each with the number of tasks it deserves. Null is a value too.
 
@@ -25,7 +23,7 @@ class FrequentKeys:
         self._key = F.struct(*keys)
         counts = rows.groupBy(*keys).agg(F.sum(weight or F.lit(1)).alias("_rows"))
         share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
-        tasks = F.ceil(share * shuffle_partitions(rows) / _TASK_SHARE).cast("int")
+        tasks = F.least(F.ceil(share * shuffle_partitions(rows) / _TASK_SHARE), "_rows").cast("int")
         frequent = counts.select(self._key.alias("_key"), tasks.alias("_tasks")).where(F.col("_tasks") > 1)
         fetched = frequent.toArrow()
         self._count = fetched.num_rows
@@ -34,31 +32,33 @@ class FrequentKeys:
     def __len__(self) -> int:
         return self._count
 
-    def salted(self, rows: DataFrame) -> DataFrame:
-        """Add `_salt`, which deals a frequent key's rows out to its tasks and is 0 for other keys.
+    def salted(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the salt `name`, which deals a frequent key's rows out to its tasks and is 0 for other keys.
 
         It comes from the number of the partition a row was read in. Unlike a random salt that is the same when a task
         is retried, and unlike a hash of the row it also separates identical rows.
         """
         salt = F.spark_partition_id() % F.coalesce("_tasks", F.lit(1))
-        return self._match(rows, "left").select(*rows.columns, salt.alias("_salt"))
+        return self._with_tasks(rows).select(*rows.columns, salt.alias(name))
 
-    def repeated(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row for every `_salt` that `salted` can give its key."""
+    def repeated(self, rows: DataFrame, name: str) -> DataFrame:
+        """Repeat each row for every salt that `salted` can give its key."""
         salts = F.sequence(F.lit(0), F.coalesce("_tasks", F.lit(1)) - 1)
-        return self._match(rows, "left").select(*rows.columns, F.explode(salts).alias("_salt"))
+        return self._with_tasks(rows).select(*rows.columns, F.explode(salts).alias(name))
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of the frequent keys, and those of the others."""
-        return self._match(rows, "left_semi"), self._match(rows, "left_anti")
+    def flagged(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the column `name`: whether the row's key is frequent."""
+        return self._with_tasks(rows).select(*rows.columns, F.col("_tasks").isNotNull().alias(name))
 
-    def _match(self, rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(self._table, self._key == F.col("_key"), how)
+    def _with_tasks(self, rows: DataFrame) -> DataFrame:
+        if not self._count:
+            return rows.withColumn("_tasks", F.lit(None).cast("int"))
+        return rows.join(self._table, self._key == F.col("_key"), "left")
 
 
 def gathered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Repartition so that each key is in one task, except that a frequent key is spread over several."""
-    salted = FrequentKeys(rows, keys).salted(rows)
+    salted = FrequentKeys(rows, keys).salted(rows, "_salt")
     return salted.repartition(shuffle_partitions(rows), *keys, "_salt").drop("_salt")
 
 
@@ -70,6 +70,7 @@ def per_group(
     Ordinary groups are brought together once, which serves every step. The `frequent` ones are not, and go through
     the chain's own finer shuffles.
     """
-    large, ordinary = frequent.split(rows)
+    flagged = frequent.flagged(rows, "_frequent")
+    large, ordinary = (flagged.where(F.col("_frequent") == flag).drop("_frequent") for flag in (True, False))
     result = aggregate(ordinary.repartition(shuffle_partitions(rows), *keys))
     return result.unionByName(aggregate(large)) if frequent else result

@@ -44,7 +44,10 @@ class Table(VersionedFolder):
 
 
 class QuarterlyTable(Table):
-    """A table divided by the calendar quarter of `trimestre`, whose quarters can be replaced on their own."""
+    """A table divided by the calendar quarter of `trimestre`, whose quarters can be replaced on their own.
+
+    Each file is sorted by operator, so that a scan for one operator skips most of it.
+    """
 
     def replace_quarters(self, rows: DataFrame) -> None:
         """Replace the quarters that occur in `rows`. The files of the other quarters are not touched."""
@@ -62,7 +65,7 @@ class QuarterlyTable(Table):
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         divided = self._conform(rows).withColumn("quarter", quarter_start(F.col("trimestre")))
-        return divided.write.format("parquet").partitionBy("quarter")
+        return divided.sortWithinPartitions("quarter", "registro_ans").write.format("parquet").partitionBy("quarter")
 
 
 class KeyedTable(Table):

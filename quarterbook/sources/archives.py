@@ -1,7 +1,4 @@
-"""Statement archives: ZIP files whose CSV and TXT members hold ledger lines.
-
-An archive is the unit of parallel work, because compressed members cannot be entered in the middle.
-"""
+"""Statement archives: ZIP files whose CSV and TXT members hold ledger lines."""
 
 from functools import partial
 
@@ -12,6 +9,7 @@ from quarterbook.functions.periods import period_from_path
 from quarterbook.functions.text import source_name, strip_space
 from quarterbook.schemas import MEMBER
 from quarterbook.sources import delimited, unpacking
+from quarterbook.sources.folders import read_folder
 
 # Delimiters in the order they are tried.
 DELIMITERS = ";,"
@@ -29,9 +27,9 @@ NO_PERIOD = "NO_PERIOD"
 NO_PERIOD_DETAIL = "the file has no dates, and its path names no year and quarter"
 
 
-def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_archive_folder(spark: SparkSession, folder: str, *, streaming: bool = False) -> DataFrame:
     """A folder tree of ZIP files in the shape of the table `statement_archives`."""
-    return delimited.read_folder(spark, folder, "*.zip").toDF("archive_path", "landed_at", "file_bytes")
+    return read_folder(spark, folder, "*.zip", streaming=streaming).toDF("archive_path", "landed_at", "file_bytes")
 
 
 def zip_files(archives: DataFrame) -> DataFrame:
@@ -41,7 +39,7 @@ def zip_files(archives: DataFrame) -> DataFrame:
 
 def list_members(archives: DataFrame) -> DataFrame:
     """One row per intact member, with its size, digest, charset, delimiter and what its header offers."""
-    intact = _blocks(archives, with_records=False).where(F.col("error").isNull())
+    intact = _descriptions(archives).where(F.col("error").isNull())
     return intact.select(
         *MEMBER,
         "landed_at",
@@ -50,15 +48,15 @@ def list_members(archives: DataFrame) -> DataFrame:
         "sha256",
         "charset",
         "delimiter",
-        F.array_size("header").alias("field_count"),
+        F.array_size("names").alias("field_count"),
         F.get("names", F.col("place.dt_fim_exercicio")).alias("date_column"),
-        F.when(F.col("header").isNotNull(), F.col("missing")).alias("missing_columns"),
+        F.when(F.col("delimiter").isNotNull(), F.col("missing")).alias("missing_columns"),
     )
 
 
 def list_rejects(archives: DataFrame) -> DataFrame:
     """The archives and members that give no staged lines, found without splitting any records."""
-    return rejects_of(_blocks(archives, with_records=False))
+    return rejects_of(_descriptions(archives))
 
 
 def unpack(archives: DataFrame) -> DataFrame:
@@ -66,10 +64,11 @@ def unpack(archives: DataFrame) -> DataFrame:
 
     Works on streams too.
     """
-    blocks = _blocks(archives, with_records=True)
+    read = partial(unpacking.archive_pieces, delimiters=DELIMITERS, with_text=True)
+    pieces = _judged(delimited.to_balanced_pieces(zip_files(archives), read, "archive_path"))
     is_reject = delimited.describes_file() & F.col("reason").isNotNull()
     holds_lines = ~delimited.describes_file() & (F.col("missing") == "")
-    wanted = blocks.where(is_reject | holds_lines).withColumns(
+    wanted = pieces.where(is_reject | holds_lines).withColumns(
         {name: F.when(is_reject, F.col(name)) for name in ("reason", "detail")}
     )
     keep = [*MEMBER, "landed_at", "has_date_column", "reason", "detail"]
@@ -85,11 +84,14 @@ def rejects_of(unpacked: DataFrame) -> DataFrame:
     return unpacked.where(F.col("reason").isNotNull()).select(*MEMBER, "reason", "detail")
 
 
-def _blocks(archives: DataFrame, with_records: bool) -> DataFrame:
-    """The members' blocks with their columns located, and the first `reason`, if any, to skip each."""
-    read = partial(unpacking.archive_blocks, delimiters=DELIMITERS, with_records=with_records)
-    blocks = delimited.to_blocks(zip_files(archives), read)
-    located = delimited.locate_columns(blocks, HEADINGS, lambda name: F.upper(strip_space(name))).withColumns(
+def _descriptions(archives: DataFrame) -> DataFrame:
+    read = partial(unpacking.archive_pieces, delimiters=DELIMITERS, with_text=False)
+    return _judged(delimited.to_pieces(zip_files(archives), read))
+
+
+def _judged(pieces: DataFrame) -> DataFrame:
+    """The pieces with their columns located, and the first `reason`, if any, to skip their member."""
+    located = delimited.locate_columns(pieces, HEADINGS, lambda name: F.upper(strip_space(name))).withColumns(
         {
             "missing": delimited.missing_headings(REQUIRED_HEADINGS),
             "has_date_column": F.col("place.dt_fim_exercicio").isNotNull(),
@@ -99,7 +101,7 @@ def _blocks(archives: DataFrame, with_records: bool) -> DataFrame:
     faults = [
         (F.col("member_name").isNull(), "BAD_ARCHIVE", F.col("error")),
         (F.col("error").isNotNull(), "BAD_MEMBER", F.col("error")),
-        (F.col("header").isNull(), "NO_TABLE", "no delimiter splits the first line"),
+        (F.col("delimiter").isNull(), "NO_TABLE", "no delimiter splits the first line"),
         (F.col("missing") != "", "MISSING_COLUMNS", F.concat(F.lit("the header lacks "), "missing")),
         (undated, NO_PERIOD, NO_PERIOD_DETAIL),
     ]

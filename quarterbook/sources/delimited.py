@@ -1,72 +1,76 @@
 """Tables of delimited files in which every file has its own charset, delimiter and column order.
 
 `spark.read.csv` takes one set of options for all files and binds columns by position, which would silently misalign
-a file whose columns were reordered. Here the files become *blocks*: one row that describes each file, and further
-rows that hold its records. Columns are then found by name, per file, with ordinary expressions.
+a file whose columns were reordered. Here the files become *pieces*: one row that describes each file, and further
+rows that hold its text. Records, fields and columns are then found per file with ordinary expressions.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quarterbook import storage
-from quarterbook.errors import MissingInputError
+from quarterbook.functions.csv_text import split_fields, split_records, unquote
+from quarterbook.scaling.sizes import estimated_bytes, shuffle_partitions
 from quarterbook.sources import unpacking
 
 cloudpickle.register_pickle_by_value(unpacking)
 
+Reader = Callable[[bytes], Iterator[dict]]
+
 # Field values that mean "no value".
 NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None")
 
-_BLOCK_COLUMNS = """
+# A file up to this size is never worth sharing among tasks.
+SMALL_FILE_BYTES = 4 << 20
+
+_PIECE_COLUMNS = """
     member_name string, error string, size_bytes bigint, sha256 string, charset string, delimiter string,
-    header array<string>, records_before bigint, records array<array<string>>
+    header_line string, records_before bigint, text string
 """
 
 
-def read_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The non-empty files at any depth whose name matches `pattern`, as `path`, `modified_at` and `file_bytes`.
+def to_pieces(files: DataFrame, read: Reader) -> DataFrame:
+    """Expand the column `file_bytes` with one of the readers in `unpacking`."""
+    schema = StructType([*files.drop("file_bytes").schema, *StructType.fromDDL(_PIECE_COLUMNS)])
+    return files.mapInArrow(partial(unpacking.expand_batches, read, to_arrow_schema(schema)), schema)
 
-    Paths start with the folder's own name, so that the folders above it cannot be mistaken for a year or a date.
-    """
-    if not storage.is_folder(spark, folder):
-        raise MissingInputError(f"there is no folder {folder}")
-    above = storage.qualified(spark, folder).rpartition("/")[0]
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    return files.select(
-        F.substr("path", F.lit(len(above) + 2)).alias("path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-    )
 
+def to_balanced_pieces(files: DataFrame, read: Reader, path: str) -> DataFrame:
+    """Like `to_pieces`, but a file that is more than one task's share of the input has its pieces dealt out to all.
 
-def to_blocks(files: DataFrame, read: Callable[[bytes], Iterator[dict]]) -> DataFrame:
-    """Expand the column `file_bytes` with one of the readers in `unpacking`."""
-    schema = StructType([*files.drop("file_bytes").schema, *StructType.fromDDL(_BLOCK_COLUMNS)])
-    return files.mapInArrow(partial(unpacking.expand_batches, read, to_arrow_schema(schema)), schema)
+    Its own task then only inflates it, a small part of the work. The text of the other files is never shuffled.
+    """
+    total = 0 if files.isStreaming else estimated_bytes(files)
+    if 0 < total <= SMALL_FILE_BYTES:
+        return to_pieces(files, read)
+    tasks = shuffle_partitions(files)
+    is_large = F.octet_length("file_bytes") > max(SMALL_FILE_BYTES, total // tasks)
+    dealt = to_pieces(files.where(is_large), read).repartition(tasks, path, "member_name", "records_before")
+    return to_pieces(files.where(~is_large), read).unionByName(dealt)
 
 
 def describes_file() -> Column:
-    """True for the one block per file that holds its description, or its error, and no records."""
+    """True for the one piece per file that holds its description, or its error, and no text."""
     return F.col("records_before").isNull()
 
 
 def locate_columns(
-    blocks: DataFrame, headings: Mapping[str, Sequence[str]], normalize: Callable[[Column], Column]
+    pieces: DataFrame, headings: Mapping[str, Sequence[str]], normalize: Callable[[Column], Column]
 ) -> DataFrame:
-    """Add the struct `place`: for each wanted column, the index of the leftmost of its `headings`, or null."""
+    """Add the header's `names`, and the struct `place`: the index of each column's leftmost heading, or null."""
 
     def leftmost(spellings: Sequence[str]) -> Column:
         found = F.array_position(F.transform("names", lambda name: name.isin(*spellings)), True)
         return F.when(found > 0, found - 1).cast("int")
 
+    names = F.transform(split_fields(F.col("header_line"), F.col("delimiter")), lambda name: normalize(unquote(name)))
     places = F.struct(*(leftmost(spellings).alias(column) for column, spellings in headings.items()))
-    return blocks.withColumn("names", F.transform("header", normalize)).withColumn("place", places)
+    return _computed_once(_computed_once(pieces, {"names": names}), {"place": places})
 
 
 def missing_headings(required: Mapping[str, Sequence[str]]) -> Column:
@@ -75,15 +79,24 @@ def missing_headings(required: Mapping[str, Sequence[str]]) -> Column:
     return F.concat_ws(",", *lacking)
 
 
-def to_records(blocks: DataFrame, keep: Sequence[str], number: str, columns: Sequence[str]) -> DataFrame:
-    """One row per record: the block's `keep` columns, the record's `number` in its file, and the located `columns`.
+def to_records(pieces: DataFrame, keep: Sequence[str], number: str, columns: Sequence[str]) -> DataFrame:
+    """One row per record: the piece's `keep` columns, the record's `number` in its file, and the located `columns`.
 
-    Short records are padded with nulls. A block without records gives one row whose `number` is null.
+    Short records are padded with nulls. A piece without records gives one row whose `number` is null.
     """
-    exploded = blocks.select(*keep, "place", "records_before", F.posexplode_outer("records").alias("index", "fields"))
+    delimiter = F.col("delimiter")
+    records = F.posexplode_outer(split_records(F.col("text"), delimiter, F.array_size("names")))
+    values = (
+        pieces.select("*", records.alias("index", "record"))
+        .withColumn(number, F.col("records_before") + F.col("index") + 1)
+        .withColumn("fields", split_fields(F.col("record"), delimiter))
+        .select(*keep, number, *(F.get("fields", F.col("place")[column]).alias(column) for column in columns))
+    )
+    unquoted = _computed_once(values, {column: unquote(F.col(column)) for column in columns})
+    return unquoted.withColumns({name: F.when(~F.col(name).isin(*NULL_TOKENS), F.col(name)) for name in columns})
 
-    def value(column: str) -> Column:
-        field = F.get("fields", F.col("place")[column])
-        return F.when(~field.isin(*NULL_TOKENS), field).alias(column)
 
-    return exploded.select(*keep, (F.col("records_before") + F.col("index") + 1).alias(number), *map(value, columns))
+def _computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like `withColumns`, but a later filter is not pushed below it, where each mention would repeat the work."""
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select(*rows.drop(*columns).columns, F.inline(F.array(values)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarterbook.functions.periods import parse_period
 from quarterbook.functions.text import strip_space
 from quarterbook.sources import delimited, unpacking
+from quarterbook.sources.folders import read_folder
 
 # The spellings under which the registry's columns have been published. Case matters.
 HEADINGS = {
@@ -24,7 +25,7 @@ def read_registry_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     A subfolder named like `2025-08-04` is a snapshot. Files outside any form one undated snapshot, the oldest.
     """
-    files = delimited.read_folder(spark, folder, "*.[cC][sS][vV]")
+    files = read_folder(spark, folder, "*.[cC][sS][vV]")
     dated_folder = F.regexp_extract("path", r"(?:\A|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)
     snapshot_date = parse_period(dated_folder)
     return files.select(F.col("path").alias("file_path"), snapshot_date.alias("snapshot_date"), "file_bytes")
@@ -36,8 +37,8 @@ def latest_snapshot(files: DataFrame) -> DataFrame:
 
 def unpack(files: DataFrame) -> DataFrame:
     """Records and unusable files in one frame, from a single pass. `records_of` and `rejects_of` tell them apart."""
-    blocks = delimited.to_blocks(files, partial(unpacking.file_blocks, delimiters=";"))
-    located = delimited.locate_columns(blocks, HEADINGS, _normalize)
+    pieces = delimited.to_balanced_pieces(files, partial(unpacking.file_pieces, delimiters=";"), "file_path")
+    located = delimited.locate_columns(pieces, HEADINGS, _normalize)
     judged = located.withColumn("missing", delimited.missing_headings(HEADINGS))
     # Of an unusable file only the description is kept, and of a usable one only the records.
     wanted = judged.where(delimited.describes_file() == (F.col("missing") != ""))
@@ -46,7 +47,7 @@ def unpack(files: DataFrame) -> DataFrame:
 
 def records_of(unpacked: DataFrame) -> DataFrame:
     """The records, as text and numbered per file, of every file that has all five columns."""
-    return unpacked.where(F.col("missing") == "").drop("missing")
+    return unpacked.where(F.col("record_no").isNotNull()).drop("missing")
 
 
 def rejects_of(unpacked: DataFrame) -> DataFrame:

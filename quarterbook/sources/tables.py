@@ -5,11 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterbook import storage
 from quarterbook.errors import MissingInputError
 from quarterbook.schemas import INPUT_TABLES
+from quarterbook.sources.folders import file_stream
 from quarterbook.workspace import Workspace
 
-# A micro-batch takes files up to this size per core, so that catching up on a backlog makes durable progress.
-_BATCH_BYTES_PER_CORE = 256 * 1024**2
-
 
 def find_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
     """`NAME.parquet`, a file or a folder; else the table that an earlier job published there; else None."""
@@ -43,6 +41,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if not storage.is_folder(spark, path):
         # A file stream accepts a single file only as a pattern.
         path = f"{data_dir}/{{{name}}}.parquet"
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(INPUT_TABLES[name]).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
-    return reader.parquet(path)
+    return file_stream(spark).schema(INPUT_TABLES[name]).parquet(path)

@@ -1,13 +1,13 @@
-"""The part of reading that Spark has no source for: unzip, pick a charset per file, and split text into records.
+"""The part of reading that Spark has no source for: unzip, pick a charset per file, and cut the text into pieces.
 
-This runs inside tasks. Files are streamed and handed on in blocks of records, so a task's memory does not depend on
-how large a file unpacks. What the columns mean is left to `quarterbook.sources.delimited`.
+This runs inside tasks. It never loops over records: files are streamed in pieces that end where a record ends, so a
+task's memory does not depend on how large a file unpacks, and other tasks can take the pieces from there. Splitting
+them into records and fields is left to the expressions in `quarterbook.sources.delimited`.
 
 The module imports nothing from the package, so that it can be sent to executors where the package is not installed.
 """
 
 import codecs
-import csv
 import hashlib
 import io
 import itertools
@@ -24,10 +24,7 @@ import pyarrow as pa
 
 MEMBER_SUFFIXES = (".csv", ".txt")
 
-BLOCK_RECORDS = 10_000
-_CHUNK_BYTES = 1 << 20
-
-_CODECS = {"UTF-8": "utf-8-sig", "ISO-8859-1": "latin-1"}
+PIECE_BYTES = 1 << 20
 
 # The ways in which damaged, encrypted or oddly compressed ZIP data makes `zipfile` fail.
 _ZIP_FAULTS = (
@@ -42,13 +39,14 @@ _ZIP_FAULTS = (
     ValueError,
 )
 
-_LONE_CR = re.compile("\r(?!\n)")
-# Half a surrogate pair, which no decoded text contains.
-_CR_STAND_IN = "\ud800"
+# In these patterns `;` stands for the file's delimiter. A quote opens a field only at the field's start.
+_QUOTED = rb'"(?<![^;\n]")(?:[^"]++|"")*+"'
+_WHOLE_RECORDS = rb'(?:[^"\n]*+(?:(?:%s|(?<=[^;\n])")[^"\n]*+)*+\n)*+' % _QUOTED
+_EMPTY_LINE = re.compile(rb"\n(?=\r?\n)")
 
 
-def archive_blocks(content: bytes, delimiters: str, with_records: bool) -> Iterator[dict]:
-    """The blocks of an archive's CSV and TXT members. A damaged archive or member gives one block with an `error`."""
+def archive_pieces(content: bytes, delimiters: str, with_text: bool) -> Iterator[dict]:
+    """The pieces of an archive's CSV and TXT members. A damaged archive or member gives one with an `error`."""
     try:
         archive = _open_archive(content)
     except _ZIP_FAULTS as fault:
@@ -57,35 +55,34 @@ def archive_blocks(content: bytes, delimiters: str, with_records: bool) -> Itera
     for name, entry in {entry.filename: entry for entry in archive.infolist()}.items():
         if not name.lower().endswith(MEMBER_SUFFIXES):
             continue
-        blocks = _blocks(partial(archive.open, entry), delimiters, with_records)
+        pieces = _pieces(partial(archive.open, entry), delimiters, with_text)
         try:
-            # The whole member is unpacked and its checksum tested before the first block comes.
-            first = next(blocks)
+            # The whole member is unpacked and its checksum tested before the first piece comes.
+            first = next(pieces)
         except _ZIP_FAULTS as fault:
             first = {"error": repr(fault)}
-        for block in itertools.chain([first], blocks):
-            yield {"member_name": name, **block}
+        for piece in itertools.chain([first], pieces):
+            yield {"member_name": name, **piece}
 
 
-def file_blocks(content: bytes, delimiters: str) -> Iterator[dict]:
-    """The blocks of a file that is not packed."""
-    return _blocks(partial(io.BytesIO, content), delimiters, with_records=True)
+def file_pieces(content: bytes, delimiters: str) -> Iterator[dict]:
+    """The pieces of a file that is not packed."""
+    return _pieces(partial(io.BytesIO, content), delimiters, with_text=True)
 
 
 def expand_batches(
     read: Callable[[bytes], Iterator[dict]], schema: pa.Schema, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Replace each row's `file_bytes` by the blocks that `read` finds in them, keeping its other columns."""
-    pending, weight = [], 0
+    """Replace each row's `file_bytes` by the pieces that `read` finds in them, keeping its other columns."""
     for batch in batches:
+        pending, size = [], 0
         for content, carried in zip(batch["file_bytes"], batch.drop_columns("file_bytes").to_pylist()):
-            for block in read(content.as_py() or b""):
-                pending.append(carried | block)
-                weight += 1 + len(block.get("records", ()))
-                if weight >= BLOCK_RECORDS:
+            for piece in read(content.as_py() or b""):
+                pending.append(carried | piece)
+                size += len(piece.get("text", b""))
+                if size >= PIECE_BYTES:
                     yield pa.RecordBatch.from_pylist(pending, schema)
-                    pending, weight = [], 0
-    if pending:
+                    pending, size = [], 0
         yield pa.RecordBatch.from_pylist(pending, schema)
 
 
@@ -97,47 +94,66 @@ def _open_archive(content: bytes) -> zipfile.ZipFile:
     return archive
 
 
-def _blocks(open_file: Callable[[], BinaryIO], delimiters: str, with_records: bool) -> Iterator[dict]:
-    """First a block that describes the file, then blocks of its records, without the empty and over-long ones."""
+def _pieces(open_file: Callable[[], BinaryIO], delimiters: str, with_text: bool) -> Iterator[dict]:
+    """First a piece that describes the file, then its text after the header, in UTF-8."""
+    with open_file() as stream:
+        facts = _inspect(stream)
+    is_utf8 = facts["charset"] == "UTF-8"
+
+    def recoded(raw: bytes) -> bytes:
+        return raw if is_utf8 else raw.decode("latin-1").encode()
+
     with open_file() as stream:
-        facts, has_lone_cr = _inspect(stream)
-    with io.TextIOWrapper(open_file(), _CODECS[facts["charset"]], newline="\n") as text:
-        first_line = next((line for line in text if line not in ("\n", "\r\n")), "")
-        delimiter = next((mark for mark in delimiters if len(next(_split([first_line], mark, has_lone_cr))) > 1), None)
-        if delimiter is None:
-            yield facts
-            return
-        records = _split(itertools.chain([first_line], text), delimiter, has_lone_cr)
-        header = next(records)
-        yield {**facts, "delimiter": delimiter, "header": header}
-
-        width, records_before = len(header), 0
-        fitting = (record for record in records if 0 < len(record) <= width)
-        while with_records and (block := list(itertools.islice(fitting, BLOCK_RECORDS))):
-            yield {"header": header, "records_before": records_before, "records": block}
-            records_before += len(block)
-
-
-def _inspect(stream: BinaryIO) -> tuple[dict, bool]:
-    """Size, digest and charset of a whole file, and whether it may hold a carriage return that ends no line."""
-    size, digest, charset, has_lone_cr = 0, hashlib.sha256(), "UTF-8", False
+        line = recoded(stream.readline()).removeprefix(codecs.BOM_UTF8)
+        while line in (b"\n", b"\r\n"):
+            line = recoded(stream.readline())
+        header = re.sub(rb"\r?\n", b"", line)
+        widths = {mark: _without_quoted(header, mark).count(mark) + 1 for mark in map(str.encode, delimiters)}
+        delimiter = next((mark for mark, width in widths.items() if width > 1), None)
+        layout = {"delimiter": delimiter, "header_line": header} if delimiter else {}
+        yield facts | layout
+
+        if delimiter and with_text:
+            chunks = map(recoded, iter(partial(stream.read, PIECE_BYTES), b""))
+            for records_before, text in _cut(chunks, delimiter, widths[delimiter]):
+                yield {**layout, "records_before": records_before, "text": text}
+
+
+def _inspect(stream: BinaryIO) -> dict:
+    """Size, digest and charset of a whole file."""
+    size, digest, charset = 0, hashlib.sha256(), "UTF-8"
     decoder = codecs.getincrementaldecoder("utf-8")()
-    for chunk in itertools.chain(iter(partial(stream.read, _CHUNK_BYTES), b""), [b""]):
+    for chunk in itertools.chain(iter(partial(stream.read, PIECE_BYTES), b""), [b""]):
         size += len(chunk)
         digest.update(chunk)
-        has_lone_cr = has_lone_cr or chunk.count(b"\r") > chunk.count(b"\r\n")
         if charset == "UTF-8":
             try:
                 decoder.decode(chunk, final=not chunk)
             except UnicodeDecodeError:
                 charset = "ISO-8859-1"
-    return {"size_bytes": size, "sha256": digest.hexdigest(), "charset": charset}, has_lone_cr
+    return {"size_bytes": size, "sha256": digest.hexdigest(), "charset": charset}
+
+
+def _cut(chunks: Iterator[bytes], delimiter: bytes, width: int) -> Iterator[tuple[int, bytes]]:
+    """Move the cuts between chunks to the ends of records, and give each text the number of records before it."""
+    whole_records = re.compile(_WHOLE_RECORDS.replace(b";", delimiter))
+    held, records_before = next(chunks, b""), 0
+    for chunk in chunks:
+        end = whole_records.match(held).end()
+        text, held = held[:end], held[end:] + chunk
+        if text:
+            yield records_before, text
+            records_before += _count_records(text, delimiter, width)
+    if held:
+        yield records_before, held
+
+
+def _count_records(text: bytes, delimiter: bytes, width: int) -> int:
+    """How many of the whole records in `text` are neither empty nor wider than the header."""
+    bare = _without_quoted(text, delimiter)
+    marks = bare.translate(None, delete=bytes(set(range(256)) - set(delimiter + b"\n")))
+    return marks.count(b"\n") - marks.count(delimiter * width + b"\n") - len(_EMPTY_LINE.findall(b"\n" + bare))
 
 
-def _split(lines: Iterable[str], delimiter: str, has_lone_cr: bool) -> Iterator[list[str]]:
-    """Records end in LF or CRLF only. `csv` also ends them at a lone CR, so that is hidden from it."""
-    csv.field_size_limit(2**31 - 1)
-    if not has_lone_cr:
-        return csv.reader(lines, delimiter=delimiter)
-    records = csv.reader((_LONE_CR.sub(_CR_STAND_IN, line) for line in lines), delimiter=delimiter)
-    return ([field.replace(_CR_STAND_IN, "\r") for field in record] for record in records)
+def _without_quoted(text: bytes, delimiter: bytes) -> bytes:
+    return re.sub(_QUOTED.replace(b";", delimiter), b"_", text)

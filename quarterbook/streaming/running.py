@@ -1,5 +1,6 @@
 """Running a stream over everything that has arrived, so that the next run goes on from there."""
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -17,6 +18,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 def append_available(rows: DataFrame, workspace: Workspace, name: str, *partition_by: str) -> DataFrame:
@@ -39,7 +41,7 @@ def upsert_available(changes: DataFrame, workspace: Workspace, name: str, table:
 
 
 def _run(writer: DataStreamWriter, workspace: Workspace, name: str) -> None:
-    with _default_settings(workspace.spark, _STATE_SETTINGS):
+    with _STARTING, _default_settings(workspace.spark, _STATE_SETTINGS):
         query = writer.option("checkpointLocation", workspace.progress(name)).trigger(availableNow=True).start()
     try:
         query.awaitTermination()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook import storage
 from quarterbook.functions.money import total_of
 from quarterbook.operators import consolidation
 from quarterbook.operators.moments import MOMENTS, with_moments
@@ -12,6 +13,15 @@ from quarterbook.sources.archives import unpack, zip_files
 from quarterbook.streaming.combining import combine_in_tasks
 
 
+def unseen_archives(archives: DataFrame, ingested: str) -> DataFrame:
+    """The archives that have no receipt yet in the table of `ingested_entries` at the path `ingested`."""
+    spark = archives.sparkSession
+    if not storage.exists(spark, f"{ingested}/kind=archive"):
+        return archives
+    receipts = spark.read.schema("archive_path string, kind string").parquet(ingested).where("kind = 'archive'")
+    return lookup_join(archives, receipts.select("archive_path"), ["archive_path"], "left_anti")
+
+
 def ingested_entries(archives: DataFrame) -> DataFrame:
     """What ingestion stores, told apart by `kind`: each `line`, each `reject`, and a receipt for each `archive`.
 

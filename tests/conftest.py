@@ -1,5 +1,6 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from quarterbook.session import build_session
 from tests.support.awkward_data import write_awkward_data
+from tests.support.settings import AS_IF_LARGE, changed_settings
 
 # Every example is a Spark job, so there are few, each holds many values, and a failing one is not shrunk.
 settings.register_profile(
@@ -54,27 +56,10 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict], None]]:
     """Change session settings for the length of one test."""
-    previous = {}
-
-    def apply(changes: dict) -> None:
-        for key, value in changes.items():
-            previous.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield apply
-    for key, value in previous.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as stack:
+        yield lambda changes: stack.enter_context(changed_settings(spark, changes))
 
 
 @pytest.fixture
 def as_if_large(configure) -> None:
-    """Make small data take the paths of large data: nothing is broadcast, and partitions are not merged."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    configure(AS_IF_LARGE)

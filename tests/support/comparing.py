@@ -8,6 +8,7 @@ from functools import cache
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quarterbook.plans import sql
@@ -33,8 +34,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
+def _fetched(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
+def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in _fetched(result).columns)))
 
 
 def plan_of(frame: DataFrame) -> str:
@@ -59,14 +64,15 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_statement(result: DataFrame, name: str, data_dir: str | Path) -> None:
+def assert_matches_statement(result: DataFrame | pa.Table, name: str, data_dir: str | Path) -> None:
     """`result` has the columns and rows of the SQL statement `name`. Free text is skipped, and JSON is parsed."""
-    result = result.drop("detail")
+    result = _fetched(result)
+    result = result.select([column for column in result.column_names if column != "detail"])
     relation = connect(str(data_dir)).sql(sql.statement(name))
-    assert result.columns == relation.columns
+    assert result.column_names == relation.columns
 
     def comparable(rows: list[tuple]) -> list[tuple]:
-        if result.columns[-1] != "document":
+        if result.column_names[-1] != "document":
             return rows
         return [(*row[:-1], json.dumps(json.loads(row[-1]), sort_keys=True)) for row in rows]
 

@@ -1,5 +1,7 @@
-"""Every job that has a SQL statement returns what that statement returns."""
+"""Every job runs on three data sets, and returns what its SQL statement returns if it has one."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,9 +11,7 @@ from quarterbook.plans.catalog import JOBS, jobs_without_required_options
 from quarterbook.schemas import INPUT_TABLES
 from tests.support.building import write_tables
 from tests.support.comparing import assert_matches_statement, plan_of
-
-STATED = [name for name in JOBS if sql.exists(name)]
-ESTIMATED = [name for name in jobs_without_required_options() if name not in STATED]
+from tests.support.settings import AS_IF_LARGE, changed_settings
 
 
 @pytest.fixture(scope="module")
@@ -23,27 +23,46 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), **tables)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, sample_dir, name):
-    result = JOBS[name](spark, sample_dir)
-    assert_matches_statement(result, name, sample_dir)
-    for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unscalable not in plan_of(result)
+@pytest.fixture(scope="class")
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.cls.data)
+
+
+@pytest.fixture(scope="class")
+def runs(request, spark, data_dir) -> Iterator[dict[str, Future]]:
+    """Result and plan of each selected job of the class. Small jobs keep few cores busy, so they run side by side."""
+
+    def run(name: str):
+        result = JOBS[name](spark, data_dir)
+        return result.toArrow(), plan_of(result)
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with changed_settings(spark, request.cls.settings), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in selected}
+
+
+class Comparison:
+    @pytest.mark.parametrize("name", jobs_without_required_options())
+    def test_job(self, runs, data_dir, name):
+        result, plan = runs[name].result()
+        if sql.exists(name):
+            assert_matches_statement(result, name, data_dir)
+        else:
+            assert (result.num_rows == 0) == (self.data == "empty_dir")
+        for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert unscalable not in plan
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data_without_broadcasts(spark, awkward_dir, as_if_large, name):
-    assert_matches_statement(JOBS[name](spark, awkward_dir), name, awkward_dir)
+class TestOnSampleData(Comparison):
+    data, settings = "sample_dir", {}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_statement(JOBS[name](spark, empty_dir), name, empty_dir)
+class TestOnAwkwardDataWithoutBroadcasts(Comparison):
+    data, settings = "awkward_dir", AS_IF_LARGE
 
 
-@pytest.mark.parametrize("name", ESTIMATED)
-def test_estimates_of_empty_tables_are_empty(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+class TestOnEmptyTables(Comparison):
+    data, settings = "empty_dir", {}
 
 
 def test_every_statement_belongs_to_a_job_or_is_included_by_one():

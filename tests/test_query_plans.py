@@ -27,7 +27,7 @@ def test_flows_take_one_shuffle(spark, sample_dir):
     assert "StringStartsWith(conta,4)" in details(plan, "PushedFilters")
 
 
-def test_archives_are_filtered_before_unpacking_and_never_shuffled(spark, sample_dir):
+def test_small_archives_are_filtered_before_unpacking_and_never_shuffled(spark, sample_dir):
     plan = plan_of(ingest.archive_lines(spark, sample_dir))
     assert "StringEndsWith(archive_path,.zip)" in details(plan, "PushedFilters")
     assert "Exchange" not in plan

@@ -41,6 +41,15 @@ def test_salted_join_equals_plain_join(skewed, lookup, as_if_large, how):
     assert_same_rows(rows_of(lookup_join(skewed, lookup, ["key"], how)), rows_of(skewed.join(lookup, "key", how)))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("lookup_partitions", [2, 24])
+def test_a_key_that_is_frequent_in_the_lookup_is_spread_too(spark, skewed, as_if_large, how, lookup_partitions):
+    rows = spark.range(0, 60, numPartitions=3).select(F.nullif(F.col("id") % 6, F.lit(5)).alias("key"), "id")
+    joined = lookup_join(rows, skewed.coalesce(lookup_partitions), ["key"], how, repeats=True)
+    assert_same_rows(rows_of(joined), rows_of(rows.join(skewed, "key", how)))
+    assert largest_task_share(joined) < 0.6
+
+
 def test_salting_spreads_frequent_keys(skewed, lookup, as_if_large, configure):
     configure({"spark.sql.shuffle.partitions": "24"})
     assert largest_task_share(skewed.join(lookup, "key", "left")) > 0.4

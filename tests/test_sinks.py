@@ -50,17 +50,18 @@ def test_a_failed_or_unpublished_write_leaves_the_old_table(spark, tmp_path):
 
 def test_replacing_a_quarter_keeps_the_files_of_the_others(spark, tmp_path):
     def lines(*rows):
-        return spark.createDataFrame(rows, "id bigint, day string").withColumn("trimestre", F.to_date("day"))
+        frame = spark.createDataFrame(rows, "registro_ans bigint, day string")
+        return frame.selectExpr("registro_ans", "date(day) AS trimestre")
 
-    table = QuarterlyTable(spark, str(tmp_path), "id bigint, trimestre date")
+    table = QuarterlyTable(spark, str(tmp_path), "registro_ans bigint, trimestre date")
     table.replace(lines((1, "2025-01-01"), (2, "2025-04-01"), (3, None)))
     january = [datetime.date(2025, 1, 1)]
     files = table.read(january).inputFiles()
 
     table.replace_quarters(lines((4, "2025-06-30"), (5, "2025-07-01")))
-    assert sorted(row.id for row in table.read().collect()) == [1, 3, 4, 5]
+    assert sorted(row.registro_ans for row in table.read().collect()) == [1, 3, 4, 5]
     assert table.read(january).inputFiles() == files
-    assert [row.id for row in table.replace(lines((6, "2024-01-01"))).collect()] == [6]
+    assert [row.registro_ans for row in table.replace(lines((6, "2024-01-01"))).collect()] == [6]
 
 
 def test_upserts_survive_compaction_and_repeats(spark, tmp_path):

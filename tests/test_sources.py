@@ -1,12 +1,15 @@
 """Reading archives, registry files and staged files. Every damaged file here is made up for the tests."""
 
+import random
 import zipfile
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarterbook.errors import EmptyRegistryError, MissingInputError
 from quarterbook.plans import analytics, ingest, ledger, registry, staging
-from quarterbook.sources import unpacking
+from quarterbook.sources import delimited, unpacking
 from quarterbook.workspace import Workspace
 from tests.support.building import NOON, write_tables, zipped
 from tests.support.comparing import assert_matches_statement, assert_same_rows, rows_of
@@ -15,37 +18,43 @@ HEADER = "REG_ANS;CD_CONTA_CONTABIL;DESCRICAO;VL_SALDO_FINAL\n"
 STATEMENT = HEADER + "101;411;EVENTOS;1,00\n"
 
 
-def records_in(content: bytes) -> list[list[str]]:
-    return [record for block in unpacking.file_blocks(content, ";,") for record in block.get("records", [])]
-
-
 def archives_dir(folder, **archives: bytes) -> str:
     rows = [(f"raw/2025/Q1/{name}.zip", NOON, content) for name, content in archives.items()]
     return write_tables(folder, statement_archives=rows)
 
 
-@pytest.mark.parametrize(
-    "text, expected",
-    [
-        ('a;b\n"x;""y""\r\nz";2', [['x;"y"\r\nz', "2"]]),
-        ("\r\n\na,b\r\n\r\n1;2,3\r\n", [["1;2", "3"]]),
-        ("a;b\n1;2;3\n1\n \n", [["1"], [" "]]),
-        ('a;b\n5" disk;back\\\n', [['5" disk', "back\\"]]),
-        ("a;b\nlone\rreturn;\x00\n", [["lone\rreturn", "\x00"]]),
-        ('a;b\n1;"never closed\n2;3', [["1", "never closed\n2;3"]]),
-        ("a;b\n1;" + "x" * 200_000, [["1", "x" * 200_000]]),
-        ("one column\n1;2", []),
-    ],
-    ids=["quotes", "commas", "ragged", "ordinary marks", "control marks", "open quote", "huge field", "no table"],
-)
-def test_records(text, expected):
-    assert records_in(text.encode()) == expected
+def test_quotes_and_line_ends(spark, tmp_path):
+    descriptions = {
+        '1;4;"x;""y""\r\nz";2': ['x;"y"\r\nz'],
+        "\r\n\n1;4;kept\r\n1;4;long;1;1\n \n": ["kept", None],
+        '1;4;5" disk\\;1\n1;4;"a"b"c\n': ['5" disk\\', 'ab"c'],
+        "1;4;lone\rreturn\x00\r\r\n": ["lone\rreturn\x00\r"],
+        '1;4;"NA"\n1;4; NA\n1;4;"never closed\n2;3': [None, " NA", "never closed\n2;3"],
+        '1;4;"' + 'x""' * 100_000 + '"': ['x"' * 100_000],
+    }
+    members = [(f"{number}.csv", HEADER + text) for number, text in enumerate(descriptions)]
+    lines = sorted(ingest.archive_lines(spark, archives_dir(tmp_path, all=zipped(*members))).collect())
+    assert [[row.descricao for row in lines if row[1] == name] for name, _ in members] == list(descriptions.values())
+
+
+@pytest.mark.parametrize("piece_bytes", [7, 1 << 20])
+def test_random_text_reads_the_same_wherever_it_is_cut(spark, tmp_path, monkeypatch, piece_bytes):
+    monkeypatch.setattr(unpacking, "PIECE_BYTES", piece_bytes)
+    draw = random.Random(0)
+
+    def content() -> bytes:
+        header = draw.choice(["", "\r\n\n"]) + HEADER.replace(";", draw.choice(";,"))
+        body = "".join(draw.choices([*';;;,,,"\n\raé ', "\r\n", '""'], k=draw.randrange(200)))
+        return (header + body).encode(draw.choice(["utf-8", "utf-8-sig", "latin-1"]))
+
+    data_dir = archives_dir(tmp_path, all=zipped(*((f"{number}.csv", content()) for number in range(300))))
+    assert_matches_statement(ingest.archive_lines(spark, data_dir), "archive_lines", data_dir)
 
 
 def test_the_charset_is_decided_on_the_whole_file():
     across_chunks = ("a;b\n1;x" + "é" * 600_000).encode()
-    assert next(unpacking.file_blocks(across_chunks, ";"))["charset"] == "UTF-8"
-    assert next(unpacking.file_blocks(across_chunks + b"\xc3", ";"))["charset"] == "ISO-8859-1"
+    assert next(unpacking.file_pieces(across_chunks, ";"))["charset"] == "UTF-8"
+    assert next(unpacking.file_pieces(across_chunks + b"\xc3", ";"))["charset"] == "ISO-8859-1"
 
 
 def test_no_damage_to_an_archive_raises():
@@ -54,15 +63,18 @@ def test_no_damage_to_an_archive_raises():
         for place in range(len(content)):
             for flipped in (0x01, 0xFF):
                 damaged = content[:place] + bytes([content[place] ^ flipped]) + content[place + 1 :]
-                for block in unpacking.archive_blocks(damaged, ";", with_records=True):
-                    assert block.get("records") in (None, [["101", "411", "EVENTOS", "1,00"]])
-
-
-def test_lines_are_numbered_across_blocks(spark, tmp_path):
-    count = 2 * unpacking.BLOCK_RECORDS + 5
-    text = HEADER + "".join(f"{number};411;EVENTOS;1\n1;2;3;4;5\n" for number in range(1, count + 1))
-    lines = ingest.archive_lines(spark, archives_dir(tmp_path, big=zipped(("a.csv", text))))
-    assert sorted(rows_of(lines.select("line_no", "reg_ans"))) == [(n, str(n)) for n in range(1, count + 1)]
+                for piece in unpacking.archive_pieces(damaged, ";", with_text=True):
+                    assert piece.get("text") in (None, b"101;411;EVENTOS;1,00\n")
+
+
+def test_a_large_archive_is_shared_among_tasks_and_numbered_through(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(unpacking, "PIECE_BYTES", 4000)
+    monkeypatch.setattr(delimited, "SMALL_FILE_BYTES", 1000)
+    text = HEADER + "".join(f"{number};411;EVENTOS;1\n1;2;3;4;5\n" for number in range(1, 5001))
+    data_dir = archives_dir(tmp_path, large=zipped(("a.csv", text)), small=zipped(("b.csv", HEADER + "1;4;x;1")))
+    lines = rows_of(ingest.archive_lines(spark, data_dir).select("line_no", "reg_ans", F.spark_partition_id()))
+    assert len(lines) == 5001 and all(str(line_no) == key for line_no, key, _ in lines)
+    assert max(Counter(task for _, _, task in lines).values()) < 5000 / 3
 
 
 def test_each_reject_has_its_first_reason_and_spares_the_rest(spark, tmp_path):

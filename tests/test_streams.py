@@ -1,6 +1,8 @@
 """Streams end with the batch result, whatever the order of arrival, the batch boundaries and the stops."""
 
+import os
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,6 +16,7 @@ from quarterbook.streaming.combining import combine_in_tasks
 from quarterbook.workspace import Workspace
 from tests.support.building import add_part, write_tables
 from tests.support.comparing import assert_matches_statement
+from tests.support.worked_example import write_example
 
 STREAMED_TABLES = {
     "stream_archive_ingest": "statement_archives",
@@ -62,6 +65,26 @@ def test_ingestion_stores_the_lines_and_the_rejects(spark, awkward_dir, tmp_path
     assert_matches_statement(rejects, "ingest_rejects", awkward_dir)
 
 
+def test_an_archive_delivered_again_is_not_ingested_again(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        add_part(tmp_path, "statement_archives", pq.read_table(f"{awkward_dir}/statement_archives.parquet"))
+        result = streams.stream_archive_ingest(spark, str(tmp_path), output=str(tmp_path / "out"))
+    assert_matches_statement(result, "stream_archive_ingest", awkward_dir)
+
+
+def test_a_folder_of_archives_is_ingested_as_it_fills(spark, tmp_path):
+    folder = Path(write_example(tmp_path)["archive_dir"])
+
+    def line_counts() -> list[int]:
+        ingested = streams.stream_archive_ingest(spark, "", output=str(tmp_path / "out"), archive_dir=str(folder))
+        return [row.line_count for row in sorted(ingested.collect())]
+
+    assert line_counts() == [10, 0, 3, 5]
+    shutil.copy(folder / "2025/Q2/2T2025.zip", folder / "2025/Q3/late.zip")
+    os.utime(folder / "2025/Q3/late.zip", (0, 1))
+    assert line_counts() == [10, 0, 3, 5, 3]
+
+
 def test_enrichment_does_not_start_on_an_empty_registry(spark, tmp_path):
     data_dir = write_tables(tmp_path, consolidated_lines=[(1, "101")], registry_rows=[])
     with pytest.raises(EmptyRegistryError):
