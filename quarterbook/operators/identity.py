@@ -55,7 +55,7 @@ def similar_names(operators: DataFrame, max_edits: int) -> DataFrame:
     bearers = materialize(lookup_join(named, names, ["uf", "text"]).select("id", "registro_ans", "uf"), "bearers")
     firsts = lookup_join(bearers.toDF("id_a", "one", "uf"), name_pairs, ["id_a"])
     # The next join multiplies rows, so they are first dealt out by operator, however few they still are.
-    dealt = firsts.repartition(shuffle_partitions(firsts), "one")
+    dealt = firsts.repartition(shuffle_partitions(firsts.sparkSession), "one")
     seconds = bearers.drop("uf").toDF("id_b", "other")
     pairs = lookup_join(dealt, seconds, ["id_b"], repeats=True, skewed_like=seconds)
     return pairs.where((F.col("distance") > 0) | (F.col("one") < F.col("other"))).select(

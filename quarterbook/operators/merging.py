@@ -45,13 +45,11 @@ def merged_lines(stored: DataFrame, touched: DataFrame, incoming: DataFrame) ->
     again, and so neither does the table.
     """
     statements = incoming.select(*STATEMENT).distinct()
-
-    def staying(lines: DataFrame) -> DataFrame:
-        return lookup_join(with_statement(lines), statements, STATEMENT, "left_anti")
-
-    highest_id = F.coalesce(staying(stored).agg(F.max("id")).scalar(), F.lit(0))
-    numbered = incoming.select((highest_id + F.col("position")).alias("id"), *EXPENSE_COLUMNS)
-    return staying(touched).select("id", *EXPENSE_COLUMNS).unionByName(numbered)
+    last_ids = with_statement(stored).groupBy(*STATEMENT).agg(F.max("id").alias("id"))
+    highest_id = last_ids.join(statements, list(STATEMENT), "left_anti").agg(F.coalesce(F.max("id"), F.lit(0)))
+    numbered = incoming.select((highest_id.scalar() + F.col("position")).alias("id"), *EXPENSE_COLUMNS)
+    staying = lookup_join(with_statement(touched), statements, STATEMENT, "left_anti")
+    return staying.select("id", *EXPENSE_COLUMNS).unionByName(numbered)
 
 
 def statement_outcomes(before: DataFrame, incoming: DataFrame, after: DataFrame) -> DataFrame:

@@ -133,7 +133,7 @@ def _term_grams(terms: DataFrame) -> DataFrame:
 
 def _text_grams(texts: DataFrame, lengths: list[int]) -> DataFrame:
     """Each operator's grams of the given `lengths`. Being hundreds, they are made on every core there is."""
-    spread = texts.repartition(shuffle_partitions(texts), "registro_ans")
+    spread = texts.repartition(shuffle_partitions(texts.sparkSession), "registro_ans")
     joined = spread.withColumn("text", F.concat_ws(" ", *_SEARCHED))
     return _with_grams(joined.withColumn("length", F.explode(F.lit(lengths).cast("array<int>"))))
 

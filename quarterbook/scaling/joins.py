@@ -37,7 +37,7 @@ def lookup_join(
         cannot be counted, and is salted only if this is given.
     weight: a column of that frame, if its rows are already counts.
     """
-    keys, threshold = list(keys), broadcast_threshold(rows)
+    keys, threshold = list(keys), broadcast_threshold(rows.sparkSession)
     if estimated_bytes(lookup) <= threshold:
         return rows.join(F.broadcast(lookup), keys, how)
     if threshold > 0:

@@ -1,16 +1,23 @@
 """How large a frame is, and how many tasks there are to share it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterbook.storage import runs_in_one_process
 
-def shuffle_partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def broadcast_threshold(frame: DataFrame) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's setting. Left open on one machine it is the number of cores, not the 200 meant for a cluster."""
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and runs_in_one_process(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
     """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasts are turned off."""
-    size = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower().removesuffix("b")
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower().removesuffix("b")
     unit = "kmgtp".find(size[-1]) + 1
     return int(size[:-1] if unit else size) * 1024**unit
 

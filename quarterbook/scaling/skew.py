@@ -20,14 +20,15 @@ class FrequentKeys:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], weight: str | None = None):
+        spark = rows.sparkSession
         self._key = F.struct(*keys)
         counts = rows.groupBy(*keys).agg(F.sum(weight or F.lit(1)).alias("_rows"))
         share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
-        tasks = F.least(F.ceil(share * shuffle_partitions(rows) / _TASK_SHARE), "_rows").cast("int")
+        tasks = F.least(F.ceil(share * shuffle_partitions(spark) / _TASK_SHARE), "_rows").cast("int")
         frequent = counts.select(self._key.alias("_key"), tasks.alias("_tasks")).where(F.col("_tasks") > 1)
         fetched = frequent.toArrow()
         self._count = fetched.num_rows
-        self._table = F.broadcast(rows.sparkSession.createDataFrame(fetched, frequent.schema))
+        self._table = F.broadcast(spark.createDataFrame(fetched, frequent.schema))
 
     def __len__(self) -> int:
         return self._count
@@ -59,7 +60,7 @@ class FrequentKeys:
 def gathered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Repartition so that each key is in one task, except that a frequent key is spread over several."""
     salted = FrequentKeys(rows, keys).salted(rows, "_salt")
-    return salted.repartition(shuffle_partitions(rows), *keys, "_salt").drop("_salt")
+    return salted.repartition(shuffle_partitions(rows.sparkSession), *keys, "_salt").drop("_salt")
 
 
 def per_group(
@@ -72,5 +73,5 @@ def per_group(
     """
     flagged = frequent.flagged(rows, "_frequent")
     large, ordinary = (flagged.where(F.col("_frequent") == flag).drop("_frequent") for flag in (True, False))
-    result = aggregate(ordinary.repartition(shuffle_partitions(rows), *keys))
+    result = aggregate(ordinary.repartition(shuffle_partitions(rows.sparkSession), *keys))
     return result.unionByName(aggregate(large)) if frequent else result

@@ -6,8 +6,10 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column expression doubles the time it takes to build a plan.
+    # Recording the Python call site of every column expression costs several calls to the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh generates several hundred classes, and the default cache would compile many of them twice.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -19,6 +21,7 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
             map={
                 "spark.sql.shuffle.partitions": local_cores,
                 "spark.sql.sources.parallelPartitionDiscovery.parallelism": local_cores,
+                "spark.sql.files.openCostInBytes": "1m",
                 "spark.ui.enabled": "false",
                 "spark.ui.showConsoleProgress": "false",
             }

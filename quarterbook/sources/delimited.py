@@ -48,7 +48,7 @@ def to_balanced_pieces(files: DataFrame, read: Reader, path: str) -> DataFrame:
     total = 0 if files.isStreaming else estimated_bytes(files)
     if 0 < total <= SMALL_FILE_BYTES:
         return to_pieces(files, read)
-    tasks = shuffle_partitions(files)
+    tasks = shuffle_partitions(files.sparkSession)
     is_large = F.octet_length("file_bytes") > max(SMALL_FILE_BYTES, total // tasks)
     dealt = to_pieces(files.where(is_large), read).repartition(tasks, path, "member_name", "records_before")
     return to_pieces(files.where(~is_large), read).unionByName(dealt)

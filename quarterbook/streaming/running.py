@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from quarterbook.scaling.sizes import SHUFFLE_PARTITIONS, shuffle_partitions
 from quarterbook.sinks.tables import KeyedTable
 from quarterbook.workspace import Workspace
 
@@ -41,7 +42,8 @@ def upsert_available(changes: DataFrame, workspace: Workspace, name: str, table:
 
 
 def _run(writer: DataStreamWriter, workspace: Workspace, name: str) -> None:
-    with _STARTING, _default_settings(workspace.spark, _STATE_SETTINGS):
+    settings = {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_partitions(workspace.spark))}
+    with _STARTING, _default_settings(workspace.spark, settings):
         query = writer.option("checkpointLocation", workspace.progress(name)).trigger(availableNow=True).start()
     try:
         query.awaitTermination()

@@ -30,11 +30,11 @@ def data_dir(request) -> str:
 
 @pytest.fixture(scope="class")
 def runs(request, spark, data_dir) -> Iterator[dict[str, Future]]:
-    """Result and plan of each selected job of the class. Small jobs keep few cores busy, so they run side by side."""
+    """Frame and rows of each selected job of the class. Small jobs keep few cores busy, so they run side by side."""
 
     def run(name: str):
-        result = JOBS[name](spark, data_dir)
-        return result.toArrow(), plan_of(result)
+        frame = JOBS[name](spark, data_dir)
+        return frame, frame.toArrow()
 
     selected = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
     with changed_settings(spark, request.cls.settings), ThreadPoolExecutor(4) as pool:
@@ -44,13 +44,13 @@ def runs(request, spark, data_dir) -> Iterator[dict[str, Future]]:
 class Comparison:
     @pytest.mark.parametrize("name", jobs_without_required_options())
     def test_job(self, runs, data_dir, name):
-        result, plan = runs[name].result()
+        frame, result = runs[name].result()
         if sql.exists(name):
             assert_matches_statement(result, name, data_dir)
         else:
             assert (result.num_rows == 0) == (self.data == "empty_dir")
         for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-            assert unscalable not in plan
+            assert unscalable not in plan_of(frame)
 
 
 class TestOnSampleData(Comparison):
