@@ -18,9 +18,6 @@ _SHALLOW_ROWS = 100_000
 # The lengths of the substrings on which terms meet operators. Each length in use is one pass over every name.
 _GRAM_LENGTHS = (0, 1, 2, 3, 4, 6, 9)
 
-# The share of operators on which grams are counted. The counts only choose a join key; any choice gives all hits.
-_COUNTED_SHARE = 0.1
-
 _SEARCHED = ("razao_social", "cnpj")
 
 
@@ -108,11 +105,11 @@ def term_hits(terms: DataFrame, operators: DataFrame) -> DataFrame:
     grams = _term_grams(terms)
     texts = listed(operators).select("registro_ans", *(F.lower(name).alias(name) for name in _SEARCHED))
     lengths = [length for (length,) in grams.select("length").distinct().collect()]
+    wanted = lookup_join(_text_grams(texts, lengths), grams.select("gram").distinct(), ["gram"], "left_semi")
+    postings = materialize(wanted.select("gram", *texts.columns).distinct(), "postings")
 
-    counted = _text_grams(texts.sample(_COUNTED_SHARE, seed=0), lengths)
-    wanted = lookup_join(counted.select("gram"), grams.select("gram").distinct(), ["gram"], "left_semi")
-    frequencies = wanted.groupBy("gram").agg(F.count("*").alias("occurrences"))
-    rarest = F.min(F.struct(F.coalesce("occurrences", F.lit(0)), -F.col("length"), "gram"))["gram"].alias("gram")
+    frequencies = postings.groupBy("gram").agg(F.count("*").alias("operators"))
+    rarest = F.min(F.struct(F.coalesce("operators", F.lit(0)), "gram"))["gram"].alias("gram")
     anchors = lookup_join(grams, frequencies, ["gram"], "left").groupBy("term").agg(rarest)
 
     term, pattern = F.col("term"), F.col("pattern")
@@ -120,8 +117,7 @@ def term_hits(terms: DataFrame, operators: DataFrame) -> DataFrame:
     in_name, in_tax_id = (
         F.when(pattern.isNull(), F.contains(name, term)).otherwise(F.rlike(name, pattern)) for name in _SEARCHED
     )
-    candidates = lookup_join(_text_grams(texts, lengths), anchors, ["gram"])
-    return materialize(candidates.where(in_name | in_tax_id).select("term", "registro_ans").distinct(), "hits")
+    return lookup_join(postings, anchors, ["gram"]).where(in_name | in_tax_id).select("term", "registro_ans")
 
 
 def _term_grams(terms: DataFrame) -> DataFrame:

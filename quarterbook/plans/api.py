@@ -35,7 +35,7 @@ def dashboard(spark: SparkSession, data_dir: str, *, output: str | None = None)
 
 
 def serving_dashboard(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Deliver the dashboard from the stored serving tables, so that it shows merged statements without a reload.
+    """Deliver the dashboard from the stored serving tables, without going back to the consolidated lines.
 
     The five names come from the stored summary, or from the expense lines if the data folder has no summary.
     """

@@ -1,37 +1,35 @@
 """The landing area: every archive taken in so far, byte for byte, divided by year and quarter."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook import schemas, storage
+from quarterbook import schemas
 from quarterbook.scaling.joins import lookup_join
+from quarterbook.sinks.versions import VersionedFolder
 
 _SCHEMA = f"{schemas.STATEMENT_ARCHIVES}, size_bytes bigint, ano int, quarter_no int"
 
 
-class LandingArea:
-    """An append-only Parquet table, which keeps a great many small archives in few files."""
+class LandingArea(VersionedFolder):
+    """A Parquet table, which keeps a great many small archives in few files, and to which every run adds a version.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def exists(self) -> bool:
-        return storage.exists(self.spark, self.root)
+    Appending in place would not do: the next append to a folder also commits what a killed one left behind, and
+    those archives would then be held twice.
+    """
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(_SCHEMA).parquet(self.root)
+        reader = self.spark.read.schema(_SCHEMA).option("basePath", self.root)
+        return reader.parquet(*self.live_versions()).drop("version")
 
     def land(self, offered: DataFrame, quarters: Column) -> DataFrame:
         """Store the archives of `quarters` that are not held yet, and return all that are held of them.
 
-        `quarters` is a condition on `ano` and `quarter_no`. Part files only ever appear whole, so whatever a stopped
-        run left behind counts as held and the next run adds the rest.
+        `quarters` is a condition on `ano` and `quarter_no`.
         """
-        new = offered.where(quarters)
-        if self.exists():
+        new, is_first = offered.where(quarters), not self.exists()
+        if not is_first:
             held = self.read().where(quarters).select("archive_path")
             new = lookup_join(new, held, ["archive_path"], "left_anti")
         sized = new.withColumn("size_bytes", F.octet_length("file_bytes").cast("bigint"))
-        sized.write.partitionBy("ano", "quarter_no").parquet(self.root, mode="append")
+        self.publish(self.write_draft(sized.write.format("parquet").partitionBy("ano", "quarter_no"), full=is_first))
         return self.read().where(quarters)

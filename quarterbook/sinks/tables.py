@@ -91,9 +91,9 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         versions = self.live_versions()
-        reader = self.spark.read.schema(self.schema)
         if len(versions) == 1:
-            return reader.parquet(*versions)
-        history = reader.option("basePath", self.root).parquet(*versions)
+            return self.spark.read.schema(self.schema).parquet(*versions)
+        reader = self.spark.read.schema(f"{self.schema}, version string").option("basePath", self.root)
+        history = reader.parquet(*versions)
         row = F.struct(*history.drop("version").columns)
         return history.groupBy(*self.keys).agg(F.max_by(row, "version").alias("row")).select("row.*")

@@ -1,8 +1,9 @@
 """Statement archives: ZIP files whose CSV and TXT members hold ledger lines."""
 
 from functools import partial
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.functions.periods import period_from_path
@@ -89,9 +90,14 @@ def _descriptions(archives: DataFrame) -> DataFrame:
     return _judged(delimited.to_pieces(zip_files(archives), read))
 
 
+def _normalize(heading: Column) -> Column:
+    """The known headings are ASCII, which spares loading the Unicode case tables that `upper` needs."""
+    return F.translate(strip_space(heading), ascii_lowercase, ascii_uppercase)
+
+
 def _judged(pieces: DataFrame) -> DataFrame:
     """The pieces with their columns located, and the first `reason`, if any, to skip their member."""
-    located = delimited.locate_columns(pieces, HEADINGS, lambda name: F.upper(strip_space(name))).withColumns(
+    located = delimited.locate_columns(pieces, HEADINGS, _normalize).withColumns(
         {
             "missing": delimited.missing_headings(REQUIRED_HEADINGS),
             "has_date_column": F.col("place.dt_fim_exercicio").isNotNull(),

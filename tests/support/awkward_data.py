@@ -16,11 +16,11 @@ CLEF = "\N{MUSICAL SYMBOL G CLEF}"
 KEYS = [101] * 12 + list(range(102, 126))
 ODD_KEYS = [None, "", "0", "-7", "s/ reg", "10-1", "1e2", ".5", "+101", "101.", "101.99", "9" * 25, "999"]
 TAX_IDS = [
-    *("11222333000181", "11.222.333/0001-81", "01234567000195", "04439627000102", "11444777000161"),
-    *("11222333000180", "00000000000000", "4439627000102", " 11444777000161\t", "0123.0", "-5", "ISENTO", "", None),
+    *("11222333000181", "11.222.333/0001-81", "01234567000195", "00987654000150", "11444777000161"),
+    *("11222333000180", "00000000000000", "987654000150", " 11444777000161\t", "0123.0", "-5", "ISENTO", "", None),
     "1" + "0" * 21,
 ]
-STORED_TAX_IDS = ["11222333000181", "1234567000195", "4439627000102", "11444777000161", "123", "0", "", None]
+STORED_TAX_IDS = ["11222333000181", "1234567000195", "987654000150", "11444777000161", "123", "0", "", None]
 NAMES = [
     *("ALFA SAÚDE", "Alfa Saúde", "ALFA  SAÚDE ", "ALFA SAUDE", "ALFA SAU\N{COMBINING ACUTE ACCENT}DE", "LFA SAÚD"),
     *("BETA 100% SAÚDE", "BETA_ODONTO", "BETA\\ODONTO", 'GAMA "VIDA", S/A', f"GAMA {CLEF}"),

@@ -9,6 +9,7 @@ import pytest
 from quarterbook import cli
 from quarterbook.errors import StageError
 from quarterbook.plans import analytics, api, enrichment, ingest, loading, refresh, registry, staging
+from quarterbook.sinks.landing import LandingArea
 from quarterbook.sinks.tables import QuarterlyTable
 from quarterbook.workspace import Workspace
 from tests.support.comparing import rows_of
@@ -22,6 +23,10 @@ SUMMARY = [
 ]
 
 
+def stop(*_):
+    raise OSError("the storage is gone")
+
+
 def shown(frame) -> list[str]:
     return sorted("|".join(map(str, row)) for row in rows_of(frame))
 
@@ -104,10 +109,6 @@ def test_single_jobs_in_turn_equal_the_full_refresh(spark, refreshed, tmp_path):
 
 def test_a_rerun_after_a_stop_between_tables_and_with_a_copied_archive(spark, refreshed, tmp_path, monkeypatch):
     folders, workspace = write_example(tmp_path), Workspace(spark, str(tmp_path / "out"))
-
-    def stop(*_):
-        raise OSError("the storage is gone")
-
     with monkeypatch.context() as patch, pytest.raises(StageError, match="stage load"):
         patch.setattr(QuarterlyTable, "publish", stop)
         refresh.full_refresh(spark, workspace.root, output=workspace.root, **folders)
@@ -119,7 +120,7 @@ def test_a_rerun_after_a_stop_between_tables_and_with_a_copied_archive(spark, re
     assert serving_tables(workspace) == serving_tables(refreshed)
 
 
-def test_landing_adds_only_what_is_not_held(spark, tmp_path):
+def test_landing_adds_only_what_is_not_held(spark, tmp_path, monkeypatch):
     archive_dir, workspace = write_example(tmp_path)["archive_dir"], Workspace(spark, str(tmp_path / "out"))
 
     def land(day: str, quarters: int) -> list[str]:
@@ -127,6 +128,9 @@ def test_landing_adds_only_what_is_not_held(spark, tmp_path):
         return shown(ingest.land_latest_quarters(spark, "", output=workspace.root, **options).select("quarter_label"))
 
     assert land("2025-09-30", 1) == ["2T2025"]
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(LandingArea, "publish", stop)
+        land("2026-12-31", 3)
     assert land("2026-12-31", 3) == ["1T2025", "1T2025", "2T2025", "3T2025"]
     files = sorted(workspace.landing.read().inputFiles())
     assert land("2028-07-01", 3) == ["3T2025"]

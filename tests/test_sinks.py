@@ -67,7 +67,7 @@ def test_replacing_a_quarter_keeps_the_files_of_the_others(spark, tmp_path):
 def test_upserts_survive_compaction_and_repeats(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], max_versions=3)
     expected = {}
-    for changes in ({"a": 1, None: 1}, {"b": 2}, {None: 3}, {"a": None}, {"a": None}, {"c": 4}):
+    for changes in ({}, {}, {"a": 1, None: 1}, {"b": 2}, {None: 3}, {"a": None}, {"a": None}, {"c": 4}):
         table.upsert(spark.createDataFrame(list(changes.items()), table.schema))
         expected |= changes
         assert_same_rows(rows_of(table.read()), list(expected.items()))
