@@ -30,10 +30,14 @@ _EVEN_STEPS = (math.log(2), math.log(3 / 2), math.log(4 / 3), math.log(1 / 4))
 _OUTLIER = 0.6
 
 
-def backtest(expenses: DataFrame) -> DataFrame:
-    """Forecast the table's latest quarter from the earlier ones, for each operator that filed in the one before."""
+def forecast(expenses: DataFrame, *, backtest: bool) -> DataFrame:
+    """Forecast one quarter from the earlier ones, for each operator that filed in the quarter before it.
+
+    That is the quarter after the table's latest or, in a `backtest`, the latest itself.
+    """
     origins = materialize(_origins(expenses), "history")
-    target = origins.agg(F.max("quarter")).first()[0] or 0
+    latest = origins.agg(F.max("quarter")).first()[0] or 0
+    target = latest if backtest else latest + 1
     # The last origin's outcome is the target itself, so learning stops one short of it.
     is_past = F.col("quarter") < target - 1
 

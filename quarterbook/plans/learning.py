@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.models.categories import predict_categories
-from quarterbook.models.forecast import backtest
+from quarterbook.models.forecast import forecast
 from quarterbook.models.segments import segment_operators
 from quarterbook.plans.inputs import expenses_and_operators
 from quarterbook.sources.tables import read_table
@@ -11,7 +11,12 @@ from quarterbook.sources.tables import read_table
 
 def forecast_operator_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each operator's total for the latest quarter from earlier quarters only, beside the actual total."""
-    return backtest(read_table(spark, data_dir, "despesas"))
+    return forecast(read_table(spark, data_dir, "despesas"), backtest=True)
+
+
+def forecast_next_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the quarter that has not been filed yet, with the model that `forecast_operator_expenses` tests."""
+    return forecast(read_table(spark, data_dir, "despesas"), backtest=False).drop("actual_total")
 
 
 def infer_operator_category(spark: SparkSession, data_dir: str) -> DataFrame:

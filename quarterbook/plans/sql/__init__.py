@@ -1,7 +1,8 @@
 """What the jobs return, stated again in plain DuckDB SQL. The tests compare each job with its statement.
 
-The statements favour the obvious definition over speed. `NAME.sql` belongs to the job `NAME`, or is a building block.
-In a statement, `{{other}}` stands for `other.sql` as a subquery, and `{{name: a | b}}` for one of the `EXPRESSIONS`.
+The statements favour the obvious definition over speed. `NAME.sql` belongs to the job `NAME`, or is a building block;
+`exact_*.sql` states what can be known exactly about a sketch or a model. In a statement, `{{other}}` stands for
+`other.sql` as a subquery, and `{{name: a | b}}` for one of the `EXPRESSIONS`.
 
 SQL cannot unzip, so statements about archives and registry files start from relations that whoever runs them must
 supply, the `UNPACKED` ones.

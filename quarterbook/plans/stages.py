@@ -90,12 +90,12 @@ def reload_tables(consolidated: DataFrame, registry: DataFrame, totals: DataFram
     """
     if not report_violations(registry, consolidated, workspace).isEmpty():
         log.warning("some rows break the serving tables' constraints; see %s", workspace.violations.root)
-    operators = materialize(serving.operator_rows(totals), "operators")
-    contents = {
-        workspace.operators: operators,
-        workspace.expenses: serving.expense_rows(consolidated, registry, operators),
-        workspace.summary: serving.summary_rows(totals),
+    operators_draft = workspace.operators.draft(serving.operator_rows(totals))
+    operators = workspace.operators.read_draft(operators_draft)
+    drafts = {
+        workspace.operators: operators_draft,
+        workspace.expenses: workspace.expenses.draft(serving.expense_rows(consolidated, registry, operators)),
+        workspace.summary: workspace.summary.draft(serving.summary_rows(totals)),
     }
-    drafts = {table: table.draft(rows) for table, rows in contents.items()}
     for table, draft in drafts.items():
         table.publish(draft)

@@ -14,7 +14,10 @@ from quarterbook.scaling.ranking import top_rows
 
 
 def largest_states(expenses: DataFrame, operators: DataFrame, count: int) -> DataFrame:
-    """The states with the highest total over all periods, with their operator count and mean per operator."""
+    """The states with the highest total over all periods, with their operator count and mean per operator.
+
+    An unknown total ranks first, and among equal totals the null state comes last.
+    """
     totals = expenses.groupBy("registro_ans").agg(total_of("valor_despesas").alias("total"))
     states = (
         totals.join(operators, "registro_ans")
@@ -22,7 +25,7 @@ def largest_states(expenses: DataFrame, operators: DataFrame, count: int) -> Dat
         .agg(total_of("total").alias("despesas_totais"), F.count("*").alias("qtd_operadoras"))
         .withColumn("media_por_operadora", rounded_ratio(F.col("despesas_totais"), F.col("qtd_operadoras")))
     )
-    return top_rows(states, count, F.desc_nulls_first("despesas_totais"), F.asc_nulls_last("uf"))
+    return top_rows(states, count, -F.col("despesas_totais"), F.col("uf").isNull(), "uf")
 
 
 def breakdowns(expenses: DataFrame, operators: DataFrame) -> DataFrame:

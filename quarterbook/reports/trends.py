@@ -38,7 +38,7 @@ def fastest_growing(expenses: DataFrame, operators: DataFrame, count: int) -> Da
     growth = ends.join(operators, "registro_ans").select(
         "registro_ans", "razao_social", initial, final, growth_percent(initial, final).alias("crescimento_pct")
     )
-    return top_rows(growth, count, F.desc_nulls_first("crescimento_pct"), "registro_ans")
+    return top_rows(growth, count, -F.col("crescimento_pct"), "registro_ans")
 
 
 def total_quarters_away(distance: int) -> Column:

@@ -2,16 +2,21 @@
 
 import json
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.storage import materialize
 
 
-def top_rows(frame: DataFrame, count: int, *order: Column | str) -> DataFrame:
-    """The first `count` rows, led by their `position` from 1. Each task sends on only its own first `count`."""
-    position = F.row_number().over(Window.orderBy(*order))
-    return frame.orderBy(*order).limit(count).select(position.alias("position"), "*")
+def top_rows(frame: DataFrame, count: int, *keys: Column | str) -> DataFrame:
+    """The `count` rows with the lowest `keys`, nulls first, led by their `position` from 1.
+
+    Each task sends on only its own first `count`, and no more than `count` are gathered to be numbered.
+    """
+    entries = frame.orderBy(*keys).limit(count).select(F.struct(*keys).alias("key"), F.struct("*").alias("row"))
+    ranked = entries.agg(F.sort_array(F.collect_list(F.struct("key", "row"))).alias("ranked"))
+    numbered = ranked.select(F.posexplode("ranked.row").alias("index", "row"))
+    return numbered.select((F.col("index") + 1).alias("position"), "row.*")
 
 
 def with_position(frame: DataFrame, *order: Column | str) -> DataFrame:

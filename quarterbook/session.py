@@ -14,11 +14,12 @@ SETTINGS = {
 
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Join the cluster that `spark-submit` names, or run on `local_cores` threads of this machine."""
+    """Join the cluster that `spark-submit` names, or run on `local_cores` threads here, with 1 GiB for each."""
     builder = SparkSession.builder.appName("quarterbook").config(map=SETTINGS)
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config(
             map={
+                "spark.driver.memory": f"{max(local_cores, 2)}g",
                 "spark.sql.shuffle.partitions": local_cores,
                 "spark.sql.sources.parallelPartitionDiscovery.parallelism": local_cores,
                 "spark.sql.files.openCostInBytes": "1m",

@@ -23,6 +23,9 @@ class Table(VersionedFolder):
         """Write the table's next contents without showing them yet; `publish` does that."""
         return self.write_draft(self._writer(rows))
 
+    def read_draft(self, draft: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(draft)
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's contents, and return them as stored."""
         self.publish(self.draft(rows))

@@ -73,7 +73,8 @@ def unpack(archives: DataFrame) -> DataFrame:
         {name: F.when(is_reject, F.col(name)) for name in ("reason", "detail")}
     )
     keep = [*MEMBER, "landed_at", "has_date_column", "reason", "detail"]
-    return delimited.to_records(wanted, keep, "line_no", list(HEADINGS))
+    records = delimited.to_records(wanted, keep, "line_no", list(HEADINGS))
+    return records.where(F.col("line_no").isNotNull() | F.col("reason").isNotNull())
 
 
 def lines_of(unpacked: DataFrame) -> DataFrame:

@@ -34,6 +34,10 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def run_statement(name: str, data_dir: str | Path) -> duckdb.DuckDBPyRelation:
+    return connect(str(data_dir)).sql(sql.statement(name))
+
+
 def _fetched(result: DataFrame | pa.Table) -> pa.Table:
     return result.toArrow() if isinstance(result, DataFrame) else result
 
@@ -68,7 +72,7 @@ def assert_matches_statement(result: DataFrame | pa.Table, name: str, data_dir:
     """`result` has the columns and rows of the SQL statement `name`. Free text is skipped, and JSON is parsed."""
     result = _fetched(result)
     result = result.select([column for column in result.column_names if column != "detail"])
-    relation = connect(str(data_dir)).sql(sql.statement(name))
+    relation = run_statement(name, data_dir)
     assert result.column_names == relation.columns
 
     def comparable(rows: list[tuple]) -> list[tuple]:

@@ -68,4 +68,5 @@ class TestOnEmptyTables(Comparison):
 def test_every_statement_belongs_to_a_job_or_is_included_by_one():
     files = list(Path(sql.__file__).parent.glob("*.sql"))
     all_text = "".join(file.read_text(encoding="utf-8") for file in files)
-    assert [file.stem for file in files if file.stem not in JOBS and "{{" + file.stem + "}}" not in all_text] == []
+    blocks = [file.stem for file in files if file.stem not in JOBS and not file.stem.startswith("exact_")]
+    assert [name for name in blocks if "{{" + name + "}}" not in all_text] == []

@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterbook.models.categories import predict_categories
-from quarterbook.models.forecast import backtest
-from quarterbook.plans import learning, sql
+from quarterbook.models.forecast import forecast
+from quarterbook.plans import learning
 from quarterbook.plans.inputs import expenses_and_operators
 from tests.support.building import write_tables
-from tests.support.comparing import assert_same_rows, connect
+from tests.support.comparing import assert_same_rows, run_statement
 
 
 def test_the_forecast_beats_last_year_without_seeing_its_target(spark, sample_dir):
@@ -29,34 +29,35 @@ def test_the_forecast_beats_last_year_without_seeing_its_target(spark, sample_di
     expenses, _ = expenses_and_operators(spark, sample_dir)
     amount = F.col("valor_despesas")
     altered = F.when(F.col("trimestre") >= rows[0].quarter_start, -amount).otherwise(amount)
-    again = backtest(expenses.withColumn("valor_despesas", altered)).collect()
+    again = forecast(expenses.withColumn("valor_despesas", altered), backtest=True).collect()
     assert {(row[0], row.predicted_total) for row in again} == {(row[0], row.predicted_total) for row in rows}
 
+    ahead = forecast(expenses.where(F.col("trimestre") < rows[0].quarter_start), backtest=False).collect()
+    assert {(row[0], row.predicted_total) for row in ahead} == {(row[0], row.predicted_total) for row in rows}
+
 
 def test_every_operator_of_the_quarter_before_gets_a_finite_forecast(spark, awkward_dir):
-    query = f"""
-        SELECT registro_ans, DATE '2025-04-01', max(total) FILTER (quarter_start = '2025-04-01'),
-               max(total) FILTER (quarter_start = '2024-04-01')
-        FROM ({sql.statement("operator_growth_by_quarter")})
-        GROUP BY registro_ans HAVING bool_or(quarter_start = '2025-01-01')
-    """
     rows = learning.forecast_operator_expenses(spark, awkward_dir).collect()
-    assert_same_rows([row[:4] for row in rows], connect(awkward_dir).sql(query).fetchall())
+    assert_same_rows([row[:4] for row in rows], run_statement("exact_forecast_columns", awkward_dir).fetchall())
     assert all(math.isfinite(row.predicted_total) for row in rows)
 
 
 def test_perfectly_even_spending_is_forecast_exactly(spark, tmp_path):
     quarters = [(2024, 1), (2024, 2), (2024, 3), (2024, 4), (2025, 1), (2025, 2), (2025, 3)]
     lines = [(year * 4 + q, 1, f"{year}-{3 * q:02d}-01", year, "4", "", f"{100 * q}") for year, q in quarters]
-    (row,) = learning.forecast_operator_expenses(spark, write_tables(tmp_path, despesas=lines)).collect()
-    assert row.predicted_total == pytest.approx(300, rel=0.01)
+    data_dir = write_tables(tmp_path, despesas=lines)
+    (latest,) = learning.forecast_operator_expenses(spark, data_dir).collect()
+    assert latest.predicted_total == pytest.approx(300, rel=0.01)
+    (coming,) = learning.forecast_next_quarter(spark, data_dir).collect()
+    assert (str(coming.quarter_start), coming.predicted_total) == ("2025-10-01", pytest.approx(400, rel=0.01))
 
 
 def test_categories_beat_the_commonest_guess_without_seeing_test_labels(spark, sample_dir):
     rows = learning.infer_operator_category(spark, sample_dir).collect()
     trained = Counter(row.modalidade for row in rows if row.split == "TRAIN")
     tested = [row for row in rows if row.split == "TEST"]
-    assert len(tested) >= 40 and all(row.registro_ans % 5 == 0 for row in tested)
+    assert len(tested) >= 40
+    assert_same_rows([row[:3] for row in rows], run_statement("exact_category_splits", sample_dir).fetchall())
     assert {row.predicted for row in rows} <= trained.keys()
     guessed = statistics.mean(row.modalidade == trained.most_common(1)[0][0] for row in tested)
     assert statistics.mean(row.modalidade == row.predicted for row in tested) > guessed + 0.3
@@ -77,11 +78,8 @@ def test_categories_with_one_or_no_label_to_learn(spark, tmp_path, category, pre
 
 
 def assert_sound_segments(spark, data_dir: str, segments_used: int) -> None:
-    query = """
-        SELECT registro_ans, left(conta, 3) AS account_group, sum(valor_despesas)::DOUBLE AS spent FROM despesas
-        WHERE registro_ans IS NOT NULL AND conta <> '' AND valor_despesas > 0 GROUP BY ALL
-    """
-    spent = connect(data_dir).sql(query).df().pivot(index="registro_ans", columns="account_group", values="spent")
+    spending = run_statement("exact_group_spending", data_dir).df()
+    spent = spending.pivot(index="registro_ans", columns="account_group", values="spent")
     profiles = spent.fillna(0).div(spent.sum(axis=1), axis=0)
     found = learning.operator_segments(spark, data_dir).toPandas().set_index("registro_ans").sort_index()
     assert list(found.index) == list(profiles.index)

@@ -14,7 +14,7 @@ from quarterbook.plans import streams
 from quarterbook.plans.catalog import JOBS
 from quarterbook.streaming.combining import combine_in_tasks
 from quarterbook.workspace import Workspace
-from tests.support.building import add_part, write_tables
+from tests.support.building import NOON, add_part, write_tables, zipped
 from tests.support.comparing import assert_matches_statement
 from tests.support.worked_example import write_example
 
@@ -72,6 +72,12 @@ def test_an_archive_delivered_again_is_not_ingested_again(spark, awkward_dir, tm
     assert_matches_statement(result, "stream_archive_ingest", awkward_dir)
 
 
+def test_a_member_whose_records_are_all_skipped_lands_no_line(spark, tmp_path):
+    content = zipped(("a.csv", "REG_ANS;CD_CONTA_CONTABIL;DESCRICAO;VL_SALDO_FINAL\n\n1;2;3;4;5\n"))
+    data_dir = write_tables(tmp_path, statement_archives=[("raw/2025/Q1/a.zip", NOON, content)])
+    assert streams.stream_archive_ingest(spark, data_dir).collect() == [("raw/2025/Q1/a.zip", 0, 0, 0)]
+
+
 def test_a_folder_of_archives_is_ingested_as_it_fills(spark, tmp_path):
     folder = Path(write_example(tmp_path)["archive_dir"])
 
