@@ -29,6 +29,9 @@ _EVEN_STEPS = (math.log(2), math.log(3 / 2), math.log(4 / 3), math.log(1 / 4))
 # A logarithm this far from the baseline is a mistyped amount or a partial statement, and teaches nothing.
 _OUTLIER = 0.6
 
+# Outcomes that vary less than this leave a regression nothing to explain, and Spark refuses to fit one.
+_LEAST_SPREAD = 1e-6
+
 
 def forecast(expenses: DataFrame, *, backtest: bool) -> DataFrame:
     """Forecast one quarter from the earlier ones, for each operator that filed in the quarter before it.
@@ -98,7 +101,7 @@ def _with_estimates(origins: DataFrame, steps: list[float]) -> DataFrame:
 def _leaning_weights(estimated: DataFrame) -> list[float]:
     labelled = estimated.select((F.log("outcome") - F.col("baseline")).alias("label"), "leanings")
     examples = materialize(labelled, "examples").where(F.abs("label") < _OUTLIER)
-    if examples.isEmpty():
+    if (examples.agg(F.stddev_pop("label")).first()[0] or 0) < _LEAST_SPREAD:
         return [0.0] * _HISTORY
     learner = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-3)
     model = learner.fit(examples.withColumn("features", array_to_vector(F.col("leanings"))))

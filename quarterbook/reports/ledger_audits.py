@@ -10,7 +10,7 @@ from quarterbook.functions.money import total_of, total_or_zero
 from quarterbook.functions.numbers import operator_key
 from quarterbook.functions.periods import period_from_path
 from quarterbook.operators.accounts import code_lengths, mark_leaves, with_account, with_prefixes
-from quarterbook.operators.extraction import account_census, join_parents, member_parents, with_amounts
+from quarterbook.operators.extraction import account_census, join_parents, member_parents, take_census, with_amounts
 from quarterbook.scaling.joins import lookup_join
 from quarterbook.scaling.skew import FrequentKeys, per_group
 from quarterbook.schemas import MEMBER, TOTAL
@@ -67,12 +67,12 @@ def _statement_lines(ledger: DataFrame) -> DataFrame:
 
 def subtotal_mismatches(ledger: DataFrame) -> DataFrame:
     """The subtotals of a statement that differ from the sum of the leaf accounts below them."""
-    census, lines = account_census(ledger), _statement_lines(ledger)
+    statements = take_census(ledger, "reg_ans").withColumn("registro_ans", operator_key(F.col("reg_ans")))
+    census = materialize(statements, "census")
     amount = F.coalesce("valor_despesas", F.lit(0)).alias("amount")
-    amounts = with_amounts(lines, census).select(*STATEMENT, "conta", amount)
-    # A subtotal of a statement is one of its file too, so only prefixes as long as those are tried.
-    compare = partial(_compare_with_leaves, lengths=code_lengths(member_parents(census)))
-    return per_group(amounts, STATEMENT, compare, FrequentKeys(lines, STATEMENT))
+    amounts = with_amounts(_statement_lines(ledger), census).select(*STATEMENT, "conta", amount)
+    compare = partial(_compare_with_leaves, lengths=code_lengths(with_account(ledger)))
+    return per_group(amounts, STATEMENT, compare, FrequentKeys(census, STATEMENT, "line_count"))
 
 
 def _compare_with_leaves(amounts: DataFrame, lengths: Column) -> DataFrame:

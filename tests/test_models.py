@@ -52,6 +52,13 @@ def test_perfectly_even_spending_is_forecast_exactly(spark, tmp_path):
     assert (str(coming.quarter_start), coming.predicted_total) == ("2025-10-01", pytest.approx(400, rel=0.01))
 
 
+def test_a_history_of_one_example_still_gives_a_forecast(spark, tmp_path):
+    amounts = {"2024-01-01": "100", "2024-04-01": "-5", "2024-07-01": "330", "2024-10-01": "400"}
+    lines = [(number, 1, day, 2024, "4", "", amount) for number, (day, amount) in enumerate(amounts.items())]
+    (row,) = learning.forecast_operator_expenses(spark, write_tables(tmp_path, despesas=lines)).collect()
+    assert 400 <= row.predicted_total <= 440
+
+
 def test_categories_beat_the_commonest_guess_without_seeing_test_labels(spark, sample_dir):
     rows = learning.infer_operator_category(spark, sample_dir).collect()
     trained = Counter(row.modalidade for row in rows if row.split == "TRAIN")
@@ -101,6 +108,13 @@ def test_segments_of_awkward_data_without_broadcasts(spark, awkward_dir, as_if_l
     assert_sound_segments(spark, awkward_dir, 6)
 
 
+def test_all_segments_are_used_when_most_profiles_are_equal(spark, tmp_path):
+    lines = [(key, key, None, None, "411", "", "100000") for key in range(3000)]
+    lines += [(-key, key, None, None, "412", "", str(key)) for key in range(1, 120)]
+    lines += [(-500, 500, None, None, "7", "", "9000000000")]
+    assert_sound_segments(spark, write_tables(tmp_path, despesas=lines), 6)
+
+
 def test_fewer_profiles_than_segments(spark, tmp_path):
     lines = [(key, key, None, None, f"41{key % 2}", "", str(key)) for key in range(1, 9)]
     assert_sound_segments(spark, write_tables(tmp_path, despesas=lines), 2)
