@@ -6,7 +6,7 @@ its executor was lost just after committing, are loaded once.
 """
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from quarterbook import schemas, storage
 from quarterbook.errors import ConfigurationError, LoadError
 
+URL_SETTING = "spark.quarterbook.database.url"
+
 _TEXT = {name: f"VARCHAR({width})" for name, width in schemas.TEXT_WIDTHS.items()}
 
-# Each table's columns and SQL types, referenced tables first. The first column is the primary key.
+# Each table's columns and SQL types, operators before the lines that point to them. The first column is the primary key.
 TABLES = {
     "operadoras": {"registro_ans": "BIGINT", **{name: _TEXT[name] for name in schemas.OPERATOR_ATTRIBUTES}},
     "despesas": {
@@ -40,10 +42,12 @@ TABLES = {
 _FOREIGN_KEYS = {"despesas": ["FOREIGN KEY (registro_ans) REFERENCES operadoras (registro_ans)"]}
 
 
-def embedded_database_url(spark: SparkSession) -> str:
-    """A new Derby database inside this process, for trying a load without a server."""
+def default_database_url(spark: SparkSession) -> str:
+    """The URL that the session names; else that of a new Derby database inside this process, for trying a load."""
+    if url := spark.conf.get(URL_SETTING, None):
+        return url
     if not storage.runs_in_one_process(spark):
-        raise ConfigurationError("executors cannot reach an embedded database; give the JDBC URL of a real one")
+        raise ConfigurationError(f"executors cannot reach an embedded database; pass a JDBC URL or set {URL_SETTING}")
     # Derby would otherwise leave its log in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     folder = storage.qualified(spark, storage.scratch_folder(spark, "database")).removeprefix("file:")
@@ -74,22 +78,24 @@ class ServingDatabase:
         for name, rows in tables.items():
             self._write_side_table(name, rows)
         with self._transaction() as connection:
-            self._swap_in(connection, list(tables))
+            self._swap_in(connection, {name: profile["rows"] for name, profile in profiles.items()})
         return {name: self._read_back(name, rows, profiles[name]) for name, rows in tables.items()}
 
     def _write_side_table(self, name: str, rows: DataFrame) -> None:
         spread = rows.repartition(self.connections, rows.columns[0])
         spread.write.option("batchsize", 10_000).jdbc(self.url, f"{name}_incoming", "overwrite", self.properties)
 
-    def _swap_in(self, connection, names: list[str]) -> None:
+    def _swap_in(self, connection, row_counts: dict[str, int]) -> None:
         quote = connection.getMetaData().getIdentifierQuoteString()
-        for statement in emptying_statements(self.url, names):
+        for statement in emptying_statements(self.url, list(row_counts)):
             _execute(connection, statement)
-        for name in names:
-            values = ", ".join(f"CAST({quote}{column}{quote} AS {kind})" for column, kind in TABLES[name].items())
-            columns = ", ".join(TABLES[name])
-            _execute(connection, f"INSERT INTO {name} ({columns}) SELECT DISTINCT {values} FROM {name}_incoming")
-            _execute(connection, f"DROP TABLE {name}_incoming")
+        for name, row_count in row_counts.items():
+            side, columns = f"{name}_incoming", TABLES[name]
+            # Only a task that ran twice leaves surplus rows, so the database is usually spared the sort.
+            select = "SELECT DISTINCT" if _count_rows(connection, side) > row_count else "SELECT"
+            values = ", ".join(f"CAST({quote}{column}{quote} AS {kind})" for column, kind in columns.items())
+            _execute(connection, f"INSERT INTO {name} ({', '.join(columns)}) {select} {values} FROM {side}")
+            _execute(connection, f"DROP TABLE {side}")
 
     def _read_back(self, name: str, written: DataFrame, expected: Row) -> DataFrame:
         """Read the table in parallel ranges of its key, and fail unless it equals what was written."""
@@ -165,9 +171,13 @@ def _has_table(connection, name: str) -> bool:
     return catalog.getTables(connection.getCatalog(), connection.getSchema(), stored_name, None).next()
 
 
+def _count_rows(connection, table: str) -> int:
+    with closing(connection.createStatement()) as statement:
+        result = statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
+        result.next()
+        return result.getLong(1)
+
+
 def _execute(connection, sql: str) -> None:
-    statement = connection.createStatement()
-    try:
+    with closing(connection.createStatement()) as statement:
         statement.executeUpdate(sql)
-    finally:
-        statement.close()
