@@ -77,8 +77,11 @@ def with_amounts(lines: DataFrame, census: DataFrame) -> DataFrame:
     text, number = F.col("vl_saldo_final"), F.col("_number")
     too_large = F.raise_error(F.format_string("amount %s in %s, %s is too large", text, *MEMBER))
     amount = F.when(F.col("unreadable"), 0).when(number.isNotNull(), F.coalesce(round_to_cents(number), too_large))
+    # Most files are Brazilian and dated. Looking up only the others keeps the lookup small enough to broadcast longer.
+    unusual = member_profiles(census).where(F.col("plain") | ~F.col("has_dates"))
     return (
-        lookup_join(lines, member_profiles(census), MEMBER, skewed_like=census, weight="line_count")
+        lookup_join(lines, unusual, MEMBER, "left", skewed_like=census, weight="line_count")
+        .fillna({"plain": False, "has_dates": True, "has_period": True})
         .withColumn("_number", F.when(F.col("plain"), text).otherwise(to_plain_notation(text)))
         .withColumn("unreadable", number.isNotNull() & ~is_plain_number(number))
         .withColumn("valor_despesas", amount.cast(AMOUNT))

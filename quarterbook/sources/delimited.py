@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -28,6 +29,9 @@ NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None")
 # A file up to this size is never worth sharing among tasks.
 SMALL_FILE_BYTES = 4 << 20
 
+# How many times smaller a table may store a file than it is. A file beyond this is still read, by a single task.
+_MOST_COMPRESSION = 4
+
 _PIECE_COLUMNS = """
     member_name string, error string, size_bytes bigint, sha256 string, charset string, delimiter string,
     header_line string, records_before bigint, text string
@@ -49,11 +53,20 @@ def to_balanced_pieces(files: DataFrame, read: Reader, path: str) -> DataFrame:
     if 0 < total <= SMALL_FILE_BYTES:
         return to_pieces(files, read)
     tasks = shuffle_partitions(files.sparkSession)
-    is_large = F.octet_length("file_bytes") > max(SMALL_FILE_BYTES, total // tasks)
+    is_large = _larger_than(files, max(SMALL_FILE_BYTES, total // tasks))
     dealt = to_pieces(files.where(is_large), read).repartition(tasks, path, "member_name", "records_before")
     return to_pieces(files.where(~is_large), read).unionByName(dealt)
 
 
+def _larger_than(files: DataFrame, limit: int) -> Column:
+    """Large bytes lie in a large file on disk. Saying so lets the search for them skip all other files unread."""
+    is_large = F.octet_length("file_bytes") > limit
+    try:
+        return is_large & (files.metadataColumn("_metadata")["file_size"] > limit // _MOST_COMPRESSION)
+    except AnalysisException:
+        return is_large
+
+
 def describes_file() -> Column:
     """True for the one piece per file that holds its description, or its error, and no text."""
     return F.col("records_before").isNull()

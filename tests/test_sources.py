@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from quarterbook.errors import EmptyRegistryError, MissingInputError
 from quarterbook.plans import analytics, ingest, ledger, registry, staging
+from quarterbook.schemas import STATEMENT_ARCHIVES
 from quarterbook.sources import delimited, unpacking
+from quarterbook.sources.archives import lines_of, unpack
 from quarterbook.workspace import Workspace
 from tests.support.building import NOON, write_tables, zipped
 from tests.support.comparing import assert_matches_statement, assert_same_rows, rows_of
@@ -77,6 +79,12 @@ def test_a_large_archive_is_shared_among_tasks_and_numbered_through(spark, tmp_p
     assert max(Counter(task for _, _, task in lines).values()) < 5000 / 3
 
 
+def test_archives_need_not_come_from_files(spark, monkeypatch):
+    monkeypatch.setattr(delimited, "SMALL_FILE_BYTES", 10)
+    rows = [("raw/2025/Q1/a.zip", NOON, zipped(("a.csv", STATEMENT)))]
+    assert lines_of(unpack(spark.createDataFrame(rows, STATEMENT_ARCHIVES))).count() == 1
+
+
 def test_each_reject_has_its_first_reason_and_spares_the_rest(spark, tmp_path):
     mixed = zipped(
         ("good.csv", "superseded by the next entry"),
