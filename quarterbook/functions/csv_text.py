@@ -7,8 +7,10 @@ quotes, backslashes and lone carriage returns are ordinary text.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_QUOTED = r'(?:"(?:[^"]++|"")*+"?+)?+'
+
 # Templates for `format_string`, whose first argument is the delimiter. No quantifier backtracks.
-_FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+[^%1$s\r\n]*+(?:\r(?!\n)[^%1$s\r\n]*+)*+'
+_FIELD = _QUOTED + r"[^%1$s\r\n]*+(?:\r(?!\n)[^%1$s\r\n]*+)*+"
 _NEXT_FIELD = f"(?:%1$s{_FIELD})"
 _END = r"(?:\r?\n|\z)"
 
@@ -23,7 +25,7 @@ def split_records(text: Column, delimiter: Column, max_fields: Column) -> Column
 
 def split_fields(record: Column, delimiter: Column) -> Column:
     """The fields of one record, still in their quotes."""
-    pattern = F.replace(F.lit(f"%1$s({_FIELD})"), F.lit("%1$s"), delimiter)
+    pattern = F.concat(delimiter, F.lit(f"({_QUOTED}[^"), delimiter, F.lit("]*)"))
     with_quotes = F.regexp_extract_all(F.concat(delimiter, record), pattern)
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, delimiter))
 

@@ -1,4 +1,4 @@
-"""A Spark session for the command line and the tests. The jobs themselves run on any session."""
+"""A Spark session for the command line and the tests. The jobs themselves run on any classic session."""
 
 from collections.abc import Mapping
 

@@ -83,14 +83,14 @@ class ServingDatabase:
 
     def _write_side_table(self, name: str, rows: DataFrame) -> None:
         spread = rows.repartition(self.connections, rows.columns[0])
-        spread.write.option("batchsize", 10_000).jdbc(self.url, f"{name}_incoming", "overwrite", self.properties)
+        spread.write.option("batchsize", 10_000).jdbc(self.url, _side_table(name), "overwrite", self.properties)
 
     def _swap_in(self, connection, row_counts: dict[str, int]) -> None:
         quote = connection.getMetaData().getIdentifierQuoteString()
         for statement in emptying_statements(self.url, list(row_counts)):
             _execute(connection, statement)
         for name, row_count in row_counts.items():
-            side, columns = f"{name}_incoming", TABLES[name]
+            side, columns = _side_table(name), TABLES[name]
             # Only a task that ran twice leaves surplus rows, so the database is usually spared the sort.
             select = "SELECT DISTINCT" if _count_rows(connection, side) > row_count else "SELECT"
             values = ", ".join(f"CAST({quote}{column}{quote} AS {kind})" for column, kind in columns.items())
@@ -139,6 +139,10 @@ def emptying_statements(url: str, names: list[str]) -> list[str]:
     return [f"DELETE FROM {name}" for name in reversed(names)]
 
 
+def _side_table(name: str) -> str:
+    return f"quarterbook_incoming_{name}"
+
+
 def _profile(rows: DataFrame) -> Row:
     """Row count, key range, longest texts, and a checksum that does not depend on the order of the rows."""
     key = rows.columns[0]
