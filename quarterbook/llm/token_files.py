@@ -23,7 +23,7 @@ from quarterbook import storage
 from quarterbook.llm.frames import texts_of
 from quarterbook.llm.running_totals import with_running_totals
 from quarterbook.llm.seekable import SeekableReader, SeekableWriter
-from quarterbook.llm.words import ROW_BYTES, offsets_of, run_starts, sized_batches, split_words
+from quarterbook.llm.words import ROW_BYTES, offsets_of, places_in, run_starts, sized_batches, split_words
 
 _BATCH_BYTES = 8 << 20
 _CACHED_WORDS = 2_000_000
@@ -180,9 +180,7 @@ class _WordEncoder:
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         words = split_words(texts)
-        places = pc.index_in(self._words, words.vocabulary)
-        cached = np.full(len(words.vocabulary), -1)
-        cached[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        cached = places_in(words.vocabulary, self._words)
         new_words = words.vocabulary.filter(cached < 0)
         cached[cached < 0] = len(self._words) + np.arange(len(new_words))
         calls = (new_words.slice(at, _WORDS_PER_CALL) for at in range(0, len(new_words), _WORDS_PER_CALL))

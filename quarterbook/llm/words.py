@@ -52,6 +52,14 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def places_in(words: pa.Array, known: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Where each of the distinct `words` stands in `known`, or -1. Only `words` is hashed, as `known` may be long."""
+    found = pc.index_in(known, words).fill_null(-1).to_numpy()
+    places, hits = np.full(len(words), -1), np.flatnonzero(found >= 0)
+    places[found[hits]] = hits
+    return places
+
+
 def chained(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
     """The hashes of word sequences that are one word longer. The constants are those of SplitMix64."""
     mixed = (hashes ^ (hashes >> 30)) * np.uint64(0xBF58476D1CE4E5B9) + following
