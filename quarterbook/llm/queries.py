@@ -6,9 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.errors import ConfigurationError
+from quarterbook.llm.bm25_search import build_index, search_index
 from quarterbook.llm.frames import small_table
+from quarterbook.llm.jaccard_join import similarity_classes
 from quarterbook.llm.language_id import fit_language_model, identify_languages
+from quarterbook.llm.lm_scoring import score_documents
 from quarterbook.llm.mixing import cycling_weights, plan_mix
+from quarterbook.llm.piece_lattice import encode_documents
+from quarterbook.llm.piece_model import PieceModel
 from quarterbook.llm.quality_rules import BASE_RULES, assess_quality
 from quarterbook.llm.sharding import assign_shards
 from quarterbook.llm.token_files import read_token_files, write_token_files
@@ -16,6 +21,8 @@ from quarterbook.llm.url_filter import judge_urls
 from quarterbook.storage import scratch_folder
 
 SHARDS = 40
+HITS_PER_QUERY = 10
+PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 URL_RULES = (
@@ -50,6 +57,11 @@ def minimax_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, where a link is a similarity of 0.8 or more on five-word shingles."""
+    return similarity_classes(read_documents(spark, data_dir))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, by a model that has not seen the `held_out` ones."""
     docs = read_documents(spark, data_dir)
@@ -57,6 +69,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs.select("doc_id", is_held_out().alias("held_out"), "text"), model).drop("text")
 
 
+def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's score and perplexity under the trigram counts of all the other documents."""
+    return score_documents(read_documents(spark, data_dir))
+
+
+def bm25_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best of all documents for each query. The queries are the documents whose id is divisible by 100."""
+    docs, folder = read_documents(spark, data_dir), scratch_folder(spark, "index")
+    build_index(docs, folder)
+    queries = docs.where(F.col("doc_id") % 100 == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return search_index(queries, folder, HITS_PER_QUERY)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, whether it is too short or repetitive (`base_failed`), and whether all rules keep it."""
     assessed = assess_quality(read_documents(spark, data_dir).select("doc_id", "text"))
@@ -65,6 +90,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return assessed.select("doc_id", *counts, base_failed, "kept", F.array_join("failed_rules", ";").alias("reasons"))
 
 
+def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    model = PieceModel.load(tokenizer_path(PIECE_MODEL, tokenizer_dir))
+    return encode_documents(read_documents(spark, data_dir), model)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which of `URL_RULES`."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url")
