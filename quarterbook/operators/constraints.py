@@ -1,5 +1,7 @@
 """Finding the rows that would break the serving tables' keys, widths and amount range."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,10 +9,11 @@ from quarterbook.functions.money import round_to_cents
 from quarterbook.functions.numbers import is_plain_number, operator_key
 from quarterbook.operators.registry import rows_per_key, with_key
 from quarterbook.scaling.joins import lookup_join
+from quarterbook.scaling.skew import FrequentKeys
 from quarterbook.schemas import TEXT_WIDTHS
 
 
-def violations(registry: DataFrame, consolidated: DataFrame) -> DataFrame:
+def violations(registry: DataFrame, consolidated: DataFrame, frequent: FrequentKeys | None = None) -> DataFrame:
     """One row per offending cell: its `table_name`, `row_no` and `column_name`, and the `rule` it breaks."""
     listed = rows_per_key(registry)
     key, matches, amount = F.col("registro_ans"), F.col("registry_matches"), F.col("valor_despesas").cast("string")
@@ -25,18 +28,30 @@ def violations(registry: DataFrame, consolidated: DataFrame) -> DataFrame:
     # A line's own tax id and name are not loaded with it, so their widths are no concern.
     lines = consolidated.drop("cnpj", "razao_social").withColumn("registro_ans", operator_key(key.cast("string")))
     return _broken_rules(with_key(registry), "registry_rows", listed, registry_rules).unionByName(
-        _broken_rules(lines, "consolidated_lines", listed, line_rules)
+        _broken_rules(lines, "consolidated_lines", listed, line_rules, frequent)
     )
 
 
-def too_long(rows: DataFrame) -> dict[str, Column]:
-    """For each of the frame's columns that has a width, the condition that a value exceeds it."""
-    return {name: F.length(name) > width for name, width in TEXT_WIDTHS.items() if name in rows.columns}
+def overlong_cells(rows: DataFrame, table_name: str) -> DataFrame:
+    """The same for the widths alone."""
+    widths = _width_rules(rows)
+    return _cells(rows.withColumns(widths), table_name, widths)
+
+
+def _width_rules(rows: DataFrame) -> dict[str, Column]:
+    present = (name for name in TEXT_WIDTHS if name in rows.columns)
+    return {name: F.when(F.length(name) > TEXT_WIDTHS[name], "TOO_LONG") for name in present}
 
 
-def _broken_rules(rows: DataFrame, table_name: str, listed: DataFrame, rules: dict[str, Column]) -> DataFrame:
+def _broken_rules(
+    rows: DataFrame, table_name: str, listed: DataFrame, rules: dict[str, Column], frequent: FrequentKeys | None = None
+) -> DataFrame:
     # Widths are judged before the join, so that the long texts themselves are never shuffled.
-    widths = {name: F.when(exceeded, "TOO_LONG") for name, exceeded in too_long(rows).items()}
-    judged = lookup_join(rows.withColumns(widths), listed, ["registro_ans"], "left").withColumns(rules)
-    cells = F.array(*(F.struct(F.lit(name).alias("column_name"), F.col(name).alias("rule")) for name in rules | widths))
+    widths = _width_rules(rows)
+    judged = lookup_join(rows.withColumns(widths), listed, ["registro_ans"], "left", frequent=frequent)
+    return _cells(judged.withColumns(rules), table_name, rules | widths)
+
+
+def _cells(judged: DataFrame, table_name: str, columns: Iterable[str]) -> DataFrame:
+    cells = F.array(*(F.struct(F.lit(name).alias("column_name"), F.col(name).alias("rule")) for name in columns))
     return judged.select(F.lit(table_name).alias("table_name"), "row_no", F.inline(cells)).dropna(subset="rule")

@@ -13,6 +13,7 @@ from quarterbook.operators.moments import summed_moments, with_moments
 from quarterbook.operators.registry import keyed_rows
 from quarterbook.operators.validation import amount_issue
 from quarterbook.scaling.joins import lookup_join
+from quarterbook.scaling.skew import FrequentKeys
 
 ENRICHED_COLUMNS = (
     "row_no",
@@ -39,30 +40,36 @@ def typed_lines(consolidated: DataFrame) -> DataFrame:
     return consolidated.withColumns({**parsed, "amount_issue": amount_issue(F.col("valor_despesas"))})
 
 
-def enrich(consolidated: DataFrame, registry: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
+def enrich(consolidated: DataFrame, registry: DataFrame, frequent: FrequentKeys | None = None) -> DataFrame:
     """One row per line and registry row with its key; a line without any stays once.
 
-    A stream of lines needs `skewed_like`: stored lines in which to look for the frequent operators.
+    Passing the `frequent` operators spares counting the lines, which a stream does not allow.
     """
-    return _join_registry(typed_lines(consolidated), registry, consolidated if skewed_like is None else skewed_like)
+    return _join_registry(typed_lines(consolidated), registry, frequent=frequent)
 
 
 def enriched_totals(consolidated: DataFrame, registry: DataFrame, *by: str) -> DataFrame:
     """What `enrich` gives, folded into the moments of each operator and each value of the columns `by`.
 
-    Lines are folded before the join, so no line is shuffled and the largest operator weighs as little as any other.
-    `row_no` is that of the first folded line.
+    Lines are folded before the join, so they are read once and never shuffled, and the largest operator weighs as
+    little as any other. `row_no` is that of the first folded line.
     """
     groups = with_moments(typed_lines(consolidated)).groupBy("registro_ans", "cnpj", "razao_social", *by)
-    totals = groups.agg(F.min("row_no").alias("row_no"), *summed_moments())
-    return _join_registry(totals, registry, consolidated)
+    return _join_registry(groups.agg(F.min("row_no").alias("row_no"), *summed_moments()), registry, costly=True)
 
 
-def _join_registry(rows: DataFrame, registry: DataFrame, lines: DataFrame) -> DataFrame:
+def frequent_operators(totals: DataFrame) -> FrequentKeys:
+    """The operators with many lines, from their stored totals. One of these serves every join of the lines."""
+    return FrequentKeys(totals, ["registro_ans"], "line_count")
+
+
+def _join_registry(
+    rows: DataFrame, registry: DataFrame, frequent: FrequentKeys | None = None, costly: bool = False
+) -> DataFrame:
     """The registry's word counts; a line's own tax id and name only fill its gaps."""
     renamed = {name: f"registry_{name}" for name in ("row_no", "cnpj", "razao_social")}
     listings = keyed_rows(registry).select("registro_ans", *renamed, "modalidade", "uf").withColumnsRenamed(renamed)
-    joined = lookup_join(rows, listings, ["registro_ans"], "left", repeats=True, skewed_like=typed_lines(lines))
+    joined = lookup_join(rows, listings, ["registro_ans"], "left", repeats=True, frequent=frequent, costly=costly)
     return joined.withColumns(
         {
             "cnpj": F.coalesce("registry_cnpj", "cnpj"),

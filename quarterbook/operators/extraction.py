@@ -17,6 +17,7 @@ from quarterbook.functions.periods import parse_period, period_from_path
 from quarterbook.functions.text import source_name
 from quarterbook.operators.accounts import code_lengths, mark_leaves, with_account
 from quarterbook.scaling.joins import lookup_join
+from quarterbook.scaling.skew import FrequentKeys
 from quarterbook.schemas import AMOUNT, MEMBER
 from quarterbook.sources.archives import NO_PERIOD, NO_PERIOD_DETAIL
 from quarterbook.storage import materialize
@@ -60,12 +61,14 @@ def member_accounts(ledger: DataFrame) -> DataFrame:
 
 
 def member_parents(census: DataFrame) -> DataFrame:
-    """Every statement file's subtotal codes."""
-    return mark_leaves(census, MEMBER, code_lengths(census)).where(~F.col("is_leaf")).drop("is_leaf")
+    """Every statement file's subtotal codes, stored."""
+    codes = mark_leaves(census, MEMBER, code_lengths(census))
+    return materialize(codes.where(~F.col("is_leaf")).drop("is_leaf"), "parents")
 
 
 def join_parents(lines: DataFrame, parents: DataFrame, census: DataFrame, how: str) -> DataFrame:
-    return lookup_join(lines, parents, [*MEMBER, "conta"], how, skewed_like=census, weight="line_count")
+    keys = [*MEMBER, "conta"]
+    return lookup_join(lines, parents, keys, how, frequent=FrequentKeys(census, keys, "line_count"))
 
 
 def with_amounts(lines: DataFrame, census: DataFrame) -> DataFrame:
@@ -80,7 +83,7 @@ def with_amounts(lines: DataFrame, census: DataFrame) -> DataFrame:
     # Most files are Brazilian and dated. Looking up only the others keeps the lookup small enough to broadcast longer.
     unusual = member_profiles(census).where(F.col("plain") | ~F.col("has_dates"))
     return (
-        lookup_join(lines, unusual, MEMBER, "left", skewed_like=census, weight="line_count")
+        lookup_join(lines, unusual, MEMBER, "left", frequent=FrequentKeys(census, MEMBER, "line_count"))
         .fillna({"plain": False, "has_dates": True, "has_period": True})
         .withColumn("_number", F.when(F.col("plain"), text).otherwise(to_plain_notation(text)))
         .withColumn("unreadable", number.isNotNull() & ~is_plain_number(number))

@@ -10,6 +10,7 @@ from quarterbook.scaling.components import lowest_connected
 from quarterbook.scaling.edit_distance import close_pairs
 from quarterbook.scaling.joins import lookup_join
 from quarterbook.scaling.sizes import shuffle_partitions
+from quarterbook.scaling.skew import FrequentKeys
 from quarterbook.storage import materialize
 
 
@@ -50,14 +51,14 @@ def similar_names(operators: DataFrame, max_edits: int) -> DataFrame:
         named.groupBy("uf", "text").agg(F.min("registro_ans").alias("id"), F.count("*").alias("bearers")), "names"
     )
     shared = names.where(F.col("bearers") > 1).select("id", "id", F.lit(0))
-    name_pairs = close_pairs(names, ["uf"], max_edits).union(shared)
+    name_pairs = materialize(close_pairs(names, ["uf"], max_edits).union(shared), "pairs")
 
     bearers = materialize(lookup_join(named, names, ["uf", "text"]).select("id", "registro_ans", "uf"), "bearers")
-    firsts = lookup_join(bearers.toDF("id_a", "one", "uf"), name_pairs, ["id_a"])
+    firsts = lookup_join(bearers.toDF("id_a", "one", "uf"), name_pairs, ["id_a"], repeats=True)
     # The next join multiplies rows, so they are first dealt out by operator, however few they still are.
     dealt = firsts.repartition(shuffle_partitions(firsts.sparkSession), "one")
     seconds = bearers.drop("uf").toDF("id_b", "other")
-    pairs = lookup_join(dealt, seconds, ["id_b"], repeats=True, skewed_like=seconds)
+    pairs = lookup_join(dealt, seconds, ["id_b"], repeats=True, frequent=FrequentKeys(seconds, ["id_b"]))
     return pairs.where((F.col("distance") > 0) | (F.col("one") < F.col("other"))).select(
         F.least("one", "other").alias("key_a"), F.greatest("one", "other").alias("key_b"), "uf", "distance"
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions.tax_ids import stored_tax_id, tax_id_digits
 from quarterbook.scaling.joins import lookup_join
+from quarterbook.scaling.skew import FrequentKeys
 from quarterbook.storage import materialize
 
 
@@ -41,7 +42,8 @@ def _owners(operators: DataFrame) -> DataFrame:
 def look_up(requests: DataFrame, operators: DataFrame) -> DataFrame:
     """One row per request and operator with its `cnpj`, or one row with `found` false."""
     asked = requests.select("request_id", "cnpj").distinct()
-    return lookup_join(asked, operators, ["cnpj"], "left", repeats=True, skewed_like=requests).select(
+    frequent = FrequentKeys(requests, ["cnpj"])
+    return lookup_join(asked, operators, ["cnpj"], "left", repeats=True, frequent=frequent).select(
         "request_id",
         "cnpj",
         F.col("registro_ans").isNotNull().alias("found"),
@@ -63,15 +65,15 @@ def histories(requests: DataFrame, operators: DataFrame, expenses: DataFrame) ->
 
     year, day = F.col("ano"), F.col("trimestre")
     period = F.struct(year.isNull().alias("no_year"), year, day.isNull().alias("no_day"), day)
-    newest_first = F.sort_array(F.collect_list(period), asc=False).alias("periods")
-    periods = expenses.select("registro_ans", year, day).distinct().groupBy("registro_ans").agg(newest_first)
-    known = asked.where(F.col("registro_ans").isNotNull()).join(periods, "registro_ans", "left")
+    filings = materialize(expenses.groupBy("registro_ans", year, day).agg(F.count("*").alias("line_count")), "filings")
+    newest_first = F.sort_array(F.collect_list(F.when(F.col("line_count") > 0, period)), asc=False).alias("periods")
+    known = asked.dropna().join(filings, "registro_ans", "left").groupBy("registro_ans", "cnpj").agg(newest_first)
     subjects = materialize(
         known.unionByName(asked.where(F.col("registro_ans").isNull()), allowMissingColumns=True), "subjects"
     )
 
-    has_lines = F.col("periods").isNotNull()
-    lines = lookup_join(expenses, subjects.where(has_lines), ["registro_ans"]).select(
+    has_lines, frequent = F.get("periods", 0).isNotNull(), FrequentKeys(filings, ["registro_ans"], "line_count")
+    lines = lookup_join(expenses, subjects.where(has_lines), ["registro_ans"], frequent=frequent).select(
         "cnpj",
         "registro_ans",
         "id",

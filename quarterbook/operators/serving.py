@@ -1,6 +1,6 @@
 """The rows of the three serving tables: operators, their expense lines, and the summary."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.tax_ids import stored_tax_id
@@ -9,7 +9,9 @@ from quarterbook.operators.enrichment import typed_lines
 from quarterbook.operators.registry import first_per_key, keyed_rows, rows_per_key
 from quarterbook.operators.summary import summarize
 from quarterbook.scaling.joins import lookup_join
+from quarterbook.scaling.skew import FrequentKeys
 from quarterbook.schemas import OPERATOR_ATTRIBUTES, TOTAL
+from quarterbook.storage import materialize
 
 EXPENSE_COLUMNS = ("registro_ans", "trimestre", "ano", "conta", "descricao", "valor_despesas")
 
@@ -21,32 +23,46 @@ def operator_rows(enriched: DataFrame) -> DataFrame:
 
 def operator_rows_from_registry(registry: DataFrame) -> DataFrame:
     """One row per operator, as its first registry row describes it."""
-    return _loadable(first_per_key(keyed_rows(registry), "row_no"))
+    firsts = first_per_key(keyed_rows(registry), "row_no")
+    return _loadable(firsts.withColumns({name: or_unknown(F.col(name)) for name in ("modalidade", "uf")}))
 
 
 def _loadable(candidates: DataFrame) -> DataFrame:
     """The read API finds operators by tax id, so one without a usable id or a positive key is not stored."""
-    cleaned = candidates.withColumns(
-        {
-            "cnpj": stored_tax_id(F.col("cnpj")),
-            "modalidade": or_unknown(F.col("modalidade")),
-            "uf": or_unknown(F.col("uf")),
-        }
-    )
+    cleaned = candidates.withColumn("cnpj", stored_tax_id(F.col("cnpj")))
     usable = (F.col("registro_ans") > 0) & F.col("cnpj").isNotNull()
     return cleaned.where(usable).select("registro_ans", *OPERATOR_ATTRIBUTES)
 
 
-def expense_rows(consolidated: DataFrame, registry: DataFrame, operators: DataFrame) -> DataFrame:
-    """The enriched lines of the stored `operators`, with a surrogate `id` that is unique but not consecutive.
+def expense_rows(
+    consolidated: DataFrame, registry: DataFrame, operators: DataFrame, frequent: FrequentKeys | None = None
+) -> DataFrame:
+    """The enriched lines of the stored `operators`, each with an `id`.
 
     All that enrichment does to these columns is repeat a line once per registry row. So the lines take one join, to
     a number of copies per operator, instead of one to the registry and another to the operators.
     """
     copies = operators.select("registro_ans").join(rows_per_key(registry), "registro_ans", "left")
-    lines = lookup_join(typed_lines(consolidated), copies.fillna({"registry_matches": 1}), ["registro_ans"])
-    repeated = lines.withColumn("_copy", F.explode(F.sequence(F.lit(1), "registry_matches")))
-    return repeated.select((F.monotonically_increasing_id() + 1).alias("id"), *EXPENSE_COLUMNS)
+    copies = materialize(copies.fillna({"registry_matches": 1}), "copies")
+    lines = lookup_join(typed_lines(consolidated), copies, ["registro_ans"], frequent=frequent)
+    repeated = lines.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("registry_matches") - 1)))
+    return _with_ids(repeated, F.col("copy"), copies.agg(F.max("registry_matches")).scalar())
+
+
+def enriched_expense_rows(enriched: DataFrame, operators: DataFrame) -> DataFrame:
+    """The same from lines that are already enriched."""
+    lines = lookup_join(enriched, operators.select("registro_ans"), ["registro_ans"], "left_semi")
+    listing = F.coalesce("registry_row_no", F.lit(0))
+    return _with_ids(lines, listing, enriched.agg(F.try_add(F.try_subtract(F.max(listing), F.min(listing)), F.lit(1))).scalar())
+
+
+def _with_ids(lines: DataFrame, copy: Column, copies: Column) -> DataFrame:
+    """An id is made of a line's `row_no` and which `copy` it is, so it is the same however the work was divided.
+
+    Ids are not consecutive. Where the two numbers are too large to share one, their hash serves.
+    """
+    packed = F.try_add(F.try_multiply("row_no", copies), copy)
+    return lines.select(F.coalesce(packed, F.xxhash64("row_no", copy)).alias("id"), *EXPENSE_COLUMNS)
 
 
 def summary_rows(totals: DataFrame) -> DataFrame:

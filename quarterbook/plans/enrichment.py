@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterbook.operators.constraints import violations
 from quarterbook.operators.enrichment import enriched_totals
-from quarterbook.operators.validation import validate
 from quarterbook.plans import inputs, stages
 from quarterbook.reports import load_audits
 from quarterbook.sources.tables import read_table
@@ -21,8 +21,7 @@ def enrich_expenses(spark: SparkSession, data_dir: str, *, output: str | None =
 
 def validate_expenses(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Tag every consolidated line with the faults of its tax id, amount and name, and deliver all lines as CSV."""
-    validated = validate(read_table(spark, data_dir, "consolidated_lines"))
-    Workspace(spark, output).delivery("validated").write_csv(validated)
+    validated = stages.deliver_validated(read_table(spark, data_dir, "consolidated_lines"), Workspace(spark, output))
     return validated.select("row_no", "cnpj", "razao_social", "valor_despesas", "status_validacao")
 
 
@@ -35,7 +34,7 @@ def export_expense_summary(spark: SparkSession, data_dir: str, *, output: str |
 def check_constraints(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Publish the cells that a database would refuse: bad or repeated keys, orphans, long text and bad amounts."""
     consolidated, registry = inputs.lines_and_registry(spark, data_dir)
-    return stages.report_violations(registry, consolidated, Workspace(spark, output))
+    return Workspace(spark, output).violations.replace(violations(registry, consolidated))
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:

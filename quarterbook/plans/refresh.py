@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quarterbook.errors import StageError
 from quarterbook.functions.money import total_of
 from quarterbook.operators.consolidation import consolidate
-from quarterbook.operators.enrichment import enriched_totals
+from quarterbook.operators.enrichment import enriched_totals, frequent_operators
 from quarterbook.operators.extraction import account_census, expense_lines
 from quarterbook.operators.summary import GROUP, summarize
 from quarterbook.plans import inputs, stages
@@ -90,12 +90,13 @@ def _rebuild(archives: DataFrame, registry_files: DataFrame, workspace: Workspac
         consolidated = stages.consolidate(staged, workspace)
     with _stage("enrich"):
         registry = stages.load_registry(registry_files, workspace)
-        stages.deliver_enriched(consolidated, registry, workspace)
-    with _stage("summarize"):
         totals = materialize(enriched_totals(consolidated, registry), "totals")
+        frequent = frequent_operators(totals)
+        stages.deliver_enriched(consolidated, registry, workspace, frequent)
+    with _stage("summarize"):
         ranked = stages.export_summary(totals, workspace)
     with _stage("load"):
-        stages.reload_tables(consolidated, registry, totals, workspace)
+        stages.reload_tables(consolidated, registry, totals, frequent, workspace)
     return ranked
 
 

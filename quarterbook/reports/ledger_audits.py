@@ -94,15 +94,20 @@ def _compare_with_leaves(amounts: DataFrame, lengths: Column) -> DataFrame:
 
 
 def lost_leaves(ledger: DataFrame) -> DataFrame:
-    """The expense lines that are leaves of their own statement, but subtotals by the codes of their whole file."""
-    census, lines = account_census(ledger), _statement_lines(ledger)
-    parents = materialize(member_parents(census), "parents")
+    """The expense lines that are leaves of their own statement, but subtotals by the codes of their whole file.
 
-    # Only a code that is a subtotal in some file can be lost, and there are few such codes.
-    prefixes = with_prefixes(lines.select(*STATEMENT, "conta"), code_lengths(parents))
-    suspects = lookup_join(prefixes, parents.select(F.col("conta").alias("prefix")).distinct(), ["prefix"], "left_semi")
+    One census by file, operator and code tells which codes these are. The lines are read again only to fetch them.
+    """
+    census = materialize(with_account(take_census(ledger, "reg_ans", "cd_conta_contabil")), "census")
+    parents = member_parents(census)
+
+    # Only a code that is a subtotal in its file can be lost, so other prefixes go before they are grouped.
+    prefixes = with_prefixes(_statement_lines(census).select(*STATEMENT, "conta"), code_lengths(parents))
+    suspects = lookup_join(prefixes, parents.withColumnRenamed("conta", "prefix"), [*MEMBER, "prefix"], "left_semi")
     codes = suspects.groupBy(*STATEMENT, F.col("prefix").alias("conta")).agg(F.bool_and("is_own").alias("is_leaf"))
-    lost_codes = join_parents(codes.where("is_leaf").drop("is_leaf"), parents, census, "left_semi")
+    lost_codes = materialize(codes.where("is_leaf").drop("is_leaf"), "codes")
 
-    lost = lookup_join(lines.where(is_expense(F.col("descricao"))), lost_codes, [*STATEMENT, "conta"], "left_semi")
+    expenses = _statement_lines(ledger).where(is_expense(F.col("descricao")))
+    frequent = FrequentKeys(_statement_lines(census), lost_codes.columns, "line_count")
+    lost = lookup_join(expenses, lost_codes, lost_codes.columns, "left_semi", frequent=frequent)
     return with_amounts(lost, census).select(*MEMBER, "line_no", "registro_ans", "conta", "valor_despesas")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.scaling.joins import lookup_join
-from quarterbook.storage import materialize
+from quarterbook.storage import materialize, release
 
 
 def lowest_connected(edges: DataFrame) -> DataFrame:
@@ -18,8 +18,9 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.distinct(), "edges")
     while not _only_stars(edges):
-        edges = materialize(_skip_a_link(edges), "edges")
-        edges = materialize(_join_lower_neighbours(edges).distinct(), "edges")
+        earlier, skipped = edges, materialize(_skip_a_link(edges), "edges")
+        edges = materialize(_join_lower_neighbours(skipped).distinct(), "edges")
+        release(earlier, skipped)
     return edges
 
 

@@ -5,14 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.scaling.sizes import broadcast_threshold, estimated_bytes, measured_bytes
+from quarterbook.scaling.sizes import broadcast_threshold, estimated_bytes, fits_broadcast
 from quarterbook.scaling.skew import FrequentKeys
 from quarterbook.storage import materialize
 
-# Spark's broadcast threshold is usually compared with compressed file sizes. A size measured on the rows themselves
-# may be this many times larger.
-_COMPRESSION_ALLOWANCE = 8
-
 
 def lookup_join(
     rows: DataFrame,
@@ -21,33 +17,32 @@ def lookup_join(
     how: str = "inner",
     *,
     repeats: bool = False,
-    skewed_like: DataFrame | None = None,
-    weight: str | None = None,
+    frequent: FrequentKeys | None = None,
+    costly: bool = False,
 ) -> DataFrame:
     """Equi-join `rows`, in which any key may be very frequent, to `lookup`.
 
-    The lookup is broadcast only if its estimated or, failing that, its measured size is within the session's
+    The lookup is broadcast only if its measured, uncompressed size is within the session's
     `spark.sql.autoBroadcastJoinThreshold`. Beyond that both sides are shuffled, with the frequent keys salted.
     Adaptive execution alone would not do: it cannot split a join that one side reaches straight from an aggregation,
     nor the right side of a left join.
 
     how: `inner` or `left`; without `repeats` also `left_semi` or `left_anti`.
     repeats: whether the lookup may hold a key many times, so that its frequent keys are to be salted as well.
-    skewed_like: a frame in which the same keys are frequent as in `rows`, but that is cheaper to count. A stream
-        cannot be counted, and is salted only if this is given.
-    weight: a column of that frame, if its rows are already counts.
+    frequent: the frequent keys of `rows`, if they are known or can be had from something cheaper than `rows`. A stream
+        cannot be counted, and is salted only if they are given.
+    costly: whether `rows` take so much work that they should be stored before they are counted.
     """
-    keys, threshold = list(keys), broadcast_threshold(rows.sparkSession)
-    if estimated_bytes(lookup) <= threshold:
-        return rows.join(F.broadcast(lookup), keys, how)
-    if threshold > 0:
+    keys = list(keys)
+    if 0 < broadcast_threshold(rows.sparkSession) < estimated_bytes(lookup):
         lookup = materialize(lookup, "lookup")
-        if measured_bytes(lookup) <= threshold * _COMPRESSION_ALLOWANCE:
-            return rows.join(F.broadcast(lookup), keys, how)
-    if rows.isStreaming and skewed_like is None:
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+    if rows.isStreaming and frequent is None:
         return rows.join(lookup.hint("merge"), keys, how)
 
-    in_rows = FrequentKeys(rows if skewed_like is None else skewed_like, keys, weight)
+    rows = materialize(rows, "rows") if costly else rows
+    in_rows = FrequentKeys(rows, keys) if frequent is None else frequent
     in_lookup = FrequentKeys(lookup.dropna(subset=keys), keys) if repeats else None
     rows, lookup = in_rows.salted(rows, "_salt"), in_rows.repeated(lookup, "_salt")
     if not in_lookup:

@@ -7,6 +7,8 @@ from quarterbook.storage import runs_in_one_process
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_SLOT_BYTES = 8
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's setting. Left open on one machine it is the number of cores, not the 200 meant for a cluster."""
@@ -28,5 +30,15 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def measured_bytes(frame: DataFrame) -> int:
-    """The rows' size as JSON, which is close to what they take in a hash table whatever their column types."""
-    return frame.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    """About what the rows take in a hash table: a slot for each value, and the bytes of those that do not fit one."""
+    sizes = [F.lit(_SLOT_BYTES * (len(frame.columns) + 1)).cast("bigint")]
+    for name, kind in frame.dtypes:
+        if kind in ("string", "binary") or "<" in kind:
+            sizes.append(F.coalesce(F.octet_length(F.to_json(name) if "<" in kind else name), F.lit(0)))
+    return frame.agg(F.sum(sum(sizes))).collect()[0][0] or 0
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether the frame is within the broadcast threshold. It is measured, since estimates go by compressed sizes."""
+    threshold = broadcast_threshold(frame.sparkSession)
+    return threshold > 0 and measured_bytes(frame) <= threshold

@@ -1,6 +1,7 @@
 """Finding the keys that are too large for one task, and shuffling around them."""
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,32 +16,37 @@ class FrequentKeys:
     """The frequent values of `keys` in `rows`, each with the number of tasks it deserves. Null is a value too.
 
     With `weight`, each row stands for as many rows as that column says. There are at most twice as many frequent keys
-    as shuffle partitions, however large the input, so the list is safe to broadcast. It is fetched once, because all
-    who use it must see the very same one.
+    as shuffle partitions, however large the input, so the list is safe to broadcast. It is fetched when it is first
+    needed, and only once, because all who use it must see the very same one.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], weight: str | None = None):
-        spark = rows.sparkSession
-        self._key = F.struct(*keys)
-        counts = rows.groupBy(*keys).agg(F.sum(weight or F.lit(1)).alias("_rows"))
+        self._rows, self._keys, self._weight = rows, list(keys), weight
+
+    @cached_property
+    def _fetched(self) -> tuple[int, DataFrame]:
+        spark = self._rows.sparkSession
+        counts = self._rows.groupBy(*self._keys).agg(F.sum(self._weight or F.lit(1)).alias("_rows"))
         share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
         tasks = F.least(F.ceil(share * shuffle_partitions(spark) / _TASK_SHARE), "_rows").cast("int")
-        frequent = counts.select(self._key.alias("_key"), tasks.alias("_tasks")).where(F.col("_tasks") > 1)
+        frequent = counts.select(F.struct(*self._keys).alias("_key"), tasks.alias("_tasks")).where(F.col("_tasks") > 1)
         fetched = frequent.toArrow()
-        self._count = fetched.num_rows
-        self._table = F.broadcast(spark.createDataFrame(fetched, frequent.schema))
+        return fetched.num_rows, F.broadcast(spark.createDataFrame(fetched, frequent.schema))
 
     def __len__(self) -> int:
-        return self._count
+        return self._fetched[0]
 
     def salted(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the salt `name`, which deals a frequent key's rows out to its tasks and is 0 for other keys.
 
-        It comes from the number of the partition a row was read in. Unlike a random salt that is the same when a task
-        is retried, and unlike a hash of the row it also separates identical rows.
+        Unlike a random salt it is the same when a task is retried. The number of the partition a row was read in
+        separates identical rows, and a hash of the row splits a key that lies in one partition. Where rows have whole
+        numbers, such as ids, only those are hashed, which leaves scans free to skip the other columns.
         """
-        salt = F.spark_partition_id() % F.coalesce("_tasks", F.lit(1))
-        return self._with_tasks(rows).select(*rows.columns, salt.alias(name))
+        others = {column: kind for column, kind in rows.dtypes if column not in self._keys and "map<" not in kind}
+        hashed = [column for column, kind in others.items() if kind == "bigint"] or others
+        salt = F.pmod(F.hash(F.lit(name), *hashed).cast("bigint") + F.spark_partition_id(), "_tasks")
+        return self._with_tasks(rows).select(*rows.columns, F.coalesce(salt, F.lit(0)).cast("int").alias(name))
 
     def repeated(self, rows: DataFrame, name: str) -> DataFrame:
         """Repeat each row for every salt that `salted` can give its key."""
@@ -52,9 +58,9 @@ class FrequentKeys:
         return self._with_tasks(rows).select(*rows.columns, F.col("_tasks").isNotNull().alias(name))
 
     def _with_tasks(self, rows: DataFrame) -> DataFrame:
-        if not self._count:
+        if not self:
             return rows.withColumn("_tasks", F.lit(None).cast("int"))
-        return rows.join(self._table, self._key == F.col("_key"), "left")
+        return rows.join(self._fetched[1], F.struct(*self._keys) == F.col("_key"), "left")
 
 
 def gathered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

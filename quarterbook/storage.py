@@ -3,13 +3,21 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterable, Sequence
+from weakref import WeakKeyDictionary
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from quarterbook.errors import ConfigurationError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folder that `materialize` made for each frame that it returned.
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _resolve(spark: SparkSession, path: str):
     """The Hadoop file system that serves `path`, and the path in that system's terms."""
@@ -50,6 +58,20 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(hadoop_path)
 
 
+def move_into(spark: SparkSession, path: str, folder: str) -> None:
+    """Move `path` into `folder`, which is made if need be, under the name it has."""
+    (file_system, source), (_, target) = _resolve(spark, path), _resolve(spark, f"{folder}/{path.rpartition('/')[2]}")
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"could not move {path} into {folder}")
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this application is on record as having made."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    file_system.delete(hadoop_path, True)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
@@ -81,6 +103,21 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     This cuts the lineage like a reliable checkpoint, and each later reader scans only the columns it needs.
     """
     spark = frame.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = scratch_folder(spark, label)
+    frame.write.parquet(f"{folder}/rows")
+    table = spark.read.schema(frame.schema).parquet(f"{folder}/rows")
+    _scratch_tables[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free scratch tables before the application ends. Each must be a frame that `materialize` returned."""
+    for table in tables:
+        remove_own(table.sparkSession, _scratch_tables.pop(table))
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A table of local rows. It is handed over as Arrow, so reading it starts no Python worker."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
