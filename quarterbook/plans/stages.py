@@ -6,17 +6,21 @@ running it again after a stop, or a second time, ends with the same tables.
 
 import datetime
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.descriptions import KEYWORDS
-from quarterbook.operators import consolidation, constraints, enrichment, extraction, serving, summary
+from quarterbook.operators import consolidation, constraints, enrichment, extraction, serving
 from quarterbook.operators.quarters import newest_quarters, with_filed_quarter
 from quarterbook.operators.registry import numbered_rows, require_rows
+from quarterbook.operators.summary import ranked_summary
+from quarterbook.operators.validation import validate
+from quarterbook.scaling.skew import FrequentKeys
 from quarterbook.sources import archives as archive_source
 from quarterbook.sources import registry_files
+from quarterbook.sources.staged_files import read_staged_folder
 from quarterbook.storage import materialize
 from quarterbook.workspace import Workspace
 
@@ -46,6 +50,13 @@ def stage_ledger(ledger: DataFrame, workspace: Workspace, keywords: Sequence[str
     return staged
 
 
+def scan_staging_folder(folder: str, workspace: Workspace) -> DataFrame:
+    """Return the lines of a folder of staged CSV files, and publish what could not be read."""
+    lines, rejects = read_staged_folder(workspace.spark, folder)
+    workspace.staging_rejects.replace(rejects)
+    return lines
+
+
 def consolidate(staged: DataFrame, workspace: Workspace) -> DataFrame:
     """Replace the consolidated table, and deliver it as CSV."""
     lines = consolidation.consolidate(staged).withColumn("row_no", F.monotonically_increasing_id() + 1)
@@ -66,36 +77,59 @@ def load_registry(files: DataFrame, workspace: Workspace) -> DataFrame:
     return workspace.registry.replace(numbered_rows(scan_registry(registry_files.latest_snapshot(files), workspace)))
 
 
-def deliver_enriched(consolidated: DataFrame, registry: DataFrame, workspace: Workspace) -> DataFrame:
-    enriched = enrichment.enrich(consolidated, registry).select(*enrichment.ENRICHED_COLUMNS)
+def deliver_enriched(
+    consolidated: DataFrame, registry: DataFrame, workspace: Workspace, frequent: FrequentKeys | None = None
+) -> DataFrame:
+    enriched = enrichment.enrich(consolidated, registry, frequent).select(*enrichment.ENRICHED_COLUMNS)
     workspace.delivery("enriched").write_csv(enriched)
     return enriched
 
 
+def deliver_validated(consolidated: DataFrame, workspace: Workspace) -> DataFrame:
+    validated = validate(consolidated)
+    workspace.delivery("validated").write_csv(validated)
+    return validated
+
+
 def export_summary(totals: DataFrame, workspace: Workspace) -> DataFrame:
     """Deliver the summary of the enriched `totals` as gzipped CSV, largest total first."""
-    ranked = summary.ranked_summary(totals)
+    ranked = ranked_summary(totals)
     workspace.delivery("summary").write_csv(ranked.orderBy("position"), compression="gzip")
     return ranked
 
 
-def report_violations(registry: DataFrame, consolidated: DataFrame, workspace: Workspace) -> DataFrame:
-    return workspace.violations.replace(constraints.violations(registry, consolidated))
-
-
-def reload_tables(consolidated: DataFrame, registry: DataFrame, totals: DataFrame, workspace: Workspace) -> None:
-    """Report the violations, then replace the operator, expense and summary tables.
+def reload_tables(
+    consolidated: DataFrame, registry: DataFrame, totals: DataFrame, frequent: FrequentKeys, workspace: Workspace
+) -> None:
+    """Replace the serving tables from the lines, their stored enriched `totals` and the operators `frequent` in those."""
+    publish_tables(
+        workspace,
+        violations=constraints.violations(registry, consolidated, frequent),
+        operators=serving.operator_rows(totals),
+        expenses_of=lambda operators: serving.expense_rows(consolidated, registry, operators, frequent),
+        summary=serving.summary_rows(totals),
+    )
+
+
+def publish_tables(
+    workspace: Workspace,
+    *,
+    violations: DataFrame,
+    operators: DataFrame,
+    expenses_of: Callable[[DataFrame], DataFrame],
+    summary: DataFrame,
+) -> None:
+    """Report the violations, then replace the operator table, the lines `expenses_of` it, and the summary table.
 
     All three are written before the first is published, so input that turns out to be unreadable changes none.
     """
-    if not report_violations(registry, consolidated, workspace).isEmpty():
+    if not workspace.violations.replace(violations).isEmpty():
         log.warning("some rows break the serving tables' constraints; see %s", workspace.violations.root)
-    operators_draft = workspace.operators.draft(serving.operator_rows(totals))
-    operators = workspace.operators.read_draft(operators_draft)
+    operators_draft = workspace.operators.draft(operators)
     drafts = {
         workspace.operators: operators_draft,
-        workspace.expenses: workspace.expenses.draft(serving.expense_rows(consolidated, registry, operators)),
-        workspace.summary: workspace.summary.draft(serving.summary_rows(totals)),
+        workspace.expenses: workspace.expenses.draft(expenses_of(workspace.operators.read_draft(operators_draft))),
+        workspace.summary: workspace.summary.draft(summary),
     }
     for table, draft in drafts.items():
         table.publish(draft)

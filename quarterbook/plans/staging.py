@@ -1,12 +1,12 @@
 """Jobs on `staged_lines`, the expense lines of each delivered file."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarterbook.operators.consolidation import LINE, from_staged_files
 from quarterbook.plans import stages
 from quarterbook.reports import load_audits
-from quarterbook.schemas import STAGED_CSV
-from quarterbook.sources.staged_files import read_staged_folder
+from quarterbook.schemas import MEMBER, STAGED_CSV
 from quarterbook.sources.tables import read_table
 from quarterbook.workspace import Workspace
 
@@ -21,11 +21,22 @@ def consolidate_quarters(
     """
     workspace = Workspace(spark, output)
     if staging_dir:
-        staged, rejects = read_staged_folder(spark, staging_dir)
-        workspace.staging_rejects.replace(rejects)
+        staged = stages.scan_staging_folder(staging_dir, workspace)
     else:
-        staged = read_table(spark, data_dir, "staged_lines")
-    return stages.consolidate(from_staged_files(staged), workspace).drop("row_no")
+        staged = from_staged_files(read_table(spark, data_dir, "staged_lines"))
+    return stages.consolidate(staged, workspace).drop("row_no")
+
+
+def unite_staged_files(spark: SparkSession, data_dir: str, *, staging_dir: str, output: str | None = None) -> DataFrame:
+    """Unite the CSV files in `staging_dir` by column name, whatever each file's layout, as the table `staged_lines`.
+
+    Short records are padded, and repeats and zeros stay. Unreadable files and values that are no numbers are recorded
+    in the workspace, on which `consolidate_quarters` can then be run.
+    """
+    workspace = Workspace(spark, output)
+    lines = stages.scan_staging_folder(staging_dir, workspace)
+    untraced = lines.withColumns(dict.fromkeys([*MEMBER, "line_no"], F.lit(None)))
+    return workspace.staged.replace(untraced).select("file_name", *LINE)
 
 
 def staging_csv_round_trip(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

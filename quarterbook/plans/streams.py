@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook.operators.consolidation import latest_balances
-from quarterbook.operators.enrichment import ENRICHED_COLUMNS, enrich
+from quarterbook.operators.enrichment import ENRICHED_COLUMNS, enrich, typed_lines
 from quarterbook.operators.validation import with_status
 from quarterbook.plans.inputs import lines_and_filled_registry
-from quarterbook.sources.archives import read_archive_folder
+from quarterbook.scaling.skew import FrequentKeys
+from quarterbook.sources.archives import stream_archive_folder
 from quarterbook.sources.tables import read_table, stream_table
 from quarterbook.streaming import updates
 from quarterbook.streaming.running import append_available, upsert_available
@@ -25,11 +26,11 @@ def stream_archive_ingest(
     An archive is known by its path, so one that an earlier run took in is passed over if it is delivered again.
     Returns every archive taken in so far, broken ones included, with the members and lines it gave.
     """
+    workspace = Workspace(spark, output)
     if archive_dir:
-        archives = read_archive_folder(spark, archive_dir, streaming=True)
+        archives = stream_archive_folder(spark, archive_dir, workspace.arrivals("archives"))
     else:
         archives = stream_table(spark, data_dir, "statement_archives")
-    workspace = Workspace(spark, output)
     entries = updates.ingested_entries(updates.unseen_archives(archives, workspace.growing_table("ingested")))
     stored = append_available(entries, workspace, "ingested", "kind")
 
@@ -64,7 +65,8 @@ def stream_enrich_validate(spark: SparkSession, data_dir: str, *, output: str |
     Refuses to start if the registry is empty.
     """
     arrived, registry = lines_and_filled_registry(spark, data_dir)
-    tagged = with_status(enrich(stream_table(spark, data_dir, "consolidated_lines"), registry, skewed_like=arrived))
+    frequent = FrequentKeys(typed_lines(arrived), ["registro_ans"])
+    tagged = with_status(enrich(stream_table(spark, data_dir, "consolidated_lines"), registry, frequent))
     stored = append_available(tagged.select(*ENRICHED_COLUMNS, "status_validacao"), Workspace(spark, output), "tagged")
     return stored.drop("modalidade", "trimestre", "ano", "descricao", "conta")
 

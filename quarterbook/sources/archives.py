@@ -10,7 +10,7 @@ from quarterbook.functions.periods import period_from_path
 from quarterbook.functions.text import source_name, strip_space
 from quarterbook.schemas import MEMBER
 from quarterbook.sources import delimited, unpacking
-from quarterbook.sources.folders import read_folder
+from quarterbook.sources.folders import FILE_HANDLE, read_folder, stream_folder
 
 # Delimiters in the order they are tried.
 DELIMITERS = ";,"
@@ -27,15 +27,23 @@ HEADINGS = {"dt_fim_exercicio": ["DATA", "DT_FIM_EXERCICIO"], **REQUIRED_HEADING
 NO_PERIOD = "NO_PERIOD"
 NO_PERIOD_DETAIL = "the file has no dates, and its path names no year and quarter"
 
+_AS_ARCHIVES = {"path": "archive_path", "modified_at": "landed_at"}
 
-def read_archive_folder(spark: SparkSession, folder: str, *, streaming: bool = False) -> DataFrame:
+
+def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A folder tree of ZIP files in the shape of the table `statement_archives`."""
-    return read_folder(spark, folder, "*.zip", streaming=streaming).toDF("archive_path", "landed_at", "file_bytes")
+    return read_folder(spark, folder, "*.zip").withColumnsRenamed(_AS_ARCHIVES)
+
+
+def stream_archive_folder(spark: SparkSession, folder: str, arrivals: str) -> DataFrame:
+    """The same as a stream, which keeps its log of the files seen in the folder `arrivals`."""
+    return stream_folder(spark, folder, "*.zip", arrivals).withColumnsRenamed(_AS_ARCHIVES)
 
 
 def zip_files(archives: DataFrame) -> DataFrame:
     """Leave out unfinished downloads and other files that are not named `.zip`."""
-    return archives.where(F.col("archive_path").endswith(".zip")).select("archive_path", "landed_at", "file_bytes")
+    columns = ["archive_path", "landed_at", "file_bytes", *(name for name in FILE_HANDLE if name in archives.columns)]
+    return archives.where(F.col("archive_path").endswith(".zip")).select(*columns)
 
 
 def list_members(archives: DataFrame) -> DataFrame:

@@ -18,10 +18,11 @@ from pyspark.sql.types import StructType
 from quarterbook.functions.csv_text import split_fields, split_records, unquote
 from quarterbook.scaling.sizes import estimated_bytes, shuffle_partitions
 from quarterbook.sources import unpacking
+from quarterbook.sources.folders import FILE_HANDLE
 
 cloudpickle.register_pickle_by_value(unpacking)
 
-Reader = Callable[[bytes], Iterator[dict]]
+Reader = Callable[[unpacking.Source], Iterator[dict]]
 
 # Field values that mean "no value".
 NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None")
@@ -39,9 +40,12 @@ _PIECE_COLUMNS = """
 
 
 def to_pieces(files: DataFrame, read: Reader) -> DataFrame:
-    """Expand the column `file_bytes` with one of the readers in `unpacking`."""
-    schema = StructType([*files.drop("file_bytes").schema, *StructType.fromDDL(_PIECE_COLUMNS)])
-    return files.mapInArrow(partial(unpacking.expand_batches, read, to_arrow_schema(schema)), schema)
+    """Expand each file with one of the readers in `unpacking`: from its `address` if it has one, else `file_bytes`."""
+    source = "address" if "address" in files.columns else "file_bytes"
+    carried = files.drop("file_bytes", *FILE_HANDLE)
+    schema = StructType([*carried.schema, *StructType.fromDDL(_PIECE_COLUMNS)])
+    expand = partial(unpacking.expand_batches, read, source, to_arrow_schema(schema))
+    return files.select(*carried.columns, source).mapInArrow(expand, schema)
 
 
 def to_balanced_pieces(files: DataFrame, read: Reader, path: str) -> DataFrame:
@@ -49,7 +53,7 @@ def to_balanced_pieces(files: DataFrame, read: Reader, path: str) -> DataFrame:
 
     Its own task then only inflates it, a small part of the work. The text of the other files is never shuffled.
     """
-    total = 0 if files.isStreaming else estimated_bytes(files)
+    total = _total_bytes(files)
     if 0 < total <= SMALL_FILE_BYTES:
         return to_pieces(files, read)
     tasks = shuffle_partitions(files.sparkSession)
@@ -58,8 +62,17 @@ def to_balanced_pieces(files: DataFrame, read: Reader, path: str) -> DataFrame:
     return to_pieces(files.where(~is_large), read).unionByName(dealt)
 
 
+def _total_bytes(files: DataFrame) -> int:
+    """The size of all the files; 0 for a stream, whose size is not known."""
+    if files.isStreaming:
+        return 0
+    return (files.agg(F.sum("file_size")).first()[0] or 0) if "file_size" in files.columns else estimated_bytes(files)
+
+
 def _larger_than(files: DataFrame, limit: int) -> Column:
     """Large bytes lie in a large file on disk. Saying so lets the search for them skip all other files unread."""
+    if "file_size" in files.columns:
+        return F.col("file_size") > limit
     is_large = F.octet_length("file_bytes") > limit
     try:
         return is_large & (files.metadataColumn("_metadata")["file_size"] > limit // _MOST_COMPRESSION)
@@ -92,21 +105,31 @@ def missing_headings(required: Mapping[str, Sequence[str]]) -> Column:
     return F.concat_ws(",", *lacking)
 
 
-def to_records(pieces: DataFrame, keep: Sequence[str], number: str, columns: Sequence[str]) -> DataFrame:
+def to_records(
+    pieces: DataFrame,
+    keep: Sequence[str],
+    number: str,
+    columns: Sequence[str],
+    *,
+    null_tokens: Sequence[str] = NULL_TOKENS,
+    flag_long: str | None = None,
+) -> DataFrame:
     """One row per record: the piece's `keep` columns, the record's `number` in its file, and the located `columns`.
 
-    Short records are padded with nulls. A piece without records gives one row whose `number` is null.
+    Short records are padded with nulls. Those with more fields than the header are skipped, or else marked in the
+    column `flag_long`. A piece without records gives one row whose `number` is null.
     """
-    delimiter = F.col("delimiter")
-    records = F.posexplode_outer(split_records(F.col("text"), delimiter, F.array_size("names")))
+    delimiter, width = F.col("delimiter"), F.array_size("names")
+    records = F.posexplode_outer(split_records(F.col("text"), delimiter, F.lit(2**30) if flag_long else width))
+    flags = [(F.array_size("fields") > width).alias(flag_long)] if flag_long else []
     values = (
         pieces.select("*", records.alias("index", "record"))
         .withColumn(number, F.col("records_before") + F.col("index") + 1)
         .withColumn("fields", split_fields(F.col("record"), delimiter))
-        .select(*keep, number, *(F.get("fields", F.col("place")[column]).alias(column) for column in columns))
+        .select(*keep, number, *flags, *(F.get("fields", F.col("place")[column]).alias(column) for column in columns))
     )
     unquoted = _computed_once(values, {column: unquote(F.col(column)) for column in columns})
-    return unquoted.withColumns({name: F.when(~F.col(name).isin(*NULL_TOKENS), F.col(name)) for name in columns})
+    return unquoted.withColumns({name: F.when(~F.col(name).isin(*null_tokens), F.col(name)) for name in columns})
 
 
 def _computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

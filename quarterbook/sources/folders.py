@@ -1,36 +1,89 @@
-"""Folder trees of whole files."""
+"""Folder trees of whole files.
 
+Spark's file sources pass over empty files and over names that start with `_` or `.`. A delivery may be either, so
+folders are listed here, and tasks open the listed files.
+"""
+
+import uuid
+from fnmatch import fnmatchcase
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from quarterbook import storage
 from quarterbook.errors import MissingInputError
+from quarterbook.sources.file_access import list_files, open_file
+
+# Beside its content, a listed file has these columns. They let a reader size up and open it without loading it whole.
+FILE_HANDLE = ("address", "file_size")
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING = "path string, modified_micros bigint, address string, file_size bigint, task int"
 
 # A micro-batch takes files up to this size per core, so that catching up on a backlog makes durable progress.
 _BATCH_BYTES_PER_CORE = 256 << 20
+_TASK_BYTES = 64 << 20
+_OPEN_COST_BYTES = 256 << 10
+_LARGEST_CELL_BYTES = (2 << 30) - 2 * _TASK_BYTES
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
+def file_stream(spark: SparkSession, **limit: int) -> DataStreamReader:
     """A reader that takes every file once, however old it is when it appears."""
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    limit = limit or {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+    return spark.readStream.options(**limit, maxFileAge="36500d")
 
 
-def read_folder(spark: SparkSession, folder: str, pattern: str, *, streaming: bool = False) -> DataFrame:
-    """The non-empty files at any depth whose name matches `pattern`, as `path`, `modified_at` and `file_bytes`.
+def read_folder(spark: SparkSession, folder: str, pattern: str, *, recursive: bool = True) -> DataFrame:
+    """All files whose name matches `pattern`, as `path`, `modified_at`, `file_bytes` and the `FILE_HANDLE`.
 
-    Paths start with the folder's own name, so that the folders above it cannot be mistaken for a year or a date.
+    Paths start with the folder's own name, so that the folders above it cannot be mistaken for a year or a date. A
+    file is read only if its bytes are asked for. They are null if it is too large for one cell or may not be read.
     """
+    return _with_contents(_listing(spark, folder, pattern, recursive))
+
+
+def stream_folder(spark: SparkSession, folder: str, pattern: str, arrivals: str) -> DataFrame:
+    """Like `read_folder`, as a stream. Each call adds the files that are new to a log in the folder `arrivals`."""
+    listing = _listing(spark, folder, pattern, recursive=True)
+    if storage.exists(spark, arrivals):
+        logged = spark.read.schema(_LISTING).parquet(arrivals, recursiveFileLookup=True)
+        listing = listing.join(logged, "path", "left_anti").repartition("task")
+    # One log file for each task's share of the files, and one task for each log file.
+    listing.withColumn("share", F.col("task")).write.partitionBy("share").parquet(f"{arrivals}/{uuid.uuid4().hex}")
+    cores = spark.sparkContext.defaultParallelism
+    log = file_stream(spark, maxFilesPerTrigger=cores).schema(_LISTING).parquet(arrivals, recursiveFileLookup=True)
+    return _with_contents(log)
+
+
+def _listing(spark: SparkSession, folder: str, pattern: str, recursive: bool) -> DataFrame:
+    """The files' names and sizes, dealt out to tasks by size."""
     if not storage.is_folder(spark, folder):
         raise MissingInputError(f"there is no folder {folder}")
-    above = storage.qualified(spark, folder).rpartition("/")[0]
-    reader = file_stream(spark) if streaming else spark.read
-    files = reader.load(folder, "binaryFile", _BINARY_FILES, recursiveFileLookup=True, pathGlobFilter=pattern)
-    return files.select(
-        F.substr("path", F.lit(len(above) + 2)).alias("path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-    )
+    root = storage.qualified(spark, folder)
+    files = {name: entry for name, entry in list_files(root, recursive=recursive) if fnmatchcase(entry.base_name, pattern)}
+    total = sum(entry.size + _OPEN_COST_BYTES for entry in files.values())
+    share = min(total // spark.sparkContext.defaultParallelism, _TASK_BYTES)
+    rows, task, filled = [], 0, 0
+    for name, entry in sorted(files.items()):
+        if filled >= share:
+            task, filled = task + 1, 0
+        filled += entry.size + _OPEN_COST_BYTES
+        rows.append((f"{root.rpartition('/')[2]}/{name}", entry.mtime_ns // 1000, f"{root}/{name}", entry.size, task))
+    return storage.small_table(spark, rows, _LISTING).repartitionById(task + 1, "task")
+
+
+def _with_contents(listing: DataFrame) -> DataFrame:
+    def content_of(address: str | None) -> bytes | None:
+        try:
+            with open_file(address) as stream:
+                return stream.read()
+        except PermissionError:
+            return None
+
+    @F.arrow_udf("binary")
+    def contents(addresses: pa.Array) -> pa.Array:
+        return pa.array([address and content_of(address) for address in addresses.to_pylist()], pa.binary())
+
+    file_bytes = contents(F.when(F.col("file_size") <= _LARGEST_CELL_BYTES, F.col("address"))).alias("file_bytes")
+    return listing.select("path", F.timestamp_micros("modified_micros").alias("modified_at"), file_bytes, *FILE_HANDLE)

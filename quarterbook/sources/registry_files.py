@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarterbook.functions.periods import parse_period
 from quarterbook.functions.text import strip_space
 from quarterbook.sources import delimited, unpacking
-from quarterbook.sources.folders import read_folder
+from quarterbook.sources.folders import FILE_HANDLE, read_folder
 
 # The spellings under which the registry's columns have been published. Case matters.
 HEADINGS = {
@@ -27,8 +27,8 @@ def read_registry_folder(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = read_folder(spark, folder, "*.[cC][sS][vV]")
     dated_folder = F.regexp_extract("path", r"(?:\A|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)
-    snapshot_date = parse_period(dated_folder)
-    return files.select(F.col("path").alias("file_path"), snapshot_date.alias("snapshot_date"), "file_bytes")
+    snapshot_date = parse_period(dated_folder).alias("snapshot_date")
+    return files.select(F.col("path").alias("file_path"), snapshot_date, "file_bytes", *FILE_HANDLE)
 
 
 def latest_snapshot(files: DataFrame) -> DataFrame:
@@ -42,17 +42,18 @@ def unpack(files: DataFrame) -> DataFrame:
     judged = located.withColumn("missing", delimited.missing_headings(HEADINGS))
     # Of an unusable file only the description is kept, and of a usable one only the records.
     wanted = judged.where(delimited.describes_file() == (F.col("missing") != ""))
-    return delimited.to_records(wanted, ["file_path", "snapshot_date", "missing"], "record_no", list(HEADINGS))
+    return delimited.to_records(wanted, ["file_path", "snapshot_date", "error", "missing"], "record_no", list(HEADINGS))
 
 
 def records_of(unpacked: DataFrame) -> DataFrame:
     """The records, as text and numbered per file, of every file that has all five columns."""
-    return unpacked.where(F.col("record_no").isNotNull()).drop("missing")
+    return unpacked.where(F.col("record_no").isNotNull()).drop("error", "missing")
 
 
 def rejects_of(unpacked: DataFrame) -> DataFrame:
-    detail = F.concat(F.lit("the header lacks "), "missing").alias("detail")
-    return unpacked.where(F.col("missing") != "").select("file_path", F.lit("MISSING_COLUMNS").alias("reason"), detail)
+    reason = F.when(F.col("error").isNull(), "MISSING_COLUMNS").otherwise("UNREADABLE").alias("reason")
+    detail = F.coalesce("error", F.concat(F.lit("the header lacks "), "missing")).alias("detail")
+    return unpacked.where(F.col("missing") != "").select("file_path", reason, detail)
 
 
 def _normalize(heading: Column) -> Column:

@@ -1,5 +1,6 @@
 """A staging folder of headed UTF-8 CSV files, as another system or `staging_csv_round_trip` hands them over."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +10,21 @@ from quarterbook import schemas, storage
 from quarterbook.errors import MissingInputError
 from quarterbook.functions.money import parse_amount
 from quarterbook.functions.numbers import operator_key
+from quarterbook.operators.consolidation import from_staged_files
 from quarterbook.scaling.joins import lookup_join
-from quarterbook.sinks.deliveries import CSV_DIALECT, Delivery
+from quarterbook.sinks.deliveries import Delivery
+from quarterbook.sources import delimited, unpacking
+from quarterbook.sources.folders import read_folder
 
-COLUMNS = ("registro_ans", "conta", "descricao", "valor_despesas", "trimestre")
-
-_SCHEMA = ", ".join(f"{name} string" for name in (*COLUMNS, "malformed"))
-
-# The declared columns in order, in any case, with or without quotes and underscores.
-_HEADER = r"(?i)\A\x{FEFF}?" + ",".join(f'"?{name.replace("_", "_?")}"?' for name in COLUMNS) + r"\z"
+# Each column's heading in delivered files, and in the files that this library writes.
+HEADINGS = {
+    "registro_ans": ["RegistroANS", "registro_ans"],
+    "conta": ["Conta", "conta"],
+    "descricao": ["Descricao", "descricao"],
+    "valor_despesas": ["ValorDespesas", "valor_despesas"],
+    "trimestre": ["Trimestre", "trimestre"],
+}
+_PARSERS = {"registro_ans": operator_key, "valor_despesas": parse_amount}
 
 
 class StagedFolder(NamedTuple):
@@ -26,39 +33,49 @@ class StagedFolder(NamedTuple):
 
 
 def read_staged_folder(spark: SparkSession, folder: str) -> StagedFolder:
-    """The lines of the `*.csv` files directly in the folder, with their `file_name`, and the files skipped.
+    """The lines of the staged files directly in the folder, with `file_name` and `staged_at`, and the rejects.
 
-    A file is skipped whole if it is not UTF-8, lacks the declared header, or has a record with another number of
-    fields. Spark's `ignoreCorruptFiles` is not used: it would keep half a file, and hide network faults as well.
+    A file's first record is its header, and its columns are found by name. Unknown columns are ignored; absent ones,
+    missing last fields and empty text are null. A key or amount that is no number is null too, and is reported as a
+    `BAD_VALUE`. A file is skipped whole, as `UNREADABLE`, if it cannot be opened, is not UTF-8, has none of the
+    columns, or has a record with more fields than its header.
     """
     if (delivery := Delivery(spark, folder)).exists():
-        return StagedFolder(delivery.read_csv(schemas.STAGED_CSV), spark.createDataFrame([], schemas.FILE_REJECTS))
-    files = f"{folder}/*.csv"
-    if not storage.matches_any(spark, files):
+        lines = from_staged_files(delivery.read_csv(schemas.STAGED_CSV))
+        lines = lines.withColumn("staged_at", F.col("_metadata.file_modification_time"))
+        return StagedFolder(lines, storage.small_table(spark, [], schemas.FILE_REJECTS))
+    files = read_folder(spark, folder, "*.csv", recursive=False)
+    files = files.withColumnsRenamed({"path": "file_path", "modified_at": "staged_at"})
+    if files.isEmpty():
         raise MissingInputError(f"there are no CSV files in {folder}")
-    reader = spark.read.options(**CSV_DIALECT, multiLine=True, columnNameOfCorruptRecord="malformed")
-    # Stored first, because which records count as malformed depends on the columns that a scan asks for.
-    records = storage.materialize(reader.csv(files, _SCHEMA).select("*", "_metadata.file_path"), "staged")
-    texts = spark.read.text(files).select("_metadata.file_path", "value")
-    rejects = storage.materialize(_unreadable_files(texts, records), "rejects")
-    lines = lookup_join(records, rejects.select("file_path"), ["file_path"], "left_anti").select(
-        F.substring_index("file_path", "/", -1).alias("file_name"),
-        operator_key(F.col("registro_ans")).alias("registro_ans"),
-        "conta",
-        "descricao",
-        parse_amount(F.col("valor_despesas")).alias("valor_despesas"),
-        "trimestre",
+    named = from_staged_files(files.withColumn("file_name", F.substring_index("file_path", "/", -1)))
+    records = storage.materialize(_records(named), "staged")
+
+    unreadable = records.dropna(subset="fault").groupBy("file_path").agg(F.min("fault").alias("detail"))
+    kept = lookup_join(records.dropna(subset="record_no"), unreadable, ["file_path"], "left_anti")
+    lines = kept.withColumns({name: parse(F.col(name)) for name, parse in _PARSERS.items()})
+    rejects = unreadable.select("file_path", F.lit("UNREADABLE").alias("reason"), "detail").union(_bad_values(kept))
+    return StagedFolder(lines.select("file_name", *HEADINGS, "staged_at"), rejects)
+
+
+def _records(files: DataFrame) -> DataFrame:
+    """The records as text, and one more row for each file. Any row may name a `fault` that spoils its file."""
+    pieces = delimited.to_balanced_pieces(files, partial(unpacking.file_pieces, delimiters=","), "file_path")
+    fault = (
+        F.when(F.col("error").isNotNull(), F.col("error"))
+        .when(F.col("charset") != "UTF-8", "the file is not UTF-8")
+        .when(F.coalesce(*(F.col("place")[name] for name in HEADINGS)).isNull(), "the header names no known column")
     )
-    return StagedFolder(lines, rejects)
+    judged = delimited.locate_columns(pieces, HEADINGS, lambda heading: heading).withColumn("fault", fault)
+    keep = ["file_path", "file_name", "staged_at", "fault"]
+    records = delimited.to_records(judged, keep, "record_no", list(HEADINGS), null_tokens=[""], flag_long="too_long")
+    too_long = F.when(F.col("too_long"), "one of the records has more fields than the header")
+    return records.withColumn("fault", F.coalesce("fault", too_long)).drop("too_long")
 
 
-def _unreadable_files(texts: DataFrame, records: DataFrame) -> DataFrame:
-    malformed = records.where(F.col("malformed").isNotNull()).select("file_path", F.lit(True).alias("malformed"))
-    evidence = texts.unionByName(malformed, allowMissingColumns=True)
-    detail = (
-        F.when(~F.bool_and(F.is_valid_utf8("value")), "the file is not UTF-8")
-        .when(~F.bool_or(F.col("value").rlike(_HEADER)), f"the header is not {','.join(COLUMNS)}")
-        .when(F.bool_or("malformed"), f"a record does not have {len(COLUMNS)} fields")
+def _bad_values(records: DataFrame) -> DataFrame:
+    details = (
+        F.when(parse(F.col(name)).isNull(), F.concat(F.format_string(f"record %d: {name} is ", "record_no"), name))
+        for name, parse in _PARSERS.items()
     )
-    verdicts = evidence.groupBy("file_path").agg(F.lit("UNREADABLE").alias("reason"), detail.alias("detail"))
-    return verdicts.where(F.col("detail").isNotNull())
+    return records.select("file_path", F.lit("BAD_VALUE"), F.explode(F.array(*details)).alias("detail")).dropna()

@@ -34,10 +34,16 @@ def register_views(spark: SparkSession, data_dir: str) -> None:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`NAME.parquet` as a stream. If it is a folder, every file that appears in it is read once, however old."""
+    """`NAME.parquet` as a stream. If it is a folder, every file that appears in it is read once, however old.
+
+    Of a workspace's tables only the landing area can be streamed, as it only grows. The others are replaced whole,
+    and a stream would take each replacement for new rows.
+    """
     path = f"{data_dir}/{name}.parquet"
     if not storage.exists(spark, path):
-        raise MissingInputError(f"there is no table {name} in {data_dir}")
+        if name == "statement_archives" and (landing := Workspace(spark, str(data_dir)).landing).exists():
+            return file_stream(spark).schema(INPUT_TABLES[name]).parquet(landing.root, recursiveFileLookup=True)
+        raise MissingInputError(f"a stream needs {name}.parquet in {data_dir}: a file, or a folder that only grows")
     if not storage.is_folder(spark, path):
         # A file stream accepts a single file only as a pattern.
         path = f"{data_dir}/{{{name}}}.parquet"

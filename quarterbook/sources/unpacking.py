@@ -3,8 +3,6 @@
 This runs inside tasks. It never loops over records: files are streamed in pieces that end where a record ends, so a
 task's memory does not depend on how large a file unpacks, and other tasks can take the pieces from there. Splitting
 them into records and fields is left to the expressions in `quarterbook.sources.delimited`.
-
-The module imports nothing from the package, so that it can be sent to executors where the package is not installed.
 """
 
 import codecs
@@ -16,18 +14,28 @@ import re
 import struct
 import zipfile
 import zlib
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack
 from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
 
+from quarterbook.sources.file_access import open_file
+
+# A file's bytes, or the address at which to open it.
+Source = bytes | str
+
 MEMBER_SUFFIXES = (".csv", ".txt")
 
 PIECE_BYTES = 1 << 20
 
+# A record has to fit into one cell. A file with a longer one is rejected whole, never cut short.
+RECORD_BYTES = 64 << 20
+
 # The ways in which damaged, encrypted or oddly compressed ZIP data makes `zipfile` fail.
-_ZIP_FAULTS = (
+_FAULTS = (
     zipfile.BadZipFile,
     zlib.error,
     lzma.LZMAError,
@@ -41,111 +49,155 @@ _ZIP_FAULTS = (
 
 # In these patterns `;` stands for the file's delimiter. A quote opens a field only at the field's start.
 _QUOTED = rb'"(?<![^;\n]")(?:[^"]++|"")*+"'
-_WHOLE_RECORDS = rb'(?:[^"\n]*+(?:(?:%s|(?<=[^;\n])")[^"\n]*+)*+\n)*+' % _QUOTED
+_CLOSED_FIELDS = rb'[^"\n]*+(?:(?:%s|(?<=[^;\n])")[^"\n]*+)*+' % _QUOTED
+_WHOLE_RECORDS = rb"(?:%s\n)*+" % _CLOSED_FIELDS
 _EMPTY_LINE = re.compile(rb"\n(?=\r?\n)")
 
 
-def archive_pieces(content: bytes, delimiters: str, with_text: bool) -> Iterator[dict]:
+class _LongRecord(ValueError):
+    def __init__(self):
+        super().__init__(f"a record is longer than {RECORD_BYTES} bytes; a quote or a line end may be missing")
+
+
+def archive_pieces(source: Source, delimiters: str, with_text: bool) -> Iterator[dict]:
     """The pieces of an archive's CSV and TXT members. A damaged archive or member gives one with an `error`."""
-    try:
-        archive = _open_archive(content)
-    except _ZIP_FAULTS as fault:
-        yield {"error": repr(fault)}
-        return
-    for name, entry in {entry.filename: entry for entry in archive.infolist()}.items():
-        if not name.lower().endswith(MEMBER_SUFFIXES):
-            continue
-        pieces = _pieces(partial(archive.open, entry), delimiters, with_text)
+    with ExitStack() as stack:
         try:
-            # The whole member is unpacked and its checksum tested before the first piece comes.
-            first = next(pieces)
-        except _ZIP_FAULTS as fault:
-            first = {"error": repr(fault)}
-        for piece in itertools.chain([first], pieces):
-            yield {"member_name": name, **piece}
+            archive = _open_archive(stack.enter_context(_open(source)))
+        except _FAULTS as fault:
+            yield _described(fault)
+            return
+        for name, entry in {entry.filename: entry for entry in archive.infolist()}.items():
+            if name.lower().endswith(MEMBER_SUFFIXES):
+                for piece in _pieces_or_error(partial(archive.open, entry), delimiters, with_text):
+                    yield {"member_name": name, **piece}
 
 
-def file_pieces(content: bytes, delimiters: str) -> Iterator[dict]:
-    """The pieces of a file that is not packed."""
-    return _pieces(partial(io.BytesIO, content), delimiters, with_text=True)
+def file_pieces(source: Source, delimiters: str) -> Iterator[dict]:
+    """The pieces of a file that is not packed, or one with an `error`."""
+    return _pieces_or_error(partial(_open, source), delimiters, with_text=True)
 
 
 def expand_batches(
-    read: Callable[[bytes], Iterator[dict]], schema: pa.Schema, batches: Iterable[pa.RecordBatch]
+    read: Callable[[Source], Iterator[dict]], source: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Replace each row's `file_bytes` by the pieces that `read` finds in them, keeping its other columns."""
+    """Replace each row's column `source` by the pieces that `read` finds there, keeping its other columns."""
     for batch in batches:
         pending, size = [], 0
-        for content, carried in zip(batch["file_bytes"], batch.drop_columns("file_bytes").to_pylist()):
+        for content, carried in zip(batch[source], batch.drop_columns(source).to_pylist()):
             for piece in read(content.as_py() or b""):
                 pending.append(carried | piece)
-                size += len(piece.get("text", b""))
+                size += len(piece.get("text", b"")) + len(piece.get("header_line", b""))
                 if size >= PIECE_BYTES:
                     yield pa.RecordBatch.from_pylist(pending, schema)
                     pending, size = [], 0
         yield pa.RecordBatch.from_pylist(pending, schema)
 
 
-def _open_archive(content: bytes) -> zipfile.ZipFile:
-    archive = zipfile.ZipFile(io.BytesIO(content))
+def _open(source: Source) -> BinaryIO:
+    return open_file(source) if isinstance(source, str) else io.BytesIO(source)
+
+
+def _described(fault: Exception) -> dict:
+    return {"error": f"{type(fault).__name__.lstrip('_')}: {fault}"}
+
+
+def _open_archive(stream: BinaryIO) -> zipfile.ZipFile:
+    starts_with_member = stream.read(4) == b"PK\x03\x04"
+    archive = zipfile.ZipFile(stream)
     # In a download that was cut short, the last directory to be found may be that of an archive stored inside it.
-    if content.startswith(b"PK\x03\x04") and all(entry.header_offset for entry in archive.infolist()):
+    if starts_with_member and all(entry.header_offset for entry in archive.infolist()):
         raise zipfile.BadZipFile("the closing directory is missing")
     return archive
 
 
-def _pieces(open_file: Callable[[], BinaryIO], delimiters: str, with_text: bool) -> Iterator[dict]:
+def _pieces_or_error(open_text: Callable[[], BinaryIO], delimiters: str, with_text: bool) -> Iterator[dict]:
+    pieces = _pieces(open_text, delimiters, with_text)
+    try:
+        # The whole file is read and tested before the first piece comes, so it is taken whole or not at all.
+        first = next(pieces)
+    except _FAULTS as fault:
+        first = _described(fault)
+    return itertools.chain([first], pieces)
+
+
+def _pieces(open_text: Callable[[], BinaryIO], delimiters: str, with_text: bool) -> Iterator[dict]:
     """First a piece that describes the file, then its text after the header, in UTF-8."""
-    with open_file() as stream:
-        facts = _inspect(stream)
+    with open_text() as stream:
+        facts = _inspect(stream, with_digest=not with_text)
     is_utf8 = facts["charset"] == "UTF-8"
 
     def recoded(raw: bytes) -> bytes:
         return raw if is_utf8 else raw.decode("latin-1").encode()
 
-    with open_file() as stream:
-        line = recoded(stream.readline()).removeprefix(codecs.BOM_UTF8)
+    def read_header(stream: BinaryIO) -> bytes:
+        line = recoded(stream.readline(RECORD_BYTES + 4)).removeprefix(codecs.BOM_UTF8)
         while line in (b"\n", b"\r\n"):
-            line = recoded(stream.readline())
-        header = re.sub(rb"\r?\n", b"", line)
-        widths = {mark: _without_quoted(header, mark).count(mark) + 1 for mark in map(str.encode, delimiters)}
-        delimiter = next((mark for mark, width in widths.items() if width > 1), None)
-        layout = {"delimiter": delimiter, "header_line": header} if delimiter else {}
-        yield facts | layout
-
-        if delimiter and with_text:
-            chunks = map(recoded, iter(partial(stream.read, PIECE_BYTES), b""))
-            for records_before, text in _cut(chunks, delimiter, widths[delimiter]):
-                yield {**layout, "records_before": records_before, "text": text}
-
-
-def _inspect(stream: BinaryIO) -> dict:
-    """Size, digest and charset of a whole file."""
+            line = recoded(stream.readline(RECORD_BYTES + 1))
+        if len(line) > RECORD_BYTES:
+            raise _LongRecord
+        return re.sub(rb"\r?\n", b"", line)
+
+    def texts() -> Iterator[bytes]:
+        with open_text() as stream:
+            read_header(stream)
+            yield from _cut(map(recoded, iter(partial(stream.read, PIECE_BYTES), b"")), delimiter)
+
+    with open_text() as stream:
+        header = read_header(stream)
+    widths = {mark: _without_quoted(header, mark).count(mark) + 1 for mark in map(str.encode, delimiters)}
+    delimiter = next((mark for mark, width in widths.items() if width > 1), None)
+    layout = {"delimiter": delimiter, "header_line": header} if delimiter else {}
+    if delimiter and facts["size_bytes"] * (1 if is_utf8 else 2) > RECORD_BYTES:
+        deque(texts(), maxlen=0)
+    yield facts | layout
+
+    records_before, previous = 0, b""
+    for text in texts() if delimiter and with_text else ():
+        records_before += _count_records(previous, delimiter, widths[delimiter]) if previous else 0
+        yield {**layout, "records_before": records_before, "text": (previous := text)}
+
+
+def _inspect(stream: BinaryIO, with_digest: bool) -> dict:
+    """Size, charset and, if asked for, the digest of a whole file."""
     size, digest, charset = 0, hashlib.sha256(), "UTF-8"
     decoder = codecs.getincrementaldecoder("utf-8")()
     for chunk in itertools.chain(iter(partial(stream.read, PIECE_BYTES), b""), [b""]):
         size += len(chunk)
-        digest.update(chunk)
+        if with_digest:
+            digest.update(chunk)
         if charset == "UTF-8":
             try:
                 decoder.decode(chunk, final=not chunk)
             except UnicodeDecodeError:
                 charset = "ISO-8859-1"
-    return {"size_bytes": size, "sha256": digest.hexdigest(), "charset": charset}
-
-
-def _cut(chunks: Iterator[bytes], delimiter: bytes, width: int) -> Iterator[tuple[int, bytes]]:
-    """Move the cuts between chunks to the ends of records, and give each text the number of records before it."""
-    whole_records = re.compile(_WHOLE_RECORDS.replace(b";", delimiter))
-    held, records_before = next(chunks, b""), 0
-    for chunk in chunks:
-        end = whole_records.match(held).end()
-        text, held = held[:end], held[end:] + chunk
-        if text:
-            yield records_before, text
-            records_before += _count_records(text, delimiter, width)
+    return {"size_bytes": size, "sha256": digest.hexdigest() if with_digest else None, "charset": charset}
+
+
+def _cut(chunks: Iterator[bytes], delimiter: bytes) -> Iterator[bytes]:
+    """Move the cuts between chunks to the ends of records.
+
+    Each chunk is scanned once. What is held of an unfinished record is stood in for by at most one byte, which leaves
+    the scan in the same state: inside quotes, where a quote would open them, or where a quote is plain text.
+    """
+    whole_records, closed = (re.compile(it.replace(b";", delimiter)) for it in (_WHOLE_RECORDS, _CLOSED_FIELDS))
+    held, state = bytearray(), b""
+    for chunk, following in itertools.pairwise(itertools.chain(chunks, [b""])):
+        if not following and len(held) + len(chunk) <= RECORD_BYTES:
+            yield bytes(held) + chunk
+            return
+        scanned = state + chunk
+        rest = scanned[whole_records.match(scanned).end() :]
+        has_end = len(rest) < len(scanned)
+        if len(held) + (closed.match(scanned).end() - len(state) if has_end else len(chunk)) > RECORD_BYTES:
+            raise _LongRecord
+        held += chunk
+        if has_end:
+            yield bytes(held[: len(held) - len(rest)])
+            held = bytearray(rest)
+        state = b'"' if not closed.fullmatch(rest) else b"x" if closed.fullmatch(rest + b'"') else b""
     if held:
-        yield records_before, held
+        yield bytes(held)
 
 
 def _count_records(text: bytes, delimiter: bytes, width: int) -> int:

@@ -35,10 +35,11 @@ def append_available(rows: DataFrame, workspace: Workspace, name: str, *partitio
 def upsert_available(changes: DataFrame, workspace: Workspace, name: str, table: KeyedTable) -> DataFrame:
     """Upsert the rows that each micro-batch changes in a streaming aggregate, and return the whole table.
 
-    A micro-batch that is replayed after a stop starts from the same state, and so writes the same rows again.
+    A micro-batch that is replayed after a stop starts from the same state, and so writes the same rows again. At the
+    end the changes are folded in, for those who read the table's folder directly.
     """
     _run(changes.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows)), workspace, name)
-    return table.read() if table.exists() else workspace.spark.createDataFrame([], table.schema)
+    return table.fold() if table.exists() else workspace.spark.createDataFrame([], table.schema)
 
 
 def _run(writer: DataStreamWriter, workspace: Workspace, name: str) -> None:

@@ -9,6 +9,7 @@ from quarterbook.operators import consolidation
 from quarterbook.operators.moments import MOMENTS, with_moments
 from quarterbook.operators.summary import named_operators, summarize
 from quarterbook.scaling.joins import lookup_join
+from quarterbook.scaling.sizes import fits_broadcast
 from quarterbook.sources.archives import unpack, zip_files
 from quarterbook.streaming.combining import combine_in_tasks
 
@@ -28,7 +29,7 @@ def ingested_entries(archives: DataFrame) -> DataFrame:
     They go into one table so that one commit covers all three.
     """
     unpacked = unpack(archives).withColumn("kind", F.when(F.col("reason").isNull(), "line").otherwise("reject"))
-    receipts = zip_files(archives).drop("file_bytes").withColumn("kind", F.lit("archive"))
+    receipts = zip_files(archives).select("archive_path", "landed_at", F.lit("archive").alias("kind"))
     return unpacked.unionByName(receipts, allowMissingColumns=True)
 
 
@@ -64,5 +65,9 @@ def running_state_totals(expenses: DataFrame, operators: DataFrame) -> DataFrame
 
 def running_summary(expenses: DataFrame, operators: DataFrame) -> DataFrame:
     """The summary by name and state. Its state is four exact sums per row, so batch boundaries leave no trace."""
-    totals = combine_in_tasks(with_moments(expenses), ["registro_ans"], MOMENTS)
-    return summarize(lookup_join(totals, named_operators(operators), ["registro_ans"])).drop("line_count")
+    lines, named = with_moments(expenses), named_operators(operators)
+    if fits_broadcast(named):
+        joined = lines.join(F.broadcast(named), "registro_ans")
+    else:
+        joined = combine_in_tasks(lines, ["registro_ans"], MOMENTS).join(named.hint("merge"), "registro_ans")
+    return summarize(joined).drop("line_count")
