@@ -71,6 +71,15 @@ TYPED_CONSOLIDATED_LINES = f"""
     valor_despesas {AMOUNT}, descricao string, conta string
 """
 
+ENRICHED_LINES = f"""
+    row_no bigint, registry_row_no bigint, registro_ans bigint, cnpj string, razao_social string, modalidade string,
+    uf string, trimestre date, ano int, valor_despesas {AMOUNT}, descricao string, conta string, status_cadastro string
+"""
+
+REGISTRY_HISTORY = """
+    registro_ans bigint, valid_from date, valid_to date, cnpj string, razao_social string, modalidade string, uf string
+"""
+
 INGEST_REJECTS = "archive_path string, member_name string, reason string, detail string"
 
 FILE_REJECTS = "file_path string, reason string, detail string"

@@ -8,11 +8,12 @@ its executor was lost just after committing, are loaded once.
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quarterbook import schemas, storage
 from quarterbook.errors import ConfigurationError, LoadError
+from quarterbook.functions.money import total_of
 
 URL_SETTING = "spark.quarterbook.database.url"
 
@@ -40,6 +41,11 @@ TABLES = {
     },
 }
 _FOREIGN_KEYS = {"despesas": ["FOREIGN KEY (registro_ans) REFERENCES operadoras (registro_ans)"]}
+_FOLDED_BY = {
+    "operadoras": ["registro_ans", "cnpj", "razao_social"],
+    "despesas": ["registro_ans"],
+    "despesas_agregadas": [],
+}
 
 
 def default_database_url(spark: SparkSession) -> str:
@@ -66,14 +72,17 @@ class ServingDatabase:
         self.connections = connections
 
     def reload(self, contents: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Make the named tables hold exactly these rows, verify that, and return them as read back."""
+        """Make the named tables hold exactly these rows and the others none, and verify that by reading them back.
+
+        Returns what was read, folded into the number of `rows` and their `total` for each value of `_FOLDED_BY`.
+        """
         tables = {name: contents[name].select(*columns) for name, columns in TABLES.items() if name in contents}
         profiles = {name: _profile(rows) for name, rows in tables.items()}
         for name, profile in profiles.items():
             _check_widths(name, profile)
 
         with self._transaction() as connection:
-            for name in tables:
+            for name in TABLES:
                 _create_if_absent(connection, name)
         for name, rows in tables.items():
             self._write_side_table(name, rows)
@@ -82,23 +91,33 @@ class ServingDatabase:
         return {name: self._read_back(name, rows, profiles[name]) for name, rows in tables.items()}
 
     def _write_side_table(self, name: str, rows: DataFrame) -> None:
-        spread = rows.repartition(self.connections, rows.columns[0])
-        spread.write.option("batchsize", 10_000).jdbc(self.url, _side_table(name), "overwrite", self.properties)
+        """Text gets its declared width. Spark binds a null as a large object, so nulls travel as flags instead."""
+        texts = [column for column in rows.columns if column in _TEXT]
+        flagged = rows.withColumns({_null_flag(column): F.col(column).isNull().cast("int") for column in texts})
+        spread = flagged.fillna("", texts).repartition(self.connections, rows.columns[0])
+        types = ", ".join(f"{column} {_TEXT[column]}" for column in texts)
+        writer = spread.write.options(batchsize=10_000, createTableColumnTypes=types)
+        writer.jdbc(self.url, _side_table(name), "overwrite", self.properties)
 
     def _swap_in(self, connection, row_counts: dict[str, int]) -> None:
         quote = connection.getMetaData().getIdentifierQuoteString()
-        for statement in emptying_statements(self.url, list(row_counts)):
+
+        def value(column: str) -> str:
+            stored = f"{quote}{column}{quote}"
+            return f"CASE WHEN {quote}{_null_flag(column)}{quote} = 0 THEN {stored} END" if column in _TEXT else stored
+
+        for statement in emptying_statements(self.url, list(TABLES)):
             _execute(connection, statement)
         for name, row_count in row_counts.items():
             side, columns = _side_table(name), TABLES[name]
             # Only a task that ran twice leaves surplus rows, so the database is usually spared the sort.
             select = "SELECT DISTINCT" if _count_rows(connection, side) > row_count else "SELECT"
-            values = ", ".join(f"CAST({quote}{column}{quote} AS {kind})" for column, kind in columns.items())
+            values = ", ".join(map(value, columns))
             _execute(connection, f"INSERT INTO {name} ({', '.join(columns)}) {select} {values} FROM {side}")
             _execute(connection, f"DROP TABLE {side}")
 
     def _read_back(self, name: str, written: DataFrame, expected: Row) -> DataFrame:
-        """Read the table in parallel ranges of its key, and fail unless it equals what was written."""
+        """Read the table once, in parallel ranges of its key, and fail unless it equals what was written."""
         stored = self.spark.read.option("fetchsize", 10_000).jdbc(
             self.url,
             name,
@@ -108,11 +127,14 @@ class ServingDatabase:
             numPartitions=self.connections,
             properties=self.properties,
         )
-        columns = (F.col(column).cast(kind).alias(column) for column, kind in written.dtypes)
-        rows = storage.materialize(stored.select(*columns), name)
-        if _profile(rows) != expected:
+        rows = stored.select(*(F.col(column).cast(kind).alias(column) for column, kind in written.dtypes))
+        totals = [total_of("valor_despesas").alias("total")] if "valor_despesas" in rows.columns else []
+        folded = rows.groupBy(*_FOLDED_BY[name]).agg(F.count("*").alias("rows"), _checksum(rows), *totals)
+        folded = storage.materialize(folded, name)
+        count, checksum = folded.agg(F.sum("rows"), F.bit_xor("checksum")).first()
+        if (count or 0, checksum) != (expected["rows"], expected["checksum"]):
             raise LoadError(f"the table {name} does not hold the rows that were loaded")
-        return rows
+        return folded
 
     @contextmanager
     def _transaction(self) -> Iterator:
@@ -143,14 +165,23 @@ def _side_table(name: str) -> str:
     return f"quarterbook_incoming_{name}"
 
 
+def _null_flag(column: str) -> str:
+    return f"{column}_is_null"
+
+
+def _checksum(rows: DataFrame) -> Column:
+    """Aggregate: a checksum that does not depend on the order of the rows, or on how they are grouped first."""
+    return F.bit_xor(F.xxhash64(*rows.columns, *(F.isnull(column) for column in rows.columns))).alias("checksum")
+
+
 def _profile(rows: DataFrame) -> Row:
-    """Row count, key range, longest texts, and a checksum that does not depend on the order of the rows."""
+    """Row count, key range, checksum and longest texts."""
     key = rows.columns[0]
     return rows.agg(
         F.count("*").alias("rows"),
         F.min(key).alias("lowest"),
         F.max(key).alias("highest"),
-        F.bit_xor(F.xxhash64(F.to_json(F.struct("*")))).alias("checksum"),
+        _checksum(rows),
         *(F.max(F.length(column)).alias(column) for column in rows.columns if column in schemas.TEXT_WIDTHS),
     ).first()
 

@@ -48,6 +48,11 @@ class Delivery(VersionedFolder):
         """A single text column, one value per line."""
         self._deliver(texts.write.format("text"))
 
+    def write_lines_by_key(self, texts: DataFrame, key: str, buckets: int) -> None:
+        """The text column beside `key`, sorted within each file of the subfolder `bucket=crc32(key) % buckets`."""
+        bucketed = texts.withColumn("bucket", F.crc32(key) % buckets).drop(key)
+        self._deliver(bucketed.sortWithinPartitions(*bucketed.columns[::-1]).write.format("text").partitionBy("bucket"))
+
     def read_csv(self, schema: StructType | str) -> DataFrame:
         reader = self.spark.read.options(**CSV_DIALECT, lineSep="\n", multiLine=True, recursiveFileLookup=True)
         return reader.csv(self.live_versions(), schema, mode="FAILFAST")

@@ -30,6 +30,8 @@ class LandingArea(VersionedFolder):
         if not is_first:
             held = self.read().where(quarters).select("archive_path")
             new = lookup_join(new, held, ["archive_path"], "left_anti")
-        sized = new.withColumn("size_bytes", F.octet_length("file_bytes").cast("bigint"))
+        unread = F.raise_error(F.concat("archive_path", F.lit(" is too large to land, or may not be read")))
+        size = F.coalesce(F.octet_length("file_bytes").cast("bigint"), unread).alias("size_bytes")
+        sized = new.select("archive_path", "landed_at", "file_bytes", size, "ano", "quarter_no")
         self.publish(self.write_draft(sized.write.format("parquet").partitionBy("ano", "quarter_no"), full=is_first))
         return self.read().where(quarters)

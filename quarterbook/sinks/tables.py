@@ -32,7 +32,7 @@ class Table(VersionedFolder):
         return self.read()
 
     def read(self) -> DataFrame:
-        """The current contents. Later writes do not change the returned frame."""
+        """The current contents. The frame can be used until they are replaced."""
         return self.spark.read.schema(self.schema).parquet(*self.live_versions())
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -66,6 +66,16 @@ class QuarterlyTable(Table):
         wanted = newest.keys() if quarters is None else newest.keys() & {f"quarter={day}" for day in quarters}
         return self.spark.read.schema(self.schema).parquet(*(newest[name] for name in sorted(wanted)))
 
+    def _show(self, live: dict[str, str]) -> None:
+        """A quarter that a later version holds leaves the earlier one first."""
+        replaced = set()
+        for version, folder in reversed(live.items()):
+            quarters = set(storage.list_names(self.spark, folder, "quarter="))
+            for name in quarters & replaced:
+                storage.move_into(self.spark, f"{folder}/{name}", f"{folder}/_superseded")
+            replaced |= quarters
+        super()._show(live)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         divided = self._conform(rows).withColumn("quarter", quarter_start(F.col("trimestre")))
         return divided.sortWithinPartitions("quarter", "registro_ans").write.format("parquet").partitionBy("quarter")
@@ -75,7 +85,8 @@ class KeyedTable(Table):
     """A table with one row per key, for frequent small updates.
 
     An update writes only the rows it changes, and reading takes each key's newest row. When `max_versions` have
-    piled up they are folded into one, so reading never merges more than that.
+    piled up they are folded into one, so reading never merges more than that. A plain read of the table's folder sees
+    it as it was last folded.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], max_versions: int = 16):
@@ -90,13 +101,18 @@ class KeyedTable(Table):
             return
         self._amend(rows)
         if len(self.live_versions()) >= self.max_versions:
-            self.replace(self.read())
+            self.fold()
+
+    def fold(self) -> DataFrame:
+        """Store the current contents as one version, and return them."""
+        return self.replace(self.read()) if len(self.live_versions()) > 1 else self.read()
 
     def read(self) -> DataFrame:
-        versions = self.live_versions()
-        if len(versions) == 1:
-            return self.spark.read.schema(self.schema).parquet(*versions)
-        reader = self.spark.read.schema(f"{self.schema}, version string").option("basePath", self.root)
-        history = reader.parquet(*versions)
-        row = F.struct(*history.drop("version").columns)
-        return history.groupBy(*self.keys).agg(F.max_by(row, "version").alias("row")).select("row.*")
+        history = super().read()
+        if len(self.live_versions()) == 1:
+            return history
+        version = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
+        return history.groupBy(*self.keys).agg(F.max_by(F.struct(*history.columns), version).alias("row")).select("row.*")
+
+    def _show(self, live: dict[str, str]) -> None:
+        super()._show({name: folder for name, folder in live.items() if name.endswith("full")})

@@ -1,8 +1,12 @@
-"""Replacing an output without deleting anything.
+"""Replacing an output so that its folder never shows two copies, or half of one.
 
-Overwriting a folder in place leaves nothing readable if the job stops halfway, and breaks readers of the old files.
-So every write goes to a new `version=...` folder, which starts to count when an empty marker file is put into it.
-An output has one writer at a time.
+Overwriting a folder in place leaves nothing readable if the job stops halfway. So every write goes to a new
+`version=...` folder under `_drafts`, which starts to count when an empty marker file is put into it. What it replaces
+is then moved to `_superseded`, and the new version into the output's folder. Spark, Hive and Arrow do not look into
+names that start with an underscore, so a plain read of that folder gives the current rows.
+
+The library's own readers go by the markers, wherever a version lies. A stop between the two moves costs them nothing,
+and the next write completes it. An output has one writer at a time.
 """
 
 import re
@@ -14,8 +18,14 @@ from quarterbook.errors import MissingInputError
 
 MARKER = "_PUBLISHED"
 
+# How many superseded versions of an output to keep, among those that this application wrote. Unset, all are kept.
+RETENTION_SETTING = "spark.quarterbook.supersededVersions"
+
 _VERSION_NAME = re.compile(r"version=([0-9]{8})-(full|changes)")
 
+# The versions that this process wrote, by output and name. No others are ever removed.
+_written_here: set[tuple[str, str]] = set()
+
 
 class VersionedFolder:
     """One output. A `full` version supersedes all before it; a `changes` version amends them."""
@@ -23,42 +33,63 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._drafts, self._superseded = f"{root}/_drafts", f"{root}/_superseded"
 
     def write_draft(self, writer: DataFrameWriter, *, full: bool = True) -> str:
         """Write the next version, which readers do not see until it is published, and return its folder."""
-        names = self._names()
-        number = int(_VERSION_NAME.fullmatch(names[-1])[1]) + 1 if names else 1
-        folder = f"{self.root}/version={number:08d}-{'full' if full else 'changes'}"
-        writer.save(folder, mode="errorifexists")
-        return folder
-
-    def publish(self, draft: str) -> str:
+        names = self._versions(self._superseded, self._drafts, self.root)
+        number = int(_VERSION_NAME.fullmatch(max(names))[1]) + 1 if names else 1
+        name = f"version={number:08d}-{'full' if full else 'changes'}"
+        writer.save(f"{self._drafts}/{name}", mode="errorifexists")
+        _written_here.add((self.root, name))
+        return f"{self._drafts}/{name}"
+
+    def publish(self, draft: str) -> None:
+        """Make the draft count. Frames that were read from what it replaces cannot be used after this."""
         storage.touch(self.spark, f"{draft}/{MARKER}")
-        return draft
+        live = self._live()
+        for name, folder in self._versions(self._drafts, self.root).items():
+            if name not in live and name < max(live):
+                storage.move_into(self.spark, folder, self._superseded)
+        self._show(live)
+        self._apply_retention()
 
     def exists(self) -> bool:
         return bool(self._live())
 
     def live_versions(self) -> list[str]:
         """The folders that make up the output now: the newest published full version, then the changes since."""
-        folders = self._live()
-        if not folders:
+        live = self._live()
+        if not live:
             raise MissingInputError(f"nothing has been published in {self.root}")
-        return folders
+        return list(live.values())
 
     def superseded_versions(self) -> list[str]:
-        """The folders older than the live ones, which a retention job may remove."""
-        oldest_live = self.live_versions()[0]
-        return [folder for name in self._names() if (folder := f"{self.root}/{name}") < oldest_live]
-
-    def _names(self) -> list[str]:
-        return list(filter(_VERSION_NAME.fullmatch, storage.list_names(self.spark, self.root, "version=")))
-
-    def _live(self) -> list[str]:
-        folders = []
-        for name in reversed(self._names()):
-            if storage.exists(self.spark, f"{self.root}/{name}/{MARKER}"):
-                folders.insert(0, f"{self.root}/{name}")
+        """The folders of replaced versions and abandoned drafts, oldest first. Nothing reads them any more."""
+        return list(self._versions(self._superseded).values())
+
+    def _show(self, live: dict[str, str]) -> None:
+        """Move the live versions to where a plain read finds them."""
+        for name, folder in live.items():
+            if folder != f"{self.root}/{name}":
+                storage.move_into(self.spark, folder, self.root)
+
+    def _apply_retention(self) -> None:
+        if (kept := self.spark.conf.get(RETENTION_SETTING, None)) is not None:
+            own = [name for name in self._versions(self._superseded) if (self.root, name) in _written_here]
+            for name in own[: max(len(own) - int(kept), 0)]:
+                storage.remove_own(self.spark, f"{self._superseded}/{name}")
+
+    def _versions(self, *places: str) -> dict[str, str]:
+        """The version folders in `places` by name, oldest first."""
+        found = ((name, place) for place in places for name in storage.list_names(self.spark, place, "version="))
+        return {name: f"{place}/{name}" for name, place in sorted(found) if _VERSION_NAME.fullmatch(name)}
+
+    def _live(self) -> dict[str, str]:
+        live = {}
+        for name, folder in reversed(self._versions(self._drafts, self.root).items()):
+            if storage.exists(self.spark, f"{folder}/{MARKER}"):
+                live = {name: folder, **live}
                 if name.endswith("full"):
                     break
-        return folders
+        return live

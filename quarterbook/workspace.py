@@ -22,6 +22,7 @@ class Workspace:
         self.staged = Table(spark, f"{root}/staged_lines", schemas.TRACED_STAGED_LINES)
         self.consolidated = Table(spark, f"{root}/consolidated_lines", schemas.TYPED_CONSOLIDATED_LINES)
         self.registry = Table(spark, f"{root}/registry_rows", schemas.REGISTRY_ROWS)
+        self.registry_history = Table(spark, f"{root}/registry_history", schemas.REGISTRY_HISTORY)
 
         self.operators = Table(spark, f"{root}/operadoras", schemas.OPERATORS)
         self.expenses = QuarterlyTable(spark, f"{root}/despesas", schemas.EXPENSES)
@@ -56,6 +57,10 @@ class Workspace:
         """The folder of a table that a stream appends to."""
         return f"{self.root}/live/{name}"
 
+    def arrivals(self, name: str) -> str:
+        """The folder in which a stream over a folder tree logs the files it has been offered."""
+        return f"{self.root}/arrivals/{name}"
+
     def progress(self, name: str) -> str:
         """The checkpoint folder of a stream."""
         return f"{self.root}/progress/{name}"
