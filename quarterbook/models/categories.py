@@ -1,46 +1,82 @@
-"""Telling an operator's category from what it spends on. A dental plan, say, books little under hospital stays."""
+"""Telling an operator's category from what it spends on. A dental plan, say, books little under hospital stays.
+
+The model is a linear discriminant with a diagonal covariance. Its features and weights are tables, so it takes any
+number of accounts and categories: learning is an aggregation, and predicting is a join.
+"""
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions.text import UNKNOWN, or_unknown
-from quarterbook.models.profiles import group_spending, share_vectors
+from quarterbook.models.profiles import group_spending
+from quarterbook.operators.accounts import code_lengths, with_prefixes
+from quarterbook.scaling.joins import lookup_join
+from quarterbook.schemas import TEXT_WIDTHS
 from quarterbook.storage import materialize
 
-_PREFIX_LENGTH = 4
-_DIMENSIONS = 256
-
-# The registry knows a handful of categories. Should mistyped ones make it more than this, the rarest are not learned.
-_MAX_CATEGORIES = 64
-
 # Operators whose key is a multiple of this are held out, to measure the model on labels it has not seen.
 _TEST_EVERY = 5
 
 
-def predict_categories(expenses: DataFrame, operators: DataFrame) -> DataFrame:
+def predict_categories(expenses: DataFrame, operators: DataFrame, smoothing: float = 1e-4) -> DataFrame:
     """Each spending operator's stored category, its `split` and the category `predicted` for it.
 
-    The model is a multinomial logistic regression on the square roots of spending shares, which keeps the largest
-    account from drowning out the small, telling ones. It learns from the `TRAIN` split only.
+    The model learns from the `TRAIN` split only. `smoothing` is added to every feature's variance, so that a feature
+    that happens to be constant within each category does not outweigh all others.
     """
     split = (
         F.when(or_unknown(F.col("modalidade")) == UNKNOWN, "UNKNOWN")
         .when(F.col("registro_ans") % _TEST_EVERY == 0, "TEST")
         .otherwise("TRAIN")
     )
-    profiles = share_vectors(group_spending(expenses, _PREFIX_LENGTH), _DIMENSIONS, F.sqrt)
+    spending = group_spending(expenses, F.col("conta")).withColumnRenamed("group", "conta")
+    totals = spending.groupBy("registro_ans").agg(F.sum("spent").cast("double").alias("total"))
     labelled = operators.select("registro_ans", "modalidade", split.alias("split"))
-    examples = materialize(labelled.join(profiles, "registro_ans"), "examples")
-
-    training = examples.where(F.col("split") == "TRAIN")
-    frequencies = training.groupBy("modalidade").count().orderBy(F.desc("count"), "modalidade")
-    known = [row["modalidade"] for row in frequencies.take(_MAX_CATEGORIES)]
-    categories = F.lit(known).cast("array<string>")
-    if len(known) > 1:
-        training = training.withColumn("label", F.array_position(categories, F.col("modalidade")) - 1)
-        learner = LogisticRegression(family="multinomial", regParam=0.02, maxIter=30, tol=1e-3)
-        scored = learner.fit(training.where(F.col("label") >= 0)).transform(examples)
-    else:
-        scored = examples.withColumn("prediction", F.lit(0))
-    return scored.select(*labelled.columns, F.get(categories, F.col("prediction").cast("int")).alias("predicted"))
+    subjects = materialize(labelled.join(totals, "registro_ans"), "subjects")
+    features = _features(spending, subjects)
+    weights, biases = _discriminants(features, subjects, smoothing)
+
+    terms = lookup_join(features.select("registro_ans", "prefix", "value"), weights, ["prefix"], repeats=True)
+    scores = terms.groupBy("registro_ans", "category", "bias").agg(F.sum(F.col("value") * F.col("weight")).alias("sum"))
+    verdict = F.struct(F.round(F.col("bias") + F.col("sum"), 6).alias("score"), "category")
+    best = scores.groupBy("registro_ans").agg(F.max(verdict).alias("best"))
+    # A category with which an operator shares no feature scores its bias alone.
+    without_evidence = biases.withColumn("sum", F.lit(0)).agg(F.max(verdict)).scalar()
+    predicted = F.greatest("best", without_evidence)["category"].alias("predicted")
+    return subjects.join(best, "registro_ans", "left").select(*labelled.columns, predicted)
+
+
+def _features(spending: DataFrame, subjects: DataFrame) -> DataFrame:
+    """For every account and ancestor `prefix` that an operator spends under, the square root of its share as `value`.
+
+    The root keeps the largest account from drowning out the small, telling ones.
+    """
+    lengths = F.array_union(F.sequence(F.lit(1), F.lit(TEXT_WIDTHS["conta"])), code_lengths(spending))
+    under = with_prefixes(spending, lengths).groupBy("registro_ans", "prefix").agg(F.sum("spent").alias("spent"))
+    value = F.sqrt(F.col("spent").cast("double") / F.col("total")).alias("value")
+    joined = lookup_join(under, subjects, ["registro_ans"], costly=True)
+    category = F.when(F.col("split") == "TRAIN", F.col("modalidade")).alias("category")
+    return materialize(joined.select("registro_ans", category, "prefix", value), "features")
+
+
+def _discriminants(features: DataFrame, subjects: DataFrame, smoothing: float) -> tuple[DataFrame, DataFrame]:
+    """Each category's `weight` for each `prefix`, along with its `bias`; and the biases of all categories alone."""
+    training = subjects.where(F.col("split") == "TRAIN")
+    sizes = training.groupBy(F.col("modalidade").alias("category")).agg(F.count("*").alias("size"))
+    sums = features.groupBy("category", "prefix").agg(
+        F.count("*").alias("users"), F.sum("value").alias("sum"), F.sum(F.col("value") ** 2).alias("squares")
+    )
+    means = lookup_join(sums, sizes, ["category"], "left").withColumn("mean", F.col("sum") / F.col("size"))
+    means = materialize(means, "means")
+
+    scatter = F.sum(F.col("squares") - F.col("sum") * F.col("mean"))
+    variance = (scatter / max(training.count(), 1) + smoothing).alias("variance")
+    # What a single operator uses says nothing about any other.
+    shared = means.groupBy("prefix").agg(variance, F.sum("users").alias("users")).where(F.col("users") > 1)
+    weights = lookup_join(means.dropna(subset="category"), shared.drop("users"), ["prefix"])
+    weights = materialize(weights.withColumn("weight", F.col("mean") / F.col("variance")), "weights")
+
+    norms = weights.groupBy("category").agg(F.sum(F.col("weight") * F.col("mean")).alias("norm"))
+    bias = (F.log("size") - F.coalesce("norm", F.lit(0)) / 2).alias("bias")
+    biases = materialize(sizes.join(norms, "category", "left").select("category", bias), "biases")
+    return lookup_join(weights.select("category", "prefix", "weight"), biases, ["category"]), biases

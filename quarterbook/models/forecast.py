@@ -26,17 +26,17 @@ _HISTORY = 5
 # The step out of each quarter of the year if spending were even; used until the history shows a real one.
 _EVEN_STEPS = (math.log(2), math.log(3 / 2), math.log(4 / 3), math.log(1 / 4))
 
-# A logarithm this far from the baseline is a mistyped amount or a partial statement, and teaches nothing.
-_OUTLIER = 0.6
+DEFAULT_OUTLIER = 0.6
 
 # Outcomes that vary less than this leave a regression nothing to explain, and Spark refuses to fit one.
 _LEAST_SPREAD = 1e-6
 
 
-def forecast(expenses: DataFrame, *, backtest: bool) -> DataFrame:
+def forecast(expenses: DataFrame, *, backtest: bool, outlier: float = DEFAULT_OUTLIER) -> DataFrame:
     """Forecast one quarter from the earlier ones, for each operator that filed in the quarter before it.
 
-    That is the quarter after the table's latest or, in a `backtest`, the latest itself.
+    That is the quarter after the table's latest or, in a `backtest`, the latest itself. A total whose logarithm is
+    `outlier` or more from the baseline is taken for a mistyped amount or a partial statement, and teaches nothing.
     """
     origins = materialize(_origins(expenses), "history")
     latest = origins.agg(F.max("quarter")).first()[0] or 0
@@ -45,8 +45,8 @@ def forecast(expenses: DataFrame, *, backtest: bool) -> DataFrame:
     is_past = F.col("quarter") < target - 1
 
     steps = _seasonal_steps(origins.where(is_past))
-    estimated = _with_estimates(origins, steps)
-    weights = _leaning_weights(estimated.where(is_past))
+    estimated = _with_estimates(origins, steps, outlier)
+    weights = _leaning_weights(estimated.where(is_past), outlier)
 
     lean = sum(weight * F.col("leanings")[age] for age, weight in enumerate(weights))
     # An operator without any positive total has no logarithm, and simply takes the seasonal step.
@@ -81,14 +81,14 @@ def _carry(steps: list[float], age: int) -> Column:
     return F.get(F.lit(by_season), F.col("quarter") % 4)
 
 
-def _with_estimates(origins: DataFrame, steps: list[float]) -> DataFrame:
+def _with_estimates(origins: DataFrame, steps: list[float], outlier: float) -> DataFrame:
     """Add the `baseline`, and the `leanings`: how far each estimate lies from it, or zero if missing or wild."""
     estimates = F.array(*(F.log(F.col("recent")[age]) + _carry(steps, age) for age in range(_HISTORY)))
     count, baseline = F.array_size("known"), F.col("baseline")
     middle = (F.get("known", F.shiftright(count - 1, 1)) + F.get("known", F.shiftright(count, 1))) / 2
 
     def leaning(estimate: Column) -> Column:
-        return F.when(F.abs(estimate - baseline) < _OUTLIER, estimate - baseline).otherwise(0.0)
+        return F.when(F.abs(estimate - baseline) < outlier, estimate - baseline).otherwise(0.0)
 
     return (
         origins.withColumn("estimates", estimates)
@@ -98,9 +98,9 @@ def _with_estimates(origins: DataFrame, steps: list[float]) -> DataFrame:
     )
 
 
-def _leaning_weights(estimated: DataFrame) -> list[float]:
+def _leaning_weights(estimated: DataFrame, outlier: float) -> list[float]:
     labelled = estimated.select((F.log("outcome") - F.col("baseline")).alias("label"), "leanings")
-    examples = materialize(labelled, "examples").where(F.abs("label") < _OUTLIER)
+    examples = materialize(labelled, "examples").where(F.abs("label") < outlier)
     if (examples.agg(F.stddev_pop("label")).first()[0] or 0) < _LEAST_SPREAD:
         return [0.0] * _HISTORY
     learner = LinearRegression(solver="normal", fitIntercept=False, regParam=1e-3)

@@ -1,44 +1,38 @@
 """What an operator spends on, whatever its size: its share of spending in each account group."""
 
-from collections.abc import Callable
-
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quarterbook.functions.money import total_of
+from quarterbook.scaling.joins import lookup_join
+from quarterbook.scaling.ranking import with_position
 from quarterbook.storage import materialize
 
 
-def group_spending(expenses: DataFrame, prefix_length: int) -> DataFrame:
-    """What each operator `spent`, counting positive amounts only, in each `group` of accounts with one prefix."""
+def group_spending(expenses: DataFrame, group: Column) -> DataFrame:
+    """What each operator `spent`, counting positive amounts only, in each `group` of accounts."""
     lines = expenses.where(F.col("registro_ans").isNotNull() & (F.col("conta") != "") & (F.col("valor_despesas") > 0))
-    groups = lines.groupBy("registro_ans", F.substring("conta", 1, prefix_length).alias("group"))
+    groups = lines.groupBy("registro_ans", group.alias("group"))
     return materialize(groups.agg(total_of("valor_despesas").alias("spent")), "spending")
 
 
-def share_vectors(
-    spending: DataFrame, dimensions: int, scale: Callable[[Column], Column] = lambda share: share
-) -> DataFrame:
-    """One row per operator: its `total`, and its shares passed through `scale` as the vector `features`.
-
-    The most widely used groups get a dimension each. If there are more than `dimensions`, the rest share one more,
-    which keeps vectors and models bounded whatever is written in the code column.
-    """
-    usage = spending.groupBy("group").count().orderBy(F.desc("count"), "group")
-    vocabulary = [row["group"] for row in usage.take(dimensions)]
-    slot = F.array_position(F.lit(vocabulary).cast("array<string>"), F.col("group")).cast("int").alias("slot")
+def share_vectors(spending: DataFrame) -> DataFrame:
+    """One row per operator: its `total`, and its shares as the sparse vector `features`, a dimension for each group."""
+    groups = with_position(spending.select("group").distinct(), "group")
+    entry = F.struct((F.col("position") - 1).alias("index"), F.col("spent").cast("double").alias("spent"))
     operators = (
-        spending.groupBy("registro_ans", slot)
-        .agg(total_of("spent").alias("spent"))
+        lookup_join(spending, groups, ["group"])
         .groupBy("registro_ans")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("slot", F.col("spent").cast("double")))).alias("by_slot"),
-            F.sum("spent").cast("double").alias("total"),
-        )
-    )
-    shares = F.transform(
-        F.sequence(F.lit(0), F.lit(len(vocabulary))),
-        lambda place: scale(F.coalesce(F.try_element_at("by_slot", place), F.lit(0.0)) / F.col("total")),
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"), F.sum("spent").cast("double").alias("total"))
     )
-    return operators.select("registro_ans", "total", array_to_vector(shares).alias("features"))
+    shares = F.transform("entries.spent", lambda spent: spent / F.col("total"))
+    vector = _sparse_vector(groups.count(), F.col("entries.index"), shares)
+    return operators.select("registro_ans", "total", vector.alias("features"))
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that makes a sparse vector, but reads one from its fields."""
+    fields = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
+    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]

@@ -8,10 +8,12 @@ from quarterbook.models.profiles import group_spending, share_vectors
 from quarterbook.scaling.joins import lookup_join
 from quarterbook.storage import materialize
 
+# The characters of a code that name its account group.
 _PREFIX_LENGTH = 3
 
-# Room for every group of one to three digits.
-_DIMENSIONS = 1110
+# No mean moves by more than rounding once the assignment has settled, which takes far fewer steps than are allowed.
+_SETTLED = 1e-12
+_MAX_STEPS = 1000
 
 # Seeding steps of each attempt. More steps find rare profiles among very many equal ones.
 _SEEDING_STEPS = (2, 5, 10)
@@ -22,8 +24,8 @@ def segment_operators(expenses: DataFrame, segments: int) -> DataFrame:
 
     Means and distances are computed from the final assignment, over all groups, not read off the model.
     """
-    spending = group_spending(expenses, _PREFIX_LENGTH)
-    assigned = _assign(materialize(share_vectors(spending, _DIMENSIONS), "profiles"), segments)
+    spending = group_spending(expenses, F.substring("conta", 1, _PREFIX_LENGTH))
+    assigned = _assign(materialize(share_vectors(spending), "profiles"), segments)
     shares = lookup_join(spending, assigned, ["registro_ans"]).withColumn(
         "share", F.col("spent").cast("double") / F.col("total")
     )
@@ -50,11 +52,12 @@ def segment_operators(expenses: DataFrame, segments: int) -> DataFrame:
 
 
 def _assign(profiles: DataFrame, segments: int) -> DataFrame:
-    """Run k-means, trying again with more careful seeding if a segment stays empty."""
+    """Run k-means for no more segments than there are profiles, and seed more carefully if one stays empty."""
+    segments = profiles.select(F.unwrap_udt("features")).distinct().limit(segments).count()
     clustered = profiles.withColumn("prediction", F.lit(0))
-    if segments > 1 and not profiles.isEmpty():
+    if segments > 1:
         for seed, steps in enumerate(_SEEDING_STEPS):
-            model = KMeans(k=segments, seed=seed, initSteps=steps, maxIter=100, tol=2e-3).fit(profiles)
+            model = KMeans(k=segments, seed=seed, initSteps=steps, maxIter=_MAX_STEPS, tol=_SETTLED).fit(profiles)
             if sum(size > 0 for size in model.summary.clusterSizes) == segments:
                 break
         clustered = model.transform(profiles)

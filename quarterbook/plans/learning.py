@@ -3,20 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.models.categories import predict_categories
-from quarterbook.models.forecast import forecast
+from quarterbook.models.forecast import DEFAULT_OUTLIER, forecast
 from quarterbook.models.segments import segment_operators
 from quarterbook.plans.inputs import expenses_and_operators
 from quarterbook.sources.tables import read_table
 
 
-def forecast_operator_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each operator's total for the latest quarter from earlier quarters only, beside the actual total."""
-    return forecast(read_table(spark, data_dir, "despesas"), backtest=True)
+def forecast_operator_expenses(spark: SparkSession, data_dir: str, *, outlier: float = DEFAULT_OUTLIER) -> DataFrame:
+    """Forecast each operator's total for the latest quarter from earlier quarters only, beside the actual total.
+
+    The model does not learn from totals that miss their baseline by a factor of `e ** outlier` or more.
+    """
+    return forecast(read_table(spark, data_dir, "despesas"), backtest=True, outlier=outlier)
 
 
-def forecast_next_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_next_quarter(spark: SparkSession, data_dir: str, *, outlier: float = DEFAULT_OUTLIER) -> DataFrame:
     """Forecast the quarter that has not been filed yet, with the model that `forecast_operator_expenses` tests."""
-    return forecast(read_table(spark, data_dir, "despesas"), backtest=False).drop("actual_total")
+    return forecast(read_table(spark, data_dir, "despesas"), backtest=False, outlier=outlier).drop("actual_total")
 
 
 def infer_operator_category(spark: SparkSession, data_dir: str) -> DataFrame:
