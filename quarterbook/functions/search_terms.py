@@ -1,5 +1,7 @@
 """Search terms: `%` stands for any run of characters, `_` for one, and a backslash makes the next one literal.
 
+A backslash with nothing after it stands for a `%` that ends the text.
+
 Terms are columns, so the same expressions serve one search and a table of searches.
 """
 
@@ -13,18 +15,31 @@ def term_pattern(term: Column) -> Column:
     `LIKE` would reject a backslash before an ordinary character, and a term with many `%` can make it backtrack for
     hours. Here each stretch between two `%` is an atomic group, which settles for its leftmost occurrence.
     """
-    quoted = F.regexp_replace(term, r"(?s)\\(.)|([^%_])", r"\\Q$1$2\\E")
+    quoted = F.regexp_replace(_completed(term), r"(?s)\\(.)|([^%_])", r"\\Q$1$2\\E")
     with_singles = F.regexp_replace(quoted, r"_(?!\\E)", ".")
     stretches = F.regexp_replace(with_singles, r"%(?!\\E)", ")(?>.*?")
-    return F.concat(F.lit(r"(?s)\A(?>.*?"), stretches, F.lit(")"))
+    return F.concat(F.lit(r"(?s)\A(?>.*?"), stretches, F.when(_ends_in_escape(term), r"\z)").otherwise(")"))
 
 
 def literal_runs(term: Column) -> Column:
     """The pieces of `term` between its wildcards. Every text that contains the term contains each of them."""
-    runs = F.regexp_extract_all(term, F.lit(r"(?s)(?:\\.|[^%_])++"), 0)
+    runs = F.regexp_extract_all(_completed(term), F.lit(r"(?s)(?:\\.|[^%_])++"), 0)
     return F.transform(runs, lambda run: F.regexp_replace(run, r"(?s)\\(.)", "$1"))
 
 
 def is_literal(term: Column) -> Column:
     """Whether `term` has no wildcard and no escape, so that a substring test is enough."""
     return ~term.rlike(r"[%_\\]")
+
+
+def is_wildcards_only(term: Column) -> Column:
+    """Whether `term` asks for nothing but a length. The empty term does."""
+    return F.translate(term, "%_", "") == ""
+
+
+def _ends_in_escape(term: Column) -> Column:
+    return (F.length(term) - F.length(F.rtrim(term, F.lit("\\")))) % 2 == 1
+
+
+def _completed(term: Column) -> Column:
+    return F.when(_ends_in_escape(term), F.concat(term, F.lit("%"))).otherwise(term)

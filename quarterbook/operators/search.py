@@ -3,23 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.functions.search_terms import is_literal, literal_runs, term_pattern
-from quarterbook.scaling.joins import lookup_join
+from quarterbook.functions.search_terms import term_pattern
 from quarterbook.scaling.ranking import with_position
-from quarterbook.scaling.sizes import shuffle_partitions
 from quarterbook.schemas import OPERATOR_ATTRIBUTES
-from quarterbook.storage import materialize
 
 DEFAULT_PAGE_SIZE = 10
 
 # Up to this many rows deep, a page is found by keeping each task's first rows in memory; beyond, by a sort.
 _SHALLOW_ROWS = 100_000
 
-# The lengths of the substrings on which terms meet operators. Each length in use is one pass over every name.
-_GRAM_LENGTHS = (0, 1, 2, 3, 4, 6, 9)
-
-_SEARCHED = ("razao_social", "cnpj")
-
 
 def listed(operators: DataFrame) -> DataFrame:
     """The operators that searches can find: those with a tax id to open them by."""
@@ -69,93 +61,3 @@ def listing_pages(operators: DataFrame, size: int) -> DataFrame:
 def _page_data() -> Column:
     """Aggregate: one page's operators, in order of their keys."""
     return F.sort_array(F.collect_list(F.struct("registro_ans", *OPERATOR_ATTRIBUTES))).alias("data")
-
-
-def answer_searches(requests: DataFrame, operators: DataFrame) -> DataFrame:
-    """Each request's `status`, its `total` of hits, and the keys on its page joined by commas.
-
-    Every distinct term is searched once and every distinct page is cut once, however often it was asked for.
-    """
-    size = F.coalesce("page_size", F.lit(DEFAULT_PAGE_SIZE)).cast("bigint")
-    asked = requests.select(
-        "request_id",
-        F.lower(F.coalesce("search_term", F.lit(""))).alias("term"),
-        ((F.coalesce("page_no", F.lit(1)).cast("bigint") - 1) * size).alias("offset"),
-        size.alias("size"),
-    ).distinct()
-    page = ["term", "offset", "size"]
-    well_formed = (F.col("offset") >= 0) & (F.col("size") >= 0)
-    pages = materialize(asked.where(well_formed).select(*page).distinct(), "pages")
-
-    answers = _cut_pages(pages, term_hits(pages.select("term").distinct(), operators))
-    return lookup_join(asked, answers, page, "left").select(
-        "request_id",
-        F.when(well_formed, "OK").otherwise("BAD_PAGING").alias("status"),
-        F.when(well_formed, F.coalesce("total", F.lit(0))).alias("total"),
-        F.when(well_formed, F.coalesce("page_keys", F.lit(""))).alias("page_keys"),
-    )
-
-
-def term_hits(terms: DataFrame, operators: DataFrame) -> DataFrame:
-    """The pairs `(term, registro_ans)` in which a listed operator's name or tax id contains the lower-case term.
-
-    A text can only contain a term if it contains each gram, or substring, of the term's literal parts. So a term is
-    joined to the operators that have its rarest gram, and only those are tested against the whole term.
-    """
-    grams = _term_grams(terms)
-    texts = listed(operators).select("registro_ans", *(F.lower(name).alias(name) for name in _SEARCHED))
-    lengths = [length for (length,) in grams.select("length").distinct().collect()]
-    wanted = lookup_join(_text_grams(texts, lengths), grams.select("gram").distinct(), ["gram"], "left_semi")
-    postings = materialize(wanted.select("gram", *texts.columns).distinct(), "postings")
-
-    frequencies = postings.groupBy("gram").agg(F.count("*").alias("operators"))
-    rarest = F.min(F.struct(F.coalesce("operators", F.lit(0)), "gram"))["gram"].alias("gram")
-    anchors = lookup_join(grams, frequencies, ["gram"], "left").groupBy("term").agg(rarest)
-
-    term, pattern = F.col("term"), F.col("pattern")
-    anchors = anchors.withColumn("pattern", F.when(~is_literal(term), term_pattern(term)))
-    in_name, in_tax_id = (
-        F.when(pattern.isNull(), F.contains(name, term)).otherwise(F.rlike(name, pattern)) for name in _SEARCHED
-    )
-    return lookup_join(postings, anchors, ["gram"]).where(in_name | in_tax_id).select("term", "registro_ans")
-
-
-def _term_grams(terms: DataFrame) -> DataFrame:
-    """Each term's grams, as long as its literal parts allow. A term of wildcards only has the empty gram."""
-    runs = terms.select("term", F.explode_outer(literal_runs(F.col("term"))).alias("text")).fillna({"text": ""})
-    longest = F.coalesce(*(F.when(F.length("text") >= length, length) for length in reversed(_GRAM_LENGTHS)))
-    return _with_grams(runs.withColumn("length", longest))
-
-
-def _text_grams(texts: DataFrame, lengths: list[int]) -> DataFrame:
-    """Each operator's grams of the given `lengths`. Being hundreds, they are made on every core there is."""
-    spread = texts.repartition(shuffle_partitions(texts.sparkSession), "registro_ans")
-    joined = spread.withColumn("text", F.concat_ws(" ", *_SEARCHED))
-    return _with_grams(joined.withColumn("length", F.explode(F.lit(lengths).cast("array<int>"))))
-
-
-def _with_grams(rows: DataFrame) -> DataFrame:
-    """Repeat each row for every `gram`, or substring, of its `text` that has its `length`."""
-    length = F.col("length")
-    last_start = F.when(length == 0, 1).otherwise(F.greatest(F.length("text") - length + 1, F.lit(1)))
-    starts = rows.withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-    return starts.withColumn("gram", F.substr("text", "start", "length"))
-
-
-def _cut_pages(pages: DataFrame, hits: DataFrame) -> DataFrame:
-    """`total` and `page_keys` for the pages whose term has hits.
-
-    With all hits numbered by term and key, a page is a range of positions, fetched by an equi-join. A term that
-    matches every operator is thus spread over tasks like any other rows, and only a page's keys are ever gathered.
-    """
-    numbered = with_position(hits, "term", "registro_ans")
-    extents = numbered.groupBy("term").agg(F.min("position").alias("start"), F.count("*").alias("total"))
-
-    first = F.col("start") + F.col("offset")
-    last = F.col("start") + F.least(F.col("offset") + F.col("size"), F.col("total")) - 1
-    located = lookup_join(pages, extents, ["term"])
-    slots = located.where(first <= last).withColumn("position", F.explode(F.sequence(first, last)))
-    filled = slots.join(numbered.drop("term"), "position")
-    with_empty = filled.unionByName(located.where(first > last), allowMissingColumns=True)
-    keys = F.array_join(F.sort_array(F.collect_list("registro_ans")).cast("array<string>"), ",")
-    return with_empty.groupBy(*pages.columns, "total").agg(keys.alias("page_keys"))
