@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.functions import tax_ids
-from quarterbook.functions.numbers import is_plain_number
+from quarterbook.functions.numbers import is_plain_number, operator_key
 from quarterbook.functions.text import is_blank
 
 NO_ISSUE = "VALIDO"
@@ -36,3 +36,10 @@ def with_status(rows: DataFrame) -> DataFrame:
 def validate(consolidated: DataFrame) -> DataFrame:
     """All columns unchanged, plus `status_validacao`."""
     return with_status(consolidated.withColumn("amount_issue", amount_issue(F.col("valor_despesas"))))
+
+
+def invalid_line_counts(validated: DataFrame) -> DataFrame:
+    """The number of `invalid_lines` of each operator and account that has any."""
+    invalid = validated.where(F.col("status_validacao") != NO_ISSUE)
+    accounts = invalid.groupBy(operator_key(F.col("registro_ans")).alias("registro_ans"), "conta")
+    return accounts.agg(F.count("*").alias("invalid_lines"))

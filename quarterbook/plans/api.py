@@ -5,10 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterbook.operators import lookups
+from quarterbook.operators import documents, lookups
 from quarterbook.operators.enrichment import enriched_totals
 from quarterbook.operators.moments import summed_moments, with_moments
-from quarterbook.operators.search import DEFAULT_PAGE_SIZE, answer_searches, listing_pages, page_count, search_page
+from quarterbook.operators.search import DEFAULT_PAGE_SIZE, listing_pages, page_count, search_page
+from quarterbook.operators.search_batch import answer_searches
 from quarterbook.operators.serving import operator_rows
 from quarterbook.operators.summary import named_operators, summarize
 from quarterbook.plans import inputs
@@ -95,6 +96,22 @@ def operator_listing_pages(
     return pages
 
 
+def publish_operator_documents(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, size: int = DEFAULT_PAGE_SIZE, buckets: int = 8
+) -> DataFrame:
+    """Deliver every tax id's operator detail and paged expense history as JSON lines, ready to be served.
+
+    Each line holds `cnpj`, `page_no` and the `document`, and lies in the subfolder `bucket=crc32(cnpj) % buckets`.
+    Returns one row per document; page 0 is the detail.
+    """
+    expenses, operators = inputs.expenses_and_operators(spark, data_dir)
+    histories = materialize(documents.history_documents(operators, expenses, size), "histories")
+    details, workspace = documents.detail_documents(operators), Workspace(spark, output)
+    workspace.delivery("operator_details").write_lines_by_key(documents.addressed(details), "cnpj", buckets)
+    workspace.delivery("operator_histories").write_lines_by_key(documents.addressed(histories), "cnpj", buckets)
+    return histories.unionByName(details, allowMissingColumns=True)
+
+
 def search_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all logged searches at once, each with its number of hits and the keys on its page."""
     return answer_searches(_requests(spark, data_dir, "list"), read_table(spark, data_dir, "operadoras"))

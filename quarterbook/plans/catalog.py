@@ -9,6 +9,7 @@ from quarterbook.plans import (
     analytics,
     api,
     enrichment,
+    handoffs,
     ingest,
     learning,
     ledger,
@@ -21,7 +22,7 @@ from quarterbook.plans import (
 
 Job = Callable[..., DataFrame]
 
-_AREAS = (analytics, ledger, staging, registry, enrichment, api, ingest, loading, refresh, streams, learning)
+_AREAS = (analytics, ledger, staging, registry, enrichment, api, ingest, loading, handoffs, refresh, streams, learning)
 
 JOBS: dict[str, Job] = {
     name: job

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterbook.operators import identity, registry
+from quarterbook.operators.registry_history import expenses_as_registered, versions
 from quarterbook.plans import inputs, stages
 from quarterbook.sources.registry_files import records_of, unpack
 from quarterbook.sources.tables import read_table
@@ -35,6 +36,20 @@ def registry_snapshot_changes(spark: SparkSession, data_dir: str, *, registry_di
     return registry.snapshot_changes(records_of(unpack(files)), files)
 
 
+def point_in_time_expenses(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, registry_dir: str | None = None
+) -> DataFrame:
+    """Publish the registry's dated history, and total the staged lines by the version in force when each arrived.
+
+    Unlike enrichment, this still names an operator that has since left. `basis` is `IN_FORCE`; `EARLY` or `DELISTED`
+    for lines that came before or after the nearest version; or `UNLISTED`. Fails if the registry is empty.
+    """
+    files, workspace = inputs.registry_files(spark, data_dir, registry_dir), Workspace(spark, output)
+    staged = read_table(spark, data_dir, "staged_lines")
+    history = workspace.registry_history.replace(versions(stages.scan_registry(files, workspace), files))
+    return expenses_as_registered(staged, history)
+
+
 def deduplicate_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one registry row per operator, preferring a valid tax id, so that enrichment multiplies no lines."""
     return registry.best_row_per_key(read_table(spark, data_dir, "registry_rows"))
