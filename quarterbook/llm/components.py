@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterbook.llm.words import run_starts
 from quarterbook.scaling.joins import lookup_join
 from quarterbook.storage import materialize
 
@@ -32,7 +33,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
     Edges are dealt out by their higher end, so the centre of a large star is no hot key.
     """
     while True:
-        edges = materialize(edges.repartition("node").mapInArrow(_as_stars, "node long, root long").distinct(), "edges")
+        dealt = edges.repartition("node").sortWithinPartitions("node")
+        edges = materialize(dealt.mapInArrow(_as_stars, "node long, root long").distinct(), "edges")
         ends = edges.select(F.posexplode(F.array("root", "node")).alias("has_root", "end"))
         degrees = ends.groupBy("end").agg(F.max("has_root").alias("has_root"), F.count("*").alias("degree"))
         if degrees.where("has_root = 1 and degree > 1").isEmpty():
@@ -49,9 +51,11 @@ def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     held = []
     for batch in batches:
+        last_node = run_starts(batch["node"].to_numpy())[-1]
+        if last_node and sum(map(len, held)) >= _EDGES_IN_MEMORY:
+            # A node's edges stay together, so that all its roots are merged.
+            yield stars([*held, batch[:last_node]])
+            held, batch = [], batch[last_node:]
         held.append(batch)
-        if sum(map(len, held)) >= _EDGES_IN_MEMORY:
-            yield stars(held)
-            held = []
     if held:
         yield stars(held)

@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterbook.llm.frames import broadcast_object, small_table, spread, unwrapped, whole_row
+from quarterbook.llm.frames import broadcast_object, spread, unwrapped, whole_row
+from quarterbook.storage import small_table
 
 UNDETERMINED = "und"
 

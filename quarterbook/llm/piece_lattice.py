@@ -17,12 +17,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.llm.frames import let, small_table, spread, texts_of
+from quarterbook.llm.frames import let, spread, texts_of
 from quarterbook.llm.piece_model import Codec, PieceModel
 from quarterbook.llm.words import offsets_of, places_in, sized_batches
 from quarterbook.scaling.joins import lookup_join
 from quarterbook.scaling.sizes import shuffle_partitions
-from quarterbook.storage import materialize
+from quarterbook.storage import materialize, small_table
 
 _BATCH_BYTES = 4 << 20
 _DIGEST_BYTES = 32

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from quarterbook.errors import ConfigurationError
 from quarterbook.llm.bm25_search import build_index, search_index
-from quarterbook.llm.frames import small_table
 from quarterbook.llm.jaccard_join import similarity_classes
 from quarterbook.llm.language_id import fit_language_model, identify_languages
 from quarterbook.llm.lm_scoring import score_documents
@@ -18,7 +17,7 @@ from quarterbook.llm.quality_rules import BASE_RULES, assess_quality
 from quarterbook.llm.sharding import assign_shards
 from quarterbook.llm.token_files import read_token_files, write_token_files
 from quarterbook.llm.url_filter import judge_urls
-from quarterbook.storage import scratch_folder
+from quarterbook.storage import scratch_folder, small_table
 
 SHARDS = 40
 HITS_PER_QUERY = 10

@@ -9,10 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.llm.frames import small_table, unwrapped
+from quarterbook.llm.frames import unwrapped
 from quarterbook.llm.running_totals import with_running_totals
 from quarterbook.scaling.joins import lookup_join
-from quarterbook.storage import materialize
+from quarterbook.storage import materialize, small_table
 
 # Each pass divides a stretch in which a cut may fall into this many, along with this many groups on either side.
 _FAN_OUT = 256

@@ -13,7 +13,6 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +23,7 @@ from quarterbook.llm.frames import texts_of
 from quarterbook.llm.running_totals import with_running_totals
 from quarterbook.llm.seekable import SeekableReader, SeekableWriter
 from quarterbook.llm.words import ROW_BYTES, offsets_of, places_in, run_starts, sized_batches, split_words
+from quarterbook.sources.file_access import locate
 
 _BATCH_BYTES = 8 << 20
 _CACHED_WORDS = 2_000_000
@@ -100,7 +100,7 @@ def read_token_files(
 
     def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in filter(may_hold_wanted, chain.from_iterable(batch.to_pylist() for batch in batches)):
-            file_system, path = _located(address)
+            file_system, path = locate(address)
             with file_system.open_input_file(f"{path}/{entry['file']}") as stream:
                 source = io.BufferedReader(stream, _BUFFER_BYTES) if wanted is None else stream
                 yield from _read_documents(SeekableReader(source), entry["start"], wanted, packed)
@@ -111,16 +111,11 @@ def read_token_files(
     return manifest.repartitionById(max(manifest.count(), 1), number).mapInArrow(read_parts, schema)
 
 
-def _located(address: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a folder as Hadoop spells it."""
-    return FileSystem.from_uri(address.removeprefix("file:").replace("s3a://", "s3://", 1))
-
-
 def _write_file(
     address: str, name: str, encoded: Iterable[tuple[pa.Array, pa.ListArray]], end_id: int, id_type: str
 ) -> pa.RecordBatch:
     """Write batches of document ids and their token ids, and return the file's row of the manifest."""
-    file_system, folder = _located(address)
+    file_system, folder = locate(address)
     file_system.create_dir(folder)
     draft, end = f"{folder}/.{name}.{uuid.uuid4().hex}", np.array([end_id], id_type).tobytes()
     id_chunks, n_tokens = [], 0
