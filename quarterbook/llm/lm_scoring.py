@@ -56,12 +56,14 @@ def score_documents(
     model = _Backoff(order, backoff, min(total.bit_length() + _SPARE_BITS, 64), parts, leaves_out=corpus is None)
 
     blocks = _in_blocks(texts, parts)
-    ngrams = _exploded(blocks, model)
-    counted = ngrams if corpus is None else _exploded(_in_blocks(texts_of(corpus), parts), model)
-    count_table = counted.groupBy("shard").applyInArrow(_sum_counts, "shard int, keys binary, counts binary")
-    joined = ngrams.groupBy("shard").cogroup(count_table.groupBy("shard"))
-    found = joined.applyInArrow(_join_counts, "block int, shard int, counts binary").repartitionById(parts, "block")
-    by_block = blocks.groupBy("block").cogroup(found.groupBy("block"))
+    ngrams, schema = _exploded(blocks, model).groupBy("shard"), "block int, shard int, counts binary"
+    # A shard of the count table is summed in the task that joins it, so the table itself is never shuffled.
+    if corpus is None:
+        found = ngrams.applyInArrow(lambda own: _join_counts(own, _count_table(own)), schema)
+    else:
+        both = ngrams.cogroup(_exploded(_in_blocks(texts_of(corpus), parts), model).groupBy("shard"))
+        found = both.applyInArrow(lambda own, counted: _join_counts(own, _count_table(counted)), schema)
+    by_block = blocks.groupBy("block").cogroup(found.repartitionById(parts, "block").groupBy("block"))
     scores = by_block.applyInArrow(
         lambda block, counts: model.score(block, counts), "doc_id long, n_words long, n_unknown long, log10_score double"
     )
@@ -145,21 +147,18 @@ def _exploded(blocks: DataFrame, model: _Backoff) -> DataFrame:
     return ngrams.repartitionById(model.shards, "shard")
 
 
-def _sum_counts(ngrams: pa.Table) -> pa.Table:
-    """One shard of the count table."""
-    keys = np.concatenate([_unpack_keys(cell) for cell in ngrams["keys"]])
+def _count_table(ngrams: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """One shard of the count table: its distinct keys in order, and their counts. It ends in a key above all others."""
+    keys = np.concatenate([*map(_unpack_keys, ngrams["keys"]), ~_EMPTY_NGRAM])
     order = np.argsort(keys)
-    keys, counts = keys[order], np.concatenate([unpack(cell) for cell in ngrams["counts"]])[order]
+    keys, counts = keys[order], np.concatenate([*map(unpack, ngrams["counts"]), [0]])[order]
     starts = run_starts(keys)
-    summed = {"keys": [_pack_keys(keys[starts])], "counts": [pack(np.add.reduceat(counts, starts))]}
-    return pa.table({"shard": ngrams["shard"][:1], **summed})
+    return keys[starts], np.add.reduceat(counts, starts)
 
 
-def _join_counts(ngrams: pa.Table, count_table: pa.Table) -> pa.Table:
+def _join_counts(ngrams: pa.Table, count_table: tuple[np.ndarray, np.ndarray]) -> pa.Table:
     """Left-join one shard's n-grams to its counts. An n-gram that the table lacks gets 0."""
-    last = np.array([np.iinfo(np.uint64).max])
-    keys = np.concatenate([*map(_unpack_keys, count_table["keys"]), last])
-    counts = np.concatenate([*map(unpack, count_table["counts"]), [0]])
+    keys, counts = count_table
     found = []
     for wanted in map(_unpack_keys, ngrams["keys"]):
         places = keys.searchsorted(wanted)
