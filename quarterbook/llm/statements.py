@@ -3,25 +3,30 @@
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 _PUNCTUATION = r"[[:punct:]¡«»¿–—‘’‚“”„…]+"
 
-# Each document's terms, numbered from 1.
+_PLACED_WORDS = f"""
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words
+    FROM (SELECT doc_id, {_WORDS} AS words FROM documents)
+"""
+
 _TERMS = f"""
-    SELECT doc_id, term, row_number() OVER (PARTITION BY doc_id ORDER BY word_no) AS place
-    FROM (
-        SELECT doc_id, regexp_replace(lower(unnest(words)), '^{_PUNCTUATION}|{_PUNCTUATION}$', '', 'g') AS term,
-               generate_subscripts(words, 1) AS word_no
-        FROM (SELECT doc_id, {_WORDS} AS words FROM documents)
-    )
+    SELECT doc_id, term, row_number() OVER (PARTITION BY doc_id ORDER BY place) AS place
+    FROM (SELECT *, regexp_replace(lower(word), '^{_PUNCTUATION}|{_PUNCTUATION}$', '', 'g') AS term FROM ({_PLACED_WORDS}))
     WHERE term <> ''
 """
 
+
+def _runs(width: int) -> str:
+    """Each word with the `run` of up to `width` words that it starts."""
+    words = ", ".join(f"lead(word, {step}) OVER along" for step in range(width))
+    return f"SELECT *, concat_ws(' ', {words}) AS run FROM ({_PLACED_WORDS}) WINDOW along AS (PARTITION BY doc_id ORDER BY place)"
+
+
 NEAR_DUPLICATE_CLASSES = f"""
 WITH RECURSIVE shingles AS (
-    SELECT DISTINCT doc_id, unnest([words[i:i + 4] FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
-    FROM (SELECT doc_id, {_WORDS} AS words FROM documents)
-    WHERE len(words) > 0
+    SELECT DISTINCT doc_id, run AS shingle FROM ({_runs(5)}) WHERE place <= greatest(n_words - 4, 1)
 ), sized AS (
     SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
-), links AS (
+), links AS MATERIALIZED (
     SELECT one.doc_id, other.doc_id AS other_id
     FROM sized one JOIN sized other ON one.shingle = other.shingle AND one.doc_id <> other.doc_id
     GROUP BY one.doc_id, other.doc_id, one.size, other.size
@@ -90,9 +95,10 @@ WITH split AS (
            [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), repeated_windows AS (
-    SELECT doc_id, entry.start
-    FROM (SELECT doc_id, unnest([{{'start': i, 'run': words[i:i + 7]}} FOR i IN range(1, len(words) - 6)]) AS entry FROM split)
-    QUALIFY count(*) OVER (PARTITION BY doc_id, entry.run) > 1
+    SELECT doc_id, place AS start
+    FROM ({_runs(8)})
+    WHERE place <= n_words - 7
+    QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1
 ), covered AS (
     SELECT doc_id, count(DISTINCT place) AS places
     FROM (SELECT doc_id, unnest(range(start, start + 8)) AS place FROM repeated_windows)
