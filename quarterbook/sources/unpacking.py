@@ -189,7 +189,8 @@ def _cut(chunks: Iterator[bytes], delimiter: bytes) -> Iterator[bytes]:
         scanned = state + chunk
         rest = scanned[whole_records.match(scanned).end() :]
         has_end = len(rest) < len(scanned)
-        if len(held) + (closed.match(scanned).end() - len(state) if has_end else len(chunk)) > RECORD_BYTES:
+        continuation = closed.match(scanned).end() - len(state) if has_end else len(chunk)
+        if max(len(held) + continuation, len(rest)) > RECORD_BYTES:
             raise _LongRecord
         held += chunk
         if has_end:
