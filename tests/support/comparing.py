@@ -3,6 +3,7 @@
 import io
 import json
 import math
+import threading
 from contextlib import redirect_stdout
 from functools import cache
 from pathlib import Path
@@ -15,6 +16,8 @@ from quarterbook.plans import sql
 from quarterbook.schemas import INPUT_TABLES
 from tests.support import plain_reading
 
+_PRINTING = threading.Lock()
+
 
 @cache
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -46,8 +49,13 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in _fetched(result).columns)))
 
 
+def shown(result: DataFrame) -> list[str]:
+    """The rows as sorted lines of text, for comparing with rows written out by hand."""
+    return sorted("|".join(map(str, row)) for row in rows_of(result))
+
+
 def plan_of(frame: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
+    with _PRINTING, redirect_stdout(io.StringIO()) as printed:
         frame.explain("formatted")
     return printed.getvalue()
 

@@ -1,5 +1,6 @@
 """Every job runs on three data sets, and returns what its SQL statement returns if it has one."""
 
+import threading
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -12,6 +13,7 @@ from quarterbook.schemas import INPUT_TABLES
 from tests.support.building import write_tables
 from tests.support.comparing import assert_matches_statement, plan_of
 from tests.support.settings import AS_IF_LARGE, changed_settings
+from tests.support.watching import written_plans
 
 
 @pytest.fixture(scope="module")
@@ -30,27 +32,27 @@ def data_dir(request) -> str:
 
 @pytest.fixture(scope="class")
 def runs(request, spark, data_dir) -> Iterator[dict[str, Future]]:
-    """Frame and rows of each selected job of the class. Small jobs keep few cores busy, so they run side by side."""
+    """Plans and rows of each selected job of the class. Small jobs keep few cores busy, so they run side by side."""
 
     def run(name: str):
         frame = JOBS[name](spark, data_dir)
-        return frame, frame.toArrow()
+        return [*written.pop(threading.get_ident(), []), plan_of(frame)], frame.toArrow()
 
     selected = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
-    with changed_settings(spark, request.cls.settings), ThreadPoolExecutor(4) as pool:
+    with changed_settings(spark, request.cls.settings), written_plans() as written, ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(run, name) for name in selected}
 
 
 class Comparison:
     @pytest.mark.parametrize("name", jobs_without_required_options())
     def test_job(self, runs, data_dir, name):
-        frame, result = runs[name].result()
+        plans, result = runs[name].result()
         if sql.exists(name):
             assert_matches_statement(result, name, data_dir)
         else:
             assert (result.num_rows == 0) == (self.data == "empty_dir")
         for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-            assert unscalable not in plan_of(frame)
+            assert not any(unscalable in plan for plan in plans)
 
 
 class TestOnSampleData(Comparison):

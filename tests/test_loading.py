@@ -1,5 +1,6 @@
 """Reloads, merges and the database load. Names and tax ids are made up for the tests."""
 
+import shutil
 import uuid
 from decimal import Decimal
 
@@ -51,6 +52,27 @@ def test_bad_input_leaves_the_old_serving_tables(spark, tmp_path):
     assert [table.live_versions() for table in tables] == versions
 
 
+def test_ids_are_unique_and_do_not_depend_on_partitioning(spark, awkward_dir, tmp_path, as_if_large, configure):
+    def reloaded() -> list[tuple]:
+        loading.reload_serving_tables(spark, awkward_dir, output=str(tmp_path))
+        return rows_of(Workspace(spark, str(tmp_path)).expenses.read())
+
+    first = reloaded()
+    configure({"spark.sql.shuffle.partitions": "3"})
+    assert_same_rows(reloaded(), first)
+    assert len({row[0] for row in first}) == len(first)
+
+
+def test_merges_can_read_the_tables_that_they_replace(spark, awkward_dir, tmp_path):
+    workspace = Workspace(spark, str(tmp_path))
+    for table, rows in zip((workspace.expenses, workspace.operators), inputs.expenses_and_operators(spark, awkward_dir)):
+        table.replace(rows)
+    for name in ("registry_rows", "staged_lines"):
+        shutil.copy(f"{awkward_dir}/{name}.parquet", tmp_path)
+    assert_matches_statement(loading.merge_late_statements(spark, workspace.root, output=workspace.root), "merge_late_statements", awkward_dir)
+    assert_matches_statement(loading.upsert_operators(spark, workspace.root, output=workspace.root), "upsert_operators", awkward_dir)
+
+
 def test_a_deduplicated_registry_multiplies_no_lines(spark, awkward_dir):
     consolidated, registry = inputs.lines_and_registry(spark, awkward_dir)
     assert enrich(consolidated, registry).count() > consolidated.count()
@@ -87,6 +109,9 @@ def test_publishing_replaces_whatever_the_database_held(spark, tmp_path, url):
     assert_same_rows(rows_of(spark.read.jdbc(url, "operadoras")), OPERATORS)
     assert spark.read.jdbc(url, "despesas_agregadas").count() == 1
 
+    loading.publish_to_database(spark, earlier, url=url, connections=2)
+    assert spark.read.jdbc(url, "despesas_agregadas").count() == 0
+
 
 def test_a_refused_load_leaves_the_database_as_it_was(spark, tmp_path, url):
     data_dir = write_tables(tmp_path / "good", operadoras=OPERATORS, despesas=EXPENSES)

@@ -1,6 +1,7 @@
 """The models beat their baselines on held-out data, see nothing of it, and cope with too little data."""
 
 import math
+import random
 import statistics
 from collections import Counter
 
@@ -84,6 +85,20 @@ def test_categories_with_one_or_no_label_to_learn(spark, tmp_path, category, pre
     assert sorted(map(tuple, rows.drop("modalidade").collect())) == expected
 
 
+@pytest.mark.parametrize(
+    "categories, shared_accounts, telling",
+    [(3, 256, "9{}"), (72, 3, "9{}"), (3, 3, "4000111{}")],
+    ids=["many shared accounts", "many categories", "long codes"],
+)
+def test_one_telling_account_is_found(spark, tmp_path, categories, shared_accounts, telling):
+    keys, draw = range(max(300, 5 * categories)), random.Random(0)
+    operators = [(key, "1", "A", f"category {key % categories}") for key in keys]
+    codes = {key: [*map(str, range(4000, 4000 + shared_accounts)), telling.format(key % categories)] for key in keys}
+    lines = [(0, key, None, None, code, "", str(draw.randint(50, 150))) for key in keys for code in codes[key]]
+    rows = learning.infer_operator_category(spark, write_tables(tmp_path, operadoras=operators, despesas=lines))
+    assert all(row.predicted == row.modalidade for row in rows.collect())
+
+
 def assert_sound_segments(spark, data_dir: str, segments_used: int) -> None:
     spending = run_statement("exact_group_spending", data_dir).df()
     spent = spending.pivot(index="registro_ans", columns="account_group", values="spent")
@@ -118,3 +133,24 @@ def test_all_segments_are_used_when_most_profiles_are_equal(spark, tmp_path):
 def test_fewer_profiles_than_segments(spark, tmp_path):
     lines = [(key, key, None, None, f"41{key % 2}", "", str(key)) for key in range(1, 9)]
     assert_sound_segments(spark, write_tables(tmp_path, despesas=lines), 2)
+
+
+@pytest.mark.parametrize("operators", [1, 3])
+def test_few_operators_over_several_groups(spark, tmp_path, operators):
+    lines = [(0, key, None, None, f"40{group}", "", str(1 + key * group)) for key in range(operators) for group in range(5)]
+    assert_sound_segments(spark, write_tables(tmp_path, despesas=lines), operators)
+
+
+def test_every_account_group_has_its_own_dimension(spark, tmp_path):
+    digit_groups = [f"{number:0{width}d}" for width in (1, 2, 3) for number in range(10**width)]
+    dotted = [f"{number // 10}.{number % 10}" for number in range(100)] + [f"{number:02d}." for number in range(100)]
+    lines = [(0, key, None, None, code, "", "5") for key in (-1, -2) for code in digit_groups]
+    lines += [(0, key, None, None, code, "", "5") for key, code in enumerate(dotted)]
+    assert_sound_segments(spark, write_tables(tmp_path, despesas=lines), 6)
+
+
+def test_segments_settle_although_profiles_hardly_differ(spark, tmp_path):
+    draw = random.Random(0)
+    lines = [(0, key, None, None, "411", "", "1000000") for key in range(1000)]
+    lines += [(0, key, None, None, f"5{group:02d}", "", str(draw.randint(1, 999))) for key in range(1000) for group in range(12)]
+    assert_sound_segments(spark, write_tables(tmp_path, despesas=lines), 6)

@@ -2,8 +2,12 @@
 
 import re
 
-from quarterbook.plans import analytics, api, ingest
+import pytest
+
+from quarterbook.plans import analytics, api, enrichment, ingest, inputs, ledger, loading
+from quarterbook.sources.tables import read_table
 from tests.support.comparing import plan_of
+from tests.support.watching import CountedScans, written_plans
 
 
 def details(plan: str, field: str) -> str:
@@ -36,3 +40,28 @@ def test_small_archives_are_filtered_before_unpacking_and_never_shuffled(spark,
 def test_no_window_runs_over_the_lines_of_an_operator(spark, sample_dir):
     for job in (analytics.amount_outliers, api.operator_history):
         assert "Window" not in plan_of(job(spark, sample_dir))
+
+
+def test_the_staged_lines_are_written_without_a_shuffle(spark, sample_dir):
+    with written_plans() as written:
+        ledger.extract_expenses(spark, sample_dir)
+    (plan,) = [plan for plans in written.values() for plan in plans if "_processed.csv" in plan]
+    assert "BroadcastHashJoin LeftAnti" in plan and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize(
+    "job, table, most",
+    [
+        (loading.reload_serving_tables, "consolidated_lines", 3),
+        (enrichment.export_expense_summary, "consolidated_lines", 1),
+        (ledger.lost_leaf_lines, "ledger_lines", 2),
+        (ledger.claims_ratio, "ledger_lines", 2),
+        (api.operator_history, "despesas", 2),
+    ],
+)
+def test_lines_are_scanned_few_times_without_broadcasts(spark, sample_dir, as_if_large, monkeypatch, job, table, most):
+    counted = CountedScans(read_table(spark, sample_dir, table))
+    for module in (inputs, ledger):
+        monkeypatch.setattr(module, "read_table", lambda *it: counted.frame if it[2] == table else read_table(*it))
+    job(spark, sample_dir).collect()
+    assert 0 < counted.scans <= most

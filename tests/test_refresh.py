@@ -8,11 +8,11 @@ import pytest
 
 from quarterbook import cli
 from quarterbook.errors import StageError
-from quarterbook.plans import analytics, api, enrichment, ingest, loading, refresh, registry, staging
+from quarterbook.plans import analytics, api, enrichment, ingest, loading, refresh, registry, staging, streams
 from quarterbook.sinks.landing import LandingArea
 from quarterbook.sinks.tables import QuarterlyTable
 from quarterbook.workspace import Workspace
-from tests.support.comparing import rows_of
+from tests.support.comparing import shown
 from tests.support.worked_example import write_example
 
 SUMMARY = [
@@ -27,10 +27,6 @@ def stop(*_):
     raise OSError("the storage is gone")
 
 
-def shown(frame) -> list[str]:
-    return sorted("|".join(map(str, row)) for row in rows_of(frame))
-
-
 def serving_tables(workspace: Workspace) -> list[list[str]]:
     return [shown(table.read().drop("id")) for table in (workspace.operators, workspace.expenses, workspace.summary)]
 
@@ -120,6 +116,20 @@ def test_a_rerun_after_a_stop_between_tables_and_with_a_copied_archive(spark, re
     assert serving_tables(workspace) == serving_tables(refreshed)
 
 
+def test_a_plain_read_sees_one_copy_after_two_runs_and_a_stopped_one(spark, tmp_path, monkeypatch):
+    folders, root = write_example(tmp_path), tmp_path / "out"
+    for _ in range(2):
+        refresh.full_refresh(spark, str(root), output=str(root), **folders)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(QuarterlyTable, "publish", stop)
+        loading.reload_serving_tables(spark, str(root), output=str(root))
+
+    tables = {"staged_lines": 15, "consolidated_lines": 12, "operadoras": 3, "despesas": 10, "despesas_agregadas": 4}
+    assert {name: spark.read.parquet(str(root / name)).count() for name in tables} == tables
+    assert spark.read.csv(str(root / "deliveries/summary"), header=True).count() == 4
+    assert len(list(root.glob("deliveries/summary/version=*"))) == 1
+
+
 def test_landing_adds_only_what_is_not_held(spark, tmp_path, monkeypatch):
     archive_dir, workspace = write_example(tmp_path)["archive_dir"], Workspace(spark, str(tmp_path / "out"))
 
@@ -140,6 +150,7 @@ def test_landing_adds_only_what_is_not_held(spark, tmp_path, monkeypatch):
     held = workspace.landing.read().collect()
     assert len(held) == 4
     assert all(row.file_bytes == (Path(archive_dir).parent / row.archive_path).read_bytes() for row in held)
+    assert streams.stream_archive_ingest(spark, workspace.root).count() == 4
 
 
 def test_the_command_line_fails_at_an_empty_registry_and_keeps_the_old_tables(spark, tmp_path):

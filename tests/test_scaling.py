@@ -14,6 +14,7 @@ from quarterbook.scaling.components import lowest_connected
 from quarterbook.scaling.edit_distance import close_pairs
 from quarterbook.scaling.joins import lookup_join
 from quarterbook.scaling.ranking import with_position
+from quarterbook.scaling.sizes import broadcast_threshold, estimated_bytes
 from quarterbook.scaling.skew import FrequentKeys, gathered, per_group
 from quarterbook.storage import materialize
 from tests.support.comparing import assert_same_rows, plan_of, rows_of
@@ -57,6 +58,18 @@ def test_salting_spreads_frequent_keys(skewed, lookup, as_if_large, configure):
     assert largest_task_share(gathered(skewed, ["key"])) < 0.2
 
 
+def test_salting_splits_a_key_that_lies_in_one_partition(spark, lookup, as_if_large, configure):
+    configure({"spark.sql.shuffle.partitions": "24"})
+    clustered = spark.range(0, 6000, numPartitions=3).withColumn("key", F.greatest("id", F.lit(2000)))
+    assert largest_task_share(lookup_join(clustered, lookup, ["key"], "left")) < 0.15
+
+
+def test_a_lookup_that_compresses_well_is_judged_by_its_real_size(spark, skewed):
+    bulky = materialize(spark.range(3000).select(F.col("id").alias("key"), F.repeat(F.lit("x"), 10_000).alias("text")), "bulky")
+    assert estimated_bytes(bulky) < broadcast_threshold(spark)
+    assert "SortMergeJoin" in plan_of(lookup_join(skewed, bulky, ["key"]))
+
+
 def test_a_lookup_is_broadcast_only_within_the_threshold(skewed, lookup, configure):
     overestimated = lookup.join(lookup.select("value"), "value")
     assert "SortMergeJoin" not in plan_of(lookup_join(skewed, lookup, ["key"]))

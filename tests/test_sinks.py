@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quarterbook import storage
 from quarterbook.errors import ConfigurationError, MissingInputError
 from quarterbook.plans import api, enrichment
+from quarterbook.sinks import versions
 from quarterbook.sinks.deliveries import Delivery
 from quarterbook.sinks.tables import KeyedTable, QuarterlyTable, Table
 from quarterbook.workspace import Workspace
@@ -37,17 +38,47 @@ def test_a_failed_or_unpublished_write_leaves_the_old_table(spark, tmp_path):
     table = Table(spark, str(tmp_path), "id bigint")
     with pytest.raises(MissingInputError):
         table.read()
-    first = table.replace(spark.range(3))
+    table.replace(spark.range(3))
     with pytest.raises(Exception, match="stopped"):
         table.replace(spark.range(8).where(F.when(F.col("id") == 7, F.raise_error("stopped")).isNull()))
     table.draft(spark.range(4))
-    assert table.read().count() == 3
+    assert table.read().count() == spark.read.parquet(table.root).count() == 3
 
-    assert table.replace(spark.range(5)).count() == 5
-    assert first.count() == 3
+    assert table.replace(spark.range(5)).count() == spark.read.parquet(table.root).count() == 5
+    assert spark.read.parquet(table.superseded_versions()[0]).count() == 3
     assert len(table.superseded_versions()) == 3
 
 
+def test_a_stop_while_publishing_shows_no_second_copy_and_loses_nothing(spark, tmp_path, monkeypatch):
+    table, move = Table(spark, str(tmp_path), "id bigint"), storage.move_into
+    table.replace(spark.range(3))
+
+    def stop_before_showing(session, path, folder):
+        if folder == table.root:
+            raise OSError("the storage is gone")
+        move(session, path, folder)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(storage, "move_into", stop_before_showing)
+        table.replace(spark.range(4))
+    assert table.read().count() == 4 and not list(tmp_path.glob("version=*"))
+    table.replace(table.read().limit(2))
+    assert spark.read.parquet(table.root).count() == 2
+
+
+def test_retention_removes_only_what_this_application_wrote(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path), "id bigint")
+    table.replace(spark.range(1))
+    monkeypatch.setattr(versions, "_written_here", set())
+    spark.conf.set(versions.RETENTION_SETTING, "1")
+    try:
+        for rows in (2, 3, 4, 5):
+            table.replace(spark.range(rows))
+    finally:
+        spark.conf.unset(versions.RETENTION_SETTING)
+    assert [spark.read.parquet(folder).count() for folder in table.superseded_versions()] == [1, 4]
+
+
 def test_replacing_a_quarter_keeps_the_files_of_the_others(spark, tmp_path):
     def lines(*rows):
         frame = spark.createDataFrame(rows, "registro_ans bigint, day string")
@@ -60,6 +91,7 @@ def test_replacing_a_quarter_keeps_the_files_of_the_others(spark, tmp_path):
 
     table.replace_quarters(lines((4, "2025-06-30"), (5, "2025-07-01")))
     assert sorted(row.registro_ans for row in table.read().collect()) == [1, 3, 4, 5]
+    assert sorted(row.registro_ans for row in spark.read.parquet(table.root).collect()) == [1, 3, 4, 5]
     assert table.read(january).inputFiles() == files
     assert [row.registro_ans for row in table.replace(lines((6, "2024-01-01"))).collect()] == [6]
 
@@ -72,6 +104,8 @@ def test_upserts_survive_compaction_and_repeats(spark, tmp_path):
         expected |= changes
         assert_same_rows(rows_of(table.read()), list(expected.items()))
         assert len(table.live_versions()) < 3
+    table.fold()
+    assert_same_rows(rows_of(spark.read.parquet(table.root).drop("version")), list(expected.items()))
 
 
 TRICKY_CHARACTERS = ' \t\r\n",;\\#\'aé\x00\x85\N{ZERO WIDTH NO-BREAK SPACE}'
@@ -134,6 +168,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared in file for file in storage.materialize(spark.range(3), "test").inputFiles())
 
 
+def test_only_scratch_tables_can_be_released(spark):
+    table = storage.materialize(spark.range(3), "test")
+    (file, *_), derived = table.inputFiles(), table.limit(1)
+    with pytest.raises(KeyError):
+        storage.release(derived)
+    storage.release(table)
+    assert not storage.exists(spark, file)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(storage, "SHARED_FOLDER_SETTING", "spark.never.set")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -1,6 +1,7 @@
 """Reading archives, registry files and staged files. Every damaged file here is made up for the tests."""
 
 import random
+import time
 import zipfile
 from collections import Counter
 
@@ -8,13 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterbook.errors import EmptyRegistryError, MissingInputError
-from quarterbook.plans import analytics, ingest, ledger, registry, staging
+from quarterbook.plans import analytics, ingest, ledger, registry, staging, streams
 from quarterbook.schemas import STATEMENT_ARCHIVES
 from quarterbook.sources import delimited, unpacking
 from quarterbook.sources.archives import lines_of, unpack
 from quarterbook.workspace import Workspace
 from tests.support.building import NOON, write_tables, zipped
-from tests.support.comparing import assert_matches_statement, assert_same_rows, rows_of
+from tests.support.comparing import assert_matches_statement, assert_same_rows, rows_of, shown
 
 HEADER = "REG_ANS;CD_CONTA_CONTABIL;DESCRICAO;VL_SALDO_FINAL\n"
 STATEMENT = HEADER + "101;411;EVENTOS;1,00\n"
@@ -79,6 +80,57 @@ def test_a_large_archive_is_shared_among_tasks_and_numbered_through(spark, tmp_p
     assert max(Counter(task for _, _, task in lines).values()) < 5000 / 3
 
 
+@pytest.mark.parametrize("piece_bytes", [16, 1 << 20])
+def test_an_endless_record_rejects_its_member_and_no_other(spark, tmp_path, monkeypatch, piece_bytes):
+    monkeypatch.setattr(unpacking, "PIECE_BYTES", piece_bytes)
+    monkeypatch.setattr(unpacking, "RECORD_BYTES", 1000)
+    lines, long_text = "101;411;EVENTOS;1,00\n" * 100, "x\n" * 450
+    members = {
+        "stray quote.csv": STATEMENT + '1;4;"' + lines,
+        "carriage returns.csv": (HEADER + lines).replace("\n", "\r"),
+        "header only ends.csv": HEADER + lines.replace("\n", "\r"),
+        "sound.csv": HEADER + lines + f'1;4;"{long_text}";1\n' + lines,
+    }
+    data_dir = archives_dir(tmp_path, all=zipped(*members.items()))
+    rejects = rows_of(ingest.ingest_rejects(spark, data_dir).select("member_name", "reason"))
+    assert sorted(rejects) == sorted((name, "BAD_MEMBER") for name in members if name != "sound.csv")
+    assert Counter(row.descricao for row in ingest.archive_lines(spark, data_dir).collect()) == {"EVENTOS": 200, long_text: 1}
+
+
+def test_an_open_quote_is_scanned_once():
+    chunks = [b'a;b\n1;"', *[b"x;y\n" * 64] * 100_000, b'"\n', b"2;3\n"]
+    started = time.process_time()
+    texts = list(unpacking._cut(iter(chunks), b";"))
+    assert time.process_time() - started < 20
+    assert texts == [b"a;b\n", b"".join(chunks)[4:-4], b"2;3\n"]
+
+
+def test_a_folder_tree_gives_what_the_table_gives(spark, sample_dir, tmp_path):
+    for row in spark.read.parquet(f"{sample_dir}/statement_archives.parquet").collect():
+        file = tmp_path / "tree" / row.archive_path
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(row.file_bytes)
+    for job in (ingest.archive_lines, ingest.ingest_rejects):
+        found = job(spark, "", archive_dir=str(tmp_path / "tree"))
+        assert_matches_statement(found.withColumn("archive_path", F.substr("archive_path", F.lit(6))), job.__name__, sample_dir)
+
+
+def test_no_file_name_hides_an_archive(spark, tmp_path):
+    sound = ["2025/Q1/ok.zip", "2025/Q1/_late.zip", "2025/Q1/.dot.zip", "_redo/2025/Q1/a b%20[1]:ç.zip"]
+    for name in [*sound, "2025/Q1/empty.zip"]:
+        (file := tmp_path / "_raw" / name).parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(zipped(("a.csv", STATEMENT)) if name in sound else b"")
+    options = {"archive_dir": str(tmp_path / "_raw"), "output": str(tmp_path / "out")}
+    expected = {f"_raw/{name}": 1 for name in sound}
+
+    assert Counter(row.archive_path for row in ingest.extract_archives(spark, "", **options).collect()) == expected
+    rejects = Workspace(spark, options["output"]).ingest_rejects.read()
+    assert rows_of(rejects.select("archive_path", "reason")) == [("_raw/2025/Q1/empty.zip", "BAD_ARCHIVE")]
+    assert ingest.land_latest_quarters(spark, "", **options).count() == 5
+    streamed = streams.stream_archive_ingest(spark, "", **options).select("archive_path", "line_count")
+    assert dict(rows_of(streamed)) == {**expected, "_raw/2025/Q1/empty.zip": 0}
+
+
 def test_archives_need_not_come_from_files(spark, monkeypatch):
     monkeypatch.setattr(delimited, "SMALL_FILE_BYTES", 10)
     rows = [("raw/2025/Q1/a.zip", NOON, zipped(("a.csv", STATEMENT)))]
@@ -162,6 +214,36 @@ def test_a_staging_folder_skips_unreadable_files_and_its_own_output(spark, tmp_p
         assert sorted(row.file_path.rpartition("/")[2] for row in skipped) == ["latin.csv", "other.csv", "ragged.csv"]
 
 
+def test_staged_files_are_united_by_column_name(spark, tmp_path):
+    header = "RegistroANS,Conta,Descricao,ValorDespesas,Trimestre\n"
+    files = {
+        "_dados_processed.csv": header + '1,411,NA,"1.234,56",2025-01-01\nx1,411,,2\n',
+        ".short.csv": header + "2,411\n2,411\n,\n",
+        "reordered.csv": "Conta,Origem,RegistroANS,Trimestre\n411,x,5,1/1/2025\nConta,Origem,RegistroANS,Trimestre\n",
+        "empty.csv": "",
+    }
+    (folder := tmp_path / "staging").mkdir()
+    for name, text in files.items():
+        (folder / name).write_text(text)
+    output = str(tmp_path / "out")
+    assert shown(staging.unite_staged_files(spark, "", staging_dir=str(folder), output=output)) == [
+        ".short.csv|2|411|None|None|None",
+        ".short.csv|2|411|None|None|None",
+        ".short.csv|None|None|None|None|None",
+        "_dados_processed.csv|1|411|NA|None|2025-01-01",
+        "_dados_processed.csv|None|411|None|2.00|None",
+        "reordered.csv|5|411|None|None|1/1/2025",
+        "reordered.csv|None|Conta|None|None|Trimestre",
+    ]
+    assert shown(Workspace(spark, output).staging_rejects.read()) == [
+        "staging/_dados_processed.csv|BAD_VALUE|record 1: valor_despesas is 1.234,56",
+        "staging/_dados_processed.csv|BAD_VALUE|record 2: registro_ans is x1",
+        "staging/empty.csv|UNREADABLE|the header names no known column",
+        "staging/reordered.csv|BAD_VALUE|record 2: registro_ans is RegistroANS",
+    ]
+    assert staging.consolidate_quarters(spark, output).count() == 6
+
+
 def test_consolidation_reads_the_staged_csv_delivery(spark, sample_dir, tmp_path):
     staging.staging_csv_round_trip(spark, sample_dir, output=str(tmp_path))
     delivered = Workspace(spark, str(tmp_path)).delivery("staged").root
