@@ -1,8 +1,8 @@
 """One shard of an inverted index, and its top-k search with block-max WAND pruning.
 
 After Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (2011). Blocks are ranges of documents,
-the same for all terms, as in Dimopoulos, Nepomnyachiy and Suel (2013), so a whole shard's pivots can be found with array
-arithmetic instead of by moving one cursor per term.
+the same for all terms, as in Dimopoulos, Nepomnyachiy and Suel (2013), so a whole shard's pivots can be found with
+array arithmetic instead of by moving one cursor per term.
 """
 
 from dataclasses import dataclass
@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from quarterbook.llm.packing import pack, unpack
+from quarterbook.llm.packing import one_list, pack, unpack
 from quarterbook.llm.words import offsets_of, split_terms
 
 SHARD_SCHEMA = """
@@ -19,7 +19,9 @@ SHARD_SCHEMA = """
 """
 # Scores are rounded, so that equal texts tie although shards add up their terms in different orders.
 SCORE_DECIMALS = 6
-BLOCK_DOCS = 16
+BLOCK_DOCS = 4
+# A term's list is long if it holds at least one in this many of the shard's documents.
+LONG_LIST_SHARE = 12
 
 
 @dataclass(frozen=True)
@@ -30,7 +32,8 @@ class Bm25:
 
     def impacts(self, frequencies: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """What each posting adds to a score, per unit of its term's weight."""
-        return frequencies * (self.k1 + 1) / (frequencies + self.k1 * (1 - self.b + self.b * lengths / self.mean_length))
+        damping = self.k1 * (1 - self.b + self.b * lengths / self.mean_length)
+        return frequencies * (self.k1 + 1) / (frequencies + damping)
 
 
 def build_shard(docs: pa.RecordBatch) -> pa.RecordBatch:
@@ -39,10 +42,6 @@ def build_shard(docs: pa.RecordBatch) -> pa.RecordBatch:
     by_length = np.argsort(words.counts, kind="stable")
     numbers = np.repeat(np.argsort(by_length), words.counts)
     postings, frequencies = np.unique(words.codes.astype(np.int64) << 32 | numbers, return_counts=True)
-
-    def one_list(values) -> pa.ListArray:
-        return pa.ListArray.from_arrays([0, len(values)], values)
-
     shard = {
         "n_docs": [docs.num_rows],
         "n_words": [len(words.codes)],
@@ -59,8 +58,8 @@ def build_shard(docs: pa.RecordBatch) -> pa.RecordBatch:
 class ShardSearcher:
     """A shard's row, opened under the corpus's statistics. `fully_scored` counts the documents that were not pruned.
 
-    A term with at least one posting per block has a long list, laid out for direct access, with its largest impact in
-    each block. In a shorter list a posting stands nearly alone in its block, and serves as its own bound.
+    Long lists are laid out for direct access by document, each with its largest impact in every block. In a short list
+    a posting stands nearly alone in its block, and serves as its own bound.
     """
 
     def __init__(self, shard: pa.RecordBatch, bm25: Bm25):
@@ -68,18 +67,18 @@ class ShardSearcher:
         self._doc_ids = shard["doc_ids"][0].values.to_numpy()
         self._sizes = shard["doc_counts"][0].values.to_numpy()
         self._starts = offsets_of(self._sizes)
-        self._docs = unpack(shard["postings"][0], np.int32)
+        self._docs = unpack(shard["postings"][0])
         lengths = unpack(shard["lengths"][0], np.int32)
         self._impacts = bm25.impacts(unpack(shard["frequencies"][0], np.int32), lengths[self._docs])
 
         blocks = -(-len(lengths) // BLOCK_DOCS)
-        long_terms = np.flatnonzero(self._sizes >= blocks)
+        long_terms = np.flatnonzero(self._sizes * LONG_LIST_SHARE >= len(lengths))
         self._long_rows = np.full(len(self._sizes), -1)
         self._long_rows[long_terms] = np.arange(len(long_terms))
-        self._long_lists = np.zeros((len(long_terms), blocks * BLOCK_DOCS))
-        postings, rows = self._postings_of(long_terms), np.repeat(np.arange(len(long_terms)), self._sizes[long_terms])
-        self._long_lists[rows, self._docs[postings]] = self._impacts[postings]
-        self._block_maxima = self._long_lists.reshape(len(long_terms), blocks, BLOCK_DOCS).max(axis=2)
+        self._long_lists = np.zeros((blocks * BLOCK_DOCS, len(long_terms)))
+        postings, rows = self._postings_of(long_terms), np.arange(len(long_terms)).repeat(self._sizes[long_terms])
+        self._long_lists[self._docs[postings], rows] = self._impacts[postings]
+        self._block_maxima = self._long_lists.reshape(blocks, BLOCK_DOCS, len(long_terms)).max(axis=1).T.copy()
 
     def top(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the `k` best documents that hold any of `terms`; of equal ones, the lowest ids.
@@ -89,28 +88,28 @@ class ShardSearcher:
         """
         rows = self._long_rows[terms]
         is_long = rows >= 0
-        rows, long_weights, short_terms = rows[is_long], weights[is_long], terms[~is_long]
+        rows, short_terms = rows[is_long], terms[~is_long]
         postings = self._postings_of(short_terms)
-        gains = self._impacts[postings] * np.repeat(weights[~is_long], self._sizes[short_terms])
-        from_short = np.bincount(self._docs[postings], gains, len(self._doc_ids))
-        bounds = from_short + np.repeat(long_weights @ self._block_maxima[rows], BLOCK_DOCS)[: len(from_short)]
-
-        pivots, stride = np.flatnonzero(bounds), 2 * k
-        best_ids, best_scores = self._doc_ids[:0], bounds[:0]
-        while len(pivots):
+        gains = self._impacts.take(postings) * weights[~is_long].repeat(self._sizes[short_terms])
+        from_short = np.bincount(self._docs.take(postings), gains, len(self._doc_ids))
+        block_bounds = weights[is_long] @ self._block_maxima.take(rows, 0)
+        bounds = from_short + block_bounds.repeat(BLOCK_DOCS)[: len(from_short)]
+        long_weights = np.bincount(rows, weights[is_long], len(self._block_maxima))
+
+        pivots, stride, threshold = np.arange(len(bounds)), 4 * k, np.nextafter(0, 1)
+        scores = np.zeros(len(bounds))
+        while len(pivots := pivots[bounds[pivots] >= threshold]):
             if len(pivots) > stride:
-                pivots = pivots[np.argpartition(-bounds[pivots], stride)]
-            docs, pivots, stride = pivots[:stride], pivots[stride:], 4 * stride
-            scores = from_short[docs] + long_weights @ self._long_lists[rows[:, None], docs]
+                pivots = pivots[bounds[pivots].argpartition(-stride)]
+            docs, pivots, stride = pivots[-stride:], pivots[:-stride], 4 * stride
+            scores[docs] = from_short[docs] + self._long_lists.take(docs, 0) @ long_weights
             self.fully_scored += len(docs)
-            best_ids = np.concatenate([best_ids, self._doc_ids[docs[scores > 0]]])
-            best_scores = np.concatenate([best_scores, scores[scores > 0].round(SCORE_DECIMALS)])
-            order = np.lexsort([best_ids, -best_scores])[:k]
-            best_ids, best_scores = best_ids[order], best_scores[order]
-            if len(order) == k:
-                pivots = pivots[bounds[pivots] >= best_scores[-1] - 10.0**-SCORE_DECIMALS]
-        return best_ids, best_scores
+            if len(leading := scores[scores >= threshold]) >= k:
+                threshold = max(np.partition(leading, -k)[-k] - 10.0**-SCORE_DECIMALS, threshold)
+        ids, scores = self._doc_ids[scores >= threshold], scores[scores >= threshold].round(SCORE_DECIMALS)
+        best = np.lexsort([ids, -scores])[:k]
+        return ids[best], scores[best]
 
     def _postings_of(self, terms: np.ndarray) -> np.ndarray:
-        offsets = offsets_of(self._sizes[terms])
-        return np.repeat(self._starts[terms] - offsets[:-1], self._sizes[terms]) + np.arange(offsets[-1])
+        sizes = self._sizes[terms]
+        return (self._starts[terms + 1] - sizes.cumsum()).repeat(sizes) + np.arange(sizes.sum())

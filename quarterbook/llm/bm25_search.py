@@ -1,6 +1,7 @@
 """Exact top-k search by BM25: every shard answers under the whole corpus's statistics, and the answers are merged."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,17 +11,19 @@ from pyspark.sql import functions as F
 
 from quarterbook.llm.block_max_wand import SHARD_SCHEMA, Bm25, ShardSearcher, build_shard
 from quarterbook.llm.frames import spread, texts_of
+from quarterbook.llm.packing import one_list, pack, unpack
 from quarterbook.llm.words import offsets_of, run_starts, sized_batches, split_terms
 from quarterbook.scaling.joins import lookup_join
 from quarterbook.storage import materialize
 
+_BLOCK_SCHEMA = "query_ids array<long>, term_counts binary, query_terms array<string>, codes binary, weights binary"
 _QUERY_BATCH_BYTES = 4 << 20
 # How many shards' answers to one query are merged at a time.
 _FAN_IN = 1024
 
 
 def build_index(docs: DataFrame, folder: str, *, shard_bytes: int = 14 << 20) -> None:
-    """Index every whole text into the new `folder`: `shards` of about `shard_bytes` of text, and each term's `doc_count`.
+    """Index all texts in the new `folder`: `shards` of about `shard_bytes` of text, and each term's `doc_count`.
 
     A shard is made of the rows that one task reads, so no text is shuffled and a common term is no hot key. Terms are
     words in lower case, without the punctuation at their ends. A null or blank text is a document of length 0, and a
@@ -39,7 +42,7 @@ def build_index(docs: DataFrame, folder: str, *, shard_bytes: int = 14 << 20) ->
 
 
 def search_index(
-    queries: DataFrame, folder: str, k: int = 10, *, k1: float = 1.2, b: float = 0.75, block_terms: int = 500_000
+    queries: DataFrame, folder: str, k: int = 10, *, k1: float = 1.2, b: float = 0.75, block_terms: int = 1_000_000
 ) -> DataFrame:
     """The `k` best documents for each `query_id` and its whole `text`, as `rank` from 1, `doc_id` and `score`.
 
@@ -59,22 +62,24 @@ def search_index(
 
     asked = materialize(_query_terms(queries), "queries")
     idf = F.log1p((n_docs - F.col("doc_count") + 0.5) / (F.col("doc_count") + 0.5))
-    entry = F.struct("query_id", "term", (F.col("times") * idf).alias("weight"))
     n_blocks = asked.count() // block_terms + 1
-    entries = lookup_join(asked, terms, ["term"]).withColumn("block", F.pmod(F.hash("query_id"), F.lit(n_blocks)))
-    blocks = entries.repartitionById(n_blocks, "block").groupBy("block").agg(F.collect_list(entry).alias("entries"))
-    blocks = materialize(blocks.select("entries"), "blocks")
+    block = F.pmod(F.hash("query_id"), F.lit(n_blocks)).alias("block")
+    weight = (F.col("times") * idf).alias("weight")
+    entries = lookup_join(asked, terms, ["term"]).select(block, "query_id", "term", weight)
+    blocks = entries.repartitionById(n_blocks, "block").groupBy("block").applyInArrow(_query_block, _BLOCK_SCHEMA)
+    blocks = materialize(blocks, "blocks")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                yield from _answer(ShardSearcher(batch.slice(row, 1), bm25), batch["entries"][row].values, k)
+                meeting = batch.slice(row, 1)
+                yield _answer(ShardSearcher(meeting, bm25), meeting, k)
 
     # Every block of queries meets every shard. Tasks read both from their files; neither is broadcast or shuffled.
     meetings = shards.join(blocks.hint("shuffle_replicate_nl"))
     answers = meetings.mapInArrow(search, "query_id long, hits array<struct<cost: double, doc_id: long>>")
     ranked = _merged(answers, n_shards, k).select("query_id", F.posexplode("hits").alias("index", "hit"))
-    return ranked.select("query_id", (F.col("index") + 1).alias("rank"), "hit.doc_id", (-F.col("hit.cost")).alias("score"))
+    return ranked.selectExpr("query_id", "index + 1 as rank", "hit.doc_id", "-hit.cost as score")
 
 
 def _query_terms(queries: DataFrame) -> DataFrame:
@@ -89,19 +94,32 @@ def _query_terms(queries: DataFrame) -> DataFrame:
     return distinct.mapInArrow(count, "query_id long, term string, times long")
 
 
-def _answer(shard: ShardSearcher, entries: pa.StructArray, k: int) -> Iterator[pa.RecordBatch]:
-    """The shard's hits for a block of queries. A hit's `cost` is its negated score, so that the best sorts first."""
-    query_ids, terms, weights = entries.flatten()
-    numbered = pa.table({"query_id": query_ids, "term": pc.index_in(terms, shard.terms), "weight": weights})
-    query_ids, terms, weights = (it.to_numpy() for it in numbered.drop_null().sort_by("query_id").columns)
-    if not len(query_ids):
-        return
+def _query_block(entries: pa.Table) -> pa.Table:
+    """A block of queries as one row: its distinct terms, and each query's `codes` among them with their `weights`."""
+    entries = entries.sort_by("query_id")
+    query_ids, terms = entries["query_id"].to_numpy(), entries["term"].combine_chunks().dictionary_encode()
     starts = run_starts(query_ids)
-    tops = [shard.top(*query, k) for query in zip(np.split(terms, starts[1:]), np.split(weights, starts[1:]))]
-    ids, scores = zip(*tops)
+    block = {
+        "query_ids": one_list(query_ids[starts]),
+        "term_counts": [pack(np.diff(starts, append=len(query_ids)))],
+        "query_terms": one_list(terms.dictionary),
+        "codes": [pack(terms.indices.to_numpy())],
+        "weights": [entries["weight"].to_numpy().tobytes()],
+    }
+    return pa.table(block)
+
+
+def _answer(shard: ShardSearcher, block: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    """The shard's hits for a block of queries. A hit's `cost` is its negated score, so that the best sorts first."""
+    in_shard = pc.index_in(block["query_terms"][0].values, shard.terms).fill_null(-1).to_numpy().astype(np.intp)
+    terms = in_shard[unpack(block["codes"][0])]
+    known = np.flatnonzero(terms >= 0)
+    terms, weights = terms[known], np.frombuffer(block["weights"][0].as_py())[known]
+    bounds = known.searchsorted(offsets_of(unpack(block["term_counts"][0]))).tolist()
+    ids, scores = zip(*(shard.top(terms[start:stop], weights[start:stop], k) for start, stop in pairwise(bounds)))
     hits = pa.StructArray.from_arrays([-np.concatenate(scores), np.concatenate(ids)], ["cost", "doc_id"])
     lists = pa.ListArray.from_arrays(offsets_of([len(found) for found in ids]), hits)
-    yield pa.record_batch({"query_id": query_ids[starts], "hits": lists})
+    return pa.record_batch({"query_id": block["query_ids"][0].values, "hits": lists})
 
 
 def _merged(answers: DataFrame, per_query: int, k: int) -> DataFrame:

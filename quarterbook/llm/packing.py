@@ -21,3 +21,8 @@ def unpack(cell: pa.BinaryScalar, dtype: type = np.int64) -> np.ndarray:
     for place, plane in enumerate(planes):
         numbers |= plane.astype(dtype) << 8 * place
     return numbers
+
+
+def one_list(values: np.ndarray | pa.Array) -> pa.ListArray:
+    """A column of one row, which holds all the values."""
+    return pa.ListArray.from_arrays([0, len(values)], values)
