@@ -56,7 +56,7 @@ class Similarity:
     seed: int = 0
 
     def __post_init__(self):
-        if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and min(self.width, self.trees, self.tile_shingles) > 0):
+        if not (0 < self.threshold <= 1 and 0 < self.recall < 1) or min(self.width, self.trees, self.tile_shingles) < 1:
             raise ValueError("threshold must lie in (0, 1] and recall in (0, 1), and the sizes must be positive")
 
 
@@ -180,8 +180,8 @@ def _tiled(leaves: DataFrame, similarity: Similarity) -> DataFrame:
     )
     tile_counts = nodes.groupBy("anchor").agg(F.ceil(F.sum("fill")).alias("tiles")).where("tiles > 1")
     tile = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), "tiles")).alias("tile")
-    placed = lookup_join(nodes, tile_counts, ["anchor"], "left").select("node", tile, F.explode("branches").alias("branch"))
-    placed = materialize(placed, "tiles")
+    placed = lookup_join(nodes, tile_counts, ["anchor"], "left")
+    placed = materialize(placed.select("node", tile, F.explode("branches").alias("branch")), "tiles")
     mixed = placed.groupBy("branch").agg(F.collect_set("tile").alias("tiles")).where(F.size("tiles") > 1)
     partners = F.array_union(F.array("tile"), F.flatten(F.collect_list("tiles"))).alias("partners")
     return lookup_join(placed, mixed, ["branch"], "left").groupBy("node", "tile").agg(partners)
@@ -215,9 +215,10 @@ def _verified(
     """What `report` makes of the links in each meeting of two tiles. Any two texts meet at most once."""
     candidates = _tiled(_shared_branches(originals, _matching_depth(originals, similarity)), similarity)
     candidates = candidates.join(originals.groupBy("node").agg(F.sum("copies").alias("copies")), "node")
-    texts = lookup_join(texts_of(docs).toDF("node", "text"), candidates, ["node"]).withColumn("other", F.explode("partners"))
+    texts = lookup_join(texts_of(docs).toDF("node", "text"), candidates, ["node"])
     sides = [F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high")]
-    dealt = texts.select(*sides, "tile", "node", "copies", "text").repartition(shuffle_partitions(docs.sparkSession), "low", "high")
+    sent = texts.withColumn("other", F.explode("partners")).select(*sides, "tile", "node", "copies", "text")
+    dealt = sent.repartition(shuffle_partitions(docs.sparkSession), "low", "high")
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[_Text]:
         for batch in sized_batches(batches, _BATCH_BYTES):

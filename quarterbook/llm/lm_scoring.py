@@ -64,9 +64,8 @@ def score_documents(
         both = ngrams.cogroup(_exploded(_in_blocks(texts_of(corpus), parts), model).groupBy("shard"))
         found = both.applyInArrow(lambda own, counted: _join_counts(own, _count_table(counted)), schema)
     by_block = blocks.groupBy("block").cogroup(found.repartitionById(parts, "block").groupBy("block"))
-    scores = by_block.applyInArrow(
-        lambda block, counts: model.score(block, counts), "doc_id long, n_words long, n_unknown long, log10_score double"
-    )
+    score_schema = "doc_id long, n_words long, n_unknown long, log10_score double"
+    scores = by_block.applyInArrow(lambda block, counts: model.score(block, counts), score_schema)
     return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
 
 

@@ -56,7 +56,8 @@ class PieceModel:
         # An unknown character pays once, at its first byte.
         fallback = [Piece(bytes([byte]), byte_ids[byte], unknown * (byte >> 6 != 2)) for byte in range(256)]
         self.pieces = list({piece.spelling: piece for piece in fallback + pieces}.values())
-        self.codec = Codec(self.pieces, {piece.id: piece.spelling for piece in fallback} | dict.fromkeys(silent_ids, b""))
+        more_surfaces = {piece.id: piece.spelling for piece in fallback} | dict.fromkeys(silent_ids, b"")
+        self.codec = Codec(self.pieces, more_surfaces)
 
     @classmethod
     def load(cls, model_file: str) -> Self:
@@ -82,7 +83,8 @@ def _merged_pieces(scored: Mapping[str, tuple[int, float]]) -> list[Piece]:
         offsets = [0, *accumulate(len(character.encode()) for character in text)]
         gaps, closes, rank = list(range(len(text) + 1)), [NEVER, *[-1] * (offsets[-1] - 1), NEVER], -1
         while len(gaps) > 2 and rank < NEVER:
-            step, gap = min((ranks.get(text[start:end], NEVER), gap) for start, gap, end in zip(gaps, gaps[1:], gaps[2:]))
+            neighbours = zip(gaps, gaps[1:], gaps[2:])
+            step, gap = min((ranks.get(text[start:end], NEVER), gap) for start, gap, end in neighbours)
             closes[offsets[gap]] = rank = max(rank, step)
             gaps.remove(gap)
         pieces.append(Piece(text.encode(), piece_id, 0.0, rank, closes))

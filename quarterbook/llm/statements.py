@@ -10,7 +10,10 @@ _PLACED_WORDS = f"""
 
 _TERMS = f"""
     SELECT doc_id, term, row_number() OVER (PARTITION BY doc_id ORDER BY place) AS place
-    FROM (SELECT *, regexp_replace(lower(word), '^{_PUNCTUATION}|{_PUNCTUATION}$', '', 'g') AS term FROM ({_PLACED_WORDS}))
+    FROM (
+        SELECT *, regexp_replace(lower(word), '^{_PUNCTUATION}|{_PUNCTUATION}$', '', 'g') AS term
+        FROM ({_PLACED_WORDS})
+    )
     WHERE term <> ''
 """
 
@@ -18,7 +21,8 @@ _TERMS = f"""
 def _runs(width: int) -> str:
     """Each word with the `run` of up to `width` words that it starts."""
     words = ", ".join(f"lead(word, {step}) OVER along" for step in range(width))
-    return f"SELECT *, concat_ws(' ', {words}) AS run FROM ({_PLACED_WORDS}) WINDOW along AS (PARTITION BY doc_id ORDER BY place)"
+    along = "WINDOW along AS (PARTITION BY doc_id ORDER BY place)"
+    return f"SELECT *, concat_ws(' ', {words}) AS run FROM ({_PLACED_WORDS}) {along}"
 
 
 NEAR_DUPLICATE_CLASSES = f"""
@@ -112,7 +116,8 @@ FROM split LEFT JOIN covered USING (doc_id)
 
 URL_VERDICTS = """
 WITH rules(rule_host, rule_path, ruling) AS (
-    VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'), ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
+    VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'), ('example.com', '/de/', 'block'),
+           ('org', '/fr/', 'allow')
 ), located AS (
     SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', 2) AS path,
            translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),

@@ -16,9 +16,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow", pr
     """Add the `host` and `path` of each row's `url`, the `rule` that decides it, and the `verdict`.
 
     The host follows the first `://`, up to `/`, `?`, `#` or the end, with A-Z in lower case. The path follows it, up
-    to `?`, `#` or the end. `rules` has `host`, `path` and `verdict` (`allow` or `block`), and may be of any size. A rule
-    fits its host and all subdomains, if the path starts with the rule's. The longest rule wins; of equally long ones
-    that with the longer host, and then `block`. Where none fits, `rule` is null and the verdict is `default`.
+    to `?`, `#` or the end. `rules` has `host`, `path` and `verdict` (`allow` or `block`), and may be of any size. A
+    rule fits its host and all subdomains, if the path starts with the rule's. The longest rule wins; of equally long
+    ones that with the longer host, and then `block`. Where none fits, `rule` is null and the verdict is `default`.
 
     Each URL is expanded into the host suffixes and path prefixes that a rule could equal. The first `prefix_bytes` of
     their digests are joined to those of the rules, a far smaller table than the rules themselves, and only the hits
@@ -43,8 +43,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow", pr
 
     rule = F.concat("rule_host", "rule_path").alias("rule")
     precedence = F.struct(F.length(rule).alias("length"), F.length("rule_host").alias("depth"), "verdict", rule)
-    winners = fits.groupBy("host", "path").agg(F.max(precedence).alias("best"))
-    decided = lookup_join(located, winners.select("host", "path", "best.rule", "best.verdict"), ["host", "path"], "left")
+    winners = fits.groupBy("host", "path").agg(*(F.max(precedence)[name].alias(name) for name in ("rule", "verdict")))
+    decided = lookup_join(located, winners, ["host", "path"], "left")
     return unwrapped(decided.fillna({"verdict": default}), "host", "path", "rule", "verdict")
 
 

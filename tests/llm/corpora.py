@@ -15,7 +15,7 @@ from tests.support.comparing import assert_same_rows, rows_of
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
 
 # Names that operators use for working columns or results, and two that need quoting.
-CLASHING = ("row", "size", "group", "end", "key", "block", "node", "hash", "score", "kept", "_salt", "_run", "a.b", "c`d")
+CLASHING = "row size group end key block node hash score kept _salt _run a.b c`d".split()
 
 # Each language's function words, and the syllables that its other words are built from.
 LANGUAGES = {
@@ -31,7 +31,9 @@ def prose(draw: random.Random, words: int, language: str = "en") -> str:
     function_words, syllables = map(str.split, LANGUAGES[language])
 
     def word() -> str:
-        return draw.choice(function_words) if draw.random() < 0.3 else "".join(draw.choices(syllables, k=draw.randint(1, 3)))
+        if draw.random() < 0.3:
+            return draw.choice(function_words)
+        return "".join(draw.choices(syllables, k=draw.randint(1, 3)))
 
     return "".join(word() + draw.choice([" "] * 12 + [", ", ". ", ".\n"]) for _ in range(words)).strip()
 
@@ -69,7 +71,7 @@ def odd_rows() -> list[tuple]:
         twin,
         *(prose(draw, draw.randrange(25, 90)) for _ in range(12)),
     ]
-    rows = [(50 * number, text, draw.choice(["en", None]), draw.choice(["a", "b", None])) for number, text in enumerate(texts)]
+    rows = [(50 * at, text, draw.choice(["en", None]), draw.choice(["a", "b", None])) for at, text in enumerate(texts)]
     return [*rows, rows[-1], rows[-1], (None, nameless, None, None), (-(2**63), prose(draw, 30), "en", "")]
 
 

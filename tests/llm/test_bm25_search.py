@@ -23,7 +23,8 @@ def best_hits(queries: list[tuple], rows: list[tuple], k: int) -> list[tuple]:
 
     def score(asked: Counter, terms: Counter) -> float:
         damping = 1.2 * (0.25 + 0.75 * terms.total() / mean_length)
-        weights = {it: asked[it] * math.log((len(docs) + 1) / (holders[it] + 0.5)) for it in asked.keys() & terms.keys()}
+        shared = asked.keys() & terms.keys()
+        weights = {it: asked[it] * math.log((len(docs) + 1) / (holders[it] + 0.5)) for it in shared}
         return round(sum(weight * terms[it] * 2.2 / (terms[it] + damping) for it, weight in weights.items()), 6)
 
     hits = []

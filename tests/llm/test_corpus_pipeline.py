@@ -14,7 +14,7 @@ from tests.support.comparing import rows_of
 def planted_dir(spark, tmp_path_factory) -> str:
     """Clean documents 0 to 119, of one length and from three sources, and then two for each filter to drop."""
     draw, folder = random.Random(0), tmp_path_factory.mktemp("planted")
-    rows = [(key, prose(draw, 150, language), language, "abc"[key % 3]) for key, language in enumerate(["en", "es"] * 60)]
+    rows = [(key, prose(draw, 150, lang), lang, "abc"[key % 3]) for key, lang in enumerate(["en", "es"] * 60)]
     faults = [None, "1234 5678", rows[0][1].replace(" ", " | "), "the end", rows[1][1], edited(draw, rows[2][1], 1)]
     rows += [(key, text, None, "a") for key, text in enumerate(faults, 120)]
     documents(spark, rows).write.parquet(str(folder / "documents.parquet"))

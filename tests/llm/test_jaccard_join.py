@@ -77,7 +77,8 @@ def test_odd_rows_and_an_empty_table(odd_docs, no_docs):
     classes = classes_of(odd_rows())
     assert_same_rows(rows_of(similarity_classes(odd_docs)), classes)
     leaders = {class_id for _, class_id, _ in classes}
-    assert_same_rows(rows_of(drop_near_duplicates(odd_docs)), list({row for row in rows_of(odd_docs) if row[0] in leaders}))
+    kept = {row for row in rows_of(odd_docs) if row[0] in leaders}
+    assert_same_rows(rows_of(drop_near_duplicates(odd_docs)), list(kept))
     assert drop_near_duplicates(no_docs).collect() == []
 
 

@@ -24,7 +24,8 @@ def model(spark):
 
 
 def test_families_come_first_and_relatives_are_told_apart(spark, model):
-    assert {name: vote.options for name, vote in model.within.items()} == {"Germanic": ["de", "en", "nl"], "Romance": ["es", "pt"]}
+    families = {name: vote.options for name, vote in model.within.items()}
+    assert families == {"Germanic": ["de", "en", "nl"], "Romance": ["es", "pt"]}
     assert [len(vote.weights) for vote in (model.family, *model.within.values())] == [1, 3, 1]
     rows = identify_languages(labelled(spark, 1, 500), model).collect()
     assert statistics.mean(row.lang == row.lang_pred for row in rows) > 0.99

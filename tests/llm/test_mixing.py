@@ -12,8 +12,8 @@ from tests.llm.corpora import documents, odd_rows
 from tests.support.comparing import rows_of
 
 
-def weighted(spark, **weights: float):
-    return spark.createDataFrame([(name, float(weight)) for name, weight in weights.items()], "source string, weight double")
+def weighted(spark, **weights: int):
+    return spark.createDataFrame(list(weights.items()), "source string, weight int")
 
 
 def assert_near_targets(plan: list) -> None:

@@ -48,7 +48,8 @@ def test_each_rule_rejects_its_kind_of_text(spark):
         "ellipsis_lines": "...\n".join(lines),
     }
     assessed = assess_quality(documents(spark, ((1, text, None, rule) for rule, text in texts.items()))).collect()
-    assert {row.source: (";".join(row.failed_rules), row.kept) for row in assessed} == {it: (it, not it) for it in texts}
+    verdicts = {row.source: (";".join(row.failed_rules), row.kept) for row in assessed}
+    assert verdicts == {rule: (rule, not rule) for rule in texts}
 
 
 def test_bounds_are_inclusive_and_the_table_can_be_replaced(spark):

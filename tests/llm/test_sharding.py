@@ -73,5 +73,5 @@ def test_written_shards_hold_every_row(spark, tmp_path):
 def test_the_query_reports_each_text(spark, sample_dir):
     texts = dict(queries.read_documents(spark, sample_dir).select("doc_id", "text").collect())
     rows = queries.minimax_shards(spark, sample_dir).collect()
-    assert {row.doc_id: row.text_crc32 for row in rows} == {key: zlib.crc32(text.encode()) for key, text in texts.items()}
+    assert {row.doc_id: row.text_crc32 for row in rows} == {key: zlib.crc32(it.encode()) for key, it in texts.items()}
     assert {(row.shard, row.law, row.grown_shard) for row in rows} == {(shard, "bytes", None) for shard in range(40)}

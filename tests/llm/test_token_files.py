@@ -35,7 +35,9 @@ def assert_holds(spark, folder: str, expected: list[tuple]) -> None:
     assert keys == sorted(keys)
 
 
-@pytest.mark.parametrize("name, by_word, end_id", [(queries.WORD_TOKENIZER, True, 1), ("byte_bpe_50k.json", False, 70_000)])
+@pytest.mark.parametrize(
+    "name, by_word, end_id", [(queries.WORD_TOKENIZER, True, 1), ("byte_bpe_50k.json", False, 70_000)]
+)
 def test_odd_rows_come_back_in_order(spark, odd_docs, tmp_path, name, by_word, end_id):
     write_token_files(odd_docs, str(tmp_path), queries.tokenizer_path(name), end_id=end_id, by_word=by_word)
     assert_holds(spark, str(tmp_path), encoded(queries.tokenizer_path(name), odd_rows(), end_id))
@@ -57,7 +59,8 @@ def test_only_requested_documents_are_decompressed(spark, tmp_path, word_file):
     expected = encoded(word_file, rows, 1)
     write_token_files(documents(spark, rows), str(tmp_path), word_file, end_id=1, by_word=True)
     files = sorted(tmp_path.glob("*.zst"))
-    everything = zstandard.ZstdDecompressor().stream_reader(b"".join(it.read_bytes() for it in files), read_across_frames=True)
+    joined = b"".join(file.read_bytes() for file in files)
+    everything = zstandard.ZstdDecompressor().stream_reader(joined, read_across_frames=True)
     assert np.frombuffer(everything.read(), "<u2").tolist() == [token for _, ids in expected for token in ids]
 
     damaged = bytearray(files[0].read_bytes())
