@@ -33,7 +33,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the sources the weights 1, 2, 3, 1, ...: a document is left out, or stands up to three times under its id."""
+    """Give the sources the weights 1, 2, 3, 1, ...: a document is left out, or stands up to three times."""
     return mix(docs, cycling_weights(docs))
 
 
