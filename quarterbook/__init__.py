@@ -3,4 +3,4 @@
 `quarterbook.plans` holds the runnable jobs; the other packages hold the parts they are made of.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

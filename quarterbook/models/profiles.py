@@ -34,5 +34,6 @@ def share_vectors(spending: DataFrame) -> DataFrame:
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """Spark has no function that makes a sparse vector, but reads one from its fields."""
-    fields = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    fields = F.struct(*(part.alias(name) for name, part in parts.items()))
     return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]

@@ -47,15 +47,15 @@ def answer_searches(requests: DataFrame, operators: DataFrame) -> DataFrame:
 
 
 def _ranged_texts(operators: DataFrame) -> DataFrame:
-    """The listed operators' lower-case texts, the `length` of the longer one, and their `range`, which rises with the key.
+    """The listed operators' lower-case texts, the `length` of the longer one, and a `range` that rises with the key.
 
     There are about as many ranges as operators in each, so neither a term's counts nor a range's hits are many.
     """
     texts = listed(operators).select("registro_ans", *(F.lower(name).alias(name) for name in _SEARCHED))
     tasks, width = shuffle_partitions(operators.sparkSession), math.isqrt(operators.count()) + 1
     ordered = texts.repartitionByRange(tasks, "registro_ans").sortWithinPartitions("registro_ans")
-    columns = {"length": F.greatest(*map(F.length, _SEARCHED)), "range": F.expr(f"monotonically_increasing_id() div {width}")}
-    return materialize(ordered.withColumns(columns), "texts")
+    ranged = ordered.withColumn("range", F.expr(f"monotonically_increasing_id() div {width}"))
+    return materialize(ranged.withColumn("length", F.greatest(*map(F.length, _SEARCHED))), "texts")
 
 
 def _cut_pages(pages: DataFrame, texts: DataFrame) -> DataFrame:
@@ -70,18 +70,21 @@ def _cut_pages(pages: DataFrame, texts: DataFrame) -> DataFrame:
     # The hits `first` to `last` of a range, counted from 1, are on the page. The first range stays to carry the total.
     start, first, last = F.col("offset") - F.col("before"), F.col("first"), F.col("last")
     located = lookup_join(pages.distinct(), counts.withColumns(sums), ["term"], repeats=True)
-    located = located.withColumns({"first": F.greatest(start + 1, F.lit(1)), "last": F.least(start + F.col("size"), hits)})
+    located = located.withColumn("first", F.greatest(start + 1, F.lit(1)))
+    located = located.withColumn("last", F.least(start + F.col("size"), hits))
     parts = materialize(located.where((first <= last) | (F.col("before") == 0)), "parts")
 
     wanted = parts.where(first <= last).select(*anchors.columns, "range").distinct()
     long_enough = lookup_join(texts, wanted.where(by_length), ["range"], repeats=True).where("length >= length(term)")
     fetched = _gram_hits(postings, wanted.where(~by_length), ["gram", "range"])
     fetched = fetched.unionByName(long_enough, allowMissingColumns=True).select("term", "range", "registro_ans")
-    numbered = fetched.withColumn("number", F.row_number().over(Window.partitionBy("term", "range").orderBy("registro_ans")))
+    in_range = Window.partitionBy("term", "range").orderBy("registro_ans")
+    numbered = fetched.withColumn("number", F.row_number().over(in_range))
 
     slots = parts.withColumn("number", F.explode_outer(F.when(first <= last, F.sequence(first, last))))
     keys = F.array_join(F.sort_array(F.collect_list("registro_ans")).cast("array<string>"), ",")
-    return slots.join(numbered, ["term", "range", "number"], "left").groupBy(*_PAGE, "total").agg(keys.alias("page_keys"))
+    filled = slots.join(numbered, ["term", "range", "number"], "left")
+    return filled.groupBy(*_PAGE, "total").agg(keys.alias("page_keys"))
 
 
 def _length_counts(terms: DataFrame, texts: DataFrame) -> DataFrame:
@@ -102,14 +105,16 @@ def _gram_index(terms: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFram
     """
     runs = terms.select("term", F.explode(literal_runs(F.col("term"))).alias("text"))
     longest = F.coalesce(*(F.when(F.length("text") >= width, width) for width in reversed(_GRAM_LENGTHS)))
-    grams = materialize(_with_grams(runs.withColumn("width", longest)).select("term", "width", "gram").distinct(), "grams")
+    grams = _with_grams(runs.withColumn("width", longest)).select("term", "width", "gram")
+    grams = materialize(grams.distinct(), "grams")
 
     widths = grams.agg(F.collect_set("width")).scalar()
     joined = texts.withColumns({"text": F.concat_ws(" ", *_SEARCHED), "widths": widths})
     all_grams = _with_grams(joined.withColumn("width", F.explode("widths"))).select("registro_ans", "gram")
     shared = lookup_join(all_grams, grams.select("gram").distinct(), ["gram"], "left_semi")
     lists = shared.groupBy("registro_ans").agg(F.collect_set("gram").alias("grams"))
-    postings = materialize(texts.join(lists, "registro_ans"), "postings").withColumn("gram", F.explode("grams")).drop("grams")
+    stored = materialize(texts.join(lists, "registro_ans"), "postings")
+    postings = stored.select(*texts.columns, F.explode("grams").alias("gram"))
 
     frequencies = postings.groupBy("gram").agg(F.count("*").alias("operators"))
     rarest = F.min(F.struct(F.coalesce("operators", F.lit(0)), "gram"))["gram"].alias("gram")

@@ -53,7 +53,8 @@ def enriched_expense_rows(enriched: DataFrame, operators: DataFrame) -> DataFram
     """The same from lines that are already enriched."""
     lines = lookup_join(enriched, operators.select("registro_ans"), ["registro_ans"], "left_semi")
     listing = F.coalesce("registry_row_no", F.lit(0))
-    return _with_ids(lines, listing, enriched.agg(F.try_add(F.try_subtract(F.max(listing), F.min(listing)), F.lit(1))).scalar())
+    span = enriched.agg(F.try_add(F.try_subtract(F.max(listing), F.min(listing)), F.lit(1)))
+    return _with_ids(lines, listing, span.scalar())
 
 
 def _with_ids(lines: DataFrame, copy: Column, copies: Column) -> DataFrame:

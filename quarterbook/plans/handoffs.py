@@ -85,9 +85,9 @@ def run_stages_from_csv(spark: SparkSession, data_dir: str, *, output: str | Non
     summarize_from_csv(spark, data_dir, enriched_csv=enriched, output=workspace.root)
     expenses = load_from_csv(spark, data_dir, enriched_csv=enriched, summary_csv=summary, output=workspace.root)
 
-    faults = invalid_line_counts(read_csv(spark, validated, "registro_ans string, conta string, status_validacao string"))
+    tagged = read_csv(spark, validated, "registro_ans string, conta string, status_validacao string")
     accounts = (
-        expenses.unionByName(faults, allowMissingColumns=True)
+        expenses.unionByName(invalid_line_counts(tagged), allowMissingColumns=True)
         .groupBy("registro_ans", "conta")
         .agg(
             F.count("id").alias("line_count"),

@@ -1,7 +1,8 @@
 -- Each hand-off turns empty text into null. For a line's own fields, doing so after enrichment comes to the same.
 WITH named_lines AS (
     SELECT * REPLACE (
-        nullif(cnpj, '') AS cnpj, nullif(razao_social, '') AS razao_social, nullif(uf, '') AS uf, nullif(conta, '') AS conta
+        nullif(cnpj, '') AS cnpj, nullif(razao_social, '') AS razao_social, nullif(uf, '') AS uf,
+        nullif(conta, '') AS conta
     )
     FROM {{enriched_lines}}
 ), operators AS (

@@ -101,7 +101,7 @@ def export_summary(totals: DataFrame, workspace: Workspace) -> DataFrame:
 def reload_tables(
     consolidated: DataFrame, registry: DataFrame, totals: DataFrame, frequent: FrequentKeys, workspace: Workspace
 ) -> None:
-    """Replace the serving tables from the lines, their stored enriched `totals` and the operators `frequent` in those."""
+    """Replace the serving tables from the lines, their stored enriched `totals` and their `frequent` operators."""
     publish_tables(
         workspace,
         violations=constraints.violations(registry, consolidated, frequent),

@@ -19,7 +19,7 @@ URL_SETTING = "spark.quarterbook.database.url"
 
 _TEXT = {name: f"VARCHAR({width})" for name, width in schemas.TEXT_WIDTHS.items()}
 
-# Each table's columns and SQL types, operators before the lines that point to them. The first column is the primary key.
+# Each table's columns and SQL types, its primary key first. Operators come before the lines that point to them.
 TABLES = {
     "operadoras": {"registro_ans": "BIGINT", **{name: _TEXT[name] for name in schemas.OPERATOR_ATTRIBUTES}},
     "despesas": {

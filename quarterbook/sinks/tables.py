@@ -112,7 +112,8 @@ class KeyedTable(Table):
         if len(self.live_versions()) == 1:
             return history
         version = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
-        return history.groupBy(*self.keys).agg(F.max_by(F.struct(*history.columns), version).alias("row")).select("row.*")
+        newest = F.max_by(F.struct(*history.columns), version)
+        return history.groupBy(*self.keys).agg(newest.alias("row")).select("row.*")
 
     def _show(self, live: dict[str, str]) -> None:
         super()._show({name: folder for name, folder in live.items() if name.endswith("full")})

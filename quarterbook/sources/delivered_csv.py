@@ -18,9 +18,10 @@ def find_csv(spark: SparkSession, path: str, schema: str, optional: Collection[s
     unchanged, but empty text is null. An `optional` column may be absent, and an absent `row_no` follows the order of
     the records. Any other missing column, and a value that does not fit its declared type, fails the job.
     """
+    files = f"{path}/*.{{csv,csv.gz}}" if storage.is_folder(spark, path) else path
     if (delivery := Delivery(spark, path)).exists():
         files = delivery.live_versions()
-    elif not storage.matches_any(spark, files := f"{path}/*.{{csv,csv.gz}}" if storage.is_folder(spark, path) else path):
+    elif not storage.matches_any(spark, files):
         return None
     text = spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(files)
 

@@ -61,7 +61,8 @@ def _listing(spark: SparkSession, folder: str, pattern: str, recursive: bool) ->
     if not storage.is_folder(spark, folder):
         raise MissingInputError(f"there is no folder {folder}")
     root = storage.qualified(spark, folder)
-    files = {name: entry for name, entry in list_files(root, recursive=recursive) if fnmatchcase(entry.base_name, pattern)}
+    entries = list_files(root, recursive=recursive)
+    files = {name: entry for name, entry in entries if fnmatchcase(entry.base_name, pattern)}
     total = sum(entry.size + _OPEN_COST_BYTES for entry in files.values())
     share = min(total // spark.sparkContext.defaultParallelism, _TASK_BYTES)
     rows, task, filled = [], 0, 0

@@ -65,12 +65,13 @@ def test_ids_are_unique_and_do_not_depend_on_partitioning(spark, awkward_dir, tm
 
 def test_merges_can_read_the_tables_that_they_replace(spark, awkward_dir, tmp_path):
     workspace = Workspace(spark, str(tmp_path))
-    for table, rows in zip((workspace.expenses, workspace.operators), inputs.expenses_and_operators(spark, awkward_dir)):
-        table.replace(rows)
+    expenses, operators = inputs.expenses_and_operators(spark, awkward_dir)
+    workspace.expenses.replace(expenses)
+    workspace.operators.replace(operators)
     for name in ("registry_rows", "staged_lines"):
-        shutil.copy(f"{awkward_dir}/{name}.parquet", tmp_path)
-    assert_matches_statement(loading.merge_late_statements(spark, workspace.root, output=workspace.root), "merge_late_statements", awkward_dir)
-    assert_matches_statement(loading.upsert_operators(spark, workspace.root, output=workspace.root), "upsert_operators", awkward_dir)
+        shutil.copytree(f"{awkward_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    for job in (loading.merge_late_statements, loading.upsert_operators):
+        assert_matches_statement(job(spark, workspace.root, output=workspace.root), job.__name__, awkward_dir)
 
 
 def test_a_deduplicated_registry_multiplies_no_lines(spark, awkward_dir):

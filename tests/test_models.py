@@ -137,7 +137,7 @@ def test_fewer_profiles_than_segments(spark, tmp_path):
 
 @pytest.mark.parametrize("operators", [1, 3])
 def test_few_operators_over_several_groups(spark, tmp_path, operators):
-    lines = [(0, key, None, None, f"40{group}", "", str(1 + key * group)) for key in range(operators) for group in range(5)]
+    lines = [(0, key, None, None, f"40{at}", "", str(1 + key * at)) for key in range(operators) for at in range(5)]
     assert_sound_segments(spark, write_tables(tmp_path, despesas=lines), operators)
 
 
@@ -152,5 +152,6 @@ def test_every_account_group_has_its_own_dimension(spark, tmp_path):
 def test_segments_settle_although_profiles_hardly_differ(spark, tmp_path):
     draw = random.Random(0)
     lines = [(0, key, None, None, "411", "", "1000000") for key in range(1000)]
-    lines += [(0, key, None, None, f"5{group:02d}", "", str(draw.randint(1, 999))) for key in range(1000) for group in range(12)]
+    for group in range(500, 512):
+        lines += [(0, key, None, None, str(group), "", str(draw.randint(1, 999))) for key in range(1000)]
     assert_sound_segments(spark, write_tables(tmp_path, despesas=lines), 6)

@@ -28,7 +28,11 @@ def snapshot(day: str, *rows: str) -> tuple:
 
 
 TABLES = {
-    "operadoras": [(1, "1234567000195", "ALFA", "Grupo", "SP"), (2, "22", "BETA", "Odonto", "SP"), (3, "22", "GAMA", "Grupo", "RJ")],
+    "operadoras": [
+        (1, "1234567000195", "ALFA", "Grupo", "SP"),
+        (2, "22", "BETA", "Odonto", "SP"),
+        (3, "22", "GAMA", "Grupo", "RJ"),
+    ],
     "despesas": [
         (1, 1, "2024-10-01", 2024, "411", "EVENTOS", "400"),
         (2, 1, "2025-01-01", 2025, "411", "EVENTOS", "100"),
@@ -40,7 +44,13 @@ TABLES = {
     "ledger_lines": [
         *ledger_file("old.csv", NOON, ("1", "31", "900"), ("1", "41", "100"), ("2", "411", "30")),
         *ledger_file(
-            "new.csv", NOON + DAY, ("1", "31", "300"), ("1", "41", "205"), ("1", "411", "150"), ("1", "411", "150"), ("1", "412", "50")
+            "new.csv",
+            NOON + DAY,
+            ("1", "31", "300"),
+            ("1", "41", "205"),
+            ("1", "411", "150"),
+            ("1", "411", "150"),
+            ("1", "412", "50"),
         ),
     ],
     "staged_lines": [
@@ -70,7 +80,10 @@ TABLES = {
 }
 
 EXPECTED = {
-    "claims_ratio": ["1|2025-01-01|raw/a.zip|new.csv|300.00|200.00|66.67", "2|2025-01-01|raw/a.zip|old.csv|0.00|30.00|None"],
+    "claims_ratio": [
+        "1|2025-01-01|raw/a.zip|new.csv|300.00|200.00|66.67",
+        "2|2025-01-01|raw/a.zip|old.csv|0.00|30.00|None",
+    ],
     "lost_leaf_lines": ["raw/a.zip|old.csv|2|1|41|100.00"],
     "parent_subtotal_check": ["raw/a.zip|new.csv|1|41|205.00|200.00|2|5.00"],
     "ledger_drop_funnel": ["raw/a.zip|old.csv|3|1|0|0|0|0|2|930.00", "raw/a.zip|new.csv|5|1|0|0|0|0|4|650.00"],
@@ -160,7 +173,12 @@ def test_a_copy_in_another_quarter_counts_again(spark, data_dir):
 def test_an_operator_that_returns_gets_a_new_version(spark, data_dir, tmp_path):
     JOBS["point_in_time_expenses"](spark, data_dir, output=str(tmp_path))
     history = Workspace(spark, str(tmp_path)).registry_history.read().select("registro_ans", "valid_from", "valid_to")
-    assert shown(history) == ["1|2025-09-01|2025-10-01", "1|2025-10-01|None", "2|2025-09-01|2025-10-01", "2|2025-11-01|None"]
+    assert shown(history) == [
+        "1|2025-09-01|2025-10-01",
+        "1|2025-10-01|None",
+        "2|2025-09-01|2025-10-01",
+        "2|2025-11-01|None",
+    ]
 
 
 def test_documents_are_found_by_tax_id_and_page(spark, data_dir, tmp_path):

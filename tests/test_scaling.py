@@ -65,7 +65,7 @@ def test_salting_splits_a_key_that_lies_in_one_partition(spark, lookup, as_if_la
 
 
 def test_a_lookup_that_compresses_well_is_judged_by_its_real_size(spark, skewed):
-    bulky = materialize(spark.range(3000).select(F.col("id").alias("key"), F.repeat(F.lit("x"), 10_000).alias("text")), "bulky")
+    bulky = materialize(spark.range(3000).selectExpr("id AS key", "repeat('x', 10000) AS text"), "bulky")
     assert estimated_bytes(bulky) < broadcast_threshold(spark)
     assert "SortMergeJoin" in plan_of(lookup_join(skewed, bulky, ["key"]))
 

@@ -94,7 +94,8 @@ def test_an_endless_record_rejects_its_member_and_no_other(spark, tmp_path, monk
     data_dir = archives_dir(tmp_path, all=zipped(*members.items()))
     rejects = rows_of(ingest.ingest_rejects(spark, data_dir).select("member_name", "reason"))
     assert sorted(rejects) == sorted((name, "BAD_MEMBER") for name in members if name != "sound.csv")
-    assert Counter(row.descricao for row in ingest.archive_lines(spark, data_dir).collect()) == {"EVENTOS": 200, long_text: 1}
+    descriptions = Counter(row.descricao for row in ingest.archive_lines(spark, data_dir).collect())
+    assert descriptions == {"EVENTOS": 200, long_text: 1}
 
 
 def test_an_open_quote_is_scanned_once():
@@ -112,7 +113,8 @@ def test_a_folder_tree_gives_what_the_table_gives(spark, sample_dir, tmp_path):
         file.write_bytes(row.file_bytes)
     for job in (ingest.archive_lines, ingest.ingest_rejects):
         found = job(spark, "", archive_dir=str(tmp_path / "tree"))
-        assert_matches_statement(found.withColumn("archive_path", F.substr("archive_path", F.lit(6))), job.__name__, sample_dir)
+        as_in_table = found.withColumn("archive_path", F.regexp_replace("archive_path", "^tree/", ""))
+        assert_matches_statement(as_in_table, job.__name__, sample_dir)
 
 
 def test_no_file_name_hides_an_archive(spark, tmp_path):
