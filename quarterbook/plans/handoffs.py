@@ -14,6 +14,7 @@ from quarterbook.operators.registry import require_rows
 from quarterbook.operators.summary import GROUP
 from quarterbook.operators.validation import invalid_line_counts
 from quarterbook.plans import stages
+from quarterbook.scaling.concurrency import side_by_side
 from quarterbook.scaling.joins import lookup_join
 from quarterbook.sources.delivered_csv import find_csv, read_csv
 from quarterbook.sources.tables import read_table
@@ -61,7 +62,7 @@ def load_from_csv(
     summary = find_csv(spark, summary_csv, schemas.SUMMARY) if summary_csv else None
     stages.publish_tables(
         workspace,
-        violations=constraints.overlong_cells(enriched, "enriched_lines"),
+        violations=lambda: constraints.overlong_cells(enriched, "enriched_lines"),
         operators=serving.operator_rows(enriched),
         expenses_of=lambda operators: serving.enriched_expense_rows(enriched, operators),
         summary=small_table(spark, [], schemas.SUMMARY) if summary is None else summary,
@@ -80,8 +81,11 @@ def run_stages_from_csv(spark: SparkSession, data_dir: str, *, output: str | Non
         workspace.delivery(name).root for name in ("consolidated", "validated", "enriched", "summary")
     )
     workspace.delivery("consolidated").write_csv(read_table(spark, data_dir, "consolidated_lines"))
-    validate_from_csv(spark, data_dir, consolidated_csv=consolidated, output=workspace.root)
-    enrich_from_csv(spark, data_dir, consolidated_csv=consolidated, output=workspace.root)
+    side_by_side(
+        spark,
+        lambda: validate_from_csv(spark, data_dir, consolidated_csv=consolidated, output=workspace.root),
+        lambda: enrich_from_csv(spark, data_dir, consolidated_csv=consolidated, output=workspace.root),
+    )
     summarize_from_csv(spark, data_dir, enriched_csv=enriched, output=workspace.root)
     expenses = load_from_csv(spark, data_dir, enriched_csv=enriched, summary_csv=summary, output=workspace.root)
 

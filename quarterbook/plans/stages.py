@@ -17,11 +17,12 @@ from quarterbook.operators.quarters import newest_quarters, with_filed_quarter
 from quarterbook.operators.registry import numbered_rows, require_rows
 from quarterbook.operators.summary import ranked_summary
 from quarterbook.operators.validation import validate
+from quarterbook.scaling.concurrency import side_by_side
 from quarterbook.scaling.skew import FrequentKeys
 from quarterbook.sources import archives as archive_source
 from quarterbook.sources import registry_files
 from quarterbook.sources.staged_files import read_staged_folder
-from quarterbook.storage import materialize
+from quarterbook.storage import materialize, release
 from quarterbook.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -36,18 +37,30 @@ def land(archives: DataFrame, workspace: Workspace, as_of: datetime.date, quarte
 def stage_archives(archives: DataFrame, workspace: Workspace, keywords: Sequence[str] = KEYWORDS) -> DataFrame:
     """Replace the staged lines and the rejects. The archives are unpacked once, however often the rules look."""
     unpacked = materialize(archive_source.unpack(archives), "unpacked")
-    ledger = archive_source.lines_of(unpacked)
-    staged = workspace.staged.replace(extraction.expense_lines(ledger, extraction.account_census(ledger), keywords))
-    workspace.ingest_rejects.replace(archive_source.rejects_of(unpacked))
+    ledger, rejects = archive_source.lines_of(unpacked), archive_source.rejects_of(unpacked)
+    staged = _stage(ledger, lambda census: rejects, workspace, keywords)
+    release(unpacked)
     return staged
 
 
 def stage_ledger(ledger: DataFrame, workspace: Workspace, keywords: Sequence[str] = KEYWORDS) -> DataFrame:
     """Replace the staged lines and the rejects, from lines that are already unpacked."""
+    return _stage(ledger, extraction.members_without_period, workspace, keywords)
+
+
+def _stage(
+    ledger: DataFrame, rejects_of: Callable[[DataFrame], DataFrame], workspace: Workspace, keywords: Sequence[str]
+) -> DataFrame:
     census = extraction.account_census(ledger)
-    staged = workspace.staged.replace(extraction.expense_lines(ledger, census, keywords))
-    workspace.ingest_rejects.replace(extraction.members_without_period(census))
-    return staged
+    lines, rejects = side_by_side(
+        workspace.spark,
+        lambda: workspace.staged.draft(extraction.expense_lines(ledger, census, keywords)),
+        lambda: workspace.ingest_rejects.draft(rejects_of(census)),
+    )
+    workspace.staged.publish(lines)
+    workspace.ingest_rejects.publish(rejects)
+    release(census)
+    return workspace.staged.read()
 
 
 def scan_staging_folder(folder: str, workspace: Workspace) -> DataFrame:
@@ -104,7 +117,7 @@ def reload_tables(
     """Replace the serving tables from the lines, their stored enriched `totals` and their `frequent` operators."""
     publish_tables(
         workspace,
-        violations=constraints.violations(registry, consolidated, frequent),
+        violations=lambda: constraints.violations(registry, consolidated, frequent),
         operators=serving.operator_rows(totals),
         expenses_of=lambda operators: serving.expense_rows(consolidated, registry, operators, frequent),
         summary=serving.summary_rows(totals),
@@ -114,7 +127,7 @@ def reload_tables(
 def publish_tables(
     workspace: Workspace,
     *,
-    violations: DataFrame,
+    violations: Callable[[], DataFrame],
     operators: DataFrame,
     expenses_of: Callable[[DataFrame], DataFrame],
     summary: DataFrame,
@@ -123,13 +136,19 @@ def publish_tables(
 
     All three are written before the first is published, so input that turns out to be unreadable changes none.
     """
-    if not workspace.violations.replace(violations).isEmpty():
+
+    def draft_star() -> list[str]:
+        draft = workspace.operators.draft(operators)
+        return [draft, workspace.expenses.draft(expenses_of(workspace.operators.read_draft(draft)))]
+
+    is_sound, star_drafts, summary_draft = side_by_side(
+        workspace.spark,
+        lambda: workspace.violations.replace(violations()).isEmpty(),
+        draft_star,
+        lambda: workspace.summary.draft(summary),
+    )
+    if not is_sound:
         log.warning("some rows break the serving tables' constraints; see %s", workspace.violations.root)
-    operators_draft = workspace.operators.draft(operators)
-    drafts = {
-        workspace.operators: operators_draft,
-        workspace.expenses: workspace.expenses.draft(expenses_of(workspace.operators.read_draft(operators_draft))),
-        workspace.summary: workspace.summary.draft(summary),
-    }
-    for table, draft in drafts.items():
+    tables = (workspace.operators, workspace.expenses, workspace.summary)
+    for table, draft in zip(tables, (*star_drafts, summary_draft)):
         table.publish(draft)

@@ -1,5 +1,9 @@
 """The landing area: every archive taken in so far, byte for byte, divided by year and quarter."""
 
+import posixpath
+from functools import reduce
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +22,10 @@ class LandingArea(VersionedFolder):
     """
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.schema(_SCHEMA).option("basePath", self.root)
-        return reader.parquet(*self.live_versions()).drop("version")
+        """All archives held. After a stop, the newest version may not have been moved beside the others yet."""
+        by_place = groupby(self.live_versions(), posixpath.dirname)
+        parts = (self.spark.read.load(list(folders), "parquet", _SCHEMA, basePath=place) for place, folders in by_place)
+        return reduce(DataFrame.unionByName, parts).drop("version")
 
     def land(self, offered: DataFrame, quarters: Column) -> DataFrame:
         """Store the archives of `quarters` that are not held yet, and return all that are held of them.

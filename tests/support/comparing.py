@@ -1,10 +1,7 @@
 """Running the SQL statements in DuckDB, and comparing results as multisets of rows."""
 
-import io
 import json
 import math
-import threading
-from contextlib import redirect_stdout
 from functools import cache
 from pathlib import Path
 
@@ -16,8 +13,6 @@ from quarterbook.plans import sql
 from quarterbook.schemas import INPUT_TABLES
 from tests.support import plain_reading
 
-_PRINTING = threading.Lock()
-
 
 @cache
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -55,9 +50,8 @@ def shown(result: DataFrame) -> list[str]:
 
 
 def plan_of(frame: DataFrame) -> str:
-    with _PRINTING, redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    """What `explain("formatted")` prints. Catching the printout itself would not be safe among threads."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:

@@ -1,6 +1,5 @@
 """Watching what a job does besides returning a frame: the plans it writes, and the tables it scans."""
 
-import threading
 from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,13 +11,13 @@ from tests.support.comparing import plan_of
 
 
 @contextmanager
-def written_plans() -> Iterator[dict[int, list[str]]]:
-    """The plan of every frame that is written meanwhile, by the id of the thread that wrote it."""
+def written_plans() -> Iterator[dict[str | None, list[str]]]:
+    """The plan of every frame that is written meanwhile, by the Spark job group that wrote it."""
     plans = defaultdict(list)
 
     def watched(write):
         def note_and_write(writer: DataFrameWriter, *arguments, **options):
-            plans[threading.get_ident()].append(plan_of(writer._df))
+            plans[writer._spark.sparkContext.getLocalProperty("spark.jobGroup.id")].append(plan_of(writer._df))
             return write(writer, *arguments, **options)
 
         return note_and_write

@@ -1,6 +1,5 @@
 """Every job runs on three data sets, and returns what its SQL statement returns if it has one."""
 
-import threading
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -35,8 +34,9 @@ def runs(request, spark, data_dir) -> Iterator[dict[str, Future]]:
     """Plans and rows of each selected job of the class. Small jobs keep few cores busy, so they run side by side."""
 
     def run(name: str):
+        spark.sparkContext.setJobGroup(name, name)
         frame = JOBS[name](spark, data_dir)
-        return [*written.pop(threading.get_ident(), []), plan_of(frame)], frame.toArrow()
+        return [*written[name], plan_of(frame)], frame.toArrow()
 
     selected = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
     with changed_settings(spark, request.cls.settings), written_plans() as written, ThreadPoolExecutor(4) as pool:

@@ -138,9 +138,10 @@ def test_landing_adds_only_what_is_not_held(spark, tmp_path, monkeypatch):
         return shown(ingest.land_latest_quarters(spark, "", output=workspace.root, **options).select("quarter_label"))
 
     assert land("2025-09-30", 1) == ["2T2025"]
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(LandingArea, "publish", stop)
-        land("2026-12-31", 3)
+    for step in ("publish", "_show"):
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(LandingArea, step, stop)
+            land("2026-12-31", 3)
     assert land("2026-12-31", 3) == ["1T2025", "1T2025", "2T2025", "3T2025"]
     files = sorted(workspace.landing.read().inputFiles())
     assert land("2028-07-01", 3) == ["3T2025"]

@@ -66,6 +66,17 @@ TABLES = {
         snapshot("2025-10-01", "1;11;ALFA;Grupo;RJ"),
         snapshot("2025-11-01", "1;11;ALFA;Grupo;RJ", "2;22;BETA;Odonto;SP"),
     ],
+    "registry_rows": [
+        (1, "1", "11222333000100", "ALFA", "Grupo", "SP"),
+        (2, "01", "11222333000181", "ALFA", "Grupo", "RJ"),
+        (3, "2", "11.222.333/0001-81", "BETA", None, None),
+        (4, "x", None, "GAMA", None, "U" * 51),
+    ],
+    "consolidated_lines": [
+        (1, "1.0", "11222333000181", " ALFA", "2025-01-01", 2025, "10"),
+        (2, "2", None, None, "2025-01-01", 2025, "4"),
+        (3, "7", None, None, "2025-01-01", 2025, "1,5"),
+    ],
     "api_requests": [
         (1, NOON, "detail", "01.234.567/0001-95"),
         (2, NOON, "history", "01.234.567/0001-95"),
@@ -145,6 +156,54 @@ EXPECTED = {
         "2025-04-01|411|3|2|2|950.00",
         "2025-04-01|46|2|1|1|50.00",
     ],
+    "state_category_totals": [
+        "2024-10-01|STATE_CATEGORY|SP|Grupo|400.00|1|400.00",
+        "2024-10-01|STATE_CATEGORY|SP|Odonto|40.00|1|40.00",
+        "2024-10-01|CATEGORY|None|Grupo|400.00|1|400.00",
+        "2024-10-01|CATEGORY|None|Odonto|40.00|1|40.00",
+        "2024-10-01|STATE|SP|None|440.00|2|220.00",
+        "2024-10-01|ALL|None|None|440.00|2|220.00",
+        "2025-01-01|STATE_CATEGORY|SP|Grupo|100.00|1|100.00",
+        "2025-01-01|CATEGORY|None|Grupo|100.00|1|100.00",
+        "2025-01-01|STATE|SP|None|100.00|1|100.00",
+        "2025-01-01|ALL|None|None|100.00|1|100.00",
+        "2025-04-01|STATE_CATEGORY|SP|Grupo|250.00|1|250.00",
+        "2025-04-01|STATE_CATEGORY|SP|Odonto|750.00|1|750.00",
+        "2025-04-01|CATEGORY|None|Grupo|250.00|1|250.00",
+        "2025-04-01|CATEGORY|None|Odonto|750.00|1|750.00",
+        "2025-04-01|STATE|SP|None|1000.00|2|500.00",
+        "2025-04-01|ALL|None|None|1000.00|2|500.00",
+    ],
+    "formatted_expense_report": [
+        "1|2024-10-01|ALFA...|400.00|R$ 400,00",
+        "1|2025-01-01|ALFA...|100.00|R$ 100,00",
+        "1|2025-04-01|ALFA...|250.00|R$ 250,00",
+        "2|2024-10-01|BETA...|40.00|R$ 40,00",
+        "2|2025-04-01|BETA...|750.00|R$ 750,00",
+    ],
+    "tax_id_check": [
+        "1|CHECK_DIGIT|11222333000100|11222333000100",
+        "2|VALID|11222333000181|11222333000181",
+        "3|VALID|None|None",
+        "4|MISSING|None|None",
+    ],
+    "deduplicate_registry": ["1|2|11222333000181|ALFA|Grupo|RJ|True|2", "2|3|11.222.333/0001-81|BETA|None|None|True|1"],
+    "operator_identity_groups": ["1|1|2", "2|1|2"],
+    "tax_id_name_conflicts": ["11222333000181|ALFA|2|1|1", "11222333000181|BETA|2|0|1"],
+    "registry_match_audit": ["1|LISTED_TWICE|2|1|10.00|10.00", "7|NOT_LISTED|0|1|0.00|0.00"],
+    "summary_fact_reconciliation": [
+        "2025-01-01|True|True|2|1|20.00",
+        "2025-01-01|True|False|1|1|4.00",
+        "2025-01-01|False|False|1|1|0.00",
+    ],
+    "check_constraints": [
+        "registry_rows|1|registro_operadora|DUPLICATE_KEY",
+        "registry_rows|2|registro_operadora|DUPLICATE_KEY",
+        "registry_rows|4|registro_operadora|NULL_KEY",
+        "registry_rows|4|uf|TOO_LONG",
+        "consolidated_lines|3|registro_ans|ORPHAN",
+        "consolidated_lines|3|valor_despesas|NOT_A_NUMBER",
+    ],
     "missed_lookups": ["01.234.567/0001-95|1234567000195|1|2"],
     "point_in_time_expenses": [
         "1|2025-01-01|2025-09-01|2025-10-01|EARLY|11|ALFA|Grupo|SP|1|100.00",
@@ -170,6 +229,18 @@ def test_a_copy_in_another_quarter_counts_again(spark, data_dir):
     assert shown(found) == [f"raw/2025/Q1/a.zip|a.csv|3|2|{2 * len(STATEMENT)}"]
 
 
+def test_one_amount_among_fifteen_equal_ones_is_an_outlier(spark, tmp_path):
+    lines = [(key, 1, None, None, "411", None, "26" if key == 7 else "10") for key in range(16)]
+    # The mean is 11, and the deviation 4.
+    assert shown(JOBS["amount_outliers"](spark, write_tables(tmp_path, despesas=lines))) == ["7|1|None|411|26.00|3.75"]
+
+
+def test_names_a_slip_apart_are_paired_within_a_state(spark, tmp_path):
+    names = [("Alfa  Saúde", "SP"), ("ALFA SAÚDE", "SP"), ("ALFA SAUDE", "SP"), ("ALFA SAÚDE", "RJ"), ("BETA", "SP")]
+    data_dir = write_tables(tmp_path, operadoras=[(key, "1", name, None, uf) for key, (name, uf) in enumerate(names)])
+    assert shown(JOBS["similar_operator_names"](spark, data_dir)) == ["0|1|SP|0", "0|2|SP|1", "1|2|SP|1"]
+
+
 def test_an_operator_that_returns_gets_a_new_version(spark, data_dir, tmp_path):
     JOBS["point_in_time_expenses"](spark, data_dir, output=str(tmp_path))
     history = Workspace(spark, str(tmp_path)).registry_history.read().select("registro_ans", "valid_from", "valid_to")

@@ -3,6 +3,7 @@
 import itertools
 import random
 import statistics
+import threading
 from decimal import Decimal
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from quarterbook.operators.accounts import code_lengths, mark_leaves
 from quarterbook.operators.moments import summed_moments, with_moments, with_statistics
 from quarterbook.scaling.components import lowest_connected
+from quarterbook.scaling.concurrency import side_by_side
 from quarterbook.scaling.edit_distance import close_pairs
 from quarterbook.scaling.joins import lookup_join
 from quarterbook.scaling.ranking import with_position
@@ -89,6 +91,14 @@ def test_per_group_treats_frequent_and_ordinary_groups_alike(skewed):
     assert_same_rows(rows_of(per_group(rows, ["key"], distinct_parts, frequent)), rows_of(distinct_parts(rows)))
 
 
+def test_actions_run_side_by_side_and_all_end_before_a_failure_is_raised(spark):
+    meeting, ended = threading.Barrier(2, timeout=30), []
+    assert sorted(side_by_side(spark, meeting.wait, meeting.wait)) == [0, 1]
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, lambda: ended.append(spark.range(5).count()))
+    assert ended == [5]
+
+
 def test_positions_run_through_all_partitions(spark, as_if_large):
     rows = spark.range(0, 3000, numPartitions=5).withColumn("size", F.greatest(F.col("id") * 7919 % 900, F.lit(300)))
     numbered = with_position(rows, F.desc("size"), "id")
