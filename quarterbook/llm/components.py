@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.llm.words import run_starts
 from quarterbook.scaling.joins import lookup_join
-from quarterbook.storage import materialize
+from quarterbook.storage import materialize, release
 
 _EDGES_IN_MEMORY = 1_000_000
 
@@ -32,9 +32,12 @@ def component_roots(edges: DataFrame) -> DataFrame:
     In each pass every task replaces its share of the edges by stars, and every node then moves on to its root's root.
     Edges are dealt out by their higher end, so the centre of a large star is no hot key.
     """
+    earlier = []
     while True:
         dealt = edges.repartition("node").sortWithinPartitions("node")
         edges = materialize(dealt.mapInArrow(_as_stars, "node long, root long").distinct(), "edges")
+        release(*earlier)
+        earlier = [edges]
         ends = edges.select(F.posexplode(F.array("root", "node")).alias("has_root", "end"))
         degrees = ends.groupBy("end").agg(F.max("has_root").alias("has_root"), F.count("*").alias("degree"))
         if degrees.where("has_root = 1 and degree > 1").isEmpty():

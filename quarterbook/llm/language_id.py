@@ -5,7 +5,7 @@ a family sees only its two languages, so all its weights serve to tell these rel
 """
 
 from collections import defaultdict
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from itertools import combinations
 
