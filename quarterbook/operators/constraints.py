@@ -15,7 +15,6 @@ from quarterbook.schemas import TEXT_WIDTHS
 
 def violations(registry: DataFrame, consolidated: DataFrame, frequent: FrequentKeys | None = None) -> DataFrame:
     """One row per offending cell: its `table_name`, `row_no` and `column_name`, and the `rule` it breaks."""
-    listed = rows_per_key(registry)
     key, matches, amount = F.col("registro_ans"), F.col("registry_matches"), F.col("valor_despesas").cast("string")
 
     registry_rules = {"registro_operadora": F.when(key.isNull(), "NULL_KEY").when(matches > 1, "DUPLICATE_KEY")}
@@ -27,8 +26,8 @@ def violations(registry: DataFrame, consolidated: DataFrame, frequent: FrequentK
     }
     # A line's own tax id and name are not loaded with it, so their widths are no concern.
     lines = consolidated.drop("cnpj", "razao_social").withColumn("registro_ans", operator_key(key.cast("string")))
-    return _broken_rules(with_key(registry), "registry_rows", listed, registry_rules).unionByName(
-        _broken_rules(lines, "consolidated_lines", listed, line_rules, frequent)
+    return _broken_rules(with_key(registry), "registry_rows", registry, registry_rules).unionByName(
+        _broken_rules(lines, "consolidated_lines", registry, line_rules, frequent)
     )
 
 
@@ -44,12 +43,13 @@ def _width_rules(rows: DataFrame) -> dict[str, Column]:
 
 
 def _broken_rules(
-    rows: DataFrame, table_name: str, listed: DataFrame, rules: dict[str, Column], frequent: FrequentKeys | None = None
+    rows: DataFrame, table: str, registry: DataFrame, rules: dict[str, Column], frequent: FrequentKeys | None = None
 ) -> DataFrame:
     # Widths are judged before the join, so that the long texts themselves are never shuffled.
     widths = _width_rules(rows)
-    judged = lookup_join(rows.withColumns(widths), listed, ["registro_ans"], "left", frequent=frequent)
-    return _cells(judged.withColumns(rules), table_name, rules | widths)
+    measured, listed = rows.withColumns(widths), rows_per_key(registry)
+    judged = lookup_join(measured, listed, ["registro_ans"], "left", frequent=frequent, part_of=registry)
+    return _cells(judged.withColumns(rules), table, rules | widths)
 
 
 def _cells(judged: DataFrame, table_name: str, columns: Iterable[str]) -> DataFrame:

@@ -69,7 +69,9 @@ def _join_registry(
     """The registry's word counts; a line's own tax id and name only fill its gaps."""
     renamed = {name: f"registry_{name}" for name in ("row_no", "cnpj", "razao_social")}
     listings = keyed_rows(registry).select("registro_ans", *renamed, "modalidade", "uf").withColumnsRenamed(renamed)
-    joined = lookup_join(rows, listings, ["registro_ans"], "left", repeats=True, frequent=frequent, costly=costly)
+    joined = lookup_join(
+        rows, listings, ["registro_ans"], "left", repeats=True, frequent=frequent, costly=costly, part_of=registry
+    )
     return joined.withColumns(
         {
             "cnpj": F.coalesce("registry_cnpj", "cnpj"),

@@ -6,11 +6,12 @@ tells in which ranges a page lies. Then the hits of those ranges alone are fetch
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions.search_terms import is_literal, is_wildcards_only, literal_runs, term_pattern
 from quarterbook.operators.search import DEFAULT_PAGE_SIZE, listed
+from quarterbook.scaling.concurrency import side_by_side
 from quarterbook.scaling.joins import lookup_join
 from quarterbook.scaling.sizes import shuffle_partitions
 from quarterbook.storage import materialize
@@ -29,15 +30,17 @@ def answer_searches(requests: DataFrame, operators: DataFrame) -> DataFrame:
     """
     term = F.lower(F.coalesce("search_term", F.lit("")))
     size = F.coalesce("page_size", F.lit(DEFAULT_PAGE_SIZE)).cast("bigint")
-    asked = requests.select(
+    parsed = requests.select(
         "request_id",
         F.when(is_wildcards_only(term), F.replace(term, F.lit("%"))).otherwise(term).alias("term"),
         ((F.coalesce("page_no", F.lit(1)).cast("bigint") - 1) * size).alias("offset"),
         size.alias("size"),
     )
-    asked = materialize(asked.distinct(), "requests")
+    asked, texts = side_by_side(
+        requests.sparkSession, lambda: materialize(parsed.distinct(), "requests"), lambda: _ranged_texts(operators)
+    )
     well_formed = (F.col("offset") >= 0) & (F.col("size") >= 0)
-    answers = materialize(_cut_pages(asked.where(well_formed).select(*_PAGE), _ranged_texts(operators)), "pages")
+    answers = materialize(_cut_pages(asked.where(well_formed).select(*_PAGE), texts), "pages")
     return lookup_join(asked, answers, _PAGE, "left").select(
         "request_id",
         F.when(well_formed, "OK").otherwise("BAD_PAGING").alias("status"),
@@ -62,22 +65,26 @@ def _cut_pages(pages: DataFrame, texts: DataFrame) -> DataFrame:
     """`total` and `page_keys` for the distinct pages whose term has hits."""
     terms, by_length = pages.select("term").distinct(), is_wildcards_only(F.col("term"))
     postings, anchors = _gram_index(terms.where(~by_length), texts)
-    counts = _gram_hits(postings, anchors, ["gram"]).groupBy(*anchors.columns, "range").agg(F.count("*").alias("hits"))
+    candidates = lookup_join(postings, anchors, ["gram"], repeats=True)
+    counts = candidates.where(_contains_term()).groupBy(*anchors.columns, "range").agg(F.count("*").alias("hits"))
     counts = counts.unionByName(_length_counts(terms.where(by_length), texts), allowMissingColumns=True)
     of_term, hits = Window.partitionBy("term"), F.col("hits")
-    sums = {"total": F.sum(hits).over(of_term), "before": F.sum(hits).over(of_term.orderBy("range")) - hits}
+    running = counts.withColumns(
+        {"total": F.sum(hits).over(of_term), "before": F.sum(hits).over(of_term.orderBy("range")) - hits}
+    )
 
     # The hits `first` to `last` of a range, counted from 1, are on the page. The first range stays to carry the total.
     start, first, last = F.col("offset") - F.col("before"), F.col("first"), F.col("last")
-    located = lookup_join(pages.distinct(), counts.withColumns(sums), ["term"], repeats=True)
+    located = lookup_join(running, pages.distinct(), ["term"], repeats=True, costly=True, part_of=pages)
     located = located.withColumn("first", F.greatest(start + 1, F.lit(1)))
     located = located.withColumn("last", F.least(start + F.col("size"), hits))
     parts = materialize(located.where((first <= last) | (F.col("before") == 0)), "parts")
 
     wanted = parts.where(first <= last).select(*anchors.columns, "range").distinct()
-    long_enough = lookup_join(texts, wanted.where(by_length), ["range"], repeats=True).where("length >= length(term)")
-    fetched = _gram_hits(postings, wanted.where(~by_length), ["gram", "range"])
-    fetched = fetched.unionByName(long_enough, allowMissingColumns=True).select("term", "range", "registro_ans")
+    by_range = lookup_join(texts, wanted.where(by_length), ["range"], repeats=True, part_of=parts)
+    by_gram = lookup_join(postings, wanted.where(~by_length), ["gram", "range"], repeats=True, part_of=parts)
+    hit = ["term", "range", "registro_ans"]
+    fetched = by_gram.where(_contains_term()).select(*hit).union(by_range.where("length >= length(term)").select(*hit))
     in_range = Window.partitionBy("term", "range").orderBy("registro_ans")
     numbered = fetched.withColumn("number", F.row_number().over(in_range))
 
@@ -111,14 +118,14 @@ def _gram_index(terms: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFram
     widths = grams.agg(F.collect_set("width")).scalar()
     joined = texts.withColumns({"text": F.concat_ws(" ", *_SEARCHED), "widths": widths})
     all_grams = _with_grams(joined.withColumn("width", F.explode("widths"))).select("registro_ans", "gram")
-    shared = lookup_join(all_grams, grams.select("gram").distinct(), ["gram"], "left_semi")
+    shared = lookup_join(all_grams, grams.select("gram").distinct(), ["gram"], "left_semi", part_of=grams)
     lists = shared.groupBy("registro_ans").agg(F.collect_set("gram").alias("grams"))
     stored = materialize(texts.join(lists, "registro_ans"), "postings")
     postings = stored.select(*texts.columns, F.explode("grams").alias("gram"))
 
     frequencies = postings.groupBy("gram").agg(F.count("*").alias("operators"))
     rarest = F.min(F.struct(F.coalesce("operators", F.lit(0)), "gram"))["gram"].alias("gram")
-    anchors = lookup_join(grams, frequencies, ["gram"], "left").groupBy("term").agg(rarest)
+    anchors = lookup_join(grams, frequencies, ["gram"], "left", part_of=grams).groupBy("term").agg(rarest)
     pattern = F.when(~is_literal(F.col("term")), term_pattern(F.col("term")))
     return postings, materialize(anchors.withColumn("pattern", pattern), "anchors")
 
@@ -130,10 +137,10 @@ def _with_grams(rows: DataFrame) -> DataFrame:
     return starts.withColumn("gram", F.substr("text", "start", "width"))
 
 
-def _gram_hits(postings: DataFrame, anchors: DataFrame, keys: list[str]) -> DataFrame:
-    """The candidates whose name or tax id contains the whole term."""
+def _contains_term() -> Column:
+    """Whether a candidate's name or tax id contains the whole term."""
     term, pattern = F.col("term"), F.col("pattern")
     in_name, in_tax_id = (
         F.when(pattern.isNull(), F.contains(name, term)).otherwise(F.rlike(name, pattern)) for name in _SEARCHED
     )
-    return lookup_join(postings, anchors, keys, repeats=True).where(in_name | in_tax_id)
+    return in_name | in_tax_id

@@ -19,6 +19,7 @@ def lookup_join(
     repeats: bool = False,
     frequent: FrequentKeys | None = None,
     costly: bool = False,
+    part_of: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join `rows`, in which any key may be very frequent, to `lookup`.
 
@@ -32,8 +33,11 @@ def lookup_join(
     frequent: the frequent keys of `rows`, if they are known or can be had from something cheaper than `rows`. A stream
         cannot be counted, and is salted only if they are given.
     costly: whether `rows` take so much work that they should be stored before they are counted.
+    part_of: a table that is no smaller than the lookup. If that is within the threshold, the lookup is not measured.
     """
     keys = list(keys)
+    if part_of is not None and fits_broadcast(part_of):
+        return rows.join(F.broadcast(lookup), keys, how)
     if 0 < broadcast_threshold(rows.sparkSession) < estimated_bytes(lookup):
         lookup = materialize(lookup, "lookup")
     if fits_broadcast(lookup):

@@ -1,5 +1,7 @@
 """How large a frame is, and how many tasks there are to share it."""
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _SLOT_BYTES = 8
 
+# A frame keeps the files that it was made from, so one measurement serves as long as the frame lives.
+_measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's setting. Left open on one machine it is the number of cores, not the 200 meant for a cluster."""
@@ -41,4 +46,6 @@ def measured_bytes(frame: DataFrame) -> int:
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the frame is within the broadcast threshold. It is measured, since estimates go by compressed sizes."""
     threshold = broadcast_threshold(frame.sparkSession)
-    return threshold > 0 and measured_bytes(frame) <= threshold
+    if threshold > 0 and frame not in _measured:
+        _measured[frame] = measured_bytes(frame)
+    return threshold > 0 and _measured[frame] <= threshold

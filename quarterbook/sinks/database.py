@@ -7,6 +7,7 @@ its executor was lost just after committing, are loaded once.
 
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,13 @@ from pyspark.sql import functions as F
 from quarterbook import schemas, storage
 from quarterbook.errors import ConfigurationError, LoadError
 from quarterbook.functions.money import total_of
+from quarterbook.scaling.concurrency import side_by_side
 
 URL_SETTING = "spark.quarterbook.database.url"
 
+# Derby's own cache of 4 MB does not hold the indexes of even a small load.
+_TRIAL_CACHE_PAGES = 16_000
+
 _TEXT = {name: f"VARCHAR({width})" for name, width in schemas.TEXT_WIDTHS.items()}
 
 # Each table's columns and SQL types, its primary key first. Operators come before the lines that point to them.
@@ -56,6 +61,7 @@ def default_database_url(spark: SparkSession) -> str:
         raise ConfigurationError(f"executors cannot reach an embedded database; pass a JDBC URL or set {URL_SETTING}")
     # Derby would otherwise leave its log in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    spark._jvm.System.getProperties().putIfAbsent("derby.storage.pageCacheSize", str(_TRIAL_CACHE_PAGES))
     folder = storage.qualified(spark, storage.scratch_folder(spark, "database")).removeprefix("file:")
     return f"jdbc:derby:{folder}/serving;create=true"
 
@@ -77,7 +83,7 @@ class ServingDatabase:
         Returns what was read, folded into the number of `rows` and their `total` for each value of `_FOLDED_BY`.
         """
         tables = {name: contents[name].select(*columns) for name, columns in TABLES.items() if name in contents}
-        profiles = {name: _profile(rows) for name, rows in tables.items()}
+        profiles = dict(zip(tables, side_by_side(self.spark, *(partial(_profile, rows) for rows in tables.values()))))
         for name, profile in profiles.items():
             _check_widths(name, profile)
 
@@ -94,7 +100,9 @@ class ServingDatabase:
         """Text gets its declared width. Spark binds a null as a large object, so nulls travel as flags instead."""
         texts = [column for column in rows.columns if column in _TEXT]
         flagged = rows.withColumns({_null_flag(column): F.col(column).isNull().cast("int") for column in texts})
-        spread = flagged.fillna("", texts).repartition(self.connections, rows.columns[0])
+        # In key order, each connection's rows go to one end of the table's index.
+        key = rows.columns[0]
+        spread = flagged.fillna("", texts).repartitionByRange(self.connections, key).sortWithinPartitions(key)
         types = ", ".join(f"{column} {_TEXT[column]}" for column in texts)
         writer = spread.write.options(batchsize=10_000, createTableColumnTypes=types)
         writer.jdbc(self.url, _side_table(name), "overwrite", self.properties)
