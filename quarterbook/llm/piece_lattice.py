@@ -9,6 +9,7 @@ such steps, and it is the one that merging gives, so both kinds get the ids of t
 """
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.llm.frames import let, spread, texts_of
+from quarterbook.llm.frames import broadcast_object, let, prefer_small_arrow_batches, spread, texts_of
 from quarterbook.llm.piece_model import Codec, PieceModel
 from quarterbook.llm.words import offsets_of, places_in, sized_batches
 from quarterbook.scaling.joins import lookup_join
@@ -25,24 +26,31 @@ from quarterbook.scaling.sizes import shuffle_partitions
 from quarterbook.storage import materialize, small_table
 
 _BATCH_BYTES = 4 << 20
-_DIGEST_BYTES = 32
+_BATCHES_PER_COUNT = 8
 _OFFSET_BYTES = 8
 
 
-def encode_documents(docs: DataFrame, model: PieceModel, *, broadcast_bytes: int = 96 << 20) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, model: PieceModel, *, broadcast_bytes: int = 96 << 20, lattice_bytes: int = 8192
+) -> DataFrame:
     """For each row its `doc_id`, its whole text's `ids`, `n_tokens`, and whether the ids decode to it (`round_trip`).
 
     The ids of the most frequent words, up to `broadcast_bytes`, are sent to every task. Those of any other words reach
-    their documents by a join. The result does not depend on the bound.
+    their documents by a join. The result does not depend on the bound. To leave room for these words, the session's
+    Arrow batches are made small if their size has not been set. A word of over `lattice_bytes`, such as a long run of
+    one character, has too many edges for a row; its document's task walks it by the same recurrence.
 
     A null text is taken as empty, and has no ids. Only a text with the character U+2581 fails the round trip, as
     SentencePiece reads that as a space. Every row gives one row, repeated or not and with or without an id. Other
     columns are ignored, and no rows give no rows.
     """
+    prefer_small_arrow_batches(docs.sparkSession, _BATCH_BYTES)
     texts, codec = spread(texts_of(docs)), model.codec
-    lexicon = materialize(segment_words(_word_counts(texts, codec), model), "lexicon")
+    counts = _word_counts(texts, codec).where(F.length("word") <= lattice_bytes)
+    lexicon = materialize(segment_words(counts, model), "lexicon")
     frequent, is_complete = _most_frequent(lexicon, broadcast_bytes)
     known = docs.sparkSession.sparkContext.broadcast(frequent.select("word", "ids").toArrow().combine_chunks())
+    whole_model = broadcast_object(docs.sparkSession, model)
     if not is_complete:
         texts = _with_rare_words(texts, lexicon, known, codec)
 
@@ -53,6 +61,9 @@ def encode_documents(docs: DataFrame, model: PieceModel, *, broadcast_bytes: int
             if not is_complete:
                 rare = pa.Table.from_struct_array(batch["rare"].flatten())
                 packed = pc.coalesce(packed, _look_up(words.vocabulary, rare))
+            if packed.null_count:
+                walked = map(whole_model.value.walk, words.vocabulary.filter(packed.is_null()).to_pylist())
+                packed = pc.replace_with_mask(packed, packed.is_null(), pa.array(walked))
             ids = words.joined(_id_lists(packed, codec.id_type))
             counts, same = pc.list_value_length(ids).cast(pa.int64()), pc.equal(codec.decode(ids), batch["text"])
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "n_tokens": counts, "round_trip": same})
@@ -73,12 +84,13 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """From non-empty binary `word`s and their `uses`, one row per distinct word, with its `ids` packed as bytes."""
-    # A long word goes by its digest, so that its many edges need not each carry it.
-    key = F.when(F.length("word") < _DIGEST_BYTES, F.col("word")).otherwise(F.unhex(F.sha2("word", 256)))
-    dealt = words.withColumn("key", key).repartition(shuffle_partitions(words.sparkSession), "key")
-    distinct = dealt.groupBy("key", "word").agg(F.sum("uses").alias("uses"))
+    tasks = shuffle_partitions(words.sparkSession)
+    dealt = words.withColumn("task", F.pmod(F.hash("word"), F.lit(tasks))).repartitionById(tasks, "task")
+    # Within its task a word goes by a number, so that its many edges need not each carry it.
+    distinct = dealt.groupBy("task", "word").agg(F.sum("uses").alias("uses"))
+    distinct = distinct.withColumn("word_no", F.monotonically_increasing_id())
 
-    longest, width = max(len(piece.spelling) for piece in model.pieces), model.codec.id_type.itemsize
+    longest, width = model.longest, model.codec.id_type.itemsize
     rows = (piece._replace(id=piece.id.to_bytes(width, "little")) for piece in model.pieces)
     pieces = small_table(words.sparkSession, rows, "piece binary, id binary, score double, rank int, closes array<int>")
     substrings = (
@@ -88,13 +100,16 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     )
     # The piece table is as large as the vocabulary. A broadcast also leaves each word's edges in the word's task.
     edges = substrings.join(F.broadcast(pieces), "piece").select(
-        "key",
+        "word_no",
+        "task",
         "uses",
         F.when(F.col("end") == 1, F.col("word")).alias("word"),
         F.struct("end", "start", "score", "rank", "id", "closes").alias("edge"),
     )
-    lattices = edges.groupBy("key").agg(
-        F.first("word", ignorenulls=True).alias("word"), F.first("uses").alias("uses"), F.collect_list("edge").alias("edges")
+    lattices = edges.groupBy("word_no", "task").agg(
+        F.first("word", ignorenulls=True).alias("word"),
+        F.first("uses").alias("uses"),
+        F.collect_list("edge").alias("edges"),
     )
     return lattices.select("word", "uses", let(F.sort_array("edges"), lambda it: _best_path(it, longest)).alias("ids"))
 
@@ -105,38 +120,44 @@ def _best_path(edges: Column, longest: int) -> Column:
     The fold visits each end and keeps the best paths to the last `longest` of them, the newest first.
     """
 
-    def path(score: Column, ids: Column, start: Column, closes: Column) -> Column:
-        return F.struct(score.alias("score"), ids.alias("ids"), start.alias("start"), closes.alias("closes"))
-
-    def without_pieces(score: float) -> Column:
-        return path(F.lit(score), F.lit(b""), F.lit(0), F.lit(None).cast("array<int>"))
+    def path(score: Column, ids: Column, last: Column) -> Column:
+        return F.struct(score.alias("score"), ids.alias("ids"), last.alias("last"))
 
     def fold(edges_up_to: Column) -> Column:
         def ending(after: Column, up_to: Column) -> Column:
-            return F.slice(edges, edges_up_to[after] + 1, edges_up_to[up_to] - edges_up_to[after])
+            """The edges that end in this range, but for the single byte before `up_to`."""
+            return F.slice(edges, edges_up_to[after] + 1, edges_up_to[up_to] - edges_up_to[after] - 1)
 
-        def is_overtaken(before: Column, edge: Column) -> Column:
+        def is_overtaken(before: Column, edge: Column, end: Column) -> Column:
             """Whether a piece across the border would form while the gaps at both its ends are still open."""
-            return F.exists(
-                ending(edge["start"], edge["end"]),
-                lambda across: (across["start"] < edge["start"])
-                & (across["start"] >= before["start"])
-                & (across["rank"] < before["closes"][across["start"] - before["start"]])
-                & (across["rank"] <= edge["closes"][across["end"] - edge["start"]]),
-            )
+
+            def overtakes(border: Column, across: Column) -> Column:
+                open_after = across["rank"] <= edge["closes"][across["end"] - border]
+                open_before = across["rank"] < F.get(before["closes"], across["start"] - before["start"])
+                return (across["start"] < border) & open_after & open_before
+
+            return let(edge["start"], lambda at: F.exists(ending(at, end), lambda it: overtakes(at, it)))
 
         def advance(paths: Column, end: Column) -> Column:
+            def extended(before: Column, edge: Column) -> Column:
+                return path(before["score"] + edge["score"], F.concat(before["ids"], edge["id"]), edge)
+
             def relax(best: Column, edge: Column) -> Column:
                 before = paths[end - edge["start"] - 1]
-                score = before["score"] + edge["score"]
-                longer = path(score, F.concat(before["ids"], edge["id"]), edge["start"], edge["closes"])
-                return F.when(score <= best["score"], best).when(is_overtaken(before, edge), best).otherwise(longer)
+                is_no_better = best["score"] >= before["score"] + edge["score"]
+                is_barred = (edge["start"] > 0) & is_overtaken(before["last"], edge, end)
+                return F.when(is_no_better | is_barred, best).otherwise(extended(before, edge))
 
-            best = F.aggregate(ending(end - 1, end), without_pieces(-np.inf), relax)
-            return F.concat(F.array(best), F.slice(paths, 1, longest - 1))
+            def relax_by_byte(best: Column) -> Column:
+                """A single byte is never barred: if no longer piece can end here, merging leaves it alone."""
+                before, edge = paths[0], edges[edges_up_to[end] - 1]
+                return F.when(best["score"] >= before["score"] + edge["score"], best).otherwise(extended(before, edge))
+
+            best = F.aggregate(ending(end - 1, end), _null_element(paths), relax, relax_by_byte)
+            return F.concat(F.array(best), F.when(end < longest, paths).otherwise(F.slice(paths, 1, longest - 1)))
 
         ends = F.sequence(F.lit(1), F.size(edges_up_to) - 1)
-        return F.aggregate(ends, F.array(without_pieces(0.0)), advance)[0]["ids"]
+        return F.aggregate(ends, F.array(path(F.lit(0.0), F.lit(b""), _null_element(edges))), advance)[0]["ids"]
 
     # Every byte is a piece, and is the last edge with its end; so these are the numbers of edges up to each end.
     def closes_an_end(count: Column) -> Column:
@@ -145,14 +166,19 @@ def _best_path(edges: Column, longest: int) -> Column:
     return let(F.filter(F.sequence(F.lit(0), F.size(edges)), closes_an_end), fold)
 
 
+def _null_element(array: Column) -> Column:
+    """A null of the type of the array's elements."""
+    return F.get(array, -1)
+
+
 def _word_counts(texts: DataFrame, codec: Codec) -> DataFrame:
     """`word` and `uses`, with each word once for every few batches in which it occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for stretch in sized_batches(batches, 8 * _BATCH_BYTES):
-            split = (codec.split(batch["text"]) for batch in sized_batches([stretch], _BATCH_BYTES))
-            counts = pa.concat_tables(pa.table({"word": it.vocabulary, "uses": np.bincount(it.codes)}) for it in split)
-            summed = counts.group_by("word", use_threads=False).aggregate([("uses", "sum")])
+        split = (codec.split(batch["text"]) for batch in sized_batches(batches, _BATCH_BYTES))
+        counts = (pa.table({"word": words.vocabulary, "uses": np.bincount(words.codes)}) for words in split)
+        while held := list(islice(counts, _BATCHES_PER_COUNT)):
+            summed = pa.concat_tables(held).group_by("word", use_threads=False).aggregate([("uses", "sum")])
             yield from summed.rename_columns({"uses_sum": "uses"}).to_batches()
 
     return texts.select("text").mapInArrow(count, "word binary, uses long")

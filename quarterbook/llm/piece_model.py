@@ -55,7 +55,8 @@ class PieceModel:
         unknown = min((piece.score for piece in pieces), default=0.0) - _UNKNOWN_PENALTY
         # An unknown character pays once, at its first byte.
         fallback = [Piece(bytes([byte]), byte_ids[byte], unknown * (byte >> 6 != 2)) for byte in range(256)]
-        self.pieces = list({piece.spelling: piece for piece in fallback + pieces}.values())
+        self._by_spelling = {piece.spelling: piece for piece in fallback + pieces}
+        self.pieces, self.longest = list(self._by_spelling.values()), max(map(len, self._by_spelling))
         more_surfaces = {piece.id: piece.spelling for piece in fallback} | dict.fromkeys(silent_ids, b"")
         self.codec = Codec(self.pieces, more_surfaces)
 
@@ -73,6 +74,33 @@ class PieceModel:
         merges = all(score.is_integer() for _, score in scored.values())
         return cls(scored, byte_ids, merges=merges, silent_ids=silent_ids)
 
+    def walk(self, word: bytes) -> bytes:
+        """The packed ids of a word too long for its lattice to be one row. Edges are looked up as they are needed."""
+        scores, last_pieces = [0.0], [Piece(b"", 0, 0.0)]
+
+        def is_overtaken(border: int, piece: Piece) -> bool:
+            before = last_pieces[border]
+            return any(
+                (across := self._by_spelling.get(word[start:end])) and across.rank < left and across.rank <= right
+                for end, right in enumerate((piece.closes or ())[1:], border + 1)
+                for start, left in enumerate((before.closes or ())[:-1], border - len(before.spelling))
+            )
+
+        for end in range(1, len(word) + 1):
+            best, last = -np.inf, None
+            for start in range(max(end - self.longest, 0), end):
+                piece = self._by_spelling.get(word[start:end])
+                score = scores[start] + piece.score if piece else best
+                if score > best and (end - start == 1 or not is_overtaken(start, piece)):
+                    best, last = score, piece
+            scores.append(best)
+            last_pieces.append(last)
+        ids, end = [], len(word)
+        while end:
+            ids.append(last_pieces[end].id)
+            end -= len(last_pieces[end].spelling)
+        return np.array(ids[::-1], self.codec.id_type).tobytes()
+
 
 def _merged_pieces(scored: Mapping[str, tuple[int, float]]) -> list[Piece]:
     """Replay the merges inside each piece. Pieces of equal score share a rank, and the leftmost merge comes first."""
