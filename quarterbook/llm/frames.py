@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from quarterbook.scaling.sizes import estimated_bytes
 
 _SMALL_BYTES_PER_CORE = 4 << 20
-_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -23,15 +22,6 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE else rows
 
 
-def prefer_small_arrow_batches(spark: SparkSession, size: int) -> None:
-    """Hand tasks no more than `size` bytes at a time, unless the session says otherwise.
-
-    A batch is held several times over, outside the heap and in the Python worker.
-    """
-    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(_ARROW_BATCH_SETTING, size)
-
-
 def whole_row() -> Column:
     """All columns as the one column `row`, where they cannot clash with an operator's working columns."""
     return F.struct("*").alias("row")

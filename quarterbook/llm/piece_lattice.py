@@ -18,15 +18,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterbook.llm.frames import broadcast_object, let, prefer_small_arrow_batches, spread, texts_of
+from quarterbook.llm.frames import broadcast_object, let, spread, texts_of
 from quarterbook.llm.piece_model import Codec, PieceModel
+from quarterbook.llm.task_memory import prefer_small_arrow_batches, returns_memory
 from quarterbook.llm.words import offsets_of, places_in, sized_batches
 from quarterbook.scaling.joins import lookup_join
 from quarterbook.scaling.sizes import shuffle_partitions
 from quarterbook.storage import materialize, small_table
 
-_BATCH_BYTES = 4 << 20
-_BATCHES_PER_COUNT = 8
+_BATCH_BYTES = 2 << 20
+_BATCHES_PER_COUNT = 16
 _OFFSET_BYTES = 8
 
 
@@ -54,6 +55,7 @@ def encode_documents(
     if not is_complete:
         texts = _with_rare_words(texts, lexicon, known, codec)
 
+    @returns_memory
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized_batches(batches, _BATCH_BYTES):
             words = codec.split(batch["text"])
@@ -174,6 +176,7 @@ def _null_element(array: Column) -> Column:
 def _word_counts(texts: DataFrame, codec: Codec) -> DataFrame:
     """`word` and `uses`, with each word once for every few batches in which it occurs."""
 
+    @returns_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = (codec.split(batch["text"]) for batch in sized_batches(batches, _BATCH_BYTES))
         counts = (pa.table({"word": words.vocabulary, "uses": np.bincount(words.codes)}) for words in split)
@@ -197,6 +200,7 @@ def _most_frequent(lexicon: DataFrame, limit: int) -> tuple[DataFrame, bool]:
 def _with_rare_words(texts: DataFrame, lexicon: DataFrame, known: Broadcast, codec: Codec) -> DataFrame:
     """Add `rare`: the `word` and `ids` of the text's words that are not `known`. Texts with one hash share a list."""
 
+    @returns_memory
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized_batches(batches, _BATCH_BYTES):
             words = codec.split(batch["text"])
