@@ -14,7 +14,7 @@ from quarterbook.llm.piece_lattice import encode_documents
 from quarterbook.llm.piece_model import PieceModel
 from quarterbook.llm.quality_rules import keep_good_documents
 from quarterbook.llm.queries import PIECE_MODEL, is_held_out, read_documents, tokenizer_path
-from quarterbook.storage import materialize
+from quarterbook.storage import materialize, release
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +53,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`. Each result is written as Parquet, and read by the next stage."""
-    docs = read_documents(spark, sf_dir)
+    docs, spent = read_documents(spark, sf_dir), []
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
+        release(*spent)
+        spent = [docs]
     return docs
