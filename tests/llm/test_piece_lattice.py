@@ -28,15 +28,15 @@ def as_the_library_has_it(library, rows: list[tuple]) -> list[tuple]:
     return [(key, ids, len(ids), library.decode(ids) == text) for key, text, ids in encoded]
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 20_000, 1 << 30])
-def test_ids_are_the_librarys_however_much_is_broadcast(spark, model, library, as_if_large, broadcast_bytes):
-    draw = random.Random(broadcast_bytes)
+@pytest.mark.parametrize("bounds", [{}, {"broadcast_bytes": 0}, {"broadcast_bytes": 20_000}, {"lattice_bytes": 2}])
+def test_ids_are_the_librarys_whatever_the_bounds(spark, model, library, as_if_large, bounds):
+    draw = random.Random(str(bounds))
     pieces = [library.id_to_piece(number).replace("▁", " ") for number in range(library.vocab_size())]
     texts = ["".join(draw.choices(pieces, k=8)) for _ in range(600)]
     for alphabet in (" ", "-", "= ", "ab", "*/", "e n", "a▁\n", "─é\U0001f9ff"):
         texts += ["".join(draw.choices(alphabet, k=draw.randrange(60))) for _ in range(40)]
     rows = list(enumerate(texts + texts[:1] * 400))
-    found = encode_documents(documents(spark, rows), model, broadcast_bytes=broadcast_bytes)
+    found = encode_documents(documents(spark, rows), model, **bounds)
     assert_same_rows(rows_of(found), as_the_library_has_it(library, rows))
 
 
