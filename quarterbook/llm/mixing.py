@@ -8,6 +8,7 @@ from quarterbook.llm.running_totals import with_running_totals
 from quarterbook.llm.words import WORD_PATTERN
 from quarterbook.scaling.joins import lookup_join
 from quarterbook.scaling.ranking import with_position
+from quarterbook.scaling.skew import FrequentKeys
 from quarterbook.storage import materialize
 
 # Expected copies are summed as whole multiples of 1 / _ONE_COPY, so the sums do not depend on partitioning.
@@ -42,13 +43,25 @@ def mix(
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, each as often as `plan_mix` says.
 
-    Where rows agree in id, source and text, one of them stands for the copies of all.
+    Rows that agree in id, source and text share their copies evenly, however many they are.
     """
-    plan = _plan(docs, weights, share, max_repeats, seed).where(F.col("copies") > 0)
-    copies = plan.groupBy("fingerprint").agg(F.sum("copies").alias("copies"))
-    # The partitioning that removes repeats also serves the join, so the texts are shuffled once.
-    rows = docs.select(_fingerprint(), whole_row()).repartition("fingerprint").dropDuplicates(["fingerprint"])
-    return unwrapped(rows.join(copies, "fingerprint").select("row", F.explode(F.sequence(F.lit(1), "copies"))))
+    plan = _plan(docs, weights, share, max_repeats, seed)
+    counts = plan.groupBy("fingerprint").agg(F.sum("copies").alias("copies"), F.count("*").alias("twins"))
+    counts = materialize(counts, "copies")
+    rows, frequent = docs.select(_fingerprint(), whole_row()), FrequentKeys(counts, ["fingerprint"], weight="twins")
+    taken = lookup_join(rows, counts.where("copies > 0 and twins = 1"), ["fingerprint"], frequent=frequent)
+    if not (shared := counts.where("copies > 0 and twins > 1")).isEmpty():
+        taken = taken.unionByName(_dealt_out(lookup_join(rows, shared, ["fingerprint"], frequent=frequent)))
+    return unwrapped(taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))))
+
+
+def _dealt_out(twins: DataFrame) -> DataFrame:
+    """Divide a fingerprint's `copies` among its rows. They are sorted side by side, so no two get one remainder."""
+    # A range sort can only part equal rows if they are told apart. Stored numbers stay the same if a task is repeated.
+    numbered = materialize(twins.withColumn("number", F.monotonically_increasing_id()), "twins")
+    share = F.expr("copies div twins + if(position % twins < copies % twins, 1, 0)")
+    placed = with_position(numbered, F.col("fingerprint"), F.col("number"))
+    return placed.withColumn("copies", share).select(*twins.columns)
 
 
 def _fingerprint() -> Column:

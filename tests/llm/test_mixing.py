@@ -69,6 +69,12 @@ def test_odd_rows_are_emitted_as_planned(odd_docs, no_docs):
     assert mix(no_docs, cycling_weights(no_docs)).collect() == []
 
 
+def test_rows_that_differ_only_in_other_columns_each_get_their_copies(spark, as_if_large):
+    docs = documents(spark, [(None, "the same words", f"label {at}", "a") for at in range(1000)])
+    copies = Counter(row.lang for row in mix(docs, weighted(spark, a=1), share=1.5).collect())
+    assert Counter(copies.values()) == {1: 500, 2: 500}
+
+
 def test_the_query_takes_about_as_many_words_as_there_are(spark, sample_dir):
     rows = queries.source_mix(spark, sample_dir).collect()
     assert sum(row.taken for row in rows) == pytest.approx(sum(row.size for row in rows), rel=0.03)
