@@ -7,8 +7,10 @@ After Bawa, Condie and Ganesan, "LSH Forest: Self-Tuning Indexes for Similarity
    agree in that many digits.
 3. Starting at the leaves, the matched prefix is shortened until the target recall is reached. Recall is measured on the
    corpus itself: each text has a probe, a part of itself that is just similar enough, which must fall in its branch.
-4. Texts that share a branch are compared exactly. They meet in tiles of bounded size, two tiles to a task, so a large
-   group of near copies is spread over many tasks, and a text is sent only to tiles that hold a candidate of it.
+4. Where candidates form a crowd, each is compared exactly with the crowd's centre. Those close to it are thereby proven
+   to be linked (see `crowds`) and need not meet, so a large group of close copies takes linear work.
+5. All other texts that share a branch are compared exactly. They meet in tiles of bounded size, two tiles to a task,
+   and a text is sent only to tiles, or proven groups, that hold a candidate of it.
 """
 
 import math
@@ -25,16 +27,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterbook.llm.components import component_roots, local_roots
+from quarterbook.llm.crowds import prove_links
 from quarterbook.llm.frames import spread, texts_of, unwrapped, whole_row
 from quarterbook.llm.shingles import DIGIT_BITS, LABEL_DIGITS, MinHasher, jaccard_matrix, shingle_sets
 from quarterbook.llm.words import offsets_of, run_starts, sized_batches
 from quarterbook.scaling.joins import lookup_join
 from quarterbook.scaling.sizes import shuffle_partitions
-from quarterbook.storage import materialize
+from quarterbook.storage import materialize, release, small_table
 
 _BATCH_BYTES = 4 << 20
 # A text fills at least this share of a tile, however short, since a tile's work also grows with its pairs.
 _TILE_TEXTS = 512
+# The texts with one anchor are a crowd if they fill more tiles than this.
+_CROWD_TILES = 4
 
 
 @dataclass(frozen=True)
@@ -70,15 +75,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     repeated row is a copy, and different texts under one id share their class and links. A row without an id takes no
     part: its class is null. Other columns are ignored, and no rows give no rows.
     """
-    signed, originals = _signed(docs, similarity)
-    tallies = _verified(docs, originals, similarity, _tally, "node long, root long, links long")
-    tallies = materialize(tallies, "links")
-    roots = component_roots(tallies.where("node != root").select("node", "root"))
-    links = tallies.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = originals.join(links, "node", "left").join(roots, "node", "left").fillna({"links": 0})
-    linked = linked.selectExpr("digest", "coalesce(root, node) as root", "links + copies - 1 as n_links")
-    rows = lookup_join(signed.select("doc_id", "digest"), linked.where("n_links > 0"), ["digest"], "left")
-    return rows.selectExpr("doc_id", "coalesce(root, doc_id) as class_id", "coalesce(n_links, 0) as n_links")
+    return _classes(docs, similarity, count_links=True)
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
@@ -89,13 +86,14 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     """
     signed, originals = _signed(docs, similarity)
     members = lookup_join(signed.select("doc_id", "digest"), originals.select("digest", "node"), ["digest"])
-    pairs = _verified(docs, originals, similarity, _pairs, "low_id long, high_id long, jaccard double")
+    candidates = _tiled(_anchored(originals, similarity), _no_groups(docs), similarity).join(_copies(originals), "node")
+    pairs = _verified(docs, candidates, similarity, _pairs, "low_id long, high_id long, jaccard double")
     return pairs, members.selectExpr("doc_id", "node as original_id")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each of the `similarity_classes`, that with the lowest id, unchanged. Rows without an id stay."""
-    linked = similarity_classes(docs, similarity).where("n_links > 0").groupBy("doc_id", "class_id").count()
+    linked = _classes(docs, similarity, count_links=False).where("n_links > 0").groupBy("doc_id", "class_id").count()
     affected = materialize(linked.where("doc_id != class_id or count > 1"), "duplicates")
     rows = docs.select(F.col("doc_id").cast("long"), whole_row())
     kept = lookup_join(rows, affected.select("doc_id"), ["doc_id"], "left_anti")
@@ -105,6 +103,22 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return unwrapped(kept)
 
 
+def _classes(docs: DataFrame, similarity: Similarity, *, count_links: bool) -> DataFrame:
+    """The `similarity_classes`. Without `count_links` fewer texts meet, and `n_links` only tells if there are any."""
+    signed, originals = _signed(docs, similarity)
+    nodes, copies = _anchored(originals, similarity), _copies(originals)
+    groups = _proven_groups(docs, nodes, similarity, pairwise=count_links)
+    candidates = _tiled(nodes, groups, similarity).join(copies, "node")
+    compared = _verified(docs, candidates, similarity, _tally, "node long, root long, links long")
+    tallies = materialize(compared.unionByName(_proven_tallies(groups, copies)), "links")
+    roots = component_roots(tallies.where("node != root").select("node", "root"))
+    links = tallies.groupBy("node").agg(F.sum("links").alias("links"))
+    linked = originals.join(links, "node", "left").join(roots, "node", "left").fillna({"links": 0})
+    linked = linked.selectExpr("digest", "coalesce(root, node) as root", "links + copies - 1 as n_links")
+    rows = lookup_join(signed.select("doc_id", "digest"), linked.where("n_links > 0"), ["digest"], "left")
+    return rows.selectExpr("doc_id", "coalesce(root, doc_id) as class_id", "coalesce(n_links, 0) as n_links")
+
+
 def _signed(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """Each row's `digest` of its shingles; and per digest the lowest id as `node`, its `copies` and its `signature`."""
     hasher = MinHasher(similarity.trees, similarity.seed)
@@ -136,6 +150,10 @@ def _signed(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFra
     return signed, materialize(originals, "originals")
 
 
+def _copies(originals: DataFrame) -> DataFrame:
+    return originals.groupBy("node").agg(F.sum("copies").alias("copies"))
+
+
 def _matching_depth(originals: DataFrame, similarity: Similarity) -> int:
     """The longest prefix at which the probes reach the target recall. Theory must agree, as they may be few."""
     probes = dict(originals.groupBy("signature.probe_depth").count().collect())
@@ -169,22 +187,74 @@ def _shared_branches(originals: DataFrame, depth: int) -> DataFrame:
     return materialize(trees.mapInArrow(scan, "node long, size long, branch long, anchor long"), "branches")
 
 
-def _tiled(leaves: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each candidate `node` with its `tile`, and the `partners`: the tiles with which it shares a branch.
+def _anchored(originals: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each candidate `node`, its `branches`, the lowest node in them as its `anchor`, and its `fill` of a tile."""
+    leaves = _shared_branches(originals, _matching_depth(originals, similarity))
+    anchors = leaves.groupBy("branch").agg(F.min("anchor").alias("lowest"), F.max("anchor").alias("highest"))
+    fill = F.greatest(F.max("size"), F.lit(math.ceil(similarity.tile_shingles / _TILE_TEXTS)))
+    nodes = lookup_join(leaves, anchors.where("lowest < highest"), ["branch"], "left").groupBy("node")
+    nodes = nodes.agg(
+        F.min(F.coalesce("lowest", "anchor")).alias("anchor"),
+        F.least(fill, F.lit(similarity.tile_shingles)).alias("fill"),
+        F.collect_set("branch").alias("branches"),
+    )
+    nodes = materialize(nodes, "candidates")
+    release(leaves)
+    return nodes
+
+
+def _no_groups(docs: DataFrame) -> DataFrame:
+    return small_table(docs.sparkSession, [], "node long, group long")
+
+
+def _proven_groups(docs: DataFrame, nodes: DataFrame, similarity: Similarity, *, pairwise: bool) -> DataFrame:
+    """`node` and `group` for the members of crowds that are proven to be linked within their group."""
+    fills = nodes.groupBy("anchor").agg(F.sum("fill").alias("fill"))
+    crowded = fills.where(F.col("fill") > _CROWD_TILES * similarity.tile_shingles).select("anchor")
+    if crowded.isEmpty():
+        return _no_groups(docs)
+    crowds = lookup_join(nodes, crowded, ["anchor"], "left_semi").selectExpr("node", "anchor as crowd")
+    members = lookup_join(texts_of(docs).toDF("node", "text"), crowds, ["node"])
+    return prove_links(members, similarity.threshold, similarity.width, pairwise=pairwise)
+
+
+def _proven_tallies(groups: DataFrame, copies: DataFrame) -> DataFrame:
+    """As `_tally`, for the nodes of proven groups: each is linked to the rows of all the others in its group."""
+    members = groups.join(copies, "node")
+    totals = members.groupBy("group").agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
+    return lookup_join(members, totals, ["group"]).selectExpr("node", "root", "rows - copies as links")
+
+
+def _tiled(nodes: DataFrame, groups: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `node` that has texts to meet, with its `tile` and its `partners`, the tiles that it is to meet.
 
-    Nodes with one anchor are likely to be each other's candidates, so they are tiled together.
+    Nodes with one anchor are likely to be each other's candidates, so they are tiled together. A proven group fills a
+    `span` of tiles of its own, which do not meet each other and stand in a branch's list as one entry.
     """
-    fill = F.least(F.greatest(F.max("size") / similarity.tile_shingles, F.lit(1 / _TILE_TEXTS)), F.lit(1.0))
-    nodes = leaves.groupBy("node").agg(
-        F.min("anchor").alias("anchor"), fill.alias("fill"), F.collect_set("branch").alias("branches")
+    is_proven, first = F.col("group").isNotNull(), F.col("first")
+    # Halving the hash leaves room to count on from it.
+    first_tile = F.shiftright(F.xxhash64(F.coalesce("group", "anchor"), is_proven), 1)
+    nodes = nodes.join(groups, "node", "left").withColumn("first", first_tile)
+    tile_counts = nodes.groupBy("first").agg(F.ceil(F.sum("fill") / similarity.tile_shingles).alias("tiles"))
+    counted = lookup_join(nodes, tile_counts.where("tiles > 1"), ["first"], "left").fillna({"tiles": 1})
+    tile = (first + F.pmod(F.xxhash64("node"), "tiles")).alias("tile")
+    span = F.when(is_proven, F.struct(first, (first + F.col("tiles") - 1).alias("last"))).alias("span")
+    placed = counted.withColumn("branch", F.explode("branches")).select("node", tile, span, "branch")
+    return _with_partners(materialize(placed, "tiles"))
+
+
+def _with_partners(placed: DataFrame) -> DataFrame:
+    """A node's `partners` are the tiles and spans in its branches, with its own tile but without its own span."""
+    is_open = F.col("span").isNull()
+    lists = placed.groupBy("branch").agg(
+        F.collect_set(F.when(is_open, F.col("tile"))).alias("tiles"), F.collect_set("span").alias("spans")
     )
-    tile_counts = nodes.groupBy("anchor").agg(F.ceil(F.sum("fill")).alias("tiles")).where("tiles > 1")
-    tile = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), "tiles")).alias("tile")
-    placed = lookup_join(nodes, tile_counts, ["anchor"], "left")
-    placed = materialize(placed.select("node", tile, F.explode("branches").alias("branch")), "tiles")
-    mixed = placed.groupBy("branch").agg(F.collect_set("tile").alias("tiles")).where(F.size("tiles") > 1)
-    partners = F.array_union(F.array("tile"), F.flatten(F.collect_list("tiles"))).alias("partners")
-    return lookup_join(placed, mixed, ["branch"], "left").groupBy("node", "tile").agg(partners)
+    met = lookup_join(placed, lists.where("size(tiles) + size(spans) > 1"), ["branch"], "left")
+    tiles = F.array_union(F.array_compact(F.array(F.when(is_open, F.col("tile")))), F.flatten(F.collect_list("tiles")))
+    spans = F.array_except(F.flatten(F.collect_list("spans")), F.array("span"))
+    partners = F.concat(tiles, F.flatten(F.transform(spans, lambda span: F.sequence(span["first"], span["last"]))))
+    nodes = met.groupBy("node", "tile", "span").agg(partners.alias("partners"))
+    return nodes.where(F.size("partners") > 0).drop("span")
 
 
 class _Text(NamedTuple):
@@ -207,14 +277,12 @@ class _Links(NamedTuple):
 
 def _verified(
     docs: DataFrame,
-    originals: DataFrame,
+    candidates: DataFrame,
     similarity: Similarity,
     report: Callable[[_Links], dict[str, np.ndarray]],
     schema: str,
 ) -> DataFrame:
     """What `report` makes of the links in each meeting of two tiles. Any two texts meet at most once."""
-    candidates = _tiled(_shared_branches(originals, _matching_depth(originals, similarity)), similarity)
-    candidates = candidates.join(originals.groupBy("node").agg(F.sum("copies").alias("copies")), "node")
     texts = lookup_join(texts_of(docs).toDF("node", "text"), candidates, ["node"])
     sides = [F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high")]
     sent = texts.withColumn("other", F.explode("partners")).select(*sides, "tile", "node", "copies", "text")

@@ -4,10 +4,14 @@ import random
 from collections import Counter
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from quarterbook.llm import components, jaccard_join
 from quarterbook.llm.components import component_roots
+from quarterbook.llm.crowds import drift
 from quarterbook.llm.jaccard_join import Similarity, drop_near_duplicates, similar_pairs, similarity_classes
 from tests.llm.corpora import documents, edited, odd_rows, prose, words_of
 from tests.support.comparing import assert_same_rows, rows_of
@@ -60,6 +64,47 @@ def test_pairs_of_originals_lose_no_link(spark, corpus):
     assert_same_rows(rows_of(pairs), list({link for link in links if link[2] < 1}))
 
 
+@pytest.fixture
+def texts_sent(monkeypatch) -> list[int]:
+    """For each join, how many texts were sent to meetings of tiles."""
+    counts, verified = [], jaccard_join._verified
+
+    def counting(docs, candidates, *rest):
+        counts.append(candidates.selectExpr("explode(partners)").count())
+        return verified(docs, candidates, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counting)
+    return counts
+
+
+def test_a_crowd_of_close_copies_is_counted_without_meeting(spark, texts_sent):
+    draw = random.Random(1)
+    text = prose(draw, 120)
+    docs = documents(spark, enumerate(edited(draw, text, 1) for _ in range(3000)))
+    assert_same_rows(rows_of(similarity_classes(docs)), [(doc_id, 0, 2999) for doc_id in range(3000)])
+    assert texts_sent == [0]
+
+
+def test_looser_copies_of_one_text_are_dropped_without_meeting_each_other(spark, texts_sent):
+    draw = random.Random(2)
+    text = prose(draw, 120)
+    strays = [edited(draw, text, 6) for _ in range(3)]
+    rows = list(enumerate([*(edited(draw, text, 2) for _ in range(400)), text, *strays]))
+    kept = drop_near_duplicates(documents(spark, rows), Similarity(tile_shingles=3000))
+    assert sorted(row.doc_id for row in kept.collect()) == sorted({class_id for _, class_id, _ in classes_of(rows)})
+    assert texts_sent[0] < 3 * len(rows)
+
+
+@given(st.sets(st.integers(0, 39), max_size=6), st.sampled_from([0.5, 0.8, 1.0]))
+def test_small_drifts_prove_a_link_whatever_the_centre(shift, threshold):
+    draw, core = random.Random(0), set(range(30))
+    sets = [core ^ set(draw.sample(range(40), draw.randrange(12))) for _ in range(80)]
+    centre, *arrays = (np.array(sorted(shingles), np.uint64) for shingles in (core ^ shift, *sets))
+    drifts = [drift(shingles, centre, threshold) for shingles in arrays]
+    for (one, one_drift), (other, other_drift) in combinations(zip(sets, drifts), 2):
+        assert one_drift + other_drift >= 1 or len(one & other) / len(one | other) >= threshold
+
+
 def test_the_prefix_is_shortened_until_the_probes_are_found(spark):
     def depth(probes: dict[int, int], **settings) -> int:
         rows = [((reached,),) for reached, count in probes.items() for _ in range(count)]
