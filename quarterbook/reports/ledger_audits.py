@@ -9,9 +9,10 @@ from quarterbook.functions.descriptions import is_expense
 from quarterbook.functions.money import total_of, total_or_zero
 from quarterbook.functions.numbers import operator_key
 from quarterbook.functions.periods import period_from_path
-from quarterbook.operators.accounts import code_lengths, mark_leaves, with_account, with_prefixes
+from quarterbook.operators.accounts import code_lengths, leaf_rows, mark_leaves, with_account, with_prefixes
 from quarterbook.operators.extraction import account_census, join_parents, member_parents, take_census, with_amounts
 from quarterbook.scaling.joins import lookup_join
+from quarterbook.scaling.sizes import tasks_for
 from quarterbook.scaling.skew import FrequentKeys, per_group
 from quarterbook.schemas import MEMBER, TOTAL
 from quarterbook.storage import materialize
@@ -65,6 +66,12 @@ def _statement_lines(ledger: DataFrame) -> DataFrame:
     return keyed.where(F.col("registro_ans").isNotNull() & (F.col("conta") != ""))
 
 
+def _large_statements(census: DataFrame) -> FrequentKeys:
+    """The statements that are too large for one task, among as many tasks as all the counted lines need."""
+    line_count = census.agg(F.sum("line_count")).first()[0] or 0
+    return FrequentKeys(census, STATEMENT, "line_count", tasks_for(census.sparkSession, line_count))
+
+
 def subtotal_mismatches(ledger: DataFrame) -> DataFrame:
     """The subtotals of a statement that differ from the sum of the leaf accounts below them."""
     statements = take_census(ledger, "reg_ans").withColumn("registro_ans", operator_key(F.col("reg_ans")))
@@ -72,7 +79,7 @@ def subtotal_mismatches(ledger: DataFrame) -> DataFrame:
     amount = F.coalesce("valor_despesas", F.lit(0)).alias("amount")
     amounts = with_amounts(_statement_lines(ledger), census).select(*STATEMENT, "conta", amount)
     compare = partial(_compare_with_leaves, lengths=code_lengths(with_account(ledger)))
-    return per_group(amounts, STATEMENT, compare, FrequentKeys(census, STATEMENT, "line_count"))
+    return per_group(amounts, STATEMENT, compare, _large_statements(census))
 
 
 def _compare_with_leaves(amounts: DataFrame, lengths: Column) -> DataFrame:
@@ -96,18 +103,32 @@ def _compare_with_leaves(amounts: DataFrame, lengths: Column) -> DataFrame:
 def lost_leaves(ledger: DataFrame) -> DataFrame:
     """The expense lines that are leaves of their own statement, but subtotals by the codes of their whole file.
 
-    One census by file, operator and code tells which codes these are. The lines are read again only to fetch them.
+    A first pass tells each file's subtotals and each statement's size. A second one finds the statements' leaves, in
+    as many tasks as the lines need. A statement too large for one task is judged in parts, then across its parts.
     """
-    census = materialize(with_account(take_census(ledger, "reg_ans", "cd_conta_contabil")), "census")
-    parents = member_parents(census)
-
-    # Only a code that is a subtotal in its file can be lost, so other prefixes go before they are grouped.
-    prefixes = with_prefixes(_statement_lines(census).select(*STATEMENT, "conta"), code_lengths(parents))
-    suspects = lookup_join(prefixes, parents.withColumnRenamed("conta", "prefix"), [*MEMBER, "prefix"], "left_semi")
-    codes = suspects.groupBy(*STATEMENT, F.col("prefix").alias("conta")).agg(F.bool_and("is_own").alias("is_leaf"))
-    lost_codes = materialize(codes.where("is_leaf").drop("is_leaf"), "codes")
-
-    expenses = _statement_lines(ledger).where(is_expense(F.col("descricao")))
-    frequent = FrequentKeys(_statement_lines(census), lost_codes.columns, "line_count")
-    lost = lookup_join(expenses, lost_codes, lost_codes.columns, "left_semi", frequent=frequent)
+    census, statements = _code_and_statement_census(ledger)
+    parents, large = member_parents(census), _large_statements(statements)
+
+    expense = is_expense(F.col("descricao")).alias("is_expense")
+    lines = _statement_lines(ledger).select(*STATEMENT, "conta", "line_no", "vl_saldo_final", expense)
+    # Spark drops a constant from a window's keys, and would then shuffle the lines again, into fewer tasks.
+    part = [*STATEMENT, "_part"] if large else STATEMENT
+    leaves = leaf_rows(large.salted(lines, "_part").repartition(large.partitions, *part), part).drop("_part")
+    leaves = materialize(large.flagged(leaves, "is_split").where("is_expense or is_split"), "leaves")
+
+    lost = join_parents(leaves.where("is_expense"), parents, census, "left_semi")
+    if large:
+        # A code that its part dropped has a leaf below it there, so the parts' leaves show all of the subtotals.
+        prefixes = with_prefixes(leaves.where("is_split"), code_lengths(parents)).where(~F.col("is_own"))
+        subtotals = prefixes.select(*STATEMENT, F.col("prefix").alias("conta")).distinct()
+        lost = lookup_join(lost, subtotals, subtotals.columns, "left_anti", costly=True)
     return with_amounts(lost, census).select(*MEMBER, "line_no", "registro_ans", "conta", "valor_despesas")
+
+
+def _code_and_statement_census(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The census by `conta` and that by `registro_ans`, in one pass. One by both would be as long as the ledger."""
+    twice = ledger.select("*", F.posexplode(F.array("cd_conta_contabil", "reg_ans")).alias("side", "text"))
+    both = materialize(take_census(twice, "side", "text"), "census")
+    codes = with_account(both.where(F.col("side") == 0).withColumnRenamed("text", "cd_conta_contabil"))
+    statements = both.where(F.col("side") == 1).withColumn("registro_ans", operator_key(F.col("text")))
+    return codes, statements.where(F.col("registro_ans").isNotNull())
