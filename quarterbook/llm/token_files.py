@@ -9,6 +9,7 @@ import io
 import uuid
 from collections.abc import Collection, Iterable, Iterator
 from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,14 @@ from quarterbook import storage
 from quarterbook.llm.frames import texts_of
 from quarterbook.llm.running_totals import with_running_totals
 from quarterbook.llm.seekable import SeekableReader, SeekableWriter
-from quarterbook.llm.words import ROW_BYTES, offsets_of, places_in, run_starts, sized_batches, split_words
+from quarterbook.llm.task_memory import returns_memory, small_arrow_batches
+from quarterbook.llm.words import ROW_BYTES, offsets_of, run_starts, sized_batches, split_words
 from quarterbook.sources.file_access import locate
 
 _BATCH_BYTES = 8 << 20
+_TRANSFER_BYTES = 2 << 20
 _CACHED_WORDS = 2_000_000
+_CACHED_BYTES = 64 << 20
 _WORDS_PER_CALL = 2_000
 _BUFFER_BYTES = 1 << 20
 
@@ -64,6 +68,7 @@ def write_token_files(
     id_type = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4"
     definition, address = spark.sparkContext.broadcast(tokenizer.to_str()), storage.qualified(spark, folder)
 
+    @returns_memory
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
             encode = (_WordEncoder if by_word else _TextEncoder)(Tokenizer.from_str(definition.value))
@@ -77,7 +82,9 @@ def write_token_files(
     order = ["doc_id", F.xxhash64("text")]
     ordered = texts.repartitionByRange(files, *order).sortWithinPartitions(*order)
     written = ordered.mapInArrow(write_part, "file string, first_id long, last_id long, n_docs long, n_tokens long")
-    listed = with_running_totals(storage.materialize(written, "files"), ["file"], start=F.col("n_tokens"))
+    with small_arrow_batches(spark, _TRANSFER_BYTES):
+        entries = storage.materialize(written, "files")
+    listed = with_running_totals(entries, ["file"], start=F.col("n_tokens"))
     listed.withColumn("start", F.col("start") - F.col("n_tokens")).write.parquet(f"{folder}/manifest")
 
 
@@ -167,25 +174,34 @@ class _TextEncoder:
 
 
 class _WordEncoder:
-    """Hands the tokenizer only the words that it has not seen. The first `_CACHED_WORDS` are remembered."""
+    """Hands the tokenizer only the words that it does not remember: it keeps `_CACHED_WORDS`, within `_CACHED_BYTES`.
+
+    The cache gains one chunk for each batch and is never copied as a whole.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self._cache = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())}).empty_table()
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         words = split_words(texts)
-        cached = places_in(words.vocabulary, self._words)
-        new_words = words.vocabulary.filter(cached < 0)
-        cached[cached < 0] = len(self._words) + np.arange(len(new_words))
+        found = pc.index_in(self._cache["word"], words.vocabulary)
+        known_ids = self._cache["ids"].filter(found.is_valid())
+        places = np.full(len(words.vocabulary), -1)
+        places[found.drop_null().to_numpy()] = np.arange(len(known_ids))
+        new_words = words.vocabulary.filter(places < 0)
+        places[places < 0] = len(known_ids) + np.arange(len(new_words))
         calls = (new_words.slice(at, _WORDS_PER_CALL) for at in range(0, len(new_words), _WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._ids, *map(self._encode, calls)])
-        if len(self._words) < _CACHED_WORDS:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
-        return words.joined(ids.take(cached))
+        new_ids = pa.chunked_array(map(self._encode, calls), known_ids.type).combine_chunks()
+        new = pa.table({"word": new_words, "ids": new_ids})
+        if len(new) and len(self._cache) < _CACHED_WORDS and self._cache.nbytes + new.nbytes <= _CACHED_BYTES:
+            self._cache = pa.concat_tables([self._cache, new])
+        return words.joined(pa.concat_arrays([*known_ids.chunks, new_ids]).take(places))
 
     def _encode(self, words: pa.Array) -> pa.ListArray:
-        spelled = words.to_numpy(zero_copy_only=False).tolist()
-        encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+        """Encode the words as one text, which is normalized once. A token goes to the word in which it starts."""
+        encoding = self._tokenizer.encode(" ".join(words.to_numpy(zero_copy_only=False)), add_special_tokens=False)
+        starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64, len(encoding))
+        spaces = np.cumsum(pc.utf8_length(words).to_numpy()[:-1] + 1) - 1
+        counts = np.bincount(spaces.searchsorted(starts, "right"), minlength=len(words))
         return pa.ListArray.from_arrays(offsets_of(counts), np.array(encoding.ids, np.int32))

@@ -6,6 +6,7 @@ import zlib
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from tokenizers import Tokenizer
@@ -13,9 +14,12 @@ from tokenizers import Tokenizer
 from quarterbook.llm import queries, token_files
 from quarterbook.llm.seekable import SeekableReader, SeekableWriter
 from quarterbook.llm.token_files import read_token_files, write_token_files
+from quarterbook.llm.words import sized_batches
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support.comparing import assert_same_rows
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 @pytest.fixture(scope="module")
 def word_file() -> str:
@@ -101,3 +105,56 @@ def test_the_query_digests_what_the_files_hold(spark, odd_dir, word_file):
     starts = accumulate((len(ids) for _, ids in expected), initial=0)
     digests = [(key, start, len(ids), zlib.crc32(np.array(ids, "<u4"))) for (key, ids), start in zip(expected, starts)]
     assert sorted(queries.token_file_digests(spark, odd_dir).collect()) == digests
+
+
+def test_tasks_receive_long_texts_a_few_at_a_time(spark, tmp_path, word_file, monkeypatch):
+    spark.conf.unset(ARROW_BATCH_SETTING)
+    received, oversized = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            received.add(batch.num_rows)
+            oversized.add(int(batch.nbytes > 3 << 20))
+            yield batch
+
+    monkeypatch.setattr(token_files, "sized_batches", lambda batches, limit: sized_batches(watched(batches), limit))
+    docs = spark.range(400).selectExpr("id AS doc_id", "repeat('information ', 10000) AS text")
+    write_token_files(docs, str(tmp_path), word_file, end_id=1, by_word=True)
+    assert (received.value, oversized.value) == (400, 0)
+    assert spark.conf.get(ARROW_BATCH_SETTING, None) is None
+
+    [(_, ids)] = encoded(word_file, [docs.first()], 1)
+    digest = zlib.crc32(np.array(ids, "<u4").tobytes())
+    stored = read_token_files(spark, str(tmp_path), packed=True).selectExpr("doc_id", "start", "crc32(ids)")
+    assert sorted(stored.collect()) == [(key, key * len(ids), digest) for key in range(400)]
+
+
+def test_a_batch_size_that_the_session_sets_is_kept(spark, no_docs, tmp_path, word_file):
+    spark.conf.set(ARROW_BATCH_SETTING, "1000")
+    try:
+        write_token_files(no_docs, str(tmp_path), word_file, end_id=1)
+        assert spark.conf.get(ARROW_BATCH_SETTING) == "1000"
+    finally:
+        spark.conf.unset(ARROW_BATCH_SETTING)
+
+
+def test_long_words_do_not_swell_the_cache(word_file, monkeypatch):
+    monkeypatch.setattr(token_files, "_CACHED_BYTES", 100_000, raising=False)
+    draw, tokenizer = random.Random(0), Tokenizer.from_file(word_file)
+    encode, before = token_files._WordEncoder(tokenizer), pa.total_allocated_bytes()
+    for _ in range(100):
+        text = f"{prose(draw, 20)} {draw.randbytes(2000).hex()}"
+        assert encode(pa.array([text])).to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids]
+    assert pa.total_allocated_bytes() - before < 200_000
+
+
+def test_words_that_normalize_to_another_length_keep_their_own_ids(word_file):
+    draw, tokenizer = random.Random(0), Tokenizer.from_file(word_file)
+    parts = [*"aİ1\x00\xa0\u0301\u0316\u0344\u0958\u0f73\u1100\u1161\u2000\N{GRINNING FACE}", "<|endoftext|>"]
+    encode = token_files._WordEncoder(tokenizer)
+    for _ in range(3):
+        words = ["".join(draw.choices(parts, k=draw.randrange(5))) for _ in range(1000)]
+        expected = [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+        assert encode(pa.array(words)).to_pylist() == expected
+        assert encode(pa.array(["", " "])).to_pylist() == [[], []]
+        assert encode(pa.array(words[::-1])).to_pylist() == expected[::-1]
