@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quarterbook.functions.tax_ids import stored_tax_id
 from quarterbook.functions.text import or_unknown
-from quarterbook.operators.enrichment import typed_lines
+from quarterbook.operators.enrichment import frequent_operators, typed_lines
 from quarterbook.operators.registry import first_per_key, keyed_rows, rows_per_key
 from quarterbook.operators.summary import summarize
 from quarterbook.scaling.joins import lookup_join
@@ -16,6 +16,16 @@ from quarterbook.storage import materialize
 EXPENSE_COLUMNS = ("registro_ans", "trimestre", "ano", "conta", "descricao", "valor_despesas")
 
 
+def operator_census(enriched: DataFrame) -> DataFrame:
+    """Each way in which enriched lines describe an operator, with its `line_count` and its first `row_no`.
+
+    A line without a number comes before all others. `min` would pass over it, so such lines are counted apart.
+    """
+    keys = ["registro_ans", "registry_row_no", *OPERATOR_ATTRIBUTES]
+    groups = enriched.groupBy(*keys, F.isnull("row_no").alias("_unnumbered"))
+    return groups.agg(F.min("row_no").alias("row_no"), F.count("*").alias("line_count")).drop("_unnumbered")
+
+
 def operator_rows(enriched: DataFrame) -> DataFrame:
     """One row per operator, as its first enriched line describes it. Enriched totals give the same result."""
     return _loadable(first_per_key(enriched, "row_no", "registry_row_no"))
@@ -49,11 +59,12 @@ def expense_rows(
     return _with_ids(repeated, F.col("copy"), copies.agg(F.max("registry_matches")).scalar())
 
 
-def enriched_expense_rows(enriched: DataFrame, operators: DataFrame) -> DataFrame:
-    """The same from lines that are already enriched."""
-    lines = lookup_join(enriched, operators.select("registro_ans"), ["registro_ans"], "left_semi")
+def enriched_expense_rows(enriched: DataFrame, census: DataFrame, operators: DataFrame) -> DataFrame:
+    """The same from lines that are already enriched. With their stored `operator_census`, they are read only once."""
+    frequent = frequent_operators(census)
+    lines = lookup_join(enriched, operators.select("registro_ans"), ["registro_ans"], "left_semi", frequent=frequent)
     listing = F.coalesce("registry_row_no", F.lit(0))
-    span = enriched.agg(F.try_add(F.try_subtract(F.max(listing), F.min(listing)), F.lit(1)))
+    span = census.agg(F.try_add(F.try_subtract(F.max(listing), F.min(listing)), F.lit(1)))
     return _with_ids(lines, listing, span.scalar())
 
 

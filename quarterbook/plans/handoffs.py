@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quarterbook import schemas
 from quarterbook.functions.money import total_of
 from quarterbook.operators import constraints, serving
+from quarterbook.operators.enrichment import typed_lines
 from quarterbook.operators.moments import with_moments
 from quarterbook.operators.registry import require_rows
 from quarterbook.operators.summary import GROUP
@@ -16,6 +17,7 @@ from quarterbook.operators.validation import invalid_line_counts
 from quarterbook.plans import stages
 from quarterbook.scaling.concurrency import side_by_side
 from quarterbook.scaling.joins import lookup_join
+from quarterbook.scaling.skew import FrequentKeys
 from quarterbook.sources.delivered_csv import find_csv, read_csv
 from quarterbook.sources.tables import read_table
 from quarterbook.storage import materialize, small_table
@@ -35,12 +37,20 @@ def validate_from_csv(
 
 
 def enrich_from_csv(
-    spark: SparkSession, data_dir: str, *, consolidated_csv: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    frequent: FrequentKeys | None = None,
+    *,
+    consolidated_csv: str,
+    output: str | None = None,
 ) -> DataFrame:
-    """Enrich the lines of consolidated CSV files from the data folder's registry, and deliver them as CSV."""
+    """Enrich the lines of consolidated CSV files from the data folder's registry, and deliver them as CSV.
+
+    From Python, passing the files' `frequent` operators spares counting the lines again.
+    """
     lines = read_csv(spark, consolidated_csv, schemas.CONSOLIDATED_LINES)
     registry = require_rows(read_table(spark, data_dir, "registry_rows"))
-    return stages.deliver_enriched(lines, registry, Workspace(spark, output))
+    return stages.deliver_enriched(lines, registry, Workspace(spark, output), frequent)
 
 
 def summarize_from_csv(
@@ -59,12 +69,13 @@ def load_from_csv(
     """
     workspace = Workspace(spark, output)
     enriched = materialize(_enriched(spark, enriched_csv), "enriched")
+    census = materialize(serving.operator_census(enriched), "census")
     summary = find_csv(spark, summary_csv, schemas.SUMMARY) if summary_csv else None
     stages.publish_tables(
         workspace,
         violations=lambda: constraints.overlong_cells(enriched, "enriched_lines"),
-        operators=serving.operator_rows(enriched),
-        expenses_of=lambda operators: serving.enriched_expense_rows(enriched, operators),
+        operators=serving.operator_rows(census),
+        expenses_of=lambda operators: serving.enriched_expense_rows(enriched, census, operators),
         summary=small_table(spark, [], schemas.SUMMARY) if summary is None else summary,
     )
     return workspace.expenses.read()
@@ -81,10 +92,12 @@ def run_stages_from_csv(spark: SparkSession, data_dir: str, *, output: str | Non
         workspace.delivery(name).root for name in ("consolidated", "validated", "enriched", "summary")
     )
     workspace.delivery("consolidated").write_csv(read_table(spark, data_dir, "consolidated_lines"))
+    # An operator has no more accounts than lines, so one count serves both the enrichment and the listing.
+    frequent = FrequentKeys(typed_lines(read_csv(spark, consolidated, schemas.CONSOLIDATED_LINES)), ["registro_ans"])
     side_by_side(
         spark,
         lambda: validate_from_csv(spark, data_dir, consolidated_csv=consolidated, output=workspace.root),
-        lambda: enrich_from_csv(spark, data_dir, consolidated_csv=consolidated, output=workspace.root),
+        lambda: enrich_from_csv(spark, data_dir, frequent, consolidated_csv=consolidated, output=workspace.root),
     )
     summarize_from_csv(spark, data_dir, enriched_csv=enriched, output=workspace.root)
     expenses = load_from_csv(spark, data_dir, enriched_csv=enriched, summary_csv=summary, output=workspace.root)
@@ -100,6 +113,6 @@ def run_stages_from_csv(spark: SparkSession, data_dir: str, *, output: str | Non
         )
     )
     operators = lookup_join(workspace.operators.read(), workspace.summary.read(), GROUP, "left")
-    return lookup_join(accounts.where(F.col("line_count") > 0), operators, ["registro_ans"], costly=True).select(
+    return lookup_join(accounts.where(F.col("line_count") > 0), operators, ["registro_ans"], frequent=frequent).select(
         "registro_ans", "conta", "cnpj", *GROUP, "line_count", "total", "invalid_lines", "total_despesas"
     )

@@ -4,9 +4,11 @@ import pytest
 
 from quarterbook.errors import MissingInputError
 from quarterbook.plans import handoffs, loading
+from quarterbook.storage import materialize
 from quarterbook.workspace import Workspace
 from tests.support.building import write_tables
-from tests.support.comparing import shown
+from tests.support.comparing import plan_of, shown
+from tests.support.watching import CountedScans, written_plans
 
 REGISTRY = [(1, "101", "01234567000195", ' ALFA, "SAÚDE"', "Cooperativa", "SP"), (2, "101", "7", "ALFA II", None, "RJ")]
 LINES = [
@@ -53,3 +55,45 @@ def test_a_file_from_elsewhere_is_read_by_heading(spark, tmp_path):
         validated(header + "0411,x,101,1,ALFA,2025-01-01,soon,1.5,\r\n")
     with pytest.raises(MissingInputError, match="no column cnpj"):
         validated(header.replace("CNPJ", "Id"))
+
+
+def test_the_load_scans_its_lines_three_times_and_the_listing_is_not_stored(spark, tmp_path, as_if_large, monkeypatch):
+    stored = {}
+
+    def watched(frame, label):
+        stored[label] = CountedScans(materialize(frame, label))
+        return stored[label].frame
+
+    monkeypatch.setattr(handoffs, "materialize", watched)
+    data_dir = write_tables(tmp_path, consolidated_lines=LINES, registry_rows=REGISTRY)
+    with written_plans() as written:
+        listing = handoffs.run_stages_from_csv(spark, data_dir)
+    assert stored["enriched"].scans == 3
+    assert not any("invalid_lines" in plan for plans in written.values() for plan in plans)
+    assert "pmod" in plan_of(listing), "the accounts of a frequent operator are dealt out"
+
+
+def test_the_load_takes_odd_lines_and_no_lines(spark, tmp_path, as_if_large):
+    header = "row_no,registry_row_no,registro_ans,cnpj,razao_social,uf,conta"
+    blank = ["modalidade", "trimestre", "ano", "valor_despesas", "descricao", "status_cadastro"]
+    workspace, file = Workspace(spark, str(tmp_path / "out")), tmp_path / "enriched.csv"
+
+    def loaded(*lines: str) -> list[str]:
+        file.write_text("\n".join([",".join([header, *blank]), *(line + "," * len(blank) for line in lines)]))
+        expenses = handoffs.load_from_csv(spark, "", enriched_csv=str(file), output=workspace.root)
+        return shown(expenses.where("conta is not null").select("id", "registro_ans"))
+
+    assert loaded(
+        "1,4,101,11,NUMBERED,SP,41",
+        ",4,101,12,UNNUMBERED,RJ,",
+        "2,4,101,12,UNNUMBERED,RJ,41",
+        "3,2,102,22,LISTED,SP,41",
+        "3,,102,21,,,41",
+        "3,,102,21,,,41",
+        "4,1,103,,NO TAX ID,SP,41",
+        "5,1,103,31,TOO LATE,SP,41",
+        f"6,9,,41,NO KEY,SP,{'4' * 51}",
+    ) == ["14|101", "24|101", "30|102", "30|102", "32|102"]
+    assert shown(workspace.operators.read()) == ["101|12|UNNUMBERED|None|RJ", "102|21|None|None|None"]
+    assert shown(workspace.violations.read()) == ["enriched_lines|6|conta|TOO_LONG"]
+    assert loaded() == [] and tables_of(workspace) == [[], [], []]
