Shuffle lines before expanding their prefixes in account_tree_rollup

Symptom: account_tree_rollup shuffled 111 MB for 19 MB of input.
Evidence: each line was repeated for every prefix of its code and then shuffled by period, prefix and operator, which folds poorly: 1.7 million lines became 3.4 million shuffled rows, 106 MB.
Fix: shuffle each line once by period and operator, sort by code, and count the operator at its first code under each prefix, so only subtotals are shuffled after that. Filings too large for one task are found first and split.
Effect: at 1 GB of input CPU 241 -> 220 s, shuffle 1.17 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.18 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 503 -> 285 MB; at 6 GB of input CPU 1083 -> 662 s, shuffle 4.77 -> 2.65 GB, spill 3.83 -> 0.00 GB, read 0.85 -> 1.09 GB, longest task 41 -> 16 s, peak JVM execution memory of a task 1225 -> 705 MB; with hot keys, at 1 GB of input CPU 242 -> 265 s, shuffle 1.00 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.20 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 436 -> 285 MB.

@@ -3,11 +3,12 @@
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterbook.functions.descriptions import EXPENSE_CLASSES, OTHER_CLASS, expense_class
 from quarterbook.functions.money import total_of, total_or_zero
+from quarterbook.scaling.skew import FrequentKeys
 from quarterbook.schemas import TOTAL
 
 
@@ -26,17 +27,26 @@ def class_totals(expenses: DataFrame) -> DataFrame:
 def prefix_totals(expenses: DataFrame) -> DataFrame:
     """Per period, the lines, operators and total under every prefix of every account code.
 
-    Grouping by operator first spreads the top prefixes, which hold nearly all lines, over every task, and makes the
-    exact operator count a plain count.
+    The lines are shuffled once, by filing, before they are repeated for their prefixes. In a filing's sorted codes,
+    those under a prefix stand together, so the operator is counted at the first of them. A filing that is too large
+    for one task is split, and its operator is counted distinctly across the parts.
     """
-    coded = expenses.where(F.col("conta") != "")
-    per_operator = (
-        coded.withColumn("prefix_length", F.explode(F.sequence(F.lit(1), F.length("conta"))))
-        .groupBy("trimestre", F.left("conta", "prefix_length").alias("prefix"), "prefix_length", "registro_ans")
-        .agg(F.count("*").alias("line_count"), total_of("valor_despesas").alias("total"))
-    )
-    return per_operator.groupBy("trimestre", "prefix", "prefix_length").agg(
-        F.sum("line_count").alias("line_count"),
-        F.count("registro_ans").alias("operator_count"),
-        total_or_zero("total").alias("total"),
+    filing, operator, is_split = ["trimestre", "registro_ans"], F.col("registro_ans"), F.col("is_split")
+    coded = expenses.where(F.col("conta") != "").select(*filing, "conta", "valor_despesas")
+    large = FrequentKeys(coded, filing)
+    previous = F.lag("conta", default="").over(Window.partitionBy(*filing, "_part").orderBy("conta"))
+    lines = large.flagged(large.salted(coded, "_part").withColumn("previous", previous), "is_split")
+
+    is_first = ~is_split & ~F.col("previous").startswith(F.col("prefix"))
+    operator_count = F.count(F.when(is_first, operator)) + F.count_distinct(F.when(is_split, operator))
+    return (
+        lines.withColumn("cut", F.explode(F.sequence(F.lit(1), F.length("conta"))))
+        .withColumn("prefix", F.left("conta", "cut"))
+        .groupBy("trimestre", "prefix")
+        .agg(
+            F.length("prefix").alias("prefix_length"),
+            F.count("*").alias("line_count"),
+            operator_count.alias("operator_count"),
+            total_or_zero("valor_despesas").alias("total"),
+        )
     )
