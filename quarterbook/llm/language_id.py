@@ -52,11 +52,13 @@ class Vote:
 
     def decide(self, features: np.ndarray, values: np.ndarray) -> tuple[str, float]:
         """The option with the most wins, and a score from its closest contest, which also breaks ties."""
-        margins = np.full((len(self.options),) * 2, np.inf)
+        wins, lowest = [0] * len(self.options), [np.inf] * len(self.options)
         contests = combinations(range(len(self.options)), 2)
-        for (first, second), margin in zip(contests, self.weights.take(features, axis=1) @ values):
-            margins[first, second], margins[second, first] = margin, -margin
-        _, closest, option = max(zip((margins > 0).sum(axis=1), margins.min(axis=1), self.options))
+        for (first, second), margin in zip(contests, (self.weights.take(features, axis=1) @ values).tolist()):
+            for side, lead in (first, margin), (second, -margin):
+                wins[side] += lead > 0
+                lowest[side] = min(lowest[side], lead)
+        _, closest, option = max(zip(wins, lowest, self.options))
         return option, 1 / (1 + np.exp(-_SCORE_SLOPE * closest))
 
 
@@ -154,14 +156,29 @@ def _predicted(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _features(text: str) -> tuple[np.ndarray, np.ndarray]:
     """A sparse vector of length 1: the square roots of the shares of the text's hashed character n-grams."""
-    words = text.lower().encode().translate(_ASCII_NON_LETTERS_AS_SPACES).split()
-    points = np.frombuffer(b" ".join([b"", *words, b""]).decode().encode("utf-32-le"), np.uint32)
+    hashed = _hashed_grams(_code_points(text))
+    # Sorting in place and measuring the runs takes about half the time of `np.unique`, and no copy.
+    hashed.sort()
+    (edges,) = np.concatenate([[True], hashed[1:] != hashed[:-1], [True]]).nonzero()
+    features, counts = hashed[edges[:-1]], edges[1:] - edges[:-1]
+    return features.astype(np.int16), np.sqrt(counts / len(hashed), dtype=np.float32)
+
+
+def _code_points(text: str) -> np.ndarray:
+    """The text's words in lower case, with one space between them and one at either end."""
+    spaced = f" {text.lower()} ".encode().translate(_ASCII_NON_LETTERS_AS_SPACES)
+    points = np.frombuffer(spaced.decode().encode("utf-32-le"), np.uint32)
+    in_word = points != ord(" ")
+    return points[np.concatenate([[True], in_word[1:] | in_word[:-1]])]
+
+
+def _hashed_grams(points: np.ndarray) -> np.ndarray:
     grams = [points * _HASH_MULTIPLIER]
     for length in range(1, _LONGEST_GRAM):
         grams.append((grams[-1][:-1] ^ points[length:]) * _HASH_MULTIPLIER)
-    hashed = np.concatenate(grams) >> (32 - _FEATURE_BITS)
-    features, counts = np.unique(hashed, return_counts=True)
-    return features.astype(np.int16), np.sqrt(counts / len(hashed), dtype=np.float32)
+    hashed = np.concatenate(grams)
+    hashed >>= 32 - _FEATURE_BITS
+    return hashed
 
 
 def _feature_column(text: str) -> Column:

@@ -1,13 +1,17 @@
 """Held-out accuracy on made-up languages, two pairs of which are close relatives."""
 
 import random
+import re
 import statistics
+import tracemalloc
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from quarterbook.llm import queries
-from quarterbook.llm.language_id import fit_language_model, identify_languages, keep_identified
+from quarterbook.llm.language_id import Vote, _features, fit_language_model, identify_languages, keep_identified
 from tests.llm.corpora import LANGUAGES, documents, odd_rows, prose
 from tests.support.comparing import rows_of
 
@@ -37,6 +41,41 @@ def test_the_whole_text_counts(model):
     assert model.predict(prose(draw, 3000, "es") + prose(draw, 30_000, "de"))[0] == "de"
 
 
+def test_features_are_the_shares_of_the_hashed_grams_of_the_words():
+    for text in {row[1] for row in odd_rows() if row[1] is not None} | {"a", "İ", "ΟΔΟΣ", "a  b\u2003 c."}:
+        spaced, counts = " ".join(["", *re.findall(r"[a-z\x80-\U0010ffff]+", text.lower()), ""]), Counter()
+        for start in range(len(spaced)):
+            state = 0
+            for character in spaced[start : start + 4]:
+                state = (state ^ ord(character)) * 0x9E3779B1 % 2**32
+                counts[state >> 17] += 1
+        features, values = _features(text)
+        shares = np.array([counts[feature] for feature in sorted(counts)]) / counts.total()
+        assert features.tolist() == sorted(counts)
+        assert values.tolist() == np.sqrt(shares, dtype=np.float32).tolist()
+
+
+def test_a_prediction_makes_no_spare_copies_of_words_or_grams(model):
+    text = prose(random.Random(3), 50_000)
+    tracemalloc.start()
+    try:
+        model.predict(text)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    # Four bytes for a character, and twice that for each of its four grams.
+    assert peak < 40 * len(text)
+
+
+@pytest.mark.parametrize(
+    "margins, winner, closest",
+    [([1, 0.5, -2], "a", 0.5), ([1, -2, 0.5], "c", -0.5), ([1, -1, 1], "c", -1), ([0, 0, 0], "c", 0)],
+)
+def test_ties_go_to_the_closest_contest_and_then_to_the_last_name(margins, winner, closest):
+    vote = Vote(["a", "b", "c"], np.float32(margins).reshape(3, 1))
+    assert vote.decide(np.int16([0]), np.float32([1])) == (winner, 1 / (1 + np.exp(-4.0 * closest)))
+
+
 def test_odd_rows(odd_docs, no_docs, model):
     rows = identify_languages(odd_docs, model).collect()
     assert len(rows) == len(odd_rows()) and rows[0]["row"] == "row"
